@@ -1,0 +1,239 @@
+"""The command line. Cluster settings come from `spark-submit` or Spark's configuration files."""
+
+from __future__ import annotations
+
+import logging
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillsight import config
+from tillsight.config import Period, Study
+from tillsight.incremental import customers, ledger, monthly_kpis, segment_history
+from tillsight.jobs import all_reports, extracts, load, models, reports
+from tillsight.operators.filters import customer_lines
+from tillsight.plans import lifetime_value, next_purchase
+from tillsight.queries import catalogue
+from tillsight.sources.replay import watch_inbox
+from tillsight.sources.store import Store, publish
+from tillsight.sources.tables import DELIVERY_SCHEMA, FEED_SCHEMA, LINE_SCHEMA
+from tillsight.streaming import customers as customer_streams
+from tillsight.streaming import intake, revenue
+from tillsight.streaming import next_purchase as next_purchase_streams
+
+TASKS = {"ltv": lifetime_value.TASK, "next-purchase": next_purchase.TASK}
+
+# Each stream's job, and the options that it takes after the stream and the store.
+STREAMS = {
+    "csv-intake": (intake.csv_intake_job, ()),
+    "monthly-kpis": (revenue.monthly_kpis_job, ("country",)),
+    "daily-revenue": (revenue.daily_revenue_job, ()),
+    "segment-revenue": (revenue.segment_revenue_job, ("lines", "country")),
+    "customer-rfm": (customer_streams.customer_rfm_job, ("country",)),
+    "cadence": (customer_streams.purchase_cadence_job, ("country",)),
+    "lapse-alerts": (customer_streams.lapse_alerts_job, ("country",)),
+    "adaptive-segments": (customer_streams.adaptive_segments_job, ("country",)),
+    "outcomes": (next_purchase_streams.outcomes_job, ("lines", "country")),
+    "scoring": (next_purchase_streams.scoring_job, ("lines", "model", "country")),
+}
+
+_LINES = {"help": "invoice lines: a Parquet table, or the output folder of a load or ledger merge"}
+_MODEL = {"help": "folder of the saved model; one is trained there if it has none"}
+_MOMENT = {"type": datetime.fromisoformat}
+_ARGUMENTS = {
+    "exports": {"help": "folder of CSV exports"},
+    "lines": _LINES,
+    "--lines": _LINES,
+    "model": _MODEL,
+    "--model": _MODEL,
+    "output": {"help": "output folder"},
+    "--output": {"help": "store the result in this folder instead of printing it"},
+    "--country": {"default": config.HOME_MARKET, "help": "the market (default: %(default)s)"},
+    "--unfinished-month": {"type": int, "default": config.UNFINISHED_MONTH, "metavar": "YYYYMM"},
+    "--study": {**_MOMENT, "nargs": 3, "metavar": ("START", "CUTOFF", "END")},
+    "--period": {**_MOMENT, "nargs": 2, "metavar": ("START", "END"), "required": True},
+    "dates": {"type": lambda text: datetime.fromisoformat(text).date(), "nargs": "+"},
+    "--centres": {"help": "output folder with saved centres (default: the quarterly centres)"},
+    "task": {"choices": TASKS},
+    "target": {"choices": ("ledger", "customers", "monthly-kpis")},
+    "batches": {"nargs": "+", "help": "Parquet tables of feed rows, merged in this order"},
+    "stream": {"choices": STREAMS},
+    "inbox": {"help": "folder in which Parquet files of feed rows or deliveries arrive"},
+    "--files-per-batch": {"type": int, "default": 1_000},
+    "--every": {"help": "keep running at this interval, like '1 minute' (default: catch up, stop)"},
+    "query": {"choices": catalogue(), "metavar": "query", "help": "one of: %(choices)s"},
+    "data": {"help": "folder with the input tables"},
+    "table": {"nargs": "?", "help": "a table's name (default: all)"},
+}
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command."""
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if options.run is _stream:
+        missing = [name for name in STREAMS[options.stream][1] if not getattr(options, name)]
+        if missing:
+            parser.error(f"the stream {options.stream} needs --{' and --'.join(missing)}")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tillsight").setLevel(logging.INFO)
+    options.run(SparkSession.builder.appName("tillsight").getOrCreate(), options)
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tillsight", description="Customer analytics on invoice lines.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def add(name: str, run: Callable[[SparkSession, Namespace], None], arguments: str) -> None:
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for argument in arguments.split():
+            command.add_argument(argument, **_ARGUMENTS[argument])
+
+    add("load", _load, "exports output")
+    add("audit", _audit, "exports output")
+    add("kpis", _kpis, "exports output --country --unfinished-month")
+    add("segments", _segments, "exports output --country")
+    add("ltv", _ltv, "exports output --country --study")
+    add("next-purchase", _next_purchase, "exports output --country --study")
+    add("all", _all, "exports output --country --unfinished-month")
+    add("score", _score, "task lines model output --period --country")
+    add("snapshots", _snapshots, "lines output dates --country")
+    add("history", _history, "lines output dates --centres --country")
+    add("merge", _merge, "target lines output batches --country")
+    add("stream", _stream, "stream inbox output --lines --model --country --files-per-batch --every")
+    add("query", _query, "query data --output")
+    add("show", _show, "output table")
+    add("tidy", _tidy, "output")
+    return parser
+
+
+def _load(spark: SparkSession, options: Namespace) -> None:
+    """Load CSV exports into a typed table, and quarantine broken records."""
+    load.load_exports(spark, options.exports, options.output)
+
+
+def _audit(spark: SparkSession, options: Namespace) -> None:
+    """Account for every record and header of CSV exports."""
+    load.audit_exports(spark, options.exports, options.output)
+
+
+def _kpis(spark: SparkSession, options: Namespace) -> None:
+    """From CSV exports to monthly key figures."""
+    reports.run_monthly_kpis(spark, *_job_arguments(options), options.unfinished_month)
+
+
+def _segments(spark: SparkSession, options: Namespace) -> None:
+    """From CSV exports to scored customers and their reports."""
+    reports.run_segmentation(spark, *_job_arguments(options))
+
+
+def _ltv(spark: SparkSession, options: Namespace) -> None:
+    """From CSV exports to an evaluated model of lifetime-value tiers."""
+    study = Study(*options.study) if options.study else config.LTV_STUDY
+    reports.run_ltv_prediction(spark, *_job_arguments(options), study)
+
+
+def _next_purchase(spark: SparkSession, options: Namespace) -> None:
+    """From CSV exports to an evaluated model of how soon customers return."""
+    study = Study(*options.study) if options.study else config.NEXT_PURCHASE_STUDY
+    reports.run_next_purchase_prediction(spark, *_job_arguments(options), study)
+
+
+def _all(spark: SparkSession, options: Namespace) -> None:
+    """Run the load and all four analyses, resuming after a stop."""
+    summary = all_reports.run_all_reports(spark, *_job_arguments(options), options.unfinished_month)
+    summary.show(truncate=False)
+
+
+def _score(spark: SparkSession, options: Namespace) -> None:
+    """Score the customers of a period with a saved model."""
+    lines = customer_lines(_read_lines(spark, options.lines), options.country)
+    task, period = TASKS[options.task], Period(*options.period)
+    models.score_customers(lines, task, options.model, period, options.output)
+
+
+def _snapshots(spark: SparkSession, options: Namespace) -> None:
+    """Write or redo snapshots of all customers' measures."""
+    lines = customer_lines(_read_lines(spark, options.lines), options.country)
+    extracts.publish_snapshots(lines, options.dates, options.output)
+
+
+def _history(spark: SparkSession, options: Namespace) -> None:
+    """Merge scoring dates into the history of customers' segments."""
+    lines = customer_lines(_read_lines(spark, options.lines), options.country)
+    centres = config.QUARTERLY_CENTRES
+    if options.centres:
+        centres = extracts.saved_centres(Store(spark, options.centres))
+    segment_history.merge(Store(spark, options.output), lines, options.dates, centres)
+
+
+def _merge(spark: SparkSession, options: Namespace) -> None:
+    """Merge batches of the feed into a stored table, which is first built from the lines."""
+    store, lines = Store(spark, options.output), _read_lines(spark, options.lines)
+    table, *settings = {
+        "ledger": (ledger,),
+        "customers": (customers, options.country),
+        "monthly-kpis": (monthly_kpis, options.country),
+    }[options.target]
+    table.initialise(store, lines, *settings)
+    for batch in options.batches:
+        table.merge(store, spark.read.schema(FEED_SCHEMA).parquet(batch))
+
+
+def _stream(spark: SparkSession, options: Namespace) -> None:
+    """Keep stored tables current from files that arrive in an inbox."""
+    build, names = STREAMS[options.stream]
+    schema = DELIVERY_SCHEMA if build is intake.csv_intake_job else FEED_SCHEMA
+    arriving = watch_inbox(spark, options.inbox, schema, options.files_per_batch)
+    values = {**vars(options), "lines": options.lines and _read_lines(spark, options.lines)}
+    job = build(arriving, Store(spark, options.output), *(values[name] for name in names))
+    if options.every:
+        job.start(processingTime=options.every).awaitTermination()
+    else:
+        job.catch_up()
+
+
+def _query(spark: SparkSession, options: Namespace) -> None:
+    """Run a ready-made query on a folder of input tables."""
+    result = catalogue()[options.query](spark, options.data)
+    if options.output:
+        publish(result, options.output, options.query)
+    else:
+        result.show(truncate=40)
+
+
+def _show(spark: SparkSession, options: Namespace) -> None:
+    """List where an output folder's tables lie, or print the first rows of one."""
+    store = Store(spark, options.output)
+    if options.table:
+        store.read(options.table).show(truncate=40)
+    else:
+        for name in sorted(store.tables):
+            print(name, *store.paths(name), sep="\n  ")
+
+
+def _tidy(spark: SparkSession, options: Namespace) -> None:
+    """Compact an output folder's tables, and list the folders that are no longer needed."""
+    store = Store(spark, options.output)
+    with store.commit() as commit:
+        for name in store.tables:
+            commit.compact(name)
+    print(*store.unused_paths(), sep="\n")
+
+
+def _job_arguments(options: Namespace) -> tuple[str, str, str]:
+    return options.exports, options.output, options.country
+
+
+def _read_lines(spark: SparkSession, path: str) -> DataFrame:
+    store = Store(spark, path)
+    if "ledger" in store:
+        return ledger.read(store)
+    if "files" in store:
+        return load.accepted_lines(intake.current_records(store))
+    if "records" in store:
+        return load.accepted_lines(store.read("records"))
+    return spark.read.schema(LINE_SCHEMA).parquet(path)

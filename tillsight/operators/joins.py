@@ -51,15 +51,15 @@ def salted_join(
     needed = rows.groupBy(keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
     frequent = needed.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(MAX_SALTED_KEYS)
     # Keys are matched by hash, which has a fixed width and also covers null keys.
-    key_hash = F.xxhash64(*keys).alias("_key")
+    key_hash = F.xxhash64(*(F.col(k).cast(rows.schema[k].dataType) for k in keys)).alias("_key")
     frequent = checkpoint(frequent.groupBy(key_hash).agg(F.max("_salts").alias("_salts")))
 
     def with_salts(side: DataFrame) -> DataFrame:
         side = side.select("*", key_hash).join(F.broadcast(frequent), "_key", "left")
         return side.drop("_key").fillna(1, ["_salts"])
 
-    # The partition id separates identical rows and, unlike a random salt, repeats on a retry.
-    one_salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.col("_salts"))
+    # Unlike a random salt, the partition id is the same when a lost task is run again.
+    one_salt = F.spark_partition_id() % F.col("_salts")
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
     left = with_salts(rows).withColumn("_salt", one_salt).drop("_salts")
     right = with_salts(lookup).withColumn("_salt", every_salt).drop("_salts")

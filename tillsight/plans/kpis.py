@@ -96,8 +96,8 @@ def kpis_from_totals(totals: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         "year_month",
         "revenue",
         "monthly_growth",
-        F.when(has_lines, F.col("active_customers")).alias("active_customers"),
-        F.when(has_lines, F.coalesce("units", F.lit(0))).alias("quantity"),
+        F.when(has_lines, F.zeroifnull("active_customers")).alias("active_customers"),
+        F.when(has_lines, F.zeroifnull("units")).alias("quantity"),
         mean_amount(F.col("market_revenue"), F.col("valued_lines")).alias("avg_line_revenue"),
         *keep,
     )

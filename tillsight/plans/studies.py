@@ -26,13 +26,14 @@ def in_windows(lines: DataFrame, windows: DataFrame) -> DataFrame:
 
     Windows are listed under the months they touch, which turns the range join into an equi-join.
     """
-    months = F.sequence(month_number(year_month("start_ts")), month_number(year_month("end_ts")))
-    by_month = windows.select(
-        "window_id", "start_ts", "cutoff_ts", "end_ts", F.explode(months).alias("month")
-    )
+    bounds = ("start_ts", "cutoff_ts", "end_ts")
+    months = [month_number(year_month(bound)) for bound in bounds]
+    touched = F.explode(F.sequence(F.least(*months), F.greatest(*months))).alias("month")
+    by_month = dated(lines).withColumn("month", month_number(year_month()))
+    paired = lookup_join(by_month, windows.select("window_id", *bounds, touched), ["month"])
+
     ts = F.col("invoice_ts")
-    return (
-        lookup_join(dated(lines).withColumn("month", month_number(year_month())), by_month, ["month"])
-        .where((ts >= F.col("start_ts")) & (ts < F.col("end_ts")))
-        .select(*lines.columns, "window_id", (ts < F.col("cutoff_ts")).alias("observed"))
-    )
+    observed = (ts >= F.col("start_ts")) & (ts < F.col("cutoff_ts"))
+    target = (ts >= F.col("cutoff_ts")) & (ts < F.col("end_ts"))
+    inside = paired.where(observed | target)
+    return inside.select(*lines.columns, "window_id", observed.alias("observed"))

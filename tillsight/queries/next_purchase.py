@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.config import LATEST_HALF_YEAR, NEXT_PURCHASE_CANDIDATES, NEXT_PURCHASE_STUDY
+from tillsight.config import LATEST_HALF_YEAR, MEASURES, NEXT_PURCHASE_CANDIDATES
 from tillsight.jobs import models
 from tillsight.operators import metrics
 from tillsight.operators.filters import customer_lines
@@ -50,18 +50,19 @@ def cadence_correlations(spark: SparkSession, data_folder: str) -> DataFrame:
     return next_purchase.wait_correlations(_study_lines(spark, data_folder))
 
 
+_CORRELATED = (*MEASURES, "day_diff_mean", "day_diff_std", "next_purchase_days")
 CADENCE_CORRELATIONS_SQL = f"""
 WITH facts AS (
-    SELECT customer_id,
-           unnest(['recency', 'frequency', 'revenue', 'day_diff_mean', 'day_diff_std',
-                   'next_purchase_days']) AS name,
-           unnest([recency, frequency, revenue::DOUBLE, day_diff_mean, day_diff_std,
-                   if(next_ts IS NULL, NULL, next_purchase_days)]) AS x
+    SELECT recency, frequency, revenue, day_diff_mean, day_diff_std,
+           if(next_ts IS NULL, NULL, next_purchase_days) AS next_purchase_days
     FROM {sql.rfm(_OBSERVED)} JOIN {sql.cadence(_OBSERVED, min_days=1)} USING (customer_id)
     JOIN {_WAITS} USING (customer_id))
-SELECT a.name AS col_a, b.name AS col_b, count(a.x + b.x) AS pairs,
-       nullif(corr(a.x, b.x), 'NaN') AS corr
-FROM facts a JOIN facts b USING (customer_id) GROUP BY ALL"""
+""" + "\nUNION ALL ".join(
+    f"SELECT '{a}' AS col_a, '{b}' AS col_b, count({a} + {b}) AS pairs, "
+    f"nullif(corr({a}, {b}), 'NaN') AS corr FROM facts"
+    for a in _CORRELATED
+    for b in _CORRELATED
+)
 
 
 def next_purchase_baseline_report(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -132,4 +133,4 @@ def _lines(spark: SparkSession, data_folder: str) -> DataFrame:
 
 
 def _study_lines(spark: SparkSession, data_folder: str) -> DataFrame:
-    return in_study(_lines(spark, data_folder), NEXT_PURCHASE_STUDY)
+    return in_study(_lines(spark, data_folder), TASK.study)

@@ -120,10 +120,23 @@ class Commit:
         changed = self.append(name, rows)
         self.tables[name]["keys"] = list(keys)
         if len(self._folders(name)) > MAX_UPSERT_FOLDERS:
-            whole = self._write(name, self.read(name), "commit=")
-            self.tables[name] = {**whole, "keys": list(keys)}
+            self.compact(name)
         return changed
 
+    def compact(self, name: str) -> None:
+        """Merge the folders that many upserts or appends have left. The rows stay the same.
+
+        The first folder of an appended table, usually a bulk load, is not rewritten.
+        """
+        table = self.tables[name]
+        if len(table["folders"]) < 2 or any("/" in folder for folder in table["folders"]):
+            return
+        kept = [] if "keys" in table else table["folders"][:1]
+        rows = self._read(name, {**table, "folders": table["folders"][len(kept) :]})
+        columns = table["partition_by"]
+        merged = self._write(name, rows.hint("rebalance", *columns), "commit=", columns)
+        self.tables[name] = {**table, "folders": kept + merged["folders"]}
+
     def replace_partitions(
         self, name: str, rows: DataFrame, column: str, values: Iterable
     ) -> DataFrame:
@@ -157,7 +170,7 @@ class Commit:
     ) -> dict:
         folder = self._new_folder(prefix)
         rows.write.partitionBy(*partition_by).parquet(f"{self._store.folder}/{name}/{folder}")
-        return {"folders": [folder], "schema": rows.schema.json()}
+        return {"folders": [folder], "partition_by": [*partition_by], "schema": rows.schema.json()}
 
 
 def publish(
