@@ -28,11 +28,23 @@ def spark():
 
 
 @pytest.fixture
-def many_partitions(spark):
+def settings(spark):
+    """`settings(key, value)`: change a Spark setting from its default for one test."""
+    changed = []
+
+    def change(key: str, value) -> None:
+        changed.append(key)
+        spark.conf.set(key, value)
+
+    yield change
+    for key in changed:
+        spark.conf.unset(key)
+
+
+@pytest.fixture
+def many_partitions(settings):
     """Keep small shuffles in several partitions, as large ones would be."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    settings("spark.sql.adaptive.coalescePartitions.enabled", False)
 
 
 @pytest.fixture(scope="session")

@@ -36,7 +36,7 @@ def long_tailed(count: int, seed: int) -> list[Decimal]:
     return spread + [Decimal(0)] * (count // 2)
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("how", joins.JOIN_TYPES)
 def test_every_way_of_looking_up_equals_a_plain_join(spark, how):
     keys = [1] * 300 + [None] * 100 + list(range(50))
     rows = small_table(spark, [(key, "same") for key in keys], "key bigint, note string")

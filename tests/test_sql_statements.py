@@ -1,10 +1,13 @@
 """Queries against the SQL that states their results, on sample data, odd rows and no rows."""
 
+import random
 import sys
+from datetime import datetime, timedelta
 
 import duckdb
 import pytest
 
+from tests import shop
 from tests.checks import assert_same_rows
 from tests.shop import TABLES
 from tillsight.queries import catalogue
@@ -30,6 +33,20 @@ def test_query_equals_its_sql(result, folder, name):
     assert_same_rows(result(name, folder), expected)
 
 
+@pytest.mark.parametrize("task", ["ltv", "next_purchase"])
+def test_many_windows_with_arbitrary_bounds(result, shop_folder, tmp_path, task):
+    chance = random.Random(3)
+
+    def moment(earliest: int) -> str:
+        days = earliest + chance.uniform(0, 200)
+        return (datetime(2010, 12, 1) + timedelta(days=days)).isoformat()
+
+    windows = [shop.window(2**40 - n, task, *map(moment, (0, 120, 240))) for n in range(60)]
+    folder = shop.write_tables(tmp_path, shop.read_table(shop_folder), [], [], windows)
+    name = f"{task}_features_by_window"
+    assert_same_rows(result(name, folder), run_sql(STATEMENTS[name], folder))
+
+
 @pytest.mark.parametrize("name", catalogue())
 def test_query_copes_with_empty_tables(result, empty_folder, name):
     rows = result(name, empty_folder)

@@ -15,10 +15,11 @@ from tillsight.jobs.models import current_scores
 from tillsight.operators.filters import customer_lines
 from tillsight.plans.next_purchase import TASK
 from tillsight.sources import files
-from tillsight.sources.replay import watch_inbox
+from tillsight.sources.replay import as_stream, watch_inbox
 from tillsight.sources.store import Store
 from tillsight.sources.tables import DELIVERY_SCHEMA, FEED_SCHEMA, read_feed, read_ledger
 from tillsight.streaming import customers, intake, next_purchase, revenue
+from tillsight.streaming.copies import first_arrivals
 
 
 class Inbox:
@@ -76,6 +77,38 @@ def test_stops_before_and_after_a_commit_neither_lose_nor_double_lines(
     assert_same_rows(read(store) if callable(read) else store.read(read), result(query, shop_folder))
 
 
+def batches_of(stream, progress) -> tuple[list[list[int]], list]:
+    """The line ids in each micro-batch of a stream, and Spark's progress reports."""
+    batches = []
+
+    def note(rows, _):
+        batches.append([line_id for (line_id,) in tuples(rows, "line_id")])
+
+    writer = stream.writeStream.foreachBatch(note).trigger(availableNow=True)
+    query = writer.start(checkpointLocation=str(progress))
+    query.awaitTermination()
+    return batches, query.recentProgress
+
+
+@pytest.mark.parametrize("parts", [1, 2, 6])
+def test_a_replay_has_three_batches_however_the_table_is_stored(spark, tmp_path, parts):
+    feed = [message(number, line(1, None)) for number in range(12)]
+    for part in range(parts):
+        shop.write_table(tmp_path / "feed" / f"{part}.parquet", feed[part::parts], shop.FEED)
+    batches, _ = batches_of(as_stream(spark, str(tmp_path / "feed"), FEED_SCHEMA), tmp_path / "at")
+    assert [len(batch) for batch in batches] == [4, 4, 4]
+    assert sorted(number for batch in batches for number in batch) == list(range(12))
+
+
+def test_a_flood_of_copies_does_not_reach_the_streams_state(spark, tmp_path):
+    flood = [message(number % 3 and number, line(1, None)) for number in range(30_000)]
+    shop.write_table(tmp_path / "feed" / "1.parquet", flood, shop.FEED)
+    stream = first_arrivals(watch_inbox(spark, str(tmp_path / "feed"), FEED_SCHEMA))
+    (passed,), (progress,) = batches_of(stream, tmp_path / "at")
+    assert passed == sorted({row["line_id"] for row in flood})
+    assert progress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_a_stream_refuses_a_store_whose_progress_is_lost(spark, tmp_path):
     with Store(spark, tmp_path / "out").commit(batch_id=7):
         pass

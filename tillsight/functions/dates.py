@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -25,6 +26,19 @@ def within(period: Period, ts: str = "invoice_ts") -> Column:
     return (F.col(ts) >= clock_time(period.start)) & before_end
 
 
+def time_slice(bounds: Sequence[datetime], ts: str = "invoice_ts") -> Column:
+    """How many of the rising `bounds` a time has reached, found by bisection."""
+
+    def search(low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(low)
+        middle = (low + high) // 2
+        is_earlier = F.col(ts) < clock_time(bounds[middle])
+        return F.when(is_earlier, search(low, middle)).otherwise(search(middle + 1, high))
+
+    return search(0, len(bounds))
+
+
 def year_month(ts: str = "invoice_ts") -> Column:
     """The month as a number like 201103."""
     return (F.year(ts) * 100 + F.month(ts)).alias("year_month")

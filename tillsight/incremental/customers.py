@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from tillsight.config import HOME_MARKET, MEASURES
 from tillsight.incremental.feed import new_lines, remember
 from tillsight.operators.filters import customer_lines
-from tillsight.plans.customers import combined_totals, customer_totals, with_recency
+from tillsight.plans.customers import TOTAL_COLUMNS, combined_totals, customer_totals, with_recency
 from tillsight.sources.store import Store
-from tillsight.sources.tables import SALE_COLUMNS
+from tillsight.sources.tables import PURCHASE_COLUMNS
 
 _KEY = ["customer_id"]
 
@@ -23,18 +23,18 @@ def initialise(store: Store, lines: DataFrame, country: str = HOME_MARKET) -> No
     """Build the table for one market from the ledger, unless that is done already."""
     if "customers" in store:
         return
-    totals = _marked(customer_totals(customer_lines(lines, country)), from_feed=False)
+    totals = _totals(customer_lines(lines, country), from_feed=False)
     with store.commit(country=country) as commit:
         commit.upsert("customers", totals, _KEY)
 
 
 def merge(store: Store, batch: DataFrame) -> None:
     """Add a batch's unseen lines to their customers' totals."""
-    relevant = customer_lines(batch, store.notes["country"]).select("line_id", *SALE_COLUMNS)
+    relevant = customer_lines(batch, store.notes["country"]).select("line_id", *PURCHASE_COLUMNS)
     lines = new_lines(relevant, store)
-    if not lines:
+    if lines.isEmpty():
         return
-    added = _marked(customer_totals(lines.rows), from_feed=True)
+    added = _totals(lines, from_feed=True)
     before = store.read("customers").join(added, _KEY, "left_semi")
     origins = [F.bool_or(origin).alias(origin) for origin in ("in_ledger", "in_feed")]
     after = before.unionByName(added).groupBy(_KEY).agg(*combined_totals(), *origins)
@@ -51,5 +51,6 @@ def read(store: Store) -> DataFrame:
     )
 
 
-def _marked(totals: DataFrame, from_feed: bool) -> DataFrame:
+def _totals(lines: DataFrame, from_feed: bool) -> DataFrame:
+    totals = customer_totals(lines).select("customer_id", *TOTAL_COLUMNS)
     return totals.withColumns({"in_ledger": F.lit(not from_feed), "in_feed": F.lit(from_feed)})

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,31 +12,24 @@ from tillsight.sources.store import Commit, Store
 SEEN_IDS = "line_ids"
 
 
-class NewLines(NamedTuple):
-    """Lines that were not merged before, with `year_month`, and the months they may fall in."""
-
-    rows: DataFrame
-    months: list[int]
-
-
 def distinct_lines(feed: DataFrame) -> DataFrame:
     """One row per `line_id`. Redeliveries are exact copies, so any of them will do."""
     return feed.dropDuplicates(["line_id"])
 
 
-def new_lines(batch: DataFrame, store: Store, seen: str = SEEN_IDS) -> NewLines | None:
-    """The batch's lines whose `line_id` is not yet in the table `seen`; None if there are none.
+def new_lines(batch: DataFrame, store: Store, seen: str = SEEN_IDS) -> DataFrame:
+    """The batch's lines whose `line_id` is not yet in the table `seen`, with their `year_month`.
 
     A copy falls in the same month as its original, so only the batch's months, and within them
     only its range of ids, are read from that table.
     """
-    rows = checkpoint(distinct_lines(batch).select("*", filing_month()))
-    extent = rows.agg(F.collect_set("year_month"), F.min("line_id"), F.max("line_id"))
-    months, lowest, highest = extent.first()
-    if months and seen in store:
+    lines = distinct_lines(batch)
+    if seen in store:
+        extent = batch.agg(F.collect_set(filing_month()), F.min("line_id"), F.max("line_id"))
+        months, lowest, highest = extent.first()
         nearby = F.col("year_month").isin(months) & F.col("line_id").between(lowest, highest)
-        rows = checkpoint(rows.join(store.read(seen).where(nearby), "line_id", "left_anti"))
-    return None if rows.isEmpty() else NewLines(rows, months)
+        lines = lines.join(store.read(seen).where(nearby), "line_id", "left_anti")
+    return checkpoint(lines.select("*", filing_month()))
 
 
 def append_by_month(commit: Commit, name: str, rows: DataFrame) -> None:
@@ -46,6 +37,6 @@ def append_by_month(commit: Commit, name: str, rows: DataFrame) -> None:
     commit.append(name, rows.hint("rebalance", "year_month"), ["year_month"])
 
 
-def remember(commit: Commit, lines: NewLines) -> None:
+def remember(commit: Commit, lines: DataFrame) -> None:
     """Record lines as merged, in the same commit as the figures they changed."""
-    append_by_month(commit, SEEN_IDS, lines.rows.select("line_id", "year_month"))
+    append_by_month(commit, SEEN_IDS, lines.select("line_id", "year_month"))

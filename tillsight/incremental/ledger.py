@@ -23,9 +23,9 @@ def initialise(store: Store, lines: DataFrame) -> None:
 def merge(store: Store, batch: DataFrame) -> None:
     """Add a batch's unseen lines as new files. No stored file is rewritten."""
     lines = new_lines(batch.select("line_id", *LINE_COLUMNS), store, seen="ledger")
-    if lines:
+    if not lines.isEmpty():
         with store.commit() as commit:
-            append_by_month(commit, "ledger", lines.rows)
+            append_by_month(commit, "ledger", lines)
 
 
 def read(store: Store) -> DataFrame:

@@ -39,10 +39,11 @@ def initialise(store: Store, lines: DataFrame, country: str = HOME_MARKET) -> No
 def merge(store: Store, batch: DataFrame) -> None:
     """Restate the months that gain lines from a batch, and the growth that depends on them."""
     lines = new_lines(dated(batch).select("line_id", *SALE_COLUMNS), store)
-    if not lines:
+    if lines.isEmpty():
         return
-    known = store.read("buyers").where(F.col("year_month").isin(lines.months))
-    buyers = _buyer_totals(lines.rows, store.notes["country"])
+    months = lines.agg(F.collect_set("year_month")).first()[0]
+    known = store.read("buyers").where(F.col("year_month").isin(months))
+    buyers = _buyer_totals(lines, store.notes["country"])
     buyers = buyers.join(known.withColumn("known", F.lit(True)), _BUYER, "left")
     # Blanking the buyers whom a month has counted leaves their amounts in and their heads out.
     first_time = F.when(F.col("known").isNull(), F.col("customer_id"))

@@ -37,7 +37,7 @@ def write_records(commit: Commit, exports: Exports) -> DataFrame:
 def filed_records(text: DataFrame) -> DataFrame:
     """Parse `Exports.text` into the rows of the table `records`."""
     accepted = F.col("reason").isNull()
-    return parse_records(text).withColumns(
+    return parse_records(text.where("is_record")).withColumns(
         {
             "text": F.when(~accepted, F.col("text")),
             "outcome": F.when(accepted, ACCEPTED).otherwise(QUARANTINED),
@@ -65,23 +65,25 @@ def audit_exports(spark: SparkSession, source: str | Exports, output_folder: str
     non-empty files whose first line is not the declared header.
     """
     exports = open_exports(spark, source)
-    text = exports.text(include_superseded=True)
-    reason = F.col("reason")
-    counts = parse_records(text).groupBy("file_id")
-    counts = counts.agg(
-        F.count("*").alias("records"),
-        *(F.count_if(reason == name).alias(name) for name in REASONS),
-        F.count_if(reason.isNull()).alias("accepted"),
+    text, reason, is_record = F.col("text"), F.col("reason"), F.col("is_record")
+    # A wrong header forms a group of its own, so one scan serves both tables.
+    wrong_header = F.when(F.col("is_header") & (text != HEADER), text).alias("header")
+    counts = checkpoint(
+        parse_records(exports.text(include_superseded=True))
+        .groupBy("file_id", wrong_header)
+        .agg(
+            F.count_if(is_record).alias("records"),
+            *(F.count_if(is_record & (reason == name)).alias(name) for name in REASONS),
+            F.count_if(is_record & reason.isNull()).alias("accepted"),
+        )
     )
-    audit = checkpoint(exports.files().join(counts, "file_id", "left").fillna(0))
+    records = counts.where(F.col("header").isNull()).drop("header")
+    headers = counts.select("file_id", "header").dropna()
 
-    first_lines = text.where(F.col("is_header") & (F.col("text") != HEADER))
-    wrong_headers = (
-        first_lines.join(audit.select("file_id", "records"), "file_id")
-        .where((F.col("text") != "") | (F.col("records") > 0))
-        .select("file_id", "file_name", F.col("text").alias("header"))
-    )
     store = Store(spark, output_folder)
     with store.commit() as commit:
-        commit.replace_all({"audit": audit, "wrong_headers": wrong_headers})
+        audit = commit.replace("audit", exports.files().join(records, "file_id", "left").fillna(0))
+        has_content = (F.col("header") != "") | (F.col("records") > 0)
+        wrong = audit.join(headers, "file_id").where(has_content)
+        commit.replace("wrong_headers", wrong.select("file_id", "file_name", "header"))
     return store

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +34,7 @@ def dated(lines: DataFrame) -> DataFrame:
 def during(lines: DataFrame, period: Period) -> DataFrame:
     """Lines dated in the period. Of a table divided by month, only its months are read."""
     if "year_month" in lines.columns:
-        first = period.start.year * 100 + period.start.month if period.start else 1
-        last = period.end.year * 100 + period.end.month
+        moments = period.start or datetime.min, period.end - datetime.resolution
+        first, last = (moment.year * 100 + moment.month for moment in moments)
         lines = lines.where(F.col("year_month").between(first, last))
     return lines.where(within(period))

@@ -13,6 +13,9 @@ BROADCAST_BYTES = 32 * 2**20
 ROWS_PER_SALT = 500_000
 MAX_SALTED_KEYS = 10_000
 
+# The joins whose result stays the same when lookup rows are copied to several tasks.
+JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
+
 
 def lookup_join(
     rows: DataFrame,
@@ -21,7 +24,7 @@ def lookup_join(
     how: str = "inner",
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
-    """Join `rows` to a `lookup` that has few rows per key; `how` is `inner` or `left`.
+    """Join `rows` to a `lookup` that has few rows per key; `how` is one of JOIN_TYPES.
 
     The lookup is measured first. Up to `broadcast_bytes` it is broadcast, so that `rows` do not
     move at all. Beyond that, both sides are shuffled with the frequent keys salted.
@@ -45,8 +48,8 @@ def salted_join(
     Only the lookup rows of those keys are copied. The list of them is broadcast and so has a
     fixed length; a key that misses it is joined just the same, unsalted.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"a salted join is inner or left, not {how!r}")
+    if how not in JOIN_TYPES:
+        raise ValueError(f"a salted join is one of {JOIN_TYPES}, not {how!r}")
     keys = list(keys)
     needed = rows.groupBy(keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
     frequent = needed.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(MAX_SALTED_KEYS)

@@ -1,8 +1,8 @@
 """Buying rhythm: the days on which a customer bought, and the gaps between them.
 
 Any line makes its calendar day a purchase day, whatever its quantity or price. Lines are reduced
-to purchase days first, so what is held for one customer is bounded by the calendar, however many
-lines they have.
+to distinct days before the shuffle, so what is held for one customer is bounded by the calendar,
+however many lines they have.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from tillsight.config import REPEAT_PURCHASE_DAYS
 from tillsight.functions.dates import calendar_days, invoice_day
 from tillsight.functions.money import ratio
 from tillsight.operators.filters import dated
-from tillsight.plans.customers import combined_totals, latest_purchase, line_totals
+from tillsight.plans.customers import customer_totals, latest_purchase
 from tillsight.session import checkpoint
 
 LAGS = (1, 2, 3)
@@ -22,35 +22,35 @@ RHYTHM_COLUMNS = (*(f"day_diff_{lag}" for lag in LAGS), "day_diff_mean", "day_di
 
 
 def purchase_days(lines: DataFrame) -> DataFrame:
-    """One row per customer and `invoice_day`, with its earliest time `first_ts` and its totals."""
-    days = dated(lines).groupBy("customer_id", invoice_day())
-    return days.agg(F.min("invoice_ts").alias("first_ts"), *line_totals())
+    """One row per customer and `invoice_day`, with that day's earliest time as `first_ts`."""
+    days = customer_totals(dated(lines), [invoice_day()])
+    return days.select("customer_id", "invoice_day", "first_ts")
 
 
 def purchase_day_gaps(lines: DataFrame) -> DataFrame:
-    """Each purchase day with the three before it, `prev_day_n`, and the days since, `day_diff_n`."""
+    """Each purchase day with the three before it, `prev_day_n`, and days since, `day_diff_n`."""
     history = Window.partitionBy("customer_id").orderBy("invoice_day")
     previous = {f"prev_day_{lag}": F.lag("invoice_day", lag).over(history) for lag in LAGS}
     spans = {f"day_diff_{lag}": calendar_days(f"prev_day_{lag}", "invoice_day") for lag in LAGS}
-    days = purchase_days(lines).select("customer_id", "invoice_day", "first_ts")
-    return days.withColumns(previous).withColumns(spans)
+    return purchase_days(lines).withColumns(previous).withColumns(spans)
 
 
-def day_list(day: Column | str = "invoice_day") -> Column:
+def day_list(day: Column) -> Column:
     """Aggregate: a customer's distinct purchase days in order, as `days`."""
     return F.sort_array(F.collect_set(day)).alias("days")
 
 
 def purchase_histories(lines: DataFrame) -> DataFrame:
-    """Each customer's totals and `days` over their dated lines, from one scan."""
-    return purchase_days(lines).groupBy("customer_id").agg(*combined_totals(), day_list())
+    """Each customer's totals and `days` over their dated lines, from one aggregation."""
+    return customer_totals(dated(lines), also=[day_list(invoice_day())]).drop("first_ts")
 
 
 def with_rhythm(customers: DataFrame) -> DataFrame:
     """Replace `days` by `purchase_days`, `last_day` and RHYTHM_COLUMNS, null where too few.
 
     The three spans all end at the latest purchase day. Mean and sample deviation cover all gaps
-    between consecutive days, and come from whole-number sums, so equal histories give equal values.
+    between consecutive days. They come from whole-number sums, so equal histories give equal
+    values.
     """
     days = F.col("days")
     gaps = (F.size(days) - 1).cast("bigint")

@@ -20,25 +20,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.config import MEASURES, Period, midnight
-from tillsight.functions.dates import clock_time, elapsed_days, within
+from tillsight.functions.dates import elapsed_days, time_slice, within
 from tillsight.functions.money import line_revenue, net_sum, ratio
 from tillsight.operators.filters import during
 from tillsight.operators.joins import lookup_join
 from tillsight.operators.ranking import with_running_total
 from tillsight.session import checkpoint
 
+TOTAL_COLUMNS = ("last_ts", "frequency", "revenue")
 
-def line_totals() -> list[Column]:
-    """Aggregates that reduce lines to `last_ts`, `frequency` and `revenue`."""
-    return [
+
+def customer_totals(
+    lines: DataFrame, by: Sequence[Column | str] = (), also: Sequence[Column] = ()
+) -> DataFrame:
+    """`first_ts`, `TOTAL_COLUMNS` and any aggregates in `also`, per group of `by` and customer."""
+    return lines.groupBy(*by, "customer_id").agg(
+        F.min("invoice_ts").alias("first_ts"),
         F.max("invoice_ts").alias("last_ts"),
         F.count("invoice_ts").alias("frequency"),
         net_sum(line_revenue()).alias("revenue"),
-    ]
+        *also,
+    )
 
 
 def combined_totals(where: Column | None = None) -> list[Column]:
-    """Aggregates that add up rows of `line_totals`, optionally only those `where` is true."""
+    """Aggregates that add up totals, or those `where` is true, to `TOTAL_COLUMNS` again."""
 
     def counted(column: str) -> Column:
         return F.col(column) if where is None else F.when(where, F.col(column))
@@ -50,9 +56,22 @@ def combined_totals(where: Column | None = None) -> list[Column]:
     ]
 
 
-def customer_totals(lines: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame:
-    """`last_ts`, `frequency` and `revenue` per customer, within each group of `by`."""
-    return lines.groupBy(*by, "customer_id").agg(*line_totals())
+def slice_totals(
+    lines: DataFrame, periods: Sequence[Period], by: Sequence[Column] = ()
+) -> DataFrame:
+    """`customer_totals` for each of the slices into which the periods' bounds cut time.
+
+    A slice lies wholly inside or outside every period, so a period's totals can be added up from
+    its slices. The rows are partitioned by customer, so doing that needs no further shuffle.
+    """
+    starts = [period.start for period in periods]
+    bounds = sorted({*filter(None, starts), *(period.end for period in periods)})
+    if bounds:
+        covered = during(lines, Period(None if None in starts else bounds[0], bounds[-1]))
+    else:
+        covered = lines.where(F.lit(False))
+    totals = customer_totals(covered, [time_slice(bounds).alias("slice"), *by])
+    return totals.drop("slice").repartition("customer_id")
 
 
 def latest_purchase(totals: DataFrame) -> str | None:
@@ -80,33 +99,26 @@ def with_recency(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def purchase_summary(lines: DataFrame) -> DataFrame:
     """First and last purchase and the three measures of every customer, dated lines or not."""
-    totals = lines.groupBy("customer_id").agg(F.min("invoice_ts").alias("first_ts"), *line_totals())
-    return with_recency(totals).select("customer_id", "first_ts", "last_ts", *MEASURES)
+    customers = with_recency(customer_totals(lines))
+    return customers.select("customer_id", "first_ts", "last_ts", *MEASURES)
 
 
 def rfm_values(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The three measures of the customers who can be scored: those with a dated line."""
-    totals = customer_totals(lines, by).where(F.col("frequency") > 0)
+    totals = customer_totals(lines, by).drop("first_ts").where(F.col("frequency") > 0)
     return with_recency(totals, by).select(*by, "customer_id", *MEASURES)
 
 
 def rfm_by_period(lines: DataFrame, periods: Mapping[date, Period]) -> DataFrame:
-    """`rfm_values` for several periods, which may overlap, from one scan. `as_of` names each.
-
-    The periods' bounds cut time into slices. Lines are totalled per slice first, and only those
-    totals are copied to the periods that contain them.
-    """
-    starts = [period.start for period in periods.values()]
-    bounds = sorted({*filter(None, starts), *(period.end for period in periods.values())})
-    covered = during(lines, Period(None if None in starts else bounds[0], bounds[-1]))
-    time_slice = F.coalesce(
-        *(F.when(F.col("invoice_ts") < clock_time(bound), i) for i, bound in enumerate(bounds))
-    )
-    slices = customer_totals(covered, [time_slice.alias("slice")]).repartition("customer_id")
-
+    """`rfm_values` for several periods, which may overlap, from one scan. `as_of` names each."""
     containing = [F.when(within(period, "last_ts"), as_of) for as_of, period in periods.items()]
-    copies = slices.withColumn("as_of", F.explode(F.array(*containing))).dropna(subset="as_of")
-    totals = copies.groupBy("as_of", "customer_id").agg(*combined_totals())
+    totals = (
+        slice_totals(lines, list(periods.values()))
+        .withColumn("as_of", F.explode(F.array(*containing).cast("array<date>")))
+        .dropna(subset="as_of")
+        .groupBy("as_of", "customer_id")
+        .agg(*combined_totals())
+    )
     return with_recency(totals, ["as_of"]).select("as_of", "customer_id", *MEASURES)
 
 

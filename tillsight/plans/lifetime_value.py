@@ -6,20 +6,20 @@ with no margin or discounting. It is 0 for those who lapsed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight import config
 from tillsight.config import MEASURES, Bins, Centres, Period, Study
-from tillsight.functions.money import MONEY, line_revenue, net_sum
+from tillsight.functions.money import MONEY, net_sum
 from tillsight.functions.scoring import nearest_centre
 from tillsight.operators.filters import during
 from tillsight.operators.kmeans import fit_kmeans
 from tillsight.operators.quantiles import SKETCH_ACCURACY, trim_top_quantile
 from tillsight.operators.statistics import describe_clusters, histograms
-from tillsight.plans.customers import customer_totals, rfm_values, with_recency
+from tillsight.plans.customers import combined_totals, customer_totals, rfm_values, with_recency
 from tillsight.plans.prediction import Task, TrainingSet
 from tillsight.plans.segments import (
     SCORED_COLUMNS,
@@ -32,23 +32,19 @@ from tillsight.plans.studies import in_study, in_windows
 TRAINING_COLUMNS = ("customer_id", *SCORED_COLUMNS, "future_revenue", "ltv_cluster")
 
 
-def value_features(study_lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def value_features(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The three measures and `future_revenue` of every customer with an observed line.
 
-    Takes the lines of `in_study`, or those of `in_windows` with `by=["window_id"]`.
+    Takes the rows of `in_study`, or those of `in_windows` with `by=["window_id"]`.
     """
     observed = F.col("observed")
-    totals = study_lines.groupBy(*by, "customer_id").agg(
-        F.max(F.when(observed, F.col("invoice_ts"))).alias("last_ts"),
-        F.count_if(observed).alias("frequency"),
-        net_sum(F.when(observed, line_revenue())).alias("revenue"),
-        net_sum(F.when(~observed, line_revenue())).alias("future_revenue"),
-    )
+    future_revenue = net_sum(F.when(~observed, F.col("revenue"))).alias("future_revenue")
+    totals = sales.groupBy(*by, "customer_id").agg(*combined_totals(observed), future_revenue)
     customers = with_recency(totals.where(F.col("frequency") > 0), by)
     return customers.select(*by, "customer_id", *MEASURES, "future_revenue")
 
 
-def features_by_window(lines: DataFrame, windows: DataFrame) -> DataFrame:
+def features_by_window(lines: DataFrame, windows: Mapping[int, Study]) -> DataFrame:
     """`value_features` for each study window."""
     return value_features(in_windows(lines, windows), ["window_id"])
 

@@ -6,7 +6,7 @@ to their first line of the target period, in whole 24-hour periods.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from tillsight.functions.scoring import wait_class
 from tillsight.operators.metrics import classification_report, confusion_counts
 from tillsight.operators.statistics import correlation_matrix
 from tillsight.plans import cadence
-from tillsight.plans.customers import combined_totals, line_totals, with_recency
+from tillsight.plans.customers import combined_totals, with_recency
 from tillsight.plans.prediction import CustomerModel, Task, TrainingSet
 from tillsight.plans.segments import (
     SCORED_COLUMNS,
@@ -41,45 +41,38 @@ def with_wait(customers: DataFrame, classes: WaitClasses = WAIT_CLASSES) -> Data
     return customers.withColumn(LABEL, wait_class(F.col("next_purchase_days"), classes))
 
 
-def wait_labels(study_lines: DataFrame, classes: WaitClasses = WAIT_CLASSES) -> DataFrame:
-    """The wait of every customer with an observed line among the lines of `in_study`."""
-    observed, ts = F.col("observed"), F.col("invoice_ts")
-    customers = study_lines.groupBy("customer_id").agg(
-        F.max(F.when(observed, ts)).alias("last_ts"), F.min(F.when(~observed, ts)).alias("next_ts")
-    )
-    return with_wait(customers.where(F.col("last_ts").isNotNull()), classes)
-
-
 def rhythm_and_wait(
-    study_lines: DataFrame, by: Sequence[str] = (), classes: WaitClasses = WAIT_CLASSES
+    sales: DataFrame, by: Sequence[str] = (), classes: WaitClasses = WAIT_CLASSES
 ) -> DataFrame:
-    """Totals, buying rhythm and wait of every customer with an observed line, from one scan.
+    """Totals, buying rhythm and wait of every customer with an observed line, in one aggregation.
 
-    Takes the lines of `in_study`, or those of `in_windows` with `by=["window_id"]`. All of a
-    customer's target lines fall into one row without a day, which the rhythm ignores.
+    Takes the rows of `in_study`, or the daily rows of `in_windows` with `by=["window_id"]`.
     """
-    day = F.when(F.col("observed"), invoice_day()).alias("invoice_day")
-    days = study_lines.groupBy(*by, "customer_id", day).agg(
-        F.min("invoice_ts").alias("first_ts"), *line_totals()
-    )
-    observed = F.col("invoice_day").isNotNull()
-    next_ts = F.min(F.when(~observed, F.col("first_ts"))).alias("next_ts")
-    customers = days.groupBy(*by, "customer_id").agg(
-        *combined_totals(observed), cadence.day_list(), next_ts
+    observed = F.col("observed")
+    customers = sales.groupBy(*by, "customer_id").agg(
+        *combined_totals(observed),
+        cadence.day_list(F.when(observed, invoice_day("last_ts"))),
+        F.min(F.when(~observed, F.col("first_ts"))).alias("next_ts"),
     )
     return with_wait(cadence.with_rhythm(customers.where(F.col("frequency") > 0)), classes)
 
 
-def features_by_window(lines: DataFrame, windows: DataFrame) -> DataFrame:
+def wait_labels(sales: DataFrame, classes: WaitClasses = WAIT_CLASSES) -> DataFrame:
+    """The wait of every customer with an observed line among the rows of `in_study`."""
+    customers = rhythm_and_wait(sales, classes=classes)
+    return customers.select("customer_id", "last_ts", "next_ts", *OUTCOME_COLUMNS)
+
+
+def features_by_window(lines: DataFrame, windows: Mapping[int, Study]) -> DataFrame:
     """Rhythm and wait of the repeat buyers in each study window."""
-    customers = cadence.repeat_buyers(rhythm_and_wait(in_windows(lines, windows), ["window_id"]))
+    customers = cadence.repeat_buyers(_by_window(lines, windows))
     return customers.select("window_id", "customer_id", *cadence.RHYTHM_COLUMNS, *OUTCOME_COLUMNS)
 
 
 def behaviour(lines: DataFrame) -> DataFrame:
     """The three measures and the rhythm of repeat buyers. Recency is measured against everyone."""
-    customers = with_recency(cadence.with_rhythm(cadence.purchase_histories(lines)))
-    return cadence.repeat_buyers(customers).select("customer_id", *MEASURES, *cadence.RHYTHM_COLUMNS)
+    everyone = with_recency(cadence.with_rhythm(cadence.purchase_histories(lines)))
+    return cadence.repeat_buyers(everyone).select("customer_id", *MEASURES, *cadence.RHYTHM_COLUMNS)
 
 
 def training_set(
@@ -91,39 +84,43 @@ def training_set(
     )
 
 
-def wait_correlations(study_lines: DataFrame) -> DataFrame:
+def wait_correlations(sales: DataFrame) -> DataFrame:
     """Correlate measures, rhythm and wait over all observed customers, each pair where known.
 
     Customers who did not return have no wait here, since a stand-in would distort the result.
     """
-    customers = with_recency(rhythm_and_wait(study_lines))
+    customers = with_recency(rhythm_and_wait(sales))
     wait = F.when(F.col("next_ts").isNotNull(), F.col("next_purchase_days"))
     columns = (*MEASURES, "day_diff_mean", "day_diff_std", "next_purchase_days")
     return correlation_matrix(customers.withColumn("next_purchase_days", wait), columns)
 
 
-def baseline_report(study_lines: DataFrame, classes: WaitClasses = WAIT_CLASSES) -> DataFrame:
+def baseline_report(sales: DataFrame, classes: WaitClasses = WAIT_CLASSES) -> DataFrame:
     """How well "customers return after their mean gap" does: the mark that a model must beat."""
-    customers = cadence.repeat_buyers(rhythm_and_wait(study_lines, classes=classes))
+    customers = cadence.repeat_buyers(rhythm_and_wait(sales, classes=classes))
     guesses = customers.withColumn("predicted", wait_class(F.col("day_diff_mean"), classes))
     return classification_report(confusion_counts(guesses, LABEL))
 
 
 def backtest(
-    lines: DataFrame, windows: DataFrame, boosting: Boosting = config.NEXT_PURCHASE_BOOSTING
+    lines: DataFrame,
+    windows: Mapping[int, Study],
+    boosting: Boosting = config.NEXT_PURCHASE_BOOSTING,
 ) -> DataFrame:
     """Train on the earliest window, and test on those whose outcomes lie wholly after it.
 
     A random holdout shares its season with the training rows; this shows how the model ages.
     Returns, per window and actual class, the `role` and how many customers get each prediction.
     """
-    earliest = windows.orderBy("cutoff_ts", "window_id")
-    first = earliest.select("window_id", F.col("end_ts").cast("string")).first()
-    train_id, train_end = first or (None, None)
-    is_train = F.col("window_id") == F.lit(train_id)
-    used = windows.where(is_train | (F.col("cutoff_ts") >= F.lit(train_end).cast("timestamp_ntz")))
-
-    customers = with_recency(rhythm_and_wait(in_windows(lines, used), ["window_id"]), ["window_id"])
+    first = min(sorted(windows), key=lambda window_id: windows[window_id].cutoff, default=None)
+    used = {
+        window_id: study
+        for window_id, study in windows.items()
+        if window_id == first or study.cutoff >= windows[first].end
+    }
+    is_train = F.col("window_id") == F.lit(first)
+
+    customers = with_recency(_by_window(lines, used), ["window_id"])
     training = _score_repeat_buyers(customers.where(is_train))
     model = CustomerModel.fit(training, PREDICTORS, LABEL, boosting)
     role = F.when(is_train, "train").otherwise("test").alias("role")
@@ -135,6 +132,10 @@ def backtest(
     )
 
 
+def _by_window(lines: DataFrame, windows: Mapping[int, Study]) -> DataFrame:
+    return rhythm_and_wait(in_windows(lines, windows, daily=True), ["window_id"])
+
+
 def _score_repeat_buyers(customers: DataFrame) -> TrainingSet:
     """Fit clusters on all observed customers, and only then keep the repeat buyers."""
     centres = fit_centres(customers)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsight.config import CLUSTERS_PER_MEASURE, MEASURES, Centres, Period, Study
-from tillsight.functions.dates import year_month
+from tillsight.functions.dates import within, year_month
 from tillsight.functions.money import mean_amount
 from tillsight.functions.scoring import (
     HIGH_VALUE,
@@ -25,11 +25,11 @@ from tillsight.functions.scoring import (
     value_segment,
 )
 from tillsight.operators import kmeans
+from tillsight.operators.filters import during
 from tillsight.operators.joins import lookup_join
 from tillsight.operators.learning import with_joint_clusters
 from tillsight.operators.statistics import describe_clusters
 from tillsight.plans.customers import customer_totals, rfm_by_period, rfm_values, with_recency
-from tillsight.plans.studies import in_study
 from tillsight.session import checkpoint, small_table
 
 CLUSTER_COLUMNS = {measure: f"{measure}_cluster" for measure in MEASURES}
@@ -181,8 +181,9 @@ def monthly_kpis_by_segment(lines: DataFrame, study: Study, centres: Centres) ->
 
     Buyers without observed lines form the segment `Unscored`.
     """
-    target_month = F.when(~F.col("observed"), year_month()).alias("month")
-    totals = checkpoint(customer_totals(in_study(lines, study), [target_month]))
+    target_month = F.when(within(study.target), year_month()).alias("month")
+    totals = customer_totals(during(lines, study.whole), [target_month])
+    totals = checkpoint(totals.drop("first_ts"))
     observed = with_recency(totals.where(F.col("month").isNull()))
     segments = with_segments(observed, centres).select("customer_id", "segment")
     return (

@@ -1,39 +1,51 @@
-"""Lines marked for a prediction study: `observed` before the cutoff, outcome from then on.
+"""Sales marked for a prediction study: `observed` before the cutoff, outcome from then on.
 
 Keeping both sides in one table lets features and outcomes come from a single scan and a single
-aggregation, with no join between them.
+aggregation, with no join between them. A row stands for one or more lines of a customer, and has
+their `first_ts`, `last_ts`, `frequency` and `revenue`.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.config import Study
-from tillsight.functions.dates import clock_time, month_number, year_month
-from tillsight.operators.filters import dated, during
-from tillsight.operators.joins import lookup_join
+from tillsight.functions.dates import clock_time, invoice_day, within
+from tillsight.functions.money import line_revenue
+from tillsight.operators.filters import during
+from tillsight.plans.customers import slice_totals
 
 
 def in_study(lines: DataFrame, study: Study) -> DataFrame:
-    """The lines of one study, with `observed`."""
-    observed = F.col("invoice_ts") < clock_time(study.cutoff)
-    return during(lines, study.whole).withColumn("observed", observed)
+    """The lines of one study, each as a row of its own."""
+    ts = F.col("invoice_ts")
+    return during(lines, study.whole).select(
+        "customer_id",
+        ts.alias("first_ts"),
+        ts.alias("last_ts"),
+        F.lit(1).alias("frequency"),
+        line_revenue().alias("revenue"),
+        (ts < clock_time(study.cutoff)).alias("observed"),
+    )
 
 
-def in_windows(lines: DataFrame, windows: DataFrame) -> DataFrame:
-    """Each line once for every study window that contains it, with `window_id` and `observed`.
+def in_windows(lines: DataFrame, windows: Mapping[int, Study], daily: bool = False) -> DataFrame:
+    """The sales of several studies, which may overlap, told apart by `window_id`.
 
-    Windows are listed under the months they touch, which turns the range join into an equi-join.
+    Lines are totalled between the windows' bounds, and with `daily` also per day, before they are
+    copied to the windows that contain them. More windows thus add no work per line.
     """
-    bounds = ("start_ts", "cutoff_ts", "end_ts")
-    months = [month_number(year_month(bound)) for bound in bounds]
-    touched = F.explode(F.sequence(F.least(*months), F.greatest(*months))).alias("month")
-    by_month = dated(lines).withColumn("month", month_number(year_month()))
-    paired = lookup_join(by_month, windows.select("window_id", *bounds, touched), ["month"])
-
-    ts = F.col("invoice_ts")
-    observed = (ts >= F.col("start_ts")) & (ts < F.col("cutoff_ts"))
-    target = (ts >= F.col("cutoff_ts")) & (ts < F.col("end_ts"))
-    inside = paired.where(observed | target)
-    return inside.select(*lines.columns, "window_id", observed.alias("observed"))
+    roles = [
+        F.when(
+            within(study.whole, "last_ts"),
+            F.struct(F.lit(window_id), within(study.observed, "last_ts")),
+        )
+        for window_id, study in windows.items()
+    ]
+    containing = F.array(*roles).cast("array<struct<window_id: bigint, observed: boolean>>")
+    periods = [period for study in windows.values() for period in (study.observed, study.target)]
+    slices = slice_totals(lines, periods, [invoice_day()] if daily else [])
+    return slices.select("*", F.inline(containing)).dropna(subset="window_id")

@@ -11,7 +11,7 @@ from tillsight.queries import sql_parts as sql
 from tillsight.session import work_folder
 from tillsight.sources.replay import as_stream
 from tillsight.sources.store import Store
-from tillsight.sources.tables import read_deliveries, read_feed, read_ledger
+from tillsight.sources.tables import DELIVERIES, DELIVERY_SCHEMA, FEED, FEED_SCHEMA, read_ledger
 from tillsight.streaming import customers, intake, next_purchase, revenue
 from tillsight.streaming.job import StreamJob
 
@@ -20,12 +20,14 @@ _BOUGHT = sql.bought(table=sql.FEED)
 
 def stream_csv_intake(spark: SparkSession, data_folder: str) -> DataFrame:
     """Load exports as they arrive; gives what is held in the end for each file name."""
-    return intake.file_summary(_replay(intake.csv_intake_job, read_deliveries(spark, data_folder)))
+    deliveries = as_stream(spark, f"{data_folder}/{DELIVERIES}", DELIVERY_SCHEMA)
+    job = intake.csv_intake_job(deliveries, Store(spark, work_folder(spark, "stream")))
+    return intake.file_summary(job.catch_up())
 
 
 def stream_monthly_kpis(spark: SparkSession, data_folder: str) -> DataFrame:
     """The five monthly series, kept current as the feed's lines stream in."""
-    return _replay(revenue.monthly_kpis_job, read_feed(spark, data_folder)).read("monthly_kpis")
+    return _replay_feed(spark, data_folder, revenue.monthly_kpis_job).read("monthly_kpis")
 
 
 STREAM_MONTHLY_KPIS_SQL = f"SELECT * FROM {sql.monthly_kpis(sql.FEED)}"
@@ -33,7 +35,7 @@ STREAM_MONTHLY_KPIS_SQL = f"SELECT * FROM {sql.monthly_kpis(sql.FEED)}"
 
 def stream_daily_revenue(spark: SparkSession, data_folder: str) -> DataFrame:
     """Lines and revenue per day, with those sent over two days late counted apart."""
-    return _replay(revenue.daily_revenue_job, read_feed(spark, data_folder)).read("daily_revenue")
+    return _replay_feed(spark, data_folder, revenue.daily_revenue_job).read("daily_revenue")
 
 
 STREAM_DAILY_REVENUE_SQL = f"""
@@ -46,8 +48,9 @@ GROUP BY 1"""
 
 def stream_segment_revenue(spark: SparkSession, data_folder: str) -> DataFrame:
     """Home-market lines and revenue per day and buyer's segment, as of the ledger's last quarter."""
-    feed, ledger = read_feed(spark, data_folder), read_ledger(spark, data_folder)
-    return _replay(revenue.segment_revenue_job, feed, ledger).read("segment_revenue")
+    ledger = read_ledger(spark, data_folder)
+    store = _replay_feed(spark, data_folder, revenue.segment_revenue_job, ledger)
+    return store.read("segment_revenue")
 
 
 STREAM_SEGMENT_REVENUE_SQL = f"""
@@ -61,7 +64,7 @@ USING (customer_id) WHERE {sql.HOME} AND {sql.DATED} GROUP BY ALL"""
 
 def stream_customer_rfm(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each home-market customer's last purchase and measures, kept current from the feed."""
-    store = _replay(customers.customer_rfm_job, read_feed(spark, data_folder))
+    store = _replay_feed(spark, data_folder, customers.customer_rfm_job)
     return customers.read_customer_rfm(store)
 
 
@@ -70,7 +73,7 @@ STREAM_CUSTOMER_RFM_SQL = f"SELECT * EXCLUDE (first_ts) FROM {sql.rfm(_BOUGHT)}"
 
 def stream_purchase_cadence(spark: SparkSession, data_folder: str) -> DataFrame:
     """Repeat buyers' rhythm, kept current although the feed's lines come out of order."""
-    return _replay(customers.purchase_cadence_job, read_feed(spark, data_folder)).read("cadence")
+    return _replay_feed(spark, data_folder, customers.purchase_cadence_job).read("cadence")
 
 
 STREAM_PURCHASE_CADENCE_SQL = f"SELECT * FROM {sql.cadence(_BOUGHT)}"
@@ -78,7 +81,7 @@ STREAM_PURCHASE_CADENCE_SQL = f"SELECT * FROM {sql.cadence(_BOUGHT)}"
 
 def stream_lapse_alerts(spark: SparkSession, data_folder: str) -> DataFrame:
     """Every silence of over 50 days, open or closed, without those that late lines disproved."""
-    store = _replay(customers.lapse_alerts_job, read_feed(spark, data_folder))
+    store = _replay_feed(spark, data_folder, customers.lapse_alerts_job)
     return customers.read_lapse_alerts(store)
 
 
@@ -92,13 +95,13 @@ QUALIFY silent_days > 50"""
 
 def stream_adaptive_segments(spark: SparkSession, data_folder: str) -> DataFrame:
     """The feed's customers, segmented by centres that moved a few steps with every batch."""
-    return _replay(customers.adaptive_segments_job, read_feed(spark, data_folder)).read("segments")
+    return _replay_feed(spark, data_folder, customers.adaptive_segments_job).read("segments")
 
 
 def stream_next_purchase_outcomes(spark: SparkSession, data_folder: str) -> DataFrame:
     """The ledger's customers, labelled with their next purchase as the feed reveals it."""
-    feed, ledger = read_feed(spark, data_folder), read_ledger(spark, data_folder)
-    return _replay(next_purchase.outcomes_job, feed, ledger).read("outcomes")
+    ledger = read_ledger(spark, data_folder)
+    return _replay_feed(spark, data_folder, next_purchase.outcomes_job, ledger).read("outcomes")
 
 
 _NEXT_PURCHASES = f"""(
@@ -111,13 +114,13 @@ STREAM_NEXT_PURCHASE_OUTCOMES_SQL = f"SELECT * FROM {sql.with_wait(_NEXT_PURCHAS
 
 def stream_next_purchase_scoring(spark: SparkSession, data_folder: str) -> DataFrame:
     """Next-purchase predictions for October 2011 to March 2012, refreshed as lines stream in."""
-    feed, ledger = read_feed(spark, data_folder), read_ledger(spark, data_folder)
-    store = _replay(next_purchase.scoring_job, feed, ledger, work_folder(spark, "model"))
+    ledger, model_folder = read_ledger(spark, data_folder), work_folder(spark, "model")
+    store = _replay_feed(spark, data_folder, next_purchase.scoring_job, ledger, model_folder)
     return store.read("predictions").select("customer_id", *MEASURES, "day_diff_mean", "predicted")
 
 
-def _replay(job: Callable[..., StreamJob], recorded: DataFrame, *arguments) -> Store:
-    spark = recorded.sparkSession
-    folder = work_folder(spark, "stream")
-    stream = as_stream(recorded, f"{folder}/inbox")
-    return job(stream, Store(spark, f"{folder}/output"), *arguments).catch_up()
+def _replay_feed(
+    spark: SparkSession, data_folder: str, job: Callable[..., StreamJob], *arguments
+) -> Store:
+    feed = as_stream(spark, f"{data_folder}/{FEED}", FEED_SCHEMA)
+    return job(feed, Store(spark, work_folder(spark, "stream")), *arguments).catch_up()

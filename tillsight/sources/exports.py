@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillsight.functions import csv_fields
 from tillsight.operators.joins import lookup_join
 from tillsight.session import small_table
-from tillsight.sources.tables import LINE_COLUMNS
+from tillsight.sources.tables import LINE_COLUMNS, SALE_COLUMNS
 
 # The declared format. The header's fields correspond to LINE_COLUMNS, in order.
 ENCODING = "ISO-8859-1"
@@ -33,8 +33,12 @@ _PARSERS = {
 # Why a record is rejected; the first that applies is reported.
 REASONS = BAD_SHAPE, BAD_DATE, BAD_NUMBER = ("bad_shape", "bad_date", "bad_number")
 
-LARGE_FILE_BYTES = 4 * 2**20
-LINES_PER_BLOCK = 2_048
+# A list of files is broadcast up to this size, since the other way is to shuffle their content.
+FILE_LIST_BYTES = 512 * 2**20
+
+# 256 kB of text and the rest of the line in which they end.
+_BLOCK_BYTES = 2**18
+_BLOCK = rf"(?s)(.{{1,{_BLOCK_BYTES}}}+[^\n]*+)"
 
 
 class Exports(ABC):
@@ -45,34 +49,37 @@ class Exports(ABC):
     def files(self) -> DataFrame:
         """`file_id`, `file_name` and `superseded`: whether a later file has the same name."""
         names = self.catalogue.select("file_id", "file_name")
-        last_id = F.when(F.count("*") > 1, F.max("file_id")).alias("last_id")
-        resent = names.groupBy("file_name").agg(last_id).dropna()
-        superseded = F.col("file_id") < F.coalesce("last_id", "file_id")
-        return lookup_join(names, resent, ["file_name"], "left").select(
-            "file_id", "file_name", superseded.alias("superseded")
-        )
+        latest = names.groupBy("file_name").agg(F.max("file_id").alias("file_id"))
+        current = latest.select("file_id", F.lit(False).alias("superseded"))
+        return names.join(current, "file_id", "left").fillna(True, ["superseded"])
 
     def text(self, include_superseded: bool = False) -> DataFrame:
-        """One row per line of text: `file_id`, `file_name`, `is_header` and `text`."""
+        """One row per line: `file_id`, `file_name`, `text`, `is_header` and `is_record`."""
         if include_superseded:
             return self._text(self.catalogue)
-        superseded = self.files().where("superseded")
-        return self._text(self.catalogue.join(superseded, "file_id", "left_anti"))
+        return self._text(self._choose(self.files().where("superseded"), "left_anti"))
 
     def text_of(self, files: DataFrame) -> DataFrame:
         """Like `text`, for just the files whose `file_id` is listed."""
-        return self._text(self.catalogue.join(files, "file_id", "left_semi"))
+        return self._text(self._choose(files, "left_semi"))
 
     def fingerprint(self) -> str:
         """A digest that changes when files are added or resent. It reads no file's content."""
         stamps = self._stamps()
-        digest = F.bit_xor(F.xxhash64(*stamps.columns))
-        return "{}:{}".format(*stamps.agg(F.count("*"), digest).first())
+        count, digest = stamps.agg(F.count("*"), F.bit_xor(F.xxhash64(*stamps.columns))).first()
+        return f"{count}:{digest}"
+
+    def _choose(self, files: DataFrame, how: str) -> DataFrame:
+        ids = files.select("file_id")
+        return lookup_join(self.catalogue, ids, ["file_id"], how, FILE_LIST_BYTES)
 
     def _text(self, chosen: DataFrame) -> DataFrame:
         line = F.col("line")
         text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-        return self._lines(chosen).select("file_id", "file_name", "is_header", text.alias("text"))
+        is_record = ~F.col("is_header") & ~line.isin("", "\r")
+        return self._lines(chosen).select(
+            "file_id", "file_name", text.alias("text"), "is_header", is_record.alias("is_record")
+        )
 
     @abstractmethod
     def _lines(self, chosen: DataFrame) -> DataFrame:
@@ -86,26 +93,30 @@ class Exports(ABC):
 class DeliveredExports(Exports):
     """Exports held in a table with `file_id`, `file_name`, `delivered_at` and `content`.
 
-    Ordinary files are parsed where they are read. The lines of a large file are dealt out in
-    blocks first, so that it does not hold up one task.
+    A large table is parsed where it is read: a row holds at most 2 GB, so no file can be much of
+    it. A table too small to keep all cores busy is first dealt out in blocks of whole lines,
+    which also spreads a file that holds most of its records.
     """
 
-    def __init__(self, deliveries: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> None:
+    def __init__(self, deliveries: DataFrame) -> None:
         self.catalogue = deliveries
-        self._large_file_bytes = large_file_bytes
 
     def _lines(self, chosen: DataFrame) -> DataFrame:
-        is_large = F.octet_length("content") > self._large_file_bytes
-        ordinary, large = chosen.where(~is_large), chosen.where(is_large)
+        text = F.decode("content", ENCODING)
         cores = chosen.sparkSession.sparkContext.defaultParallelism
-        if self.catalogue.rdd.getNumPartitions() < cores:
-            ordinary = ordinary.repartition(cores, "file_id")
-
-        lines = F.posexplode(F.split(F.decode("content", ENCODING), "\n")).alias("line_no", "line")
-        block = F.floor(F.col("line_no") / LINES_PER_BLOCK)
-        dealt = large.select("file_id", "file_name", lines).repartition(cores, "file_id", block)
-        whole = ordinary.select("file_id", "file_name", lines)
-        return whole.unionByName(dealt).withColumn("is_header", F.col("line_no") == 0)
+        if self.catalogue.rdd.getNumPartitions() > 2 * cores:
+            blocks = chosen.withColumns({"block_no": F.lit(0), "block": text})
+        else:
+            is_small = F.octet_length("content") <= _BLOCK_BYTES
+            pieces = F.regexp_extract_all(text, F.lit(_BLOCK))
+            cut = F.posexplode(F.when(is_small, F.array(text)).otherwise(pieces))
+            blocks = chosen.select("file_id", "file_name", cut.alias("block_no", "block"))
+            blocks = blocks.repartition(cores, "file_id", "block_no")
+
+        lines = F.posexplode(F.split("block", "\n")).alias("line_no", "line")
+        return blocks.select("file_id", "file_name", "block_no", lines).withColumn(
+            "is_header", (F.col("block_no") == 0) & (F.col("line_no") == 0)
+        )
 
     def _stamps(self) -> DataFrame:
         return self.catalogue.select("file_id", "file_name", "delivered_at")
@@ -136,7 +147,7 @@ class ExportFolder(Exports):
             (_starts_run(F.xxhash64(path, split_start)) & (split_start == 0)).alias("is_header"),
             F.decode(F.col("value").cast("binary"), ENCODING).alias("line"),
         )
-        return lookup_join(lines, chosen, ["path"])
+        return lookup_join(lines, chosen, ["path"], "inner", FILE_LIST_BYTES)
 
     def _stamps(self) -> DataFrame:
         sizes = self._listing.load().select("path", "length", "modificationTime")
@@ -149,19 +160,13 @@ def open_exports(spark: SparkSession, source: str | Exports) -> Exports:
 
 
 def parse_records(text: DataFrame) -> DataFrame:
-    """Judge the records among `Exports.text`.
-
-    Returns `file_id`, `file_name`, `text`, the typed line columns and `reason`, which is null
-    for an accepted record.
-    """
-    records = text.where(~F.col("is_header") & (F.col("text") != ""))
-    records = records.withColumn("fields", csv_fields.split_fields(F.col("text")))
+    """Add the typed line columns to `Exports.text`, and the `reason` to reject it, if any."""
     raw = {name: f"raw_{name}" for name in LINE_COLUMNS}
-    records = records.withColumns(
-        {raw[name]: csv_fields.field_text(F.get("fields", i)) for i, name in enumerate(raw)}
-    )
-    records = records.withColumns(
-        {name: _PARSERS.get(name, lambda text: text)(F.col(raw[name])) for name in raw}
+    unquoted = {raw[name]: csv_fields.field_text(F.get("fields", i)) for i, name in enumerate(raw)}
+    records = (
+        text.withColumn("fields", csv_fields.split_fields(F.col("text")))
+        .withColumns(unquoted)
+        .withColumns({name: _typed(name, F.col(raw[name])) for name in LINE_COLUMNS})
     )
 
     def unreadable(name: str) -> Column:
@@ -171,7 +176,33 @@ def parse_records(text: DataFrame) -> DataFrame:
     reason = reason.when(unreadable("invoice_ts"), BAD_DATE)
     for name in ("invoice_no", "quantity", "unit_price", "customer_id"):
         reason = reason.when(unreadable(name), BAD_NUMBER)
-    return records.select("file_id", "file_name", "text", *LINE_COLUMNS, reason.alias("reason"))
+    return records.select(*text.columns, *LINE_COLUMNS, reason.alias("reason"))
+
+
+def read_csv_lines(spark: SparkSession, path: str, encoding: str = ENCODING) -> DataFrame:
+    """Invoice lines straight from clean CSV files, for a look at them without loading them.
+
+    Fields are found by the names in HEADER, in any order and among any others. Only the five
+    that the analyses use must be there. With no quarantine, an unreadable value is an error.
+    """
+    table = spark.read.csv(
+        str(path), header=True, enforceSchema=False, encoding=encoding, escape='"', mode="FAILFAST"
+    )
+    columns = []
+    for name, heading in zip(LINE_COLUMNS, HEADER.split(",")):
+        is_there = heading in table.columns
+        if not is_there and name in SALE_COLUMNS:
+            raise ValueError(f"{path} has no column {heading}, only {table.columns}")
+        text = F.col(heading) if is_there else F.lit("")
+        value = _typed(name, text)
+        complaint = F.raise_error(F.concat(F.lit(f"unreadable {heading}: "), text))
+        known = F.when(~text.isin(*csv_fields.MISSING), F.coalesce(value, complaint))
+        columns.append(known.alias(name))
+    return table.select(columns)
+
+
+def _typed(name: str, text: Column) -> Column:
+    return _PARSERS[name](text) if name in _PARSERS else text
 
 
 def _without_scheme(path: Column) -> Column:

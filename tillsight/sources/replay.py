@@ -6,17 +6,22 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+
+from tillsight.session import work_folder
 
 REPLAY_BATCHES = 3
+FILES_PER_BATCH = 1_000
 
 
 def watch_inbox(
-    spark: SparkSession, inbox: str, schema: str | StructType, files_per_batch: int
+    spark: SparkSession, inbox: str, schema: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that arrive in a folder or its subfolders, oldest first, as a stream."""
-    reader = spark.readStream.schema(schema)
-    return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).parquet(inbox)
+    return (
+        spark.readStream.schema(schema)
+        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+        .parquet(inbox)
+    )
 
 
 def in_batches(recorded: DataFrame, batches: int = REPLAY_BATCHES) -> list[DataFrame]:
@@ -27,11 +32,20 @@ def in_batches(recorded: DataFrame, batches: int = REPLAY_BATCHES) -> list[DataF
     return [recorded.where(position.between(i, i + size - 1)) for i in range(0, rows, size)]
 
 
-def as_stream(recorded: DataFrame, inbox: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Deliver the rows of a Parquet scan to a new `inbox` folder in batches, and stream that."""
-    spark = recorded.sparkSession
-    for number, batch in enumerate(in_batches(recorded, batches)):
-        batch.write.parquet(f"{inbox}/batch-{number:04d}")
-    delivered = spark.read.schema(recorded.schema).parquet(inbox, recursiveFileLookup=True)
-    files_per_batch = math.ceil(len(delivered.inputFiles()) / batches)
-    return watch_inbox(spark, inbox, recorded.schema, files_per_batch)
+def as_stream(
+    spark: SparkSession, path: str, schema: str, batches: int = REPLAY_BATCHES
+) -> DataFrame:
+    """A Parquet table as a stream of about `batches` micro-batches, or more if it is large.
+
+    The table is streamed where it lies. Spark never divides a file between micro-batches, so a
+    table with too few files is first cut into more in a work folder.
+    """
+    reader = spark.read.schema(schema).option("recursiveFileLookup", True)
+    recorded = reader.parquet(path)
+    if len(recorded.inputFiles()) < batches:
+        path = work_folder(spark, "inbox")
+        for number, batch in enumerate(in_batches(recorded, batches)):
+            batch.write.parquet(f"{path}/batch-{number:04d}")
+        recorded = reader.parquet(path)
+    files_per_batch = math.ceil(len(recorded.inputFiles()) / batches)
+    return watch_inbox(spark, path, schema, min(files_per_batch, FILES_PER_BATCH))

@@ -4,12 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillsight.config import Study
+
+# Where each table lies in a data folder, as one Parquet file or a folder of them.
+LEDGER = "invoice_lines.parquet"
+FEED = "invoice_feed.parquet"
+DELIVERIES = "invoice_files.parquet"
+WINDOWS = "study_windows.parquet"
+
 LINE_SCHEMA = (
     "invoice_no bigint, stock_code string, description string, quantity bigint, "
     "invoice_ts timestamp_ntz, unit_price decimal(18,4), customer_id bigint, country string"
 )
 LINE_COLUMNS = tuple(column.split()[0] for column in LINE_SCHEMA.split(", "))
-SALE_COLUMNS = ("quantity", "invoice_ts", "unit_price", "customer_id", "country")
 FEED_SCHEMA = f"line_id bigint, sent_at timestamp_ntz, {LINE_SCHEMA}"
 DELIVERY_SCHEMA = "file_id bigint, file_name string, delivered_at timestamp_ntz, content binary"
 WINDOW_SCHEMA = (
@@ -17,23 +24,39 @@ WINDOW_SCHEMA = (
     "start_ts timestamp_ntz, cutoff_ts timestamp_ntz, end_ts timestamp_ntz"
 )
 
+# The columns that the analyses use: within one market, and across markets.
+PURCHASE_COLUMNS = ("quantity", "invoice_ts", "unit_price", "customer_id")
+SALE_COLUMNS = (*PURCHASE_COLUMNS, "country")
+
+# Study windows are settings: they become constants of the query plan.
+MAX_WINDOWS = 1_000
+
 
 def read_ledger(spark: SparkSession, data_folder: str) -> DataFrame:
     """Invoice lines. There is no key, any column may be null, and repeated lines are real."""
-    return spark.read.schema(LINE_SCHEMA).parquet(f"{data_folder}/invoice_lines.parquet")
+    return spark.read.schema(LINE_SCHEMA).parquet(f"{data_folder}/{LEDGER}")
 
 
 def read_feed(spark: SparkSession, data_folder: str) -> DataFrame:
     """Lines sent by the tills, each at least once. Rows with the same `line_id` are copies."""
-    return spark.read.schema(FEED_SCHEMA).parquet(f"{data_folder}/invoice_feed.parquet")
+    return spark.read.schema(FEED_SCHEMA).parquet(f"{data_folder}/{FEED}")
 
 
 def read_deliveries(spark: SparkSession, data_folder: str) -> DataFrame:
     """Delivered CSV exports, one row with the bytes of each file."""
-    return spark.read.schema(DELIVERY_SCHEMA).parquet(f"{data_folder}/invoice_files.parquet")
-
-
-def read_windows(spark: SparkSession, data_folder: str, task_name: str) -> DataFrame:
-    """The study periods of one prediction task, `ltv` or `next_purchase`."""
-    windows = spark.read.schema(WINDOW_SCHEMA).parquet(f"{data_folder}/study_windows.parquet")
-    return windows.where(windows.task_name == task_name)
+    return spark.read.schema(DELIVERY_SCHEMA).parquet(f"{data_folder}/{DELIVERIES}")
+
+
+def read_windows(spark: SparkSession, data_folder: str, task_name: str) -> dict[int, Study]:
+    """The studies that analysts have set up for one task, `ltv` or `next_purchase`, by their id.
+
+    A start or end on the wrong side of its cutoff leaves that part of the study empty.
+    """
+    table = spark.read.schema(WINDOW_SCHEMA).parquet(f"{data_folder}/{WINDOWS}")
+    windows = table.where(table.task_name == task_name).take(MAX_WINDOWS + 1)
+    if len(windows) > MAX_WINDOWS:
+        raise ValueError(f"{task_name} has over {MAX_WINDOWS} study windows; split them over runs")
+    return {
+        window_id: Study(min(start, cutoff), cutoff, max(cutoff, end))
+        for window_id, _, start, cutoff, end in windows
+    }

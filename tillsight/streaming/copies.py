@@ -1,0 +1,24 @@
+"""Dropping repeated rows from a stream in which one key may account for most rows."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def first_arrivals(stream: DataFrame, keys: Sequence[str] = ("line_id",)) -> DataFrame:
+    """Let through the first row of each key, however late its copies come. Keys are not null.
+
+    Unlike in a batch, `dropDuplicates` on a stream shuffles every copy, so a till stuck resending
+    one line would flood a single task. Copies that are read together are dropped beforehand.
+    """
+    keys = list(keys)
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            is_copy = batch.select(keys).to_pandas().duplicated()
+            yield batch.filter(pa.array(~is_copy))
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from tillsight.config import HOME_MARKET, MEASURES, QUARTERLY_CENTRES, WAIT_CLASSES, Centres
 from tillsight.functions.dates import calendar_days, invoice_day
-from tillsight.incremental.feed import distinct_lines
 from tillsight.operators.filters import customer_lines, dated
 from tillsight.operators.kmeans import refit_kmeans
 from tillsight.plans import cadence, segments
-from tillsight.plans.customers import customer_totals, with_recency
+from tillsight.plans.customers import TOTAL_COLUMNS, customer_totals, with_recency
 from tillsight.sources.store import Commit, Store
-from tillsight.sources.tables import SALE_COLUMNS
+from tillsight.sources.tables import PURCHASE_COLUMNS
+from tillsight.streaming.copies import first_arrivals
 from tillsight.streaming.job import StreamJob
 
 _KEY = ["customer_id"]
@@ -116,8 +116,8 @@ def adaptive_segments_job(
 
 
 def _running_totals(feed: DataFrame, country: str) -> DataFrame:
-    sales = customer_lines(feed, country).select("line_id", *SALE_COLUMNS)
-    return customer_totals(distinct_lines(sales))
+    sales = customer_lines(feed, country).select("line_id", *PURCHASE_COLUMNS)
+    return customer_totals(first_arrivals(sales)).select("customer_id", *TOTAL_COLUMNS)
 
 
 def _running_days(feed: DataFrame, country: str) -> DataFrame:

@@ -31,7 +31,7 @@ def csv_intake_job(deliveries: DataFrame, store: Store) -> StreamJob:
         text = DeliveredExports(batch).text_of(newest)
         commit.append("records", filed_records(text), RECORD_PARTITIONS)
 
-    return StreamJob(store, deliveries, "append", apply)
+    return StreamJob(store, deliveries, "append", apply, stateful=False)
 
 
 def current_records(store: Store) -> DataFrame:

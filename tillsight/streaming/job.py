@@ -21,17 +21,23 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream of `updates`, and how to `apply` one batch of them to a `store`."""
+    """A stream of `updates`, and how to `apply` one batch of them to a `store`.
+
+    A stream is `stateful` if it aggregates or drops copies. Each of its batches is then computed
+    once and kept while it is applied; otherwise `apply` just reads the columns it needs.
+    """
 
     store: Store
     updates: DataFrame
     output_mode: str
     apply: Callable[[Commit, DataFrame], object]
+    stateful: bool = True
 
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume the stream, with a trigger such as `processingTime="1 minute"`."""
@@ -60,12 +66,11 @@ class StreamJob:
         return self.store
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
         try:
             # Even a skipped batch must be computed in full, or Spark would not save its state.
-            rows = batch.count()
+            has_rows = batch.persist().count() > 0 if self.stateful else not batch.isEmpty()
             # The first batch is applied even if it is empty, so that the tables exist.
-            if (rows or batch_id == 0) and batch_id > self.store.notes.get("batch_id", -1):
+            if (has_rows or batch_id == 0) and batch_id > self.store.notes.get("batch_id", -1):
                 with self.store.commit(batch_id=batch_id) as commit:
                     self.apply(commit, batch)
         finally:

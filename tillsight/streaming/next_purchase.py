@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.config import FEED_HALF_YEAR, HOME_MARKET, WAIT_CLASSES, Period, WaitClasses
-from tillsight.incremental.feed import distinct_lines
 from tillsight.jobs.models import load_or_train
 from tillsight.operators.filters import customer_lines, dated, during
 from tillsight.operators.joins import lookup_join
@@ -14,7 +13,8 @@ from tillsight.plans import cadence, next_purchase
 from tillsight.plans.customers import combined_totals, customer_totals, latest_purchase, recency_at
 from tillsight.plans.prediction import CustomerModel
 from tillsight.sources.store import Commit, Store
-from tillsight.sources.tables import SALE_COLUMNS
+from tillsight.sources.tables import PURCHASE_COLUMNS
+from tillsight.streaming.copies import first_arrivals
 from tillsight.streaming.job import StreamJob
 
 _KEY = ["customer_id"]
@@ -52,7 +52,7 @@ def outcomes_job(
         commit.upsert("outcomes", next_purchase.with_wait(sooner, classes), _KEY)
 
     purchases = dated(customer_lines(feed, country)).select("customer_id", "invoice_ts")
-    return StreamJob(store, purchases, "append", apply)
+    return StreamJob(store, purchases, "append", apply, stateful=False)
 
 
 def scoring_job(
@@ -89,8 +89,8 @@ def scoring_job(
         due = commit.read("histories").where((F.col("changed_in") == commit.version) | aged)
         _write_predictions(commit, due, model)
 
-    sales = during(customer_lines(feed, country), period).select("line_id", *SALE_COLUMNS)
-    return StreamJob(store, distinct_lines(sales), "append", apply)
+    sales = during(customer_lines(feed, country), period).select("line_id", *PURCHASE_COLUMNS)
+    return StreamJob(store, first_arrivals(sales), "append", apply)
 
 
 def _write_histories(commit: Commit, changed: DataFrame) -> None:

@@ -12,13 +12,13 @@ from tillsight.config import HOME_MARKET, LATEST_QUARTER, QUARTERLY_CENTRES, Cen
 from tillsight.functions.dates import invoice_day
 from tillsight.functions.money import line_revenue, net_sum
 from tillsight.functions.scoring import ANONYMOUS, UNSCORED
-from tillsight.incremental.feed import distinct_lines
 from tillsight.operators.filters import customer_lines, dated, during, in_market
 from tillsight.plans import kpis
 from tillsight.plans.customers import customer_totals, rfm_values
 from tillsight.plans.segments import with_segments
 from tillsight.sources.store import Commit, Store
-from tillsight.sources.tables import SALE_COLUMNS
+from tillsight.sources.tables import PURCHASE_COLUMNS, SALE_COLUMNS
+from tillsight.streaming.copies import first_arrivals
 from tillsight.streaming.job import StreamJob
 
 
@@ -29,9 +29,9 @@ def monthly_kpis_job(feed: DataFrame, store: Store, country: str = HOME_MARKET)
     a second time as a row that adds one active customer.
     """
     sales = dated(feed).select("line_id", *SALE_COLUMNS)
-    amounts = kpis.line_contributions(distinct_lines(sales), country)
+    amounts = kpis.line_contributions(first_arrivals(sales), country)
     buyers = kpis.line_contributions(sales, country).select("year_month", "customer_id").dropna()
-    heads = buyers.dropDuplicates().withColumn("active_customers", F.lit(1))
+    heads = first_arrivals(buyers, buyers.columns).withColumn("active_customers", F.lit(1))
     months = amounts.unionByName(heads, allowMissingColumns=True).groupBy("year_month")
     totals = months.agg(*kpis.summed([*kpis.ADDITIVE_TOTALS, "active_customers"]))
 
@@ -62,7 +62,7 @@ def daily_revenue_job(
         _add_to(commit, "daily_revenue", added, ["invoice_day"])
         commit.append("late_and_undated_lines", lines.where(late | F.col("invoice_ts").isNull()))
 
-    return StreamJob(store, distinct_lines(feed), "append", apply)
+    return StreamJob(store, first_arrivals(feed), "append", apply)
 
 
 def segment_revenue_job(
@@ -97,8 +97,8 @@ def segment_revenue_job(
         )
         _add_to(commit, "segment_revenue", added, ["invoice_day", "segment"])
 
-    sales = dated(in_market(feed, country)).select("line_id", *SALE_COLUMNS)
-    return StreamJob(store, distinct_lines(sales), "append", apply)
+    sales = dated(in_market(feed, country)).select("line_id", *PURCHASE_COLUMNS)
+    return StreamJob(store, first_arrivals(sales), "append", apply)
 
 
 def _add_to(commit: Commit, name: str, added: DataFrame, keys: Sequence[str]) -> None:
