@@ -130,9 +130,18 @@ def correlation(rows, a: str, b: str) -> float | None:
     return statistics.correlation(x, y) if len(set(x)) > 1 and len(set(y)) > 1 else None
 
 
-def holdout_report(predictions, label: str) -> list[dict]:
-    splits = group(predictions, "split")
-    pairs = [(row[label], row["predicted"]) for row in splits["test"]]
+def drift(before, after) -> dict:
+    old, new = np.array(before, float), np.array(after, float)
+    rounded = [np.floor(values * 10_000 + 0.5 + 1e-6) for values in (old, new)]
+    edges = np.sort(rounded[0])[(len(old) - 1) * np.arange(1, 10) // 10]
+    counts = np.array([np.bincount(np.searchsorted(edges, x), minlength=10) for x in rounded])
+    was, now = np.maximum(counts[:, counts.any(axis=0)], 0.5) / counts.sum(axis=1, keepdims=True)
+    psi = ((now - was) * np.log(now / was)).sum()
+    return {"mean_before": old.mean(), "mean_after": new.mean(), "psi": psi}
+
+
+def classification_report(predictions, label: str) -> list[dict]:
+    pairs = [(row[label], row["predicted"]) for row in predictions]
     rows = []
     for target in sorted({value for pair in pairs for value in pair}):
         hits = pairs.count((target, target))
@@ -143,11 +152,16 @@ def holdout_report(predictions, label: str) -> list[dict]:
     scores, support = np.array([row[1:4] for row in rows]), [row[4] for row in rows]
     rows.append(("macro avg", *scores.mean(axis=0), len(pairs)))
     rows.append(("weighted avg", *np.average(scores, axis=0, weights=support), len(pairs)))
-    for name, own in (("accuracy", splits["test"]), ("train accuracy", splits["train"])):
-        rows.append((name, *[accuracy(own, label)] * 3, len(own)))
+    rows.append(("accuracy", *[accuracy(predictions, label)] * 3, len(pairs)))
     return [dict(zip(("label", "precision", "recall", "f1", "support"), row)) for row in rows]
 
 
+def holdout_report(predictions, label: str) -> list[dict]:
+    splits = group(predictions, "split")
+    on_train = classification_report(splits["train"], label)[-1] | {"label": "train accuracy"}
+    return [*classification_report(splits["test"], label), on_train]
+
+
 def accuracy(predictions, label: str) -> float:
     return statistics.fmean(row[label] == row["predicted"] for row in predictions)
 
@@ -169,7 +183,8 @@ def judge_record(text: str) -> dict | str:
             return "bad_date"
     for name in ("invoice_no", "quantity", "customer_id"):
         if number := sale[name]:
-            if not re.fullmatch(r"-?[0-9]+(\.0)?", number) or not -(2**63) <= Decimal(number) < 2**63:
+            is_whole = re.fullmatch(r"-?[0-9]+(\.0)?", number)
+            if not is_whole or not -(2**63) <= Decimal(number) < 2**63:
                 return "bad_number"
             sale[name] = int(Decimal(number))
     if price := sale["unit_price"]:

@@ -65,7 +65,9 @@ def segment_of(score: int) -> str:
     return ["Low-Value", "Mid-Value", "High-Value"][(score > 2) + (score > 4)]
 
 
-def assert_useful_model(predictions, label: str, percent: int, margin: float, min_rows: int) -> None:
+def assert_useful_model(
+    predictions, label: str, percent: int, margin: float, min_rows: int
+) -> None:
     """The holdout has its exact size, and large splits beat always guessing the commonest class."""
     splits = group(predictions, "split")
     assert set(splits) == {"train", "test"}

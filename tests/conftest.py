@@ -4,24 +4,27 @@ import os
 from functools import cache
 
 import pytest
-from pyspark.sql import SparkSession
 
 from tests import shop
 from tillsight.queries import catalogue
+from tillsight.session import start_session
 
 pytest.register_assert_rewrite("tests.checks")
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        # A zone with summer time, so that any dependence on the session's zone shows.
-        .config("spark.sql.session.timeZone", "Europe/London")
-        .getOrCreate()
+def spark(tmp_path_factory):
+    session = start_session(
+        {
+            "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
+            "spark.ui.enabled": "false",
+            "spark.ui.showConsoleProgress": "false",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            # A zone with summer time, so that any dependence on the session's zone shows.
+            "spark.sql.session.timeZone": "Europe/London",
+        }
     )
     session.sparkContext.setLogLevel("ERROR")
     return session

@@ -101,7 +101,7 @@ def read_table(folder: str, name: str = "invoice_lines") -> list[dict]:
 
 
 def regular_sales(customers: int, start: str, end: str, seed: int = 7) -> list[dict]:
-    """Three kinds of customer, whose rhythm and spending carry on, so that models can learn them."""
+    """Three kinds of customer, whose rhythm and spending carry on, so models can learn them."""
     chance = random.Random(seed)
     sales = []
     for customer in range(1000, 1000 + customers):

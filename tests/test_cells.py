@@ -14,6 +14,7 @@ amounts = st.one_of(
     st.integers(-5, 40), st.integers(-(10**7), 10**9), st.integers(10**10, 10**10 + 500)
 )
 columns = st.lists(amounts.map(lambda n: Decimal(n) / 100), min_size=1, max_size=80)
+starts = st.sets(amounts, min_size=1, max_size=5)
 quickly = settings(deadline=None, database=None, derandomize=True, max_examples=300)
 
 
@@ -45,7 +46,7 @@ def test_values_at_ranks_are_exact(values, data):
 
 
 @quickly
-@given(columns, st.sets(amounts, min_size=1, max_size=5), st.booleans(), st.sampled_from([1, 3, 300]))
+@given(columns, starts, st.booleans(), st.sampled_from([1, 3, 300]))
 def test_iterating_on_cells_equals_iterating_on_single_values(values, start, keep_empty, limit):
     def question(cells):
         return lloyd(cells, [n / 100 for n in start], limit, keep_empty)

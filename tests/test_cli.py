@@ -4,10 +4,12 @@ from datetime import date
 
 import pytest
 
-from tests import shop
+from tests import brute_force, shop
 from tests.checks import tuples
 from tests.shop import line, message
 from tillsight import cli
+from tillsight.jobs.extracts import saved_centres
+from tillsight.jobs.models import load_model
 from tillsight.sources.store import Store
 
 SALES = [
@@ -41,7 +43,7 @@ def feed(tmp_path):
 def test_reports_take_a_country_and_can_be_shown_and_tidied(spark, run, exports, tmp_path, capsys):
     out = tmp_path / "out"
     run("audit", exports, out)
-    run("kpis", exports, out, *FRANCE, "--unfinished-month", 202003)
+    run("kpis", exports, out, *FRANCE, "--as-of", "2020-03-15")
     run("segments", exports, out, *FRANCE)
     store = Store(spark, out)
     assert tuples(store.read("audit"), "accepted") == [(len(SALES),)]
@@ -94,3 +96,36 @@ def test_a_query_is_printed_or_stored(spark, run, shop_folder, tmp_path, capsys)
     assert "2010-07-06 10:00:00" in capsys.readouterr().out
     run("query", "invoice_preview", shop_folder, "--output", tmp_path)
     assert Store(spark, tmp_path).read("invoice_preview").count() == 10
+
+
+def test_queries_follow_the_settings_and_share_a_saved_model(spark, run, tmp_path):
+    data, out = shop.write_tables(tmp_path / "data", SALES), tmp_path / "out"
+    for query in ("ltv_tier_model", "ltv_score_current_customers"):
+        run("query", query, data, "--output", out, *FRANCE, "--as-of", "2020-10-01")
+    assert Store(spark, out / "jobs" / "ltv_model").version == 1
+    scored = tuples(Store(spark, out).read("ltv_score_current_customers"), "customer_id")
+    assert scored == [(customer,) for customer in range(1, 21, 2)]
+    assert spark.conf.get("spark.tillsight.country", None) is None
+
+
+def test_centres_saved_by_one_command_score_customers_in_another(spark, run, exports, tmp_path):
+    data, out = shop.write_tables(tmp_path / "data", SALES), tmp_path / "out"
+    run("segments", exports, tmp_path / "fitted", *FRANCE)
+    settings = (*FRANCE, "--as-of", "2020-10-01", "--centres", tmp_path / "fitted")
+    run("query", "rfm_assign_saved_centres", data, "--output", out, *settings)
+    centres = saved_centres(Store(spark, tmp_path / "fitted"))["revenue"]
+    scored = Store(spark, out).read("rfm_assign_saved_centres")
+    found = dict(tuples(scored, "revenue", "revenue_cluster"))
+    assert found == {30 * n: brute_force.nearest(30 * n, centres) for n in range(1, 21, 2)}
+
+
+def test_a_model_is_trained_straight_from_a_csv_file(spark, run, exports, tmp_path, capsys):
+    run("train", "ltv", exports / "sales.csv", tmp_path / "model", *FRANCE, *STUDY, "--trees", 2)
+    assert "train accuracy" in capsys.readouterr().out
+    model = load_model(Store(spark, tmp_path / "model"))
+    assert [ensemble.getNumTrees for ensemble in model.trees.ensembles.values()] == [2, 2, 2]
+
+
+def test_queries_are_listed_with_their_purpose(run, capsys):
+    run("queries")
+    assert "invoice_preview\n    The ten earliest lines." in capsys.readouterr().out

@@ -78,11 +78,11 @@ def test_a_stopped_run_resumes_and_ends_like_an_unbroken_one(
 
     summary = all_reports.run_all_reports(spark, exports, output)
     assert versions() == [1, 1, 1, 1, 1]
-    tables = {stage: result(stage, shop_folder) for stage in STAGES}
-    expected = [
-        (stage, len(rows), sum(r["revenue"] if "revenue" in r else brute_force.net([r]) for r in rows))
-        for stage, rows in sorted(tables.items())
-    ]
+    expected = []
+    for stage in sorted(STAGES):
+        rows = result(stage, shop_folder)
+        revenues = (r["revenue"] if "revenue" in r else brute_force.net([r]) for r in rows)
+        expected.append((stage, len(rows), sum(revenues)))
     assert tuples(summary) == tuples(result("all_reports_resumable_run", shop_folder)) == expected
 
     model = {"trees", "centres", "predictions", "confusion", "accuracy", "classification_report"}
@@ -140,5 +140,6 @@ def test_refreshing_keeps_idle_centres_and_all_earlier_ones(spark, tmp_path):
         extracts.refresh_centres(lines, centres, tmp_path)
         centres = extracts.saved_centres(Store(spark, tmp_path))
     assert centres["revenue"] == [140, 500, 1500, 9000] and centres["recency"] == [76, 50, 26, 0]
-    lowest = Store(spark, tmp_path).read("centre_history").where("measure = 'revenue' AND cluster = 0")
+    history = Store(spark, tmp_path).read("centre_history")
+    lowest = history.where("measure = 'revenue' AND cluster = 0")
     assert tuples(lowest, "refresh", "old_centre", "new_centre") == [(1, 100, 120), (2, 120, 140)]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests import brute_force, checks, shop
 from tests.brute_force import MEASURES, bought, group
 from tests.checks import assert_same_rows, rows_of, tuples
-from tillsight.config import LATEST_HALF_YEAR, Boosting
+from tillsight.config import CALENDAR, Boosting
 from tillsight.jobs import models
 from tillsight.operators.filters import customer_lines
 from tillsight.operators.learning import BoostedTrees
@@ -83,7 +83,8 @@ def test_clusters_are_fitted_before_anyone_is_dropped(shop_folder, shop_lines, t
 def test_lines_after_the_cutoff_never_change_a_predictor(shop_lines, task):
     later = F.col("invoice_ts").cast("date") >= task.study.cutoff.date()
     other_future = shop_lines.where(~later | (F.col("customer_id") % 2 == 0))
-    first, second = (task.training_set(each, task.study).rows for each in (shop_lines, other_future))
+    first = task.training_set(shop_lines, task.study).rows
+    second = task.training_set(other_future, task.study).rows
     common = first.join(second, "customer_id", "semi"), second.join(first, "customer_id", "semi")
     assert common[0].count() > 200
     assert_same_rows(*common, "customer_id", *task.predictors)
@@ -152,16 +153,56 @@ def test_models_find_a_planted_pattern_in_held_out_customers(result, shop_folder
         ("next_purchase_classification_report", "next_purchase_model", WAIT),
     ],
 )
-def test_a_second_training_run_reports_on_the_same_predictions(result, folder, report, model, label):
-    assert_same_rows(result(report, folder), brute_force.holdout_report(result(model, folder), label))
+def test_a_second_training_reports_on_the_same_predictions(result, folder, report, model, label):
+    expected = brute_force.holdout_report(result(model, folder), label)
+    assert_same_rows(result(report, folder), expected)
 
 
-def test_importances_add_up_and_put_revenue_first(result, sample_folder):
-    rows = sorted(result("ltv_feature_importance", sample_folder), key=lambda row: row["position"])
+def test_ltv_baseline_projects_92_days_of_revenue_onto_183(result, folder):
+    rows = result("ltv_training_set", folder)
+    tiers = group(rows, "ltv_cluster")
+    centres = [fmean(row["future_revenue"] for row in tiers[tier]) for tier in sorted(tiers)]
+    guesses = [
+        row | {"predicted": brute_force.nearest(row["revenue"] * 183 / 92, centres)} for row in rows
+    ]
+    expected = brute_force.classification_report(guesses, "ltv_cluster")
+    assert_same_rows(result("ltv_baseline_report", folder), expected)
+
+
+@pytest.mark.parametrize(
+    ("name", "cutoff", "since", "columns"),
+    [
+        ("ltv_predictor_drift", "2011-06", "2011-09", MEASURES),
+        ("next_purchase_predictor_drift", "2011-09", "2011-06", (*MEASURES, *RHYTHM)),
+    ],
+)
+def test_drift_compares_the_latest_period_with_the_observed_one(
+    result, folder, ledger, name, cutoff, since, columns
+):
+    sides = [
+        [row for row in brute_force.customers(bought(ledger, *months)) if columns[-1] in row]
+        for months in (("2011-03", cutoff), (since, "2011-12"))
+    ]
+    expected = [
+        {"measure": column, **brute_force.drift(*([row[column] for row in side] for side in sides))}
+        for column in columns
+    ]
+    assert_same_rows(result(name, folder), expected)
+
+
+@pytest.mark.parametrize(
+    ("name", "task", "leaders"),
+    [
+        ("ltv_feature_importance", lifetime_value.TASK, {"revenue"}),
+        ("next_purchase_feature_importance", next_purchase.TASK, {"recency", "day_diff_mean"}),
+    ],
+)
+def test_importances_add_up_and_put_the_obvious_first(result, sample_folder, name, task, leaders):
+    rows = sorted(result(name, sample_folder), key=lambda row: row["position"])
     shares = [row["importance"] for row in rows]
-    assert {row["feature"] for row in rows} == set(lifetime_value.TASK.predictors)
+    assert {row["feature"] for row in rows} == set(task.predictors)
     assert sum(shares) == pytest.approx(1) and shares == sorted(shares, reverse=True)
-    assert rows[0]["feature"] == "revenue"
+    assert {row["feature"] for row in rows[: len(leaders)]} == leaders
 
 
 def test_current_value_tiers_rise_with_revenue(result, sample_folder):
@@ -176,7 +217,8 @@ def test_current_value_tiers_rise_with_revenue(result, sample_folder):
 def test_current_waits_follow_rhythm_and_recency(result, sample_folder):
     rows = result("next_purchase_score_current_customers", sample_folder)
     buyers = brute_force.customers(bought(shop.read_table(sample_folder), "2011-06", "2011-12"))
-    assert_same_rows(rows, group(buyers, "repeats")[True], "customer_id", "recency", "day_diff_mean")
+    expected = group(buyers, "repeats")[True]
+    assert_same_rows(rows, expected, "customer_id", "recency", "day_diff_mean")
     assert_plausible_waits(rows)
 
 
@@ -239,7 +281,7 @@ def test_a_saved_model_is_reused_and_predicts_the_same(spark, shop_lines, tmp_pa
     accuracies = sorted((name, brute_force.accuracy(own, WAIT)) for name, own in splits.items())
     assert tuples(store.read("accuracy"), "split", "accuracy") == accuracies
 
-    for period in (task.study.observed, LATEST_HALF_YEAR):
+    for period in (task.study.observed, CALENDAR.latest_half_year):
         scores = models.score_customers(shop_lines, task, store.folder, period, tmp_path / "out")
     assert_same_rows(Store(spark, tmp_path / "out").read("scores"), scores)
     assert Store(spark, store.folder).version == 1

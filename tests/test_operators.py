@@ -142,7 +142,8 @@ def test_each_group_gets_the_centres_it_would_get_alone(spark, column):
     ],
 )
 def test_joint_clusters_use_every_cluster_they_can(spark, points):
-    rows = small_table(spark, [(n, *p) for n, p in enumerate(points)], "customer_id int, x int, y int")
+    numbered = [(number, *point) for number, point in enumerate(points)]
+    rows = small_table(spark, numbered, "customer_id int, x int, y int")
     found = tuples(with_joint_clusters(rows, [F.col("x"), F.col("y")], 4, order_by="x"))
     points = np.array(points, float)
     scaled = (points - points.mean(axis=0)) / np.where(points.std(axis=0), points.std(axis=0), 1)
@@ -156,6 +157,16 @@ def test_histogram_bins_round_down_and_limits_are_strict(column):
     assert tuples(bins) == [("x", -10, 1), ("x", 0, 2), ("x", 10, 1)]
 
 
+def test_drift_is_zero_for_equal_shapes_and_unknown_without_rows(column):
+    def drift(before, after):
+        return tuples(statistics.distribution_drift(column(before), column(after), ["x"], bins=2))
+
+    assert drift([1, 2, None], [1, 1, 2, 2]) == [("x", 1.5, 1.5, 0)]
+    psi = (0.25 - 0.5) * np.log(0.5) + (1 - 0.5) * np.log(2)
+    assert drift([1, 2], [9, 9]) == [("x", 1.5, 9, pytest.approx(psi))]
+    assert drift([], [3]) == [("x", None, 3, None)]
+
+
 def test_correlations_use_complete_pairs_and_skip_constants(spark):
     rows = [(1, 2.0, 0.1, None), (2, 1.0, 0.1, None), (3, None, 0.1, None), (7, -4.0, 0.1, None)]
     table = small_table(spark, rows * 3, "a int, b double, same double, none double")

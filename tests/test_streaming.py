@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from tests import shop
 from tests.checks import assert_same_rows, tuples
 from tests.shop import line, message
-from tillsight.config import FEED_HALF_YEAR
+from tillsight.config import FEED_CALENDAR
 from tillsight.incremental.feed import distinct_lines
 from tillsight.jobs.load import accepted_lines, quarantine
 from tillsight.jobs.models import current_scores
@@ -23,7 +23,7 @@ from tillsight.streaming.copies import first_arrivals
 
 
 class Inbox:
-    """Delivers one file per batch, and starts a job afresh for every run, as a new process would."""
+    """Delivers one file per batch, and starts the job afresh for each run, like a new process."""
 
     def __init__(self, spark, folder, job, *arguments):
         self.spark, self.folder, self.job, self.arguments = spark, folder, job, arguments
@@ -32,10 +32,11 @@ class Inbox:
         self.delivered = 0
 
     def run(self, *batches: list[dict]) -> Store:
+        inbox = self.folder / "in"
         for rows in batches:
             self.delivered += 1
-            shop.write_table(self.folder / "in" / f"{self.delivered}.parquet", rows, self.schemas[0])
-        stream = watch_inbox(self.spark, str(self.folder / "in"), self.schemas[1], files_per_batch=1)
+            shop.write_table(inbox / f"{self.delivered}.parquet", rows, self.schemas[0])
+        stream = watch_inbox(self.spark, str(inbox), self.schemas[1], files_per_batch=1)
         return self.job(stream, Store(self.spark, self.folder / "out"), *self.arguments).catch_up()
 
 
@@ -74,7 +75,8 @@ def test_stops_before_and_after_a_commit_neither_lose_nor_double_lines(
             patch.setattr(files, "create_text", stop)
             inbox.run(*batches)
     store = inbox.run(rows[::3] + rows[1:50:3])
-    assert_same_rows(read(store) if callable(read) else store.read(read), result(query, shop_folder))
+    stored = read(store) if callable(read) else store.read(read)
+    assert_same_rows(stored, result(query, shop_folder))
 
 
 def batches_of(stream, progress) -> tuple[list[list[int]], list]:
@@ -188,5 +190,6 @@ def test_streamed_predictions_equal_the_saved_model_on_all_lines(spark, shop_fol
     store = inbox.run(feed[900:])
 
     everything = ledger.union(distinct_lines(read_feed(spark, shop_folder)).select(ledger.columns))
-    expected = current_scores(customer_lines(everything), TASK, model_folder, FEED_HALF_YEAR)
+    period = FEED_CALENDAR.latest_half_year
+    expected = current_scores(customer_lines(everything), TASK, model_folder, period)
     assert_same_rows(store.read("predictions"), expected)

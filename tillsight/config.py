@@ -62,6 +62,46 @@ class Study:
         return Period(self.start, self.end)
 
 
+@dataclass(frozen=True)
+class Calendar:
+    """The standard periods. They end where the month of `as_of` begins, as that is unfinished."""
+
+    as_of: date
+
+    @property
+    def unfinished_month(self) -> int:
+        return self.as_of.year * 100 + self.as_of.month
+
+    @property
+    def latest_quarter(self) -> Period:
+        return Period(*self._months_ago(3, 0))
+
+    @property
+    def previous_quarter(self) -> Period:
+        return Period(*self._months_ago(6, 3))
+
+    @property
+    def latest_half_year(self) -> Period:
+        return Period(*self._months_ago(6, 0))
+
+    @property
+    def ltv_study(self) -> Study:
+        """Three months of behaviour, and the latest six as their outcome."""
+        return Study(*self._months_ago(9, 6, 0))
+
+    @property
+    def next_purchase_study(self) -> Study:
+        """Six months of behaviour, and the latest three as their outcome."""
+        return Study(*self._months_ago(9, 3, 0))
+
+    def month_starts(self, count: int) -> list[date]:
+        """The first days of the latest `count` months, the unfinished one included."""
+        return [month_start(self.as_of, offset) for offset in range(1 - count, 1)]
+
+    def _months_ago(self, *counts: int) -> list[datetime]:
+        return [midnight(month_start(self.as_of, -count)) for count in counts]
+
+
 @dataclass(frozen=True)
 class Holdout:
     """The share of customers kept back for testing, and the seed that draws them."""
@@ -108,7 +148,11 @@ class Bins:
 
 
 HOME_MARKET = "United Kingdom"
-UNFINISHED_MONTH = 201112
+
+# The ledger ends during December 2011, so both studies run from March to November of that year.
+CALENDAR = Calendar(date(2011, 12, 1))
+FEED_CALENDAR = Calendar(date(2012, 4, 1))
+UNFINISHED_MONTH = CALENDAR.unfinished_month
 
 MEASURES = ("recency", "frequency", "revenue")
 CLUSTERS_PER_MEASURE = 4
@@ -121,7 +165,7 @@ QUARTERLY_CENTRES: Centres = {
     "revenue": (100.0, 500.0, 1500.0, 9000.0),
 }
 
-LTV_STUDY = Study(datetime(2011, 3, 1), datetime(2011, 6, 1), datetime(2011, 12, 1))
+LTV_STUDY = CALENDAR.ltv_study
 LTV_HOLDOUT = Holdout(share=0.05, seed=56)
 LTV_BOOSTING = Boosting(max_depth=5, learning_rate=0.1)
 LTV_TIERS = 3
@@ -129,15 +173,9 @@ LTV_TRIM_QUANTILE = 0.99
 LTV_BINS = Bins(100, 10_000)
 LTV_CHART_LIMIT = 30_000
 
-NEXT_PURCHASE_STUDY = Study(datetime(2011, 3, 1), datetime(2011, 9, 1), datetime(2011, 12, 1))
+NEXT_PURCHASE_STUDY = CALENDAR.next_purchase_study
 NEXT_PURCHASE_HOLDOUT = Holdout(share=0.2, seed=44)
 NEXT_PURCHASE_BOOSTING = Boosting(max_depth=3, learning_rate=0.1)
 NEXT_PURCHASE_CANDIDATES = (NEXT_PURCHASE_BOOSTING, Boosting(max_depth=6, learning_rate=0.3))
 WAIT_CLASSES = WaitClasses()
 REPEAT_PURCHASE_DAYS = 4
-
-PREVIOUS_QUARTER = Period(datetime(2011, 6, 1), datetime(2011, 9, 1))
-LATEST_QUARTER = Period(datetime(2011, 9, 1), datetime(2011, 12, 1))
-LATEST_HALF_YEAR = Period(datetime(2011, 6, 1), datetime(2011, 12, 1))
-FEED_QUARTER = Period(datetime(2012, 1, 1), datetime(2012, 4, 1))
-FEED_HALF_YEAR = Period(datetime(2011, 10, 1), datetime(2012, 4, 1))

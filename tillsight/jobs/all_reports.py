@@ -15,8 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight import config
-from tillsight.config import HOME_MARKET, Study
+from tillsight.config import CALENDAR, HOME_MARKET, Calendar
 from tillsight.functions.money import line_revenue, net_sum
 from tillsight.jobs import reports
 from tillsight.jobs.load import accepted_lines, write_records
@@ -37,9 +36,7 @@ def run_all_reports(
     source: str | Exports,
     output_folder: str,
     country: str = HOME_MARKET,
-    unfinished_month: int = config.UNFINISHED_MONTH,
-    ltv_study: Study = config.LTV_STUDY,
-    next_purchase_study: Study = config.NEXT_PURCHASE_STUDY,
+    calendar: Calendar = CALENDAR,
 ) -> DataFrame:
     """Run the stages that are not finished yet, and return the `stage_summary`."""
 
@@ -57,13 +54,13 @@ def run_all_reports(
     delivered = exports.fingerprint()
     lines = accepted_lines(run_stage(LOAD, delivered, write_records, exports).read("records"))
     analyses = {
-        KPIS: (reports.write_monthly_kpis, country, unfinished_month),
-        SEGMENTATION: (reports.write_segmentation, country),
-        LTV: (reports.write_ltv_prediction, country, ltv_study),
-        NEXT_PURCHASE: (reports.write_next_purchase_prediction, country, next_purchase_study),
+        KPIS: (reports.write_monthly_kpis, calendar.unfinished_month),
+        SEGMENTATION: (reports.write_segmentation,),
+        LTV: (reports.write_ltv_prediction, calendar.ltv_study),
+        NEXT_PURCHASE: (reports.write_next_purchase_prediction, calendar.next_purchase_study),
     }
     for name, (write, *settings) in analyses.items():
-        run_stage(name, f"{delivered} {settings}", write, lines, *settings)
+        run_stage(name, f"{delivered} {country!r} {settings}", write, lines, country, *settings)
     return stage_summary(spark, output_folder)
 
 

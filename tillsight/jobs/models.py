@@ -8,16 +8,16 @@ order of their predictors, all from one commit. The functions take one market's
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight import config
 from tillsight.config import MEASURES, Boosting, Period
 from tillsight.operators import metrics
 from tillsight.operators.filters import during
 from tillsight.operators.learning import BoostedTrees
-from tillsight.plans import lifetime_value, next_purchase, prediction
+from tillsight.plans import prediction
 from tillsight.plans.prediction import CustomerModel, Task, TrainingSet
 from tillsight.plans.segments import centres_from_table, centres_table, rfm_segments
 from tillsight.session import concurrently
@@ -93,30 +93,19 @@ def score_customers(
 
 
 def publish_scorecard(
-    lines: DataFrame,
-    ltv_model_folder: str,
-    next_purchase_model_folder: str,
-    output_folder: str,
-    quarter: Period = config.LATEST_QUARTER,
-    half_year: Period = config.LATEST_HALF_YEAR,
+    lines: DataFrame, models: Sequence[tuple[Task, str, Period]], output_folder: str
 ) -> DataFrame:
-    """Publish `scorecard`: each customer's measures and segment, and both predictions.
+    """Publish `scorecard`: each customer's measures and segment, and each model's prediction.
 
-    The value tier is null without a line in `quarter`, and the next-purchase class is null for
-    those who are not repeat buyers in `half_year`.
+    A model is given as its task, its folder and the period to score. The prediction is named
+    `predicted_<label>`, and is null for customers whom that model cannot score in that period.
     """
-    segmented, tiers, waits = concurrently(
-        lines.sparkSession,
-        [
-            lambda: rfm_segments(lines),
-            lambda: current_scores(lines, lifetime_value.TASK, ltv_model_folder, quarter),
-            lambda: current_scores(lines, next_purchase.TASK, next_purchase_model_folder, half_year),
-        ],
-    )
+    scoring = [partial(current_scores, lines, *model) for model in models]
+    segmented, *scores = concurrently(lines.sparkSession, [partial(rfm_segments, lines), *scoring])
     scorecard = segmented.select("customer_id", *MEASURES, "segment")
-    for scores, task in ((tiers, lifetime_value.TASK), (waits, next_purchase.TASK)):
-        predicted = scores.select("customer_id", F.col("predicted").alias(f"predicted_{task.label}"))
-        scorecard = scorecard.join(predicted, "customer_id", "left")
+    for (task, _, _), scored in zip(models, scores):
+        predicted = F.col("predicted").alias(f"predicted_{task.label}")
+        scorecard = scorecard.join(scored.select("customer_id", predicted), "customer_id", "left")
     return publish(scorecard, output_folder, "scorecard")
 
 
@@ -124,9 +113,11 @@ def select_settings(
     lines: DataFrame, task: Task, candidates: Sequence[Boosting], output_folder: str, folds: int = 3
 ) -> Store:
     """Cross-validate model settings. Writes `held_out_predictions` and their `comparison`."""
-    held_out = prediction.cross_validate(task.training_set(lines, task.study), task, candidates, folds)
+    training = task.training_set(lines, task.study)
+    held_out = prediction.cross_validate(training, task, candidates, folds)
     store = Store(lines.sparkSession, output_folder)
     with store.commit() as commit:
         held_out = commit.replace("held_out_predictions", held_out)
-        commit.replace("comparison", prediction.compare_candidates(held_out, task, candidates, folds))
+        comparison = prediction.compare_candidates(held_out, task, candidates, folds)
+        commit.replace("comparison", comparison)
     return store

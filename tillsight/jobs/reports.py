@@ -13,7 +13,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight import config
-from tillsight.config import HOME_MARKET, Study
+from tillsight.config import HOME_MARKET, Boosting, Study
 from tillsight.jobs.load import write_records
 from tillsight.jobs.models import write_trained_model
 from tillsight.operators.filters import customer_lines
@@ -50,9 +50,10 @@ def run_ltv_prediction(
     output_folder: str,
     country: str = HOME_MARKET,
     study: Study = config.LTV_STUDY,
+    boosting: Boosting = config.LTV_BOOSTING,
 ) -> Store:
     """From exports to an evaluated model of value tiers; see `write_ltv_prediction`."""
-    return _run(spark, source, output_folder, write_ltv_prediction, country, study)
+    return _run(spark, source, output_folder, write_ltv_prediction, country, study, boosting)
 
 
 def run_next_purchase_prediction(
@@ -61,9 +62,11 @@ def run_next_purchase_prediction(
     output_folder: str,
     country: str = HOME_MARKET,
     study: Study = config.NEXT_PURCHASE_STUDY,
+    boosting: Boosting = config.NEXT_PURCHASE_BOOSTING,
 ) -> Store:
     """From exports to an evaluated model of the wait; see `write_next_purchase_prediction`."""
-    return _run(spark, source, output_folder, write_next_purchase_prediction, country, study)
+    settings = country, study, boosting
+    return _run(spark, source, output_folder, write_next_purchase_prediction, *settings)
 
 
 def write_monthly_kpis(
@@ -97,7 +100,11 @@ def write_segmentation(commit: Commit, lines: DataFrame, country: str) -> None:
 
 
 def write_ltv_prediction(
-    commit: Commit, lines: DataFrame, country: str, study: Study = config.LTV_STUDY
+    commit: Commit,
+    lines: DataFrame,
+    country: str,
+    study: Study = config.LTV_STUDY,
+    boosting: Boosting = config.LTV_BOOSTING,
 ) -> None:
     """Write a value-tier model (see `write_trained_model`) and the reports that explain its label.
 
@@ -105,7 +112,7 @@ def write_ltv_prediction(
     `tier_profile` and each column's correlation with the tier, `label_correlations`.
     """
     lines = customer_lines(lines, country)
-    task = replace(lifetime_value.TASK, study=study)
+    task = replace(lifetime_value.TASK, study=study, boosting=boosting)
     features = lifetime_value.value_features(in_study(lines, study))
     training = lifetime_value.label_features(features)
     rows, centres = training
@@ -127,12 +134,16 @@ def write_ltv_prediction(
 
 
 def write_next_purchase_prediction(
-    commit: Commit, lines: DataFrame, country: str, study: Study = config.NEXT_PURCHASE_STUDY
+    commit: Commit,
+    lines: DataFrame,
+    country: str,
+    study: Study = config.NEXT_PURCHASE_STUDY,
+    boosting: Boosting = config.NEXT_PURCHASE_BOOSTING,
 ) -> None:
     """Write the `training_set` and a model of how soon customers return (`write_trained_model`)."""
     training = next_purchase.training_set(customer_lines(lines, country), study)
     stored = training._replace(rows=commit.replace("training_set", training.rows))
-    write_trained_model(commit, stored, replace(next_purchase.TASK, study=study))
+    write_trained_model(commit, stored, replace(next_purchase.TASK, study=study, boosting=boosting))
 
 
 def _run(

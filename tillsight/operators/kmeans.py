@@ -42,7 +42,7 @@ def refit_kmeans(
 
 
 def evenly_ranked_values(rows: DataFrame, columns: Sequence[str], k: int) -> dict[str, list[float]]:
-    """A start that is easy to reproduce elsewhere: the middle of each k-th of the distinct values."""
+    """A start that other tools can reproduce: the middle of each k-th of the distinct values."""
     distinct = checkpoint(stack_values(rows, list(_by_name(columns).values())).distinct())
     series = {
         column: F.when(F.col("series") == index, F.col("value"))

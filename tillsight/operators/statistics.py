@@ -1,15 +1,17 @@
-"""Histograms, cluster summaries and correlations over a customer table."""
+"""Histograms, cluster summaries, drift and correlations over a customer table."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.config import Bins
-from tillsight.functions.money import MONEY, mean_amount
+from tillsight.functions.money import MONEY, mean_amount, ratio
+from tillsight.operators.cells import Cells
 from tillsight.operators.distribution import answer_exactly
 from tillsight.operators.quantiles import quantile
 from tillsight.session import small_table
@@ -75,6 +77,54 @@ def describe_clusters(rows: DataFrame, cluster_columns: Mapping[str, str], k: in
     )
 
 
+def distribution_drift(
+    before: DataFrame, after: DataFrame, columns: Sequence[str], bins: int = 10
+) -> DataFrame:
+    """Each `measure`'s `mean_before`, `mean_after` and population stability index `psi`.
+
+    Values are binned at the deciles (or other `bins`) of `before`, to four decimal places, and the
+    index compares the bins' shares. It is commonly read as stable below 0.1 and as shifted above
+    0.25. A bin that only one side fills counts as half a row on the other.
+    """
+    values = {column: F.col(column).cast(MONEY) for column in columns}
+
+    def upper_edges(_: str, cells: Cells) -> list[Decimal]:
+        ranks = [(cells.rows - 1) * part // bins for part in range(1, bins)] if cells.rows else []
+        return [cells.value_at(rank) for rank in ranks]
+
+    placed = [
+        F.struct(
+            F.lit(column).alias("measure"),
+            sum(((values[column] > edge).cast("int") for edge in edges), F.lit(0)).alias("bin"),
+            F.col(column).cast("double").alias("value"),
+        )
+        for column, edges in answer_exactly(before, values, upper_edges).items()
+    ]
+    sides = [
+        rows.select(F.inline(F.array(*placed))).dropna().withColumnRenamed("value", side)
+        for side, rows in (("old", before), ("new", after))
+    ]
+    both = sides[0].unionByName(sides[1], allowMissingColumns=True)
+    binned = both.groupBy("measure", "bin").agg(
+        *(F.count(side).alias(f"{side}_rows") for side in ("old", "new")),
+        *(F.sum(side).alias(f"{side}_sum") for side in ("old", "new")),
+    )
+
+    def share(rows: str) -> Column:
+        return ratio(F.greatest(rows, F.lit(0.5)), F.sum(rows).over(Window.partitionBy("measure")))
+
+    old, new = share("old_rows"), share("new_rows")
+    return (
+        binned.withColumn("psi", (new - old) * F.log(new / old))
+        .groupBy("measure")
+        .agg(
+            ratio(F.sum("old_sum"), F.sum("old_rows")).alias("mean_before"),
+            ratio(F.sum("new_sum"), F.sum("new_rows")).alias("mean_after"),
+            F.sum("psi").alias("psi"),
+        )
+    )
+
+
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """`col_a`, `col_b`, `pairs` and Pearson's `corr` for every ordered pair of columns.
 

@@ -78,9 +78,14 @@ def repeat_buyers(customers: DataFrame) -> DataFrame:
     return customers.where(F.col("purchase_days") >= REPEAT_PURCHASE_DAYS)
 
 
+def purchase_rhythms(lines: DataFrame) -> DataFrame:
+    """The rhythm of every customer with a dated line, as far as it is known."""
+    return with_rhythm(purchase_histories(lines).select("customer_id", "days"))
+
+
 def purchase_cadence(lines: DataFrame) -> DataFrame:
     """The rhythm of every repeat buyer."""
-    return repeat_buyers(with_rhythm(purchase_histories(lines).select("customer_id", "days")))
+    return repeat_buyers(purchase_rhythms(lines))
 
 
 def overdue_customers(lines: DataFrame, usual_gaps: float = 2) -> DataFrame:

@@ -62,6 +62,28 @@ def kpis_by_country(lines: DataFrame) -> DataFrame:
     )
 
 
+def monthly_orders(lines: DataFrame) -> DataFrame:
+    """Figures per invoice rather than per line, for each month.
+
+    An invoice whose lines of the month add up to less than 0 is a credit note, and any other an
+    order. `refund_rate` is the value credited over the value ordered. Lines without an invoice
+    number are left out.
+    """
+    numbered = dated(lines).where(F.col("invoice_no").isNotNull())
+    invoices = numbered.groupBy(year_month(), "invoice_no").agg(
+        F.count("*").alias("lines"), net_sum(line_revenue()).alias("value")
+    )
+    value = F.col("value")
+    orders, ordered = F.count_if(value >= 0), net_sum(F.when(value >= 0, value))
+    return invoices.groupBy("year_month").agg(
+        orders.alias("orders"),
+        F.count_if(value < 0).alias("credit_notes"),
+        mean_amount(ordered, orders).alias("avg_order_value"),
+        F.avg(F.when(value >= 0, F.col("lines"))).alias("lines_per_order"),
+        ratio(net_sum(F.when(value < 0, -value)), ordered).alias("refund_rate"),
+    )
+
+
 def line_contributions(lines: DataFrame, country: str = HOME_MARKET) -> DataFrame:
     """What each dated line adds to its month's `ADDITIVE_TOTALS`, and its buyer in the market."""
     at_home = F.col("country").eqNullSafe(country)

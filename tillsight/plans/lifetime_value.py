@@ -7,6 +7,7 @@ with no margin or discounting. It is 0 for those who lapsed.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from tillsight.functions.money import MONEY, net_sum
 from tillsight.functions.scoring import nearest_centre
 from tillsight.operators.filters import during
 from tillsight.operators.kmeans import fit_kmeans
+from tillsight.operators.metrics import classification_report, confusion_counts
 from tillsight.operators.quantiles import SKETCH_ACCURACY, trim_top_quantile
 from tillsight.operators.statistics import describe_clusters, histograms
 from tillsight.plans.customers import combined_totals, customer_totals, rfm_values, with_recency
@@ -28,6 +30,7 @@ from tillsight.plans.segments import (
     with_segments,
 )
 from tillsight.plans.studies import in_study, in_windows
+from tillsight.session import concurrently
 
 TRAINING_COLUMNS = ("customer_id", *SCORED_COLUMNS, "future_revenue", "ltv_cluster")
 
@@ -89,11 +92,15 @@ def trim_outliers_by_estimate(
     return kept, summary
 
 
-def with_tiers(features: DataFrame, tiers: int = config.LTV_TIERS) -> DataFrame:
-    """Trim outliers, and add `ltv_cluster`: the k-means tier of future revenue, 0 the lowest."""
+def find_tiers(features: DataFrame, tiers: int = config.LTV_TIERS) -> tuple[DataFrame, Centres]:
+    """Trim outliers, and add `ltv_cluster`: the k-means tier of future revenue, 0 the lowest.
+
+    The tiers' centres are returned too, under the name `future_revenue`.
+    """
     kept = trim_outliers(features).drop("threshold")
-    centres = fit_kmeans(kept, ["future_revenue"], tiers)["future_revenue"]
-    return kept.withColumn("ltv_cluster", nearest_centre(F.col("future_revenue"), centres))
+    centres = fit_kmeans(kept, ["future_revenue"], tiers)
+    tier = nearest_centre(F.col("future_revenue"), centres["future_revenue"])
+    return kept.withColumn("ltv_cluster", tier), centres
 
 
 def tier_profile(tiered: DataFrame, tiers: int = config.LTV_TIERS) -> DataFrame:
@@ -104,9 +111,11 @@ def tier_profile(tiered: DataFrame, tiers: int = config.LTV_TIERS) -> DataFrame:
 
 def label_features(features: DataFrame) -> TrainingSet:
     """Score `value_features` and label them with tiers. Clusters are fitted before trimming."""
-    centres = fit_centres(features)
-    rows = with_segment_indicators(with_segments(with_tiers(features), centres))
-    return TrainingSet(rows.select(*TRAINING_COLUMNS), centres)
+    centres, (tiered, tier_centres) = concurrently(
+        features.sparkSession, [partial(fit_centres, features), partial(find_tiers, features)]
+    )
+    rows = with_segment_indicators(with_segments(tiered, centres))
+    return TrainingSet(rows.select(*TRAINING_COLUMNS), {**centres, **tier_centres})
 
 
 def training_set(lines: DataFrame, study: Study = config.LTV_STUDY) -> TrainingSet:
@@ -114,6 +123,14 @@ def training_set(lines: DataFrame, study: Study = config.LTV_STUDY) -> TrainingS
     return label_features(value_features(in_study(lines, study)))
 
 
+def baseline_report(lines: DataFrame, study: Study = config.LTV_STUDY) -> DataFrame:
+    """How well "customers keep spending at the same daily rate" does: the mark for a model."""
+    tiered, centres = find_tiers(value_features(in_study(lines, study)))
+    projected = F.col("revenue") * ((study.end - study.cutoff) / (study.cutoff - study.start))
+    guesses = tiered.withColumn("predicted", nearest_centre(projected, centres["future_revenue"]))
+    return classification_report(confusion_counts(guesses, "ltv_cluster"))
+
+
 TASK = Task(
     label="ltv_cluster",
     predictors=SCORED_COLUMNS,

@@ -14,10 +14,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillsight.config import Boosting, Centres, Holdout, Study
+from tillsight.config import Boosting, Centres, Holdout, Period, Study
+from tillsight.operators.filters import during
 from tillsight.operators.learning import BoostedTrees
 from tillsight.operators.metrics import accuracy, confusion_counts
 from tillsight.operators.splits import TRAIN, with_folds, with_holdouts
+from tillsight.operators.statistics import distribution_drift
 from tillsight.plans.segments import with_segment_indicators, with_segments
 from tillsight.session import concurrently, small_table
 
@@ -86,6 +88,17 @@ def feature_importance(spark: SparkSession, model: CustomerModel) -> DataFrame:
     return means.withColumn("position", F.row_number().over(order))
 
 
+def predictor_drift(lines: DataFrame, task: Task, period: Period) -> DataFrame:
+    """`distribution_drift` of each measured predictor from the task's study to a later period.
+
+    Outcomes take months to arrive, so this is the earliest sign that a model needs retraining.
+    """
+    periods = (task.study.observed, period)
+    measuring = [partial(task.behaviour, during(lines, each)) for each in periods]
+    before, after = concurrently(lines.sparkSession, measuring)
+    return distribution_drift(before, after, [c for c in before.columns if c in task.predictors])
+
+
 def cross_validate(
     training: TrainingSet, task: Task, candidates: Sequence[Boosting], folds: int
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Who comes back: new and returning buyers, cohorts, and rolling counts of active customers.
+"""Who comes back: new and returning buyers, cohorts, rolling counts and time to repurchase.
 
 Lines are reduced to one row per customer and month, or day, before any window.
 """
@@ -10,11 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.functions.dates import month_number, year_month
+from tillsight.functions.dates import calendar_days, month_number, year_month
 from tillsight.functions.money import mean_amount, ratio
 from tillsight.operators.filters import dated
 from tillsight.plans.cadence import purchase_days
 from tillsight.plans.customers import customer_totals
+from tillsight.session import checkpoint
 
 
 def new_and_returning(lines: DataFrame) -> DataFrame:
@@ -65,9 +66,6 @@ def rolling_active_customers(lines: DataFrame, spans: Sequence[int] = (1, 7, 30)
     counts without copying a purchase to every day it covers.
     """
     day = F.col("invoice_day")
-    next_day = F.lead(day).over(Window.partitionBy("customer_id").orderBy(day))
-    visits = purchase_days(lines).withColumn("next_day", next_day)
-
     entering = F.struct(day, F.lit(0).alias("span"))
     leaving = [
         F.struct(F.least(day + span, "next_day").alias("invoice_day"), F.lit(span).alias("span"))
@@ -75,7 +73,8 @@ def rolling_active_customers(lines: DataFrame, spans: Sequence[int] = (1, 7, 30)
     ]
     entered = F.count_if(F.col("span") == 0)
     changes = (
-        visits.select(F.inline(F.array(entering, *leaving)))
+        _with_next_day(lines)
+        .select(F.inline(F.array(entering, *leaving)))
         .groupBy(day)
         .agg(
             entered.alias("entered"),
@@ -86,5 +85,32 @@ def rolling_active_customers(lines: DataFrame, spans: Sequence[int] = (1, 7, 30)
     return changes.withColumns(counts).where(F.col("entered") > 0).drop("entered")
 
 
+def repurchase_curve(lines: DataFrame) -> DataFrame:
+    """How long customers take to come back after a purchase day (Kaplan and Meier, 1958).
+
+    For each length of wait in `days`: how many waits last at least that long (`waiting`), how
+    many end then (`returned`), and how many reach the latest day of the lines (`unfinished`).
+    `share_returned` is the chance of being back by then. It counts an unfinished wait for as
+    long as it was seen, whereas treating it as "never" would understate recent customers.
+    """
+    waits = checkpoint(_with_next_day(lines).groupBy("invoice_day", "next_day").count())
+    today = F.lit(waits.agg(F.max("invoice_day")).first()[0]).cast("date")
+    length = calendar_days("invoice_day", F.coalesce("next_day", today)).alias("days")
+    is_back = F.col("next_day").isNotNull()
+    lengths = waits.groupBy(length).agg(
+        F.sum(F.when(is_back, F.col("count")).otherwise(0)).alias("returned"),
+        F.sum(F.when(is_back, 0).otherwise(F.col("count"))).alias("unfinished"),
+    )
+    waiting = F.sum(F.col("returned") + F.col("unfinished")).over(Window.orderBy(F.desc("days")))
+    curve = lengths.select("days", waiting.alias("waiting"), "returned", "unfinished")
+    still_away = F.product(1 - F.col("returned") / F.col("waiting")).over(Window.orderBy("days"))
+    return curve.withColumn("share_returned", 1 - still_away)
+
+
+def _with_next_day(lines: DataFrame) -> DataFrame:
+    history = Window.partitionBy("customer_id").orderBy("invoice_day")
+    return purchase_days(lines).withColumn("next_day", F.lead("invoice_day").over(history))
+
+
 def _customer_months(lines: DataFrame) -> DataFrame:
     return customer_totals(dated(lines), [year_month()])

@@ -83,7 +83,8 @@ def rfm_segments_by(lines: DataFrame, group: str, k: int = CLUSTERS_PER_MEASURE)
         rising = sum(passed, F.lit(0))
         return F.size(centres) - 1 - rising if measure in _LOWER_IS_BETTER else rising
 
-    scored = _with_scores(lookup_join(customers, fitted, [group]), {m: cluster(m) for m in MEASURES})
+    with_centres = lookup_join(customers, fitted, [group])
+    scored = _with_scores(with_centres, {measure: cluster(measure) for measure in MEASURES})
     return scored.drop(*(f"{measure}_centres" for measure in MEASURES))
 
 

@@ -1,11 +1,10 @@
 """Ready-made queries: each takes `(spark, data_folder)` and returns a DataFrame.
 
-They apply the library, with the settings in `config`, to the tables of `sources.tables`. Those
-that store something do so in a new folder under `spark.checkpoint.dir`; call the underlying job
-to choose the folder yourself.
+They apply the library to the tables of `sources.tables`. The market, the periods and the output
+folder are session settings, which `workspace` lists.
 
-Where plain SQL can state a result, the constant `<QUERY>_SQL` beside the query does so in
-DuckDB's dialect, and the tests compare the two.
+Where plain SQL can state a result under the default settings, the constant `<QUERY>_SQL` beside
+the query does so in DuckDB's dialect, and the tests compare the two.
 """
 
 from __future__ import annotations

@@ -2,30 +2,28 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight import config
 from tillsight.jobs import extracts, models
 from tillsight.operators import ranking
-from tillsight.operators.filters import attributed, customer_lines, during
+from tillsight.operators.filters import attributed
 from tillsight.operators.quantiles import estimate_percentiles
 from tillsight.operators.splits import with_holdouts
 from tillsight.operators.statistics import histograms
 from tillsight.plans import cadence, customers
 from tillsight.queries import sql_parts as sql
-from tillsight.session import checkpoint, work_folder
-from tillsight.sources.tables import read_ledger
+from tillsight.queries.workspace import Workspace
+from tillsight.session import checkpoint
 
-SNAPSHOT_DATES = tuple(date(2011, month, 1) for month in range(1, 13))
+SNAPSHOT_MONTHS = 12
 
 _OBSERVED = sql.bought(sql.between("2011-03", "2011-09"))
 
 
 def customer_rfm_values(spark: SparkSession, data_folder: str) -> DataFrame:
     """Every customer's first and last purchase, recency, frequency and net revenue."""
-    return customers.purchase_summary(_lines(spark, data_folder))
+    return customers.purchase_summary(Workspace(spark, data_folder).customer_lines())
 
 
 CUSTOMER_RFM_VALUES_SQL = f"SELECT * FROM {sql.rfm(sql.bought())}"
@@ -33,7 +31,8 @@ CUSTOMER_RFM_VALUES_SQL = f"SELECT * FROM {sql.rfm(sql.bought())}"
 
 def rfm_histograms(spark: SparkSession, data_folder: str) -> DataFrame:
     """Customers per bin of recency, frequency and revenue, without the latter two's long tails."""
-    return histograms(customers.rfm_values(_lines(spark, data_folder)), config.RFM_BINS)
+    measured = customers.rfm_values(Workspace(spark, data_folder).customer_lines())
+    return histograms(measured, config.RFM_BINS)
 
 
 RFM_HISTOGRAMS_SQL = f"""
@@ -46,14 +45,15 @@ WHERE below IS NULL OR x < below GROUP BY ALL"""
 
 def approx_rfm_quantiles(spark: SparkSession, data_folder: str) -> DataFrame:
     """Estimated quartiles and 99th percentile of each measure, from one pass in bounded memory."""
-    measured = customers.rfm_values(_lines(spark, data_folder))
+    measured = customers.rfm_values(Workspace(spark, data_folder).customer_lines())
     return estimate_percentiles(measured, config.MEASURES, (25, 50, 75, 99))
 
 
 def rfm_monthly_snapshots(spark: SparkSession, data_folder: str) -> DataFrame:
-    """Every customer's measures as they stood at the start of each month of 2011."""
-    folder = work_folder(spark, "snapshots")
-    return extracts.publish_snapshots(_lines(spark, data_folder), SNAPSHOT_DATES, folder)
+    """Every customer's measures as they stood at the start of each of the last twelve months."""
+    work = Workspace(spark, data_folder)
+    dates = work.calendar.month_starts(SNAPSHOT_MONTHS)
+    return extracts.publish_snapshots(work.customer_lines(), dates, work.output("snapshots"))
 
 
 _SNAPSHOT_LINES = f"""(
@@ -65,7 +65,7 @@ SELECT * EXCLUDE (first_ts, last_ts) FROM {sql.rfm(_SNAPSHOT_LINES, "as_of")}"""
 
 def revenue_concentration(spark: SparkSession, data_folder: str) -> DataFrame:
     """All customers ranked by revenue with a running share, to show how few bring most of it."""
-    return customers.revenue_concentration(_lines(spark, data_folder))
+    return customers.revenue_concentration(Workspace(spark, data_folder).customer_lines())
 
 
 REVENUE_CONCENTRATION_SQL = f"""
@@ -76,8 +76,9 @@ FROM {sql.rfm(sql.bought())} WINDOW w AS (ORDER BY revenue DESC, customer_id)"""
 
 
 def rank_groups_by_mean(spark: SparkSession, data_folder: str) -> DataFrame:
-    """Revenue per market and customer, with the markets ranked by their mean in both directions."""
-    totals = customers.customer_totals(attributed(read_ledger(spark, data_folder)), ["country"])
+    """Revenue per market and customer, with the markets ranked both ways by their mean."""
+    lines = attributed(Workspace(spark, data_folder).ledger())
+    totals = customers.customer_totals(lines, ["country"])
     revenue = totals.select("country", "customer_id", "revenue")
     return ranking.rank_groups_by_mean(revenue, "country", "revenue")
 
@@ -91,18 +92,30 @@ FROM (SELECT *, avg(revenue) OVER (PARTITION BY country) AS group_mean
 
 
 def purchase_day_gaps(spark: SparkSession, data_folder: str) -> DataFrame:
-    """Each purchase day of March to August 2011, with the three before it and the days since."""
-    lines = during(_lines(spark, data_folder), config.NEXT_PURCHASE_STUDY.observed)
-    return cadence.purchase_day_gaps(lines)
+    """Each purchase day of the six observed months, with the three before it and the days since."""
+    work = Workspace(spark, data_folder)
+    return cadence.purchase_day_gaps(work.customer_lines(work.wait_task.study.observed))
 
 
 PURCHASE_DAY_GAPS_SQL = f"SELECT * FROM {sql.day_gaps(_OBSERVED)}"
 
 
+def purchase_gap_stats(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Mean and spread of the gaps between purchase days, for occasional buyers too."""
+    work = Workspace(spark, data_folder)
+    rhythms = cadence.purchase_rhythms(work.customer_lines(work.wait_task.study.observed))
+    return rhythms.select("customer_id", "purchase_days", "day_diff_mean", "day_diff_std")
+
+
+PURCHASE_GAP_STATS_SQL = f"""
+SELECT customer_id, purchase_days, day_diff_mean, day_diff_std
+FROM {sql.cadence(_OBSERVED, min_days=1)}"""
+
+
 def purchase_cadence(spark: SparkSession, data_folder: str) -> DataFrame:
-    """The rhythm of those who bought on at least four days of March to August 2011."""
-    lines = during(_lines(spark, data_folder), config.NEXT_PURCHASE_STUDY.observed)
-    return cadence.purchase_cadence(lines)
+    """The rhythm of those who bought on at least four days of the six observed months."""
+    work = Workspace(spark, data_folder)
+    return cadence.purchase_cadence(work.customer_lines(work.wait_task.study.observed))
 
 
 PURCHASE_CADENCE_SQL = f"SELECT * FROM {sql.cadence(_OBSERVED)}"
@@ -110,7 +123,7 @@ PURCHASE_CADENCE_SQL = f"SELECT * FROM {sql.cadence(_OBSERVED)}"
 
 def overdue_customers(spark: SparkSession, data_folder: str) -> DataFrame:
     """Repeat buyers who have been silent for over twice their usual gap: a win-back list."""
-    return cadence.overdue_customers(_lines(spark, data_folder))
+    return cadence.overdue_customers(Workspace(spark, data_folder).customer_lines())
 
 
 OVERDUE_CUSTOMERS_SQL = f"""
@@ -122,18 +135,17 @@ WHERE silent_days > 2 * day_diff_mean"""
 
 def customer_holdout_split(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each customer's place, train or test, in two independent and repeatable draws."""
-    ids = checkpoint(_lines(spark, data_folder).select("customer_id").distinct())
+    lines = Workspace(spark, data_folder).customer_lines()
+    ids = checkpoint(lines.select("customer_id").distinct())
     draws = {"ltv_split": config.LTV_HOLDOUT, "next_purchase_split": config.NEXT_PURCHASE_HOLDOUT}
     return with_holdouts(ids, draws)
 
 
 def customer_scorecard(spark: SparkSession, data_folder: str) -> DataFrame:
-    """One row per customer with their measures, segment, predicted value tier and predicted wait."""
-    folder = work_folder(spark, "scorecard")
-    return models.publish_scorecard(
-        _lines(spark, data_folder), f"{folder}/ltv", f"{folder}/next-purchase", f"{folder}/output"
-    )
-
-
-def _lines(spark: SparkSession, data_folder: str) -> DataFrame:
-    return customer_lines(read_ledger(spark, data_folder))
+    """One row per customer: their measures, segment, predicted value tier and predicted wait."""
+    work = Workspace(spark, data_folder)
+    both = [
+        (work.ltv_task, work.ltv_model, work.calendar.latest_quarter),
+        (work.wait_task, work.wait_model, work.calendar.latest_half_year),
+    ]
+    return models.publish_scorecard(work.customer_lines(), both, work.output("scorecard"))

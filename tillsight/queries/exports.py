@@ -8,56 +8,61 @@ from tillsight.config import MEASURES
 from tillsight.jobs import all_reports, load, reports
 from tillsight.plans.cadence import RHYTHM_COLUMNS
 from tillsight.plans.next_purchase import OUTCOME_COLUMNS
-from tillsight.session import work_folder
-from tillsight.sources.exports import DeliveredExports, Exports
-from tillsight.sources.tables import read_deliveries
+from tillsight.queries.workspace import Workspace
 
 
 def invoice_csv_load(spark: SparkSession, data_folder: str) -> DataFrame:
     """The typed lines of each export's latest delivery; broken records go to quarantine."""
-    store = load.load_exports(spark, _exports(spark, data_folder), work_folder(spark, "load"))
+    work = Workspace(spark, data_folder)
+    store = load.load_exports(spark, work.exports(), work.output("load"))
     return load.accepted_lines(store.read("records")).drop("year_month")
 
 
 def invoice_csv_audit(spark: SparkSession, data_folder: str) -> DataFrame:
-    """For every delivery, replaced or not, how many records were accepted and why others were not."""
-    store = load.audit_exports(spark, _exports(spark, data_folder), work_folder(spark, "audit"))
-    return store.read("audit")
+    """For every delivery, replaced or not, its accepted records and its rejects by reason."""
+    work = Workspace(spark, data_folder)
+    return load.audit_exports(spark, work.exports(), work.output("audit")).read("audit")
 
 
 def monthly_kpi_job(spark: SparkSession, data_folder: str) -> DataFrame:
     """From the exports to monthly revenue and growth, and the home market's activity."""
-    folder = work_folder(spark, "kpis")
-    return reports.run_monthly_kpis(spark, _exports(spark, data_folder), folder).read("monthly_kpis")
+    work = Workspace(spark, data_folder)
+    store = reports.run_monthly_kpis(
+        spark, work.exports(), work.output("kpis"), work.country, work.calendar.unfinished_month
+    )
+    return store.read("monthly_kpis")
 
 
 def rfm_segmentation_job(spark: SparkSession, data_folder: str) -> DataFrame:
     """From the exports to each home-market customer's three clusters and overall score."""
-    folder = work_folder(spark, "segmentation")
-    store = reports.run_segmentation(spark, _exports(spark, data_folder), folder)
+    work = Workspace(spark, data_folder)
+    store = reports.run_segmentation(spark, work.exports(), work.output("segments"), work.country)
     return store.read("customers").drop("segment")
 
 
 def ltv_prediction_job(spark: SparkSession, data_folder: str) -> DataFrame:
-    """From the exports to each spring customer's actual and predicted value tier."""
-    store = reports.run_ltv_prediction(spark, _exports(spark, data_folder), work_folder(spark, "ltv"))
+    """From the exports to each observed customer's actual and predicted value tier."""
+    work = Workspace(spark, data_folder)
+    store = reports.run_ltv_prediction(
+        spark, work.exports(), work.output("ltv"), work.country, work.ltv_task.study
+    )
     outcome = ("future_revenue", "ltv_cluster", "split", "predicted")
     return store.read("predictions").select("customer_id", *MEASURES, "overall_score", *outcome)
 
 
 def next_purchase_prediction_job(spark: SparkSession, data_folder: str) -> DataFrame:
     """From the exports to each repeat buyer's actual and predicted wait for the next purchase."""
-    folder = work_folder(spark, "next-purchase")
-    store = reports.run_next_purchase_prediction(spark, _exports(spark, data_folder), folder)
+    work = Workspace(spark, data_folder)
+    store = reports.run_next_purchase_prediction(
+        spark, work.exports(), work.output("next_purchase"), work.country, work.wait_task.study
+    )
     behaviour = ("customer_id", *MEASURES, "overall_score", *RHYTHM_COLUMNS)
     return store.read("predictions").select(*behaviour, *OUTCOME_COLUMNS, "split", "predicted")
 
 
 def all_reports_resumable_run(spark: SparkSession, data_folder: str) -> DataFrame:
-    """Run the load and all four analyses as resumable stages, and give each one's control totals."""
-    folder = work_folder(spark, "all-reports")
-    return all_reports.run_all_reports(spark, _exports(spark, data_folder), folder)
-
-
-def _exports(spark: SparkSession, data_folder: str) -> Exports:
-    return DeliveredExports(read_deliveries(spark, data_folder))
+    """Run the load and all four analyses as resumable stages, and give their control totals."""
+    work = Workspace(spark, data_folder)
+    return all_reports.run_all_reports(
+        spark, work.exports(), work.output("all_reports"), work.country, work.calendar
+    )

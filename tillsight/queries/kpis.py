@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.jobs.extracts import publish_customer_sketches
-from tillsight.operators.filters import customer_lines, in_market
 from tillsight.plans import kpis, retention
 from tillsight.queries import sql_parts as sql
-from tillsight.session import work_folder
-from tillsight.sources.tables import read_ledger
+from tillsight.queries.workspace import Workspace
 
 _CUSTOMER_MONTHS = f"""(
     SELECT customer_id, date_trunc('month', invoice_ts) AS month_start, {sql.MONTH} AS year_month,
@@ -18,8 +16,9 @@ _CUSTOMER_MONTHS = f"""(
 
 
 def monthly_kpis(spark: SparkSession, data_folder: str) -> DataFrame:
-    """The ledger's five monthly series: revenue and growth overall, activity in the home market."""
-    return kpis.monthly_kpis(read_ledger(spark, data_folder))
+    """The ledger's five monthly series: revenue and growth overall, and home-market activity."""
+    work = Workspace(spark, data_folder)
+    return kpis.monthly_kpis(work.ledger(), work.country)
 
 
 MONTHLY_KPIS_SQL = f"SELECT * FROM {sql.monthly_kpis('invoice_lines')}"
@@ -27,7 +26,8 @@ MONTHLY_KPIS_SQL = f"SELECT * FROM {sql.monthly_kpis('invoice_lines')}"
 
 def monthly_revenue_growth(spark: SparkSession, data_folder: str) -> DataFrame:
     """Net revenue of all markets per finished month, and its growth."""
-    return kpis.growth_series(kpis.monthly_revenue(read_ledger(spark, data_folder)))
+    work = Workspace(spark, data_folder)
+    return kpis.growth_series(kpis.monthly_revenue(work.ledger()), work.calendar.unfinished_month)
 
 
 MONTHLY_REVENUE_GROWTH_SQL = f"""
@@ -37,15 +37,31 @@ WHERE year_month < 201112"""
 
 def monthly_market_activity(spark: SparkSession, data_folder: str) -> DataFrame:
     """Active customers, net units and average line value per month in the home market."""
-    return kpis.monthly_activity(in_market(read_ledger(spark, data_folder)))
+    return kpis.monthly_activity(Workspace(spark, data_folder).market_lines())
 
 
 MONTHLY_MARKET_ACTIVITY_SQL = f"SELECT * FROM {sql.monthly_activity('invoice_lines')}"
 
 
+def monthly_order_kpis(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Orders, credit notes, average order value and refund rate per month in the home market."""
+    return kpis.monthly_orders(Workspace(spark, data_folder).market_lines())
+
+
+MONTHLY_ORDER_KPIS_SQL = f"""
+SELECT year_month, count(*) FILTER (value >= 0) AS orders,
+       count(*) FILTER (value < 0) AS credit_notes,
+       avg(value) FILTER (value >= 0) AS avg_order_value,
+       avg(lines) FILTER (value >= 0) AS lines_per_order,
+       sum(greatest(-value, 0))::DOUBLE / nullif(sum(greatest(value, 0)), 0) AS refund_rate
+FROM (SELECT {sql.MONTH} AS year_month, invoice_no, count(*) AS lines, {sql.net()} AS value
+      FROM invoice_lines WHERE {sql.HOME} AND {sql.DATED} AND invoice_no IS NOT NULL GROUP BY ALL)
+GROUP BY ALL"""
+
+
 def monthly_kpis_by_country(spark: SparkSession, data_folder: str) -> DataFrame:
     """The five monthly series of every market, and its share of the month's revenue."""
-    return kpis.kpis_by_country(read_ledger(spark, data_folder))
+    return kpis.kpis_by_country(Workspace(spark, data_folder).ledger())
 
 
 MONTHLY_KPIS_BY_COUNTRY_SQL = f"""
@@ -60,7 +76,7 @@ FROM (SELECT country, {sql.MONTH} AS year_month, {sql.net()} AS revenue,
 
 def new_and_returning_revenue(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each month's home-market buyers and revenue, split into new, retained and reactivated."""
-    return retention.new_and_returning(customer_lines(read_ledger(spark, data_folder)))
+    return retention.new_and_returning(Workspace(spark, data_folder).customer_lines())
 
 
 NEW_AND_RETURNING_REVENUE_SQL = f"""
@@ -75,7 +91,7 @@ GROUP BY ALL"""
 
 def cohort_retention(spark: SparkSession, data_folder: str) -> DataFrame:
     """For each month's first-time buyers: how many return, and the revenue per head so far."""
-    return retention.cohort_retention(customer_lines(read_ledger(spark, data_folder)))
+    return retention.cohort_retention(Workspace(spark, data_folder).customer_lines())
 
 
 COHORT_RETENTION_SQL = f"""
@@ -94,8 +110,8 @@ USING (cohort_month)"""
 
 
 def rolling_active_customers(spark: SparkSession, data_folder: str) -> DataFrame:
-    """Exact numbers of home-market buyers on each trading day, and in the 7 and 30 days up to it."""
-    return retention.rolling_active_customers(customer_lines(read_ledger(spark, data_folder)))
+    """Exact numbers of home-market buyers on each trading day and in the 7 and 30 days up to it."""
+    return retention.rolling_active_customers(Workspace(spark, data_folder).customer_lines())
 
 
 ROLLING_ACTIVE_CUSTOMERS_SQL = f"""
@@ -107,8 +123,25 @@ FROM (SELECT DISTINCT seen AS invoice_day FROM visits)
 JOIN visits ON seen BETWEEN invoice_day - 29 AND invoice_day GROUP BY ALL"""
 
 
+def repurchase_curve(spark: SparkSession, data_folder: str) -> DataFrame:
+    """The chance that a home-market buyer is back within n days, allowing for unfinished waits."""
+    return retention.repurchase_curve(Workspace(spark, data_folder).customer_lines())
+
+
+REPURCHASE_CURVE_SQL = f"""
+WITH visits AS (SELECT DISTINCT customer_id, invoice_ts::DATE AS seen FROM {sql.bought(sql.DATED)}),
+waits AS (
+    SELECT lead(seen) OVER (PARTITION BY customer_id ORDER BY seen) AS back,
+           coalesce(back, max(seen) OVER ()) - seen AS days
+    FROM visits)
+SELECT *, 1 - product(1 - returned / waiting) OVER (ORDER BY days) AS share_returned
+FROM (SELECT days, (sum(count(*)) OVER (ORDER BY days DESC))::BIGINT AS waiting,
+             count(back) AS returned, count(*) - count(back) AS unfinished
+      FROM waits GROUP BY days)"""
+
+
 def approx_active_customers(spark: SparkSession, data_folder: str) -> DataFrame:
     """Estimated buyers per market by month, quarter and overall, from stored monthly sketches."""
-    lines = read_ledger(spark, data_folder)
-    sketches = publish_customer_sketches(lines, work_folder(spark, "sketches"))
+    work = Workspace(spark, data_folder)
+    sketches = publish_customer_sketches(work.ledger(), work.output("sketches"))
     return kpis.estimate_active_customers(sketches)

@@ -4,20 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.config import LTV_STUDY, NEXT_PURCHASE_STUDY
 from tillsight.jobs import extracts
-from tillsight.operators.filters import during, in_market
+from tillsight.operators.filters import during
 from tillsight.operators.ranking import first_rows
 from tillsight.plans.ledger import quality_report
 from tillsight.queries import sql_parts as sql
-from tillsight.session import work_folder
-from tillsight.sources.tables import LINE_COLUMNS, read_ledger
+from tillsight.queries.workspace import Workspace
+from tillsight.sources.tables import LINE_COLUMNS
 
 
 def invoice_preview(spark: SparkSession, data_folder: str) -> DataFrame:
     """The ten earliest lines. All other columns break ties, so stored order does not matter."""
     others = [column for column in LINE_COLUMNS if column != "invoice_ts"]
-    return first_rows(read_ledger(spark, data_folder), ["invoice_ts", *others])
+    return first_rows(Workspace(spark, data_folder).ledger(), ["invoice_ts", *others])
 
 
 INVOICE_PREVIEW_SQL = """
@@ -28,7 +27,8 @@ FROM invoice_lines QUALIFY position <= 10"""
 
 def invoice_quality_report(spark: SparkSession, data_folder: str) -> DataFrame:
     """Anonymous, returned, unpriced, repeated and misspelt lines per month."""
-    return quality_report(read_ledger(spark, data_folder))
+    work = Workspace(spark, data_folder)
+    return quality_report(work.ledger(), work.country)
 
 
 INVOICE_QUALITY_REPORT_SQL = f"""
@@ -46,9 +46,9 @@ FROM invoice_lines line GROUP BY 1"""
 
 def market_period_slices(spark: SparkSession, data_folder: str) -> DataFrame:
     """Home-market lines, stored by the part they play in each of the two prediction studies."""
-    studies = {"ltv_slice": LTV_STUDY, "next_purchase_slice": NEXT_PURCHASE_STUDY}
-    lines = in_market(read_ledger(spark, data_folder))
-    return extracts.publish_study_slices(lines, studies, work_folder(spark, "slices"))
+    work = Workspace(spark, data_folder)
+    studies = {"ltv_slice": work.ltv_task.study, "next_purchase_slice": work.wait_task.study}
+    return extracts.publish_study_slices(work.market_lines(), studies, work.output("slices"))
 
 
 MARKET_PERIOD_SLICES_SQL = f"""
@@ -61,8 +61,9 @@ FROM invoice_lines WHERE {sql.HOME} AND {sql.between("2011-03", "2011-12")}"""
 
 def purchase_history_export(spark: SparkSession, data_folder: str) -> DataFrame:
     """The home market's observed lines, exported and numbered by customer and then time."""
-    lines = during(in_market(read_ledger(spark, data_folder)), NEXT_PURCHASE_STUDY.observed)
-    return extracts.publish_purchase_history(lines, work_folder(spark, "history"))
+    work = Workspace(spark, data_folder)
+    lines = during(work.market_lines(), work.wait_task.study.observed)
+    return extracts.publish_purchase_history(lines, work.output("purchase_history"))
 
 
 PURCHASE_HISTORY_EXPORT_SQL = f"""

@@ -1,28 +1,26 @@
-"""Queries of the lifetime-value study: home-market behaviour in March to May 2011 against
-revenue in June to November.
+"""Queries of the lifetime-value study: three months of home-market behaviour against the revenue
+of the next six. By default these are March to May and June to November 2011.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.config import LATEST_QUARTER, LTV_STUDY, MEASURES
+from tillsight.config import MEASURES
 from tillsight.jobs import models
 from tillsight.operators import metrics, statistics
-from tillsight.operators.filters import customer_lines
 from tillsight.plans import lifetime_value, prediction
-from tillsight.plans.lifetime_value import TASK
 from tillsight.plans.segments import fit_centres
 from tillsight.plans.studies import in_study
 from tillsight.queries import sql_parts as sql
-from tillsight.session import work_folder
+from tillsight.queries.workspace import Workspace
 from tillsight.sources.store import publish
-from tillsight.sources.tables import read_ledger, read_windows
 
 
 def future_revenue_labels(spark: SparkSession, data_folder: str) -> DataFrame:
-    """Each spring customer's measures beside the revenue that followed, 0 if they lapsed."""
-    return lifetime_value.value_features(in_study(_lines(spark, data_folder), LTV_STUDY))
+    """Each observed customer's measures beside the revenue that followed, 0 if they lapsed."""
+    work = Workspace(spark, data_folder)
+    return lifetime_value.value_features(in_study(work.customer_lines(), work.ltv_task.study))
 
 
 FUTURE_REVENUE_LABELS_SQL = f"""
@@ -33,8 +31,8 @@ LEFT JOIN {sql.rfm(sql.bought(sql.between("2011-06", "2011-12")))} t USING (cust
 
 def ltv_features_by_window(spark: SparkSession, data_folder: str) -> DataFrame:
     """Measures and future revenue for every lifetime-value study window, from one scan."""
-    windows = read_windows(spark, data_folder, "ltv")
-    return lifetime_value.features_by_window(_lines(spark, data_folder), windows)
+    work = Workspace(spark, data_folder)
+    return lifetime_value.features_by_window(work.customer_lines(), work.windows("ltv"))
 
 
 LTV_FEATURES_BY_WINDOW_SQL = f"""
@@ -47,7 +45,9 @@ USING (window_id, customer_id)"""
 
 def future_revenue_histogram(spark: SparkSession, data_folder: str) -> DataFrame:
     """Customers per bin of six-month revenue, over everyone who bought in the target period."""
-    return lifetime_value.future_revenue_histogram(_lines(spark, data_folder), LTV_STUDY.target)
+    work = Workspace(spark, data_folder)
+    target = work.ltv_task.study.target
+    return lifetime_value.future_revenue_histogram(work.customer_lines(), target)
 
 
 FUTURE_REVENUE_HISTOGRAM_SQL = f"""
@@ -56,7 +56,7 @@ FROM {sql.rfm(sql.bought(sql.between("2011-06", "2011-12")))} WHERE revenue < 10
 
 
 def future_revenue_trimmed(spark: SparkSession, data_folder: str) -> DataFrame:
-    """The customers strictly below the exact 0.99 quantile of future revenue, and that threshold."""
+    """Customers strictly below the exact 0.99 quantile of future revenue, and that threshold."""
     kept = lifetime_value.trim_outliers(future_revenue_labels(spark, data_folder))
     return kept.select("customer_id", "future_revenue", "threshold")
 
@@ -70,7 +70,7 @@ def approx_future_revenue_trim(spark: SparkSession, data_folder: str) -> DataFra
     """Trim the top percent by an estimated threshold, store the rest, and sum up what was kept."""
     features = future_revenue_labels(spark, data_folder)
     kept, summary = lifetime_value.trim_outliers_by_estimate(features)
-    publish(kept, work_folder(spark, "trim"), "kept_customers")
+    publish(kept, Workspace(spark, data_folder).output("trim"), "kept_customers")
     return summary
 
 
@@ -82,59 +82,72 @@ def ltv_by_segment(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def ltv_tier_profile(spark: SparkSession, data_folder: str) -> DataFrame:
     """Summary statistics of future revenue in each of the three value tiers."""
-    tiered = lifetime_value.with_tiers(future_revenue_labels(spark, data_folder))
+    tiered, _ = lifetime_value.find_tiers(future_revenue_labels(spark, data_folder))
     return lifetime_value.tier_profile(tiered)
 
 
 def ltv_training_set(spark: SparkSession, data_folder: str) -> DataFrame:
     """The stored training table: scored behaviour, labelled with the value tier that followed."""
-    rows = _training_set(spark, data_folder).rows
-    return publish(rows, work_folder(spark, "ltv"), "training_set")
+    work = Workspace(spark, data_folder)
+    return publish(_training_set(work).rows, work.output("ltv_training"), "training_set")
 
 
 def ltv_correlation_matrix(spark: SparkSession, data_folder: str) -> DataFrame:
     """The correlation of every pair of the training table's columns."""
-    rows = _training_set(spark, data_folder).rows
+    rows = _training_set(Workspace(spark, data_folder)).rows
     return statistics.correlation_matrix(rows, rows.columns).drop("pairs")
 
 
 def ltv_label_correlations(spark: SparkSession, data_folder: str) -> DataFrame:
     """The training table's columns, ranked by their signed correlation with the value tier."""
-    rows = _training_set(spark, data_folder).rows
-    return statistics.label_correlations(rows, rows.columns, TASK.label)
+    work = Workspace(spark, data_folder)
+    rows = _training_set(work).rows
+    return statistics.label_correlations(rows, rows.columns, work.ltv_task.label)
+
+
+def ltv_baseline_report(spark: SparkSession, data_folder: str) -> DataFrame:
+    """The scores of the naive forecast that customers keep spending at the same daily rate."""
+    work = Workspace(spark, data_folder)
+    return lifetime_value.baseline_report(work.customer_lines(), work.ltv_task.study)
 
 
 def ltv_tier_model(spark: SparkSession, data_folder: str) -> DataFrame:
     """Train and save the value-tier model; gives each customer's split and predicted tier."""
-    store = models.train_model(_lines(spark, data_folder), TASK, work_folder(spark, "ltv"))
-    outcome = ("future_revenue", TASK.label, "split", "predicted")
+    work = Workspace(spark, data_folder)
+    store = models.train_model(work.customer_lines(), work.ltv_task, work.ltv_model)
+    outcome = ("future_revenue", "ltv_cluster", "split", "predicted")
     return store.read("predictions").select("customer_id", *MEASURES, *outcome)
 
 
 def ltv_classification_report(spark: SparkSession, data_folder: str) -> DataFrame:
     """The value-tier model's precision, recall and F1 on the holdout, and both accuracies."""
-    _, predictions = prediction.train(_training_set(spark, data_folder), TASK)
-    return metrics.holdout_report(metrics.confusion_counts(predictions, TASK.label, ["split"]))
+    work = Workspace(spark, data_folder)
+    _, predictions = prediction.train(_training_set(work), work.ltv_task)
+    return metrics.holdout_report(metrics.confusion_counts(predictions, "ltv_cluster", ["split"]))
 
 
 def ltv_feature_importance(spark: SparkSession, data_folder: str) -> DataFrame:
     """The predictors of the value-tier model, ranked by how much its trees rely on them."""
-    model, _ = prediction.train(_training_set(spark, data_folder), TASK)
+    work = Workspace(spark, data_folder)
+    model, _ = prediction.train(_training_set(work), work.ltv_task)
     return prediction.feature_importance(spark, model)
 
 
 def ltv_score_current_customers(spark: SparkSession, data_folder: str) -> DataFrame:
     """The coming half-year's value tier for the latest quarter's customers, by the saved model."""
-    folder = work_folder(spark, "ltv")
-    scores = models.score_customers(
-        _lines(spark, data_folder), TASK, f"{folder}/model", LATEST_QUARTER, f"{folder}/output"
-    )
+    work = Workspace(spark, data_folder)
+    lines, period = work.customer_lines(), work.calendar.latest_quarter
+    folder = work.output("ltv_scores")
+    scores = models.score_customers(lines, work.ltv_task, work.ltv_model, period, folder)
     return scores.select("customer_id", *MEASURES, "overall_score", "predicted")
 
 
-def _lines(spark: SparkSession, data_folder: str) -> DataFrame:
-    return customer_lines(read_ledger(spark, data_folder))
+def ltv_predictor_drift(spark: SparkSession, data_folder: str) -> DataFrame:
+    """How far the latest quarter's behaviour has moved from what the value-tier model learnt on."""
+    work = Workspace(spark, data_folder)
+    period = work.calendar.latest_quarter
+    return prediction.predictor_drift(work.customer_lines(), work.ltv_task, period)
 
 
-def _training_set(spark: SparkSession, data_folder: str) -> prediction.TrainingSet:
-    return lifetime_value.training_set(_lines(spark, data_folder))
+def _training_set(work: Workspace) -> prediction.TrainingSet:
+    return lifetime_value.training_set(work.customer_lines(), work.ltv_task.study)

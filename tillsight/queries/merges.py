@@ -2,26 +2,26 @@
 
 from __future__ import annotations
 
-from datetime import date
-from types import ModuleType
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.incremental import customers, ledger, monthly_kpis, segment_history
-from tillsight.operators.filters import customer_lines
 from tillsight.queries import sql_parts as sql
-from tillsight.session import work_folder
+from tillsight.queries.workspace import Workspace
 from tillsight.sources.replay import in_batches
 from tillsight.sources.store import Store
-from tillsight.sources.tables import read_feed, read_ledger
 
 FEED_BATCHES = 2
-SCORING_DATES = tuple(date(2011, month, 1) for month in range(3, 13))
+HISTORY_MONTHS = 10
 
 
 def ledger_merge_feed(spark: SparkSession, data_folder: str) -> DataFrame:
     """The stored ledger once every line of the feed has been added to it exactly once."""
-    return _merge_feed(ledger, spark, data_folder).drop("year_month")
+    work = Workspace(spark, data_folder)
+    store = Store(spark, work.output("ledger"))
+    ledger.initialise(store, work.ledger())
+    for batch in in_batches(work.feed(), FEED_BATCHES):
+        ledger.merge(store, batch)
+    return ledger.read(store).drop("year_month")
 
 
 LEDGER_MERGE_FEED_SQL = f"SELECT * FROM {sql.LEDGER_AND_FEED}"
@@ -29,7 +29,12 @@ LEDGER_MERGE_FEED_SQL = f"SELECT * FROM {sql.LEDGER_AND_FEED}"
 
 def customer_rfm_upsert(spark: SparkSession, data_folder: str) -> DataFrame:
     """The stored home-market customers after the feed, each inserted, updated or unchanged."""
-    return _merge_feed(customers, spark, data_folder)
+    work = Workspace(spark, data_folder)
+    store = Store(spark, work.output("customers"))
+    customers.initialise(store, work.ledger(), work.country)
+    for batch in in_batches(work.feed(), FEED_BATCHES):
+        customers.merge(store, batch)
+    return customers.read(store)
 
 
 CUSTOMER_RFM_UPSERT_SQL = f"""
@@ -42,7 +47,12 @@ JOIN (SELECT customer_id, CASE count(line_id) WHEN 0 THEN 'unchanged' WHEN count
 
 def monthly_kpis_restate(spark: SparkSession, data_folder: str) -> DataFrame:
     """The stored monthly figures after the feed, beside the revenue first published."""
-    return _merge_feed(monthly_kpis, spark, data_folder)
+    work = Workspace(spark, data_folder)
+    store = Store(spark, work.output("restated_kpis"))
+    monthly_kpis.initialise(store, work.ledger(), work.country)
+    for batch in in_batches(work.feed(), FEED_BATCHES):
+        monthly_kpis.merge(store, batch)
+    return monthly_kpis.read(store)
 
 
 MONTHLY_KPIS_RESTATE_SQL = f"""
@@ -54,12 +64,12 @@ JOIN (SELECT {sql.MONTH} AS year_month,
 
 
 def segment_history_merge(spark: SparkSession, data_folder: str) -> DataFrame:
-    """Each customer's segment over time: backfilled to October 2011, then merged month by month."""
-    lines = customer_lines(read_ledger(spark, data_folder))
-    store = Store(spark, work_folder(spark, "segment-history"))
-    *backfill, november, december = SCORING_DATES
-    for dates in (backfill, [november], [december]):
-        segment_history.merge(store, lines, dates)
+    """Each customer's segment over time: eight months backfilled, then two merged one by one."""
+    work = Workspace(spark, data_folder)
+    store = Store(spark, work.output("segment_history"))
+    *backfill, last_month, this_month = work.calendar.month_starts(HISTORY_MONTHS)
+    for dates in (backfill, [last_month], [this_month]):
+        segment_history.merge(store, work.customer_lines(), dates, work.centres())
     return segment_history.read(store)
 
 
@@ -78,11 +88,3 @@ SELECT customer_id, valid_from,
        lead(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from) AS valid_to,
        state AS segment
 FROM changes"""
-
-
-def _merge_feed(table: ModuleType, spark: SparkSession, data_folder: str) -> DataFrame:
-    store = Store(spark, work_folder(spark, "merge"))
-    table.initialise(store, read_ledger(spark, data_folder))
-    for batch in in_batches(read_feed(spark, data_folder), FEED_BATCHES):
-        table.merge(store, batch)
-    return table.read(store)

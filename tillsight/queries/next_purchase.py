@@ -1,22 +1,20 @@
-"""Queries of the next-purchase study: home-market behaviour in March to August 2011 against the
-first purchase of September to November.
+"""Queries of the next-purchase study: six months of home-market behaviour against the first
+purchase of the next three. By default these are March to August and September to November 2011.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.config import LATEST_HALF_YEAR, MEASURES, NEXT_PURCHASE_CANDIDATES
+from tillsight.config import MEASURES, NEXT_PURCHASE_CANDIDATES
 from tillsight.jobs import models
 from tillsight.operators import metrics
-from tillsight.operators.filters import customer_lines
 from tillsight.plans import next_purchase, prediction
-from tillsight.plans.next_purchase import TASK
+from tillsight.plans.next_purchase import LABEL
 from tillsight.plans.studies import in_study
 from tillsight.queries import sql_parts as sql
-from tillsight.session import work_folder
+from tillsight.queries.workspace import Workspace
 from tillsight.sources.store import publish
-from tillsight.sources.tables import read_ledger, read_windows
 
 _OBSERVED = sql.bought(sql.between("2011-03", "2011-09"))
 _WAITS = sql.waits(_OBSERVED, sql.bought(sql.between("2011-09", "2011-12")))
@@ -24,7 +22,7 @@ _WAITS = sql.waits(_OBSERVED, sql.bought(sql.between("2011-09", "2011-12")))
 
 def next_purchase_labels(spark: SparkSession, data_folder: str) -> DataFrame:
     """Days from each observed customer's last purchase to their next one, and the wait's class."""
-    return next_purchase.wait_labels(_study_lines(spark, data_folder))
+    return next_purchase.wait_labels(_sales(Workspace(spark, data_folder)))
 
 
 NEXT_PURCHASE_LABELS_SQL = f"SELECT * FROM {_WAITS}"
@@ -32,8 +30,8 @@ NEXT_PURCHASE_LABELS_SQL = f"SELECT * FROM {_WAITS}"
 
 def next_purchase_features_by_window(spark: SparkSession, data_folder: str) -> DataFrame:
     """Repeat buyers' rhythm and wait for every next-purchase study window, from one scan."""
-    windows = read_windows(spark, data_folder, "next_purchase")
-    return next_purchase.features_by_window(_lines(spark, data_folder), windows)
+    work = Workspace(spark, data_folder)
+    return next_purchase.features_by_window(work.customer_lines(), work.windows("next_purchase"))
 
 
 _WINDOW_KEYS = "window_id, customer_id"
@@ -47,7 +45,7 @@ JOIN {sql.waits(_WINDOW_OBSERVED, _WINDOW_TARGET, _WINDOW_KEYS)} USING ({_WINDOW
 
 def cadence_correlations(spark: SparkSession, data_folder: str) -> DataFrame:
     """How measures, rhythm and wait correlate, each pair over the customers who have both."""
-    return next_purchase.wait_correlations(_study_lines(spark, data_folder))
+    return next_purchase.wait_correlations(_sales(Workspace(spark, data_folder)))
 
 
 _CORRELATED = (*MEASURES, "day_diff_mean", "day_diff_std", "next_purchase_days")
@@ -67,7 +65,7 @@ WITH facts AS (
 
 def next_purchase_baseline_report(spark: SparkSession, data_folder: str) -> DataFrame:
     """The scores of the naive forecast that customers return after their mean gap."""
-    return next_purchase.baseline_report(_study_lines(spark, data_folder))
+    return next_purchase.baseline_report(_sales(Workspace(spark, data_folder)))
 
 
 NEXT_PURCHASE_BASELINE_REPORT_SQL = f"""
@@ -90,47 +88,65 @@ WHERE p IS NOT NULL"""
 
 def next_purchase_training_set(spark: SparkSession, data_folder: str) -> DataFrame:
     """The stored training table: scored behaviour and rhythm, labelled with the wait's class."""
-    rows = next_purchase.training_set(_lines(spark, data_folder)).rows
-    return publish(rows, work_folder(spark, "next-purchase"), "training_set")
+    work = Workspace(spark, data_folder)
+    return publish(_training_set(work).rows, work.output("next_purchase_training"), "training_set")
 
 
 def next_purchase_model(spark: SparkSession, data_folder: str) -> DataFrame:
     """Train and save the next-purchase model; gives each customer's split and predicted class."""
-    store = models.train_model(_lines(spark, data_folder), TASK, work_folder(spark, "next-purchase"))
-    columns = ("customer_id", "recency", "day_diff_mean", TASK.label, "split", "predicted")
+    work = Workspace(spark, data_folder)
+    store = models.train_model(work.customer_lines(), work.wait_task, work.wait_model)
+    columns = ("customer_id", "recency", "day_diff_mean", LABEL, "split", "predicted")
     return store.read("predictions").select(*columns)
 
 
 def next_purchase_classification_report(spark: SparkSession, data_folder: str) -> DataFrame:
     """The next-purchase model's precision, recall and F1 on the holdout, and both accuracies."""
-    _, predictions = prediction.train(next_purchase.training_set(_lines(spark, data_folder)), TASK)
-    return metrics.holdout_report(metrics.confusion_counts(predictions, TASK.label, ["split"]))
+    work = Workspace(spark, data_folder)
+    _, predictions = prediction.train(_training_set(work), work.wait_task)
+    return metrics.holdout_report(metrics.confusion_counts(predictions, LABEL, ["split"]))
+
+
+def next_purchase_feature_importance(spark: SparkSession, data_folder: str) -> DataFrame:
+    """The predictors of the next-purchase model, ranked by how much its trees rely on them."""
+    work = Workspace(spark, data_folder)
+    model, _ = prediction.train(_training_set(work), work.wait_task)
+    return prediction.feature_importance(spark, model)
 
 
 def next_purchase_score_current_customers(spark: SparkSession, data_folder: str) -> DataFrame:
     """How soon each repeat buyer of the latest half-year will buy again, by the saved model."""
-    folder = work_folder(spark, "next-purchase")
-    scores = models.score_customers(
-        _lines(spark, data_folder), TASK, f"{folder}/model", LATEST_HALF_YEAR, f"{folder}/output"
-    )
+    work = Workspace(spark, data_folder)
+    lines, period = work.customer_lines(), work.calendar.latest_half_year
+    folder = work.output("next_purchase_scores")
+    scores = models.score_customers(lines, work.wait_task, work.wait_model, period, folder)
     return scores.select("customer_id", "recency", "day_diff_mean", "predicted")
 
 
 def next_purchase_model_selection(spark: SparkSession, data_folder: str) -> DataFrame:
     """Compare shallow, slow trees with deep, fast ones by three-fold cross-validation."""
-    lines, folder = _lines(spark, data_folder), work_folder(spark, "selection")
-    return models.select_settings(lines, TASK, NEXT_PURCHASE_CANDIDATES, folder).read("comparison")
+    work = Workspace(spark, data_folder)
+    lines, folder = work.customer_lines(), work.output("model_selection")
+    store = models.select_settings(lines, work.wait_task, NEXT_PURCHASE_CANDIDATES, folder)
+    return store.read("comparison")
 
 
 def next_purchase_backtest(spark: SparkSession, data_folder: str) -> DataFrame:
     """Confusion counts of a model trained on the earliest window and tested on later ones."""
-    windows = read_windows(spark, data_folder, "next_purchase")
-    return next_purchase.backtest(_lines(spark, data_folder), windows)
+    work = Workspace(spark, data_folder)
+    return next_purchase.backtest(work.customer_lines(), work.windows("next_purchase"))
+
+
+def next_purchase_predictor_drift(spark: SparkSession, data_folder: str) -> DataFrame:
+    """How far the latest half-year has moved from what the next-purchase model learnt on."""
+    work = Workspace(spark, data_folder)
+    period = work.calendar.latest_half_year
+    return prediction.predictor_drift(work.customer_lines(), work.wait_task, period)
 
 
-def _lines(spark: SparkSession, data_folder: str) -> DataFrame:
-    return customer_lines(read_ledger(spark, data_folder))
+def _sales(work: Workspace) -> DataFrame:
+    return in_study(work.customer_lines(), work.wait_task.study)
 
 
-def _study_lines(spark: SparkSession, data_folder: str) -> DataFrame:
-    return in_study(_lines(spark, data_folder), TASK.study)
+def _training_set(work: Workspace) -> prediction.TrainingSet:
+    return next_purchase.training_set(work.customer_lines(), work.wait_task.study)

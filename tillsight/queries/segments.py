@@ -4,26 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight import config
-from tillsight.config import QUARTERLY_CENTRES, Centres
+from tillsight.config import Centres
 from tillsight.incremental.feed import distinct_lines
 from tillsight.jobs import extracts
 from tillsight.operators.filters import attributed, customer_lines, during
 from tillsight.plans import segments
 from tillsight.plans.customers import rfm_values
 from tillsight.queries import sql_parts as sql
-from tillsight.session import work_folder
-from tillsight.sources.tables import read_feed, read_ledger
+from tillsight.queries.workspace import Workspace
 
 
 def rfm_segments(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each customer's measures, their ordered clusters, the overall score and the value segment."""
-    return segments.rfm_segments(_lines(spark, data_folder))
+    return segments.rfm_segments(Workspace(spark, data_folder).customer_lines())
 
 
 def rfm_segments_by_country(spark: SparkSession, data_folder: str) -> DataFrame:
     """The segments of every market at once, each market with clusters of its own."""
-    return segments.rfm_segments_by(attributed(read_ledger(spark, data_folder)), "country")
+    return segments.rfm_segments_by(attributed(Workspace(spark, data_folder).ledger()), "country")
 
 
 def rfm_cluster_profiles(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -38,38 +36,40 @@ def rfm_score_profile(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def recency_elbow(spark: SparkSession, data_folder: str) -> DataFrame:
     """Recency clusters for k = 1 to 9 with each k's squared error, to choose how many to use."""
-    return segments.elbow(rfm_values(_lines(spark, data_folder)), "recency")
+    return segments.elbow(rfm_values(Workspace(spark, data_folder).customer_lines()), "recency")
 
 
 def approx_revenue_clusters(spark: SparkSession, data_folder: str) -> DataFrame:
     """Four revenue bands over all customers, huge accounts included, close to the best possible."""
-    return segments.revenue_bands(_lines(spark, data_folder))
+    return segments.revenue_bands(Workspace(spark, data_folder).customer_lines())
 
 
 def rfm_joint_clusters(spark: SparkSession, data_folder: str) -> DataFrame:
     """Four clusters on all three measures together, as an alternative to adding three ranks."""
-    return segments.joint_clusters(rfm_values(_lines(spark, data_folder)))
+    return segments.joint_clusters(rfm_values(Workspace(spark, data_folder).customer_lines()))
 
 
 def rfm_reproducible_centres(spark: SparkSession, data_folder: str) -> DataFrame:
     """Centres that any tool can recompute, from Lloyd's method and a start defined by rank."""
-    folder = work_folder(spark, "centres")
-    return extracts.publish_reproducible_centres(_lines(spark, data_folder), folder)
+    work = Workspace(spark, data_folder)
+    return extracts.publish_reproducible_centres(work.customer_lines(), work.output("centres"))
 
 
 def rfm_centres_refresh(spark: SparkSession, data_folder: str) -> DataFrame:
-    """How far the saved centres drift when refitted on the feed's first quarter of 2012."""
-    lines = during(customer_lines(read_feed(spark, data_folder)), config.FEED_QUARTER)
-    folder = work_folder(spark, "centres")
-    return extracts.refresh_centres(distinct_lines(lines), QUARTERLY_CENTRES, folder)
+    """How far the saved centres drift when refitted on the feed's latest quarter."""
+    work = Workspace(spark, data_folder)
+    sent = during(customer_lines(work.feed(), work.country), work.feed_calendar.latest_quarter)
+    folder = work.output("refreshed_centres")
+    return extracts.refresh_centres(distinct_lines(sent), work.centres(), folder)
 
 
 def rfm_assign_saved_centres(
-    spark: SparkSession, data_folder: str, centres: Centres = QUARTERLY_CENTRES
+    spark: SparkSession, data_folder: str, centres: Centres | None = None
 ) -> DataFrame:
     """Segment the latest quarter against saved centres, so that segments compare over time."""
-    customers = rfm_values(during(_lines(spark, data_folder), config.LATEST_QUARTER))
-    return segments.with_segments(customers, centres)
+    work = Workspace(spark, data_folder)
+    customers = rfm_values(work.customer_lines(work.calendar.latest_quarter))
+    return segments.with_segments(customers, centres or work.centres())
 
 
 def _quarter_sql(start: str, end: str) -> str:
@@ -80,9 +80,10 @@ RFM_ASSIGN_SAVED_CENTRES_SQL = f"SELECT * FROM {_quarter_sql('2011-09', '2011-12
 
 
 def segment_migration(spark: SparkSession, data_folder: str) -> DataFrame:
-    """How many customers moved between each pair of segments from summer to autumn 2011."""
-    quarters = config.PREVIOUS_QUARTER, config.LATEST_QUARTER
-    return segments.segment_migration(_lines(spark, data_folder), *quarters, QUARTERLY_CENTRES)
+    """How many customers moved between each pair of segments over the last two quarters."""
+    work = Workspace(spark, data_folder)
+    quarters = work.calendar.previous_quarter, work.calendar.latest_quarter
+    return segments.segment_migration(work.customer_lines(), *quarters, work.centres())
 
 
 SEGMENT_MIGRATION_SQL = f"""
@@ -93,9 +94,10 @@ FULL JOIN {_quarter_sql("2011-09", "2011-12")} autumn USING (customer_id) GROUP
 
 
 def monthly_kpis_by_segment(spark: SparkSession, data_folder: str) -> DataFrame:
-    """Buyers and revenue of each spring segment in each of the six months that follow."""
-    lines = _lines(spark, data_folder)
-    return segments.monthly_kpis_by_segment(lines, config.LTV_STUDY, QUARTERLY_CENTRES)
+    """Buyers and revenue of one quarter's segments in each of the six months that follow."""
+    work = Workspace(spark, data_folder)
+    lines, study = work.customer_lines(), work.calendar.ltv_study
+    return segments.monthly_kpis_by_segment(lines, study, work.centres())
 
 
 MONTHLY_KPIS_BY_SEGMENT_SQL = f"""
@@ -103,7 +105,3 @@ SELECT coalesce(segment, 'Unscored') AS segment, {sql.MONTH} AS year_month,
        count(DISTINCT customer_id) AS active_customers, {sql.net()} AS month_revenue
 FROM {sql.bought(sql.between("2011-06", "2011-12"))}
 LEFT JOIN {_quarter_sql("2011-03", "2011-06")} USING (customer_id) GROUP BY ALL"""
-
-
-def _lines(spark: SparkSession, data_folder: str) -> DataFrame:
-    return customer_lines(read_ledger(spark, data_folder))

@@ -1,4 +1,7 @@
-"""Queries that replay a recorded table through a streaming job and return what it has stored."""
+"""Queries that replay a recorded table through a streaming job and return what it has stored.
+
+Every replay starts afresh. To keep a stream's tables, run its job from `tillsight.streaming`.
+"""
 
 from __future__ import annotations
 
@@ -8,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.config import MEASURES
 from tillsight.queries import sql_parts as sql
+from tillsight.queries.workspace import Workspace
 from tillsight.session import work_folder
 from tillsight.sources.replay import as_stream
 from tillsight.sources.store import Store
-from tillsight.sources.tables import DELIVERIES, DELIVERY_SCHEMA, FEED, FEED_SCHEMA, read_ledger
+from tillsight.sources.tables import DELIVERIES, DELIVERY_SCHEMA, FEED, FEED_SCHEMA
 from tillsight.streaming import customers, intake, next_purchase, revenue
 from tillsight.streaming.job import StreamJob
 
@@ -27,7 +31,8 @@ def stream_csv_intake(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def stream_monthly_kpis(spark: SparkSession, data_folder: str) -> DataFrame:
     """The five monthly series, kept current as the feed's lines stream in."""
-    return _replay_feed(spark, data_folder, revenue.monthly_kpis_job).read("monthly_kpis")
+    work = Workspace(spark, data_folder)
+    return _replay_feed(work, revenue.monthly_kpis_job, work.country).read("monthly_kpis")
 
 
 STREAM_MONTHLY_KPIS_SQL = f"SELECT * FROM {sql.monthly_kpis(sql.FEED)}"
@@ -35,7 +40,8 @@ STREAM_MONTHLY_KPIS_SQL = f"SELECT * FROM {sql.monthly_kpis(sql.FEED)}"
 
 def stream_daily_revenue(spark: SparkSession, data_folder: str) -> DataFrame:
     """Lines and revenue per day, with those sent over two days late counted apart."""
-    return _replay_feed(spark, data_folder, revenue.daily_revenue_job).read("daily_revenue")
+    work = Workspace(spark, data_folder)
+    return _replay_feed(work, revenue.daily_revenue_job).read("daily_revenue")
 
 
 STREAM_DAILY_REVENUE_SQL = f"""
@@ -47,9 +53,10 @@ GROUP BY 1"""
 
 
 def stream_segment_revenue(spark: SparkSession, data_folder: str) -> DataFrame:
-    """Home-market lines and revenue per day and buyer's segment, as of the ledger's last quarter."""
-    ledger = read_ledger(spark, data_folder)
-    store = _replay_feed(spark, data_folder, revenue.segment_revenue_job, ledger)
+    """Home-market lines and revenue per day and buyer's segment in the ledger's last quarter."""
+    work = Workspace(spark, data_folder)
+    settings = work.country, work.calendar.latest_quarter, work.centres()
+    store = _replay_feed(work, revenue.segment_revenue_job, work.ledger(), *settings)
     return store.read("segment_revenue")
 
 
@@ -64,8 +71,8 @@ USING (customer_id) WHERE {sql.HOME} AND {sql.DATED} GROUP BY ALL"""
 
 def stream_customer_rfm(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each home-market customer's last purchase and measures, kept current from the feed."""
-    store = _replay_feed(spark, data_folder, customers.customer_rfm_job)
-    return customers.read_customer_rfm(store)
+    work = Workspace(spark, data_folder)
+    return customers.read_customer_rfm(_replay_feed(work, customers.customer_rfm_job, work.country))
 
 
 STREAM_CUSTOMER_RFM_SQL = f"SELECT * EXCLUDE (first_ts) FROM {sql.rfm(_BOUGHT)}"
@@ -73,7 +80,8 @@ STREAM_CUSTOMER_RFM_SQL = f"SELECT * EXCLUDE (first_ts) FROM {sql.rfm(_BOUGHT)}"
 
 def stream_purchase_cadence(spark: SparkSession, data_folder: str) -> DataFrame:
     """Repeat buyers' rhythm, kept current although the feed's lines come out of order."""
-    return _replay_feed(spark, data_folder, customers.purchase_cadence_job).read("cadence")
+    work = Workspace(spark, data_folder)
+    return _replay_feed(work, customers.purchase_cadence_job, work.country).read("cadence")
 
 
 STREAM_PURCHASE_CADENCE_SQL = f"SELECT * FROM {sql.cadence(_BOUGHT)}"
@@ -81,8 +89,8 @@ STREAM_PURCHASE_CADENCE_SQL = f"SELECT * FROM {sql.cadence(_BOUGHT)}"
 
 def stream_lapse_alerts(spark: SparkSession, data_folder: str) -> DataFrame:
     """Every silence of over 50 days, open or closed, without those that late lines disproved."""
-    store = _replay_feed(spark, data_folder, customers.lapse_alerts_job)
-    return customers.read_lapse_alerts(store)
+    work = Workspace(spark, data_folder)
+    return customers.read_lapse_alerts(_replay_feed(work, customers.lapse_alerts_job, work.country))
 
 
 STREAM_LAPSE_ALERTS_SQL = f"""
@@ -95,13 +103,16 @@ QUALIFY silent_days > 50"""
 
 def stream_adaptive_segments(spark: SparkSession, data_folder: str) -> DataFrame:
     """The feed's customers, segmented by centres that moved a few steps with every batch."""
-    return _replay_feed(spark, data_folder, customers.adaptive_segments_job).read("segments")
+    work = Workspace(spark, data_folder)
+    store = _replay_feed(work, customers.adaptive_segments_job, work.country, work.centres())
+    return store.read("segments")
 
 
 def stream_next_purchase_outcomes(spark: SparkSession, data_folder: str) -> DataFrame:
     """The ledger's customers, labelled with their next purchase as the feed reveals it."""
-    ledger = read_ledger(spark, data_folder)
-    return _replay_feed(spark, data_folder, next_purchase.outcomes_job, ledger).read("outcomes")
+    work = Workspace(spark, data_folder)
+    store = _replay_feed(work, next_purchase.outcomes_job, work.ledger(), work.country)
+    return store.read("outcomes")
 
 
 _NEXT_PURCHASES = f"""(
@@ -113,14 +124,13 @@ STREAM_NEXT_PURCHASE_OUTCOMES_SQL = f"SELECT * FROM {sql.with_wait(_NEXT_PURCHAS
 
 
 def stream_next_purchase_scoring(spark: SparkSession, data_folder: str) -> DataFrame:
-    """Next-purchase predictions for October 2011 to March 2012, refreshed as lines stream in."""
-    ledger, model_folder = read_ledger(spark, data_folder), work_folder(spark, "model")
-    store = _replay_feed(spark, data_folder, next_purchase.scoring_job, ledger, model_folder)
+    """Next-purchase predictions from the feed's latest half-year, refreshed as lines stream in."""
+    work = Workspace(spark, data_folder)
+    settings = work.wait_model, work.country, work.feed_calendar.latest_half_year, work.wait_task
+    store = _replay_feed(work, next_purchase.scoring_job, work.ledger(), *settings)
     return store.read("predictions").select("customer_id", *MEASURES, "day_diff_mean", "predicted")
 
 
-def _replay_feed(
-    spark: SparkSession, data_folder: str, job: Callable[..., StreamJob], *arguments
-) -> Store:
-    feed = as_stream(spark, f"{data_folder}/{FEED}", FEED_SCHEMA)
-    return job(feed, Store(spark, work_folder(spark, "stream")), *arguments).catch_up()
+def _replay_feed(work: Workspace, job: Callable[..., StreamJob], *arguments) -> Store:
+    feed = as_stream(work.spark, f"{work.data_folder}/{FEED}", FEED_SCHEMA)
+    return job(feed, Store(work.spark, work_folder(work.spark, "stream")), *arguments).catch_up()

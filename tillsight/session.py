@@ -1,15 +1,16 @@
-"""Helpers around the Spark session: the shared folder, checkpoints and concurrent actions."""
+"""The Spark session: its settings, the shared folder, checkpoints and concurrent actions."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -17,6 +18,49 @@ T = TypeVar("T")
 
 CONCURRENT_ACTIONS = 8
 
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Merges and streams repeat more plans per batch than the default of 100 keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
+
+def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """The running session, or a new one with `settings`.
+
+    What neither they nor `spark-submit` and Spark's configuration files say comes from
+    DEFAULT_SETTINGS. On a single machine, shuffles default to one partition per core.
+    """
+    if running := SparkSession.getActiveSession():
+        return running
+    given = list((settings or {}).items())
+    # Spark's own configuration can be seen only once the JVM is up.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(given))
+    conf = SparkConf().setAll(given)
+    for key, value in DEFAULT_SETTINGS.items():
+        conf.setIfMissing(key, value)
+    spark = SparkSession.builder.config(conf=conf).getOrCreate()
+    if _is_local(spark) and not conf.contains("spark.sql.shuffle.partitions"):
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by `spark.checkpoint.dir`.
@@ -26,7 +70,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="tillsight-")
     if context.getCheckpointDir() is None:
@@ -57,3 +101,7 @@ def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

@@ -55,26 +55,25 @@ def lapse_alerts_job(
     which closes or withdraws some, and of those whose silence has just grown too long.
     """
 
+    def too_long(start: Column | str, end: Column) -> Column:
+        return calendar_days(start, end) > patience
+
     def apply(commit: Commit, changed: DataFrame) -> None:
         stamps = {"last_day": F.array_max("days"), "changed_in": F.lit(commit.version)}
         changed = commit.upsert("purchase_days", changed.withColumns(stamps), _KEY)
-        yesterday = _today(commit.notes)
-        latest = F.greatest(F.max("last_day"), yesterday).cast("string")
+        last_checked = _today(commit.notes)
+        latest = F.greatest(F.max("last_day"), last_checked).cast("string")
         commit.notes["today"] = changed.agg(latest).first()[0]
         today = _today(commit.notes)
 
-        def too_long(start: Column | str, end: Column) -> Column:
-            return calendar_days(start, end) > patience
-
-        just_lapsed = too_long("last_day", today) & ~too_long("last_day", yesterday)
+        just_lapsed = too_long("last_day", today) & ~too_long("last_day", last_checked)
         due = commit.read("purchase_days").where(
             (F.col("changed_in") == commit.version) | just_lapsed
         )
-        silences = F.transform(
-            "days",
-            lambda day, i: F.struct(day.alias("last_day"), F.get("days", i + 1).alias("returned_day")),
+        alerts = F.filter(
+            _silences(F.col("days")),
+            lambda silence: too_long(silence.last_day, F.coalesce(silence.returned_day, today)),
         )
-        alerts = F.filter(silences, lambda s: too_long(s.last_day, F.coalesce(s.returned_day, today)))
         commit.upsert("alerts", due.select("customer_id", alerts.alias("alerts")), _KEY)
 
     return StreamJob(store, _running_days(feed, country), "update", apply)
@@ -109,7 +108,8 @@ def adaptive_segments_job(
         moved = refit_kmeans(customers, before, keep_empty=True, max_iterations=steps_per_batch)
         centres = segments.worst_to_best(moved)
         table = segments.centres_table(store.spark, centres)
-        commit.replace_all({"centres": table, "segments": segments.with_segments(customers, centres)})
+        segmented = segments.with_segments(customers, centres)
+        commit.replace_all({"centres": table, "segments": segmented})
         commit.append("centre_history", table.withColumn("step", F.lit(commit.version)))
 
     return StreamJob(store, _running_totals(feed, country), "update", apply)
@@ -126,5 +126,14 @@ def _running_days(feed: DataFrame, country: str) -> DataFrame:
     return customers.agg(cadence.day_list(invoice_day()))
 
 
+def _silences(days: Column) -> Column:
+    """Each purchase day as `last_day`, with the next one, if any, as `returned_day`."""
+
+    def silence(day: Column, index: Column) -> Column:
+        return F.struct(day.alias("last_day"), F.get(days, index + 1).alias("returned_day"))
+
+    return F.transform(days, silence)
+
+
 def _today(notes: dict) -> Column:
     return F.lit(notes.get("today")).cast("date")

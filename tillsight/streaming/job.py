@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillsight.session import overridden
 from tillsight.sources import files
 from tillsight.sources.store import Commit, Store
 
@@ -52,13 +53,8 @@ class StreamJob:
 
         # A stream copies the session's settings as it starts; those the user made are kept.
         defaults = {k: v for k, v in _STATE_SETTINGS.items() if spark.conf.get(k, None) is None}
-        for key, value in defaults.items():
-            spark.conf.set(key, value)
-        try:
+        with overridden(spark, defaults):
             return writer.start()
-        finally:
-            for key in defaults:
-                spark.conf.unset(key)
 
     def catch_up(self) -> Store:
         """Process everything that has arrived, batch by batch, and stop."""

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.config import FEED_HALF_YEAR, HOME_MARKET, WAIT_CLASSES, Period, WaitClasses
+from tillsight.config import FEED_CALENDAR, HOME_MARKET, WAIT_CLASSES, Period, WaitClasses
 from tillsight.jobs.models import load_or_train
 from tillsight.operators.filters import customer_lines, dated, during
 from tillsight.operators.joins import lookup_join
 from tillsight.plans import cadence, next_purchase
 from tillsight.plans.customers import combined_totals, customer_totals, latest_purchase, recency_at
-from tillsight.plans.prediction import CustomerModel
+from tillsight.plans.prediction import CustomerModel, Task
 from tillsight.sources.store import Commit, Store
 from tillsight.sources.tables import PURCHASE_COLUMNS
 from tillsight.streaming.copies import first_arrivals
@@ -61,7 +61,8 @@ def scoring_job(
     ledger: DataFrame,
     model_folder: str,
     country: str = HOME_MARKET,
-    period: Period = FEED_HALF_YEAR,
+    period: Period = FEED_CALENDAR.latest_half_year,
+    task: Task = next_purchase.TASK,
 ) -> StreamJob:
     """Keep `predictions` equal to what the saved model gives on all lines of `period` so far.
 
@@ -69,7 +70,7 @@ def scoring_job(
     trained from the ledger if the folder holds none.
     """
     ledger = customer_lines(ledger, country)
-    model = load_or_train(ledger, next_purchase.TASK, model_folder)
+    model = load_or_train(ledger, task, model_folder)
     (trees,) = Store(store.spark, model_folder).paths("trees")
     if store.notes.get("scored_by") != trees:
         with store.commit(scored_by=trees) as first:
@@ -81,8 +82,9 @@ def scoring_job(
         added = cadence.purchase_histories(lines)
         before = store.read("histories").join(added, _KEY, "left_semi").drop("changed_in")
         days = F.sort_array(F.array_distinct(F.flatten(F.collect_list("days")))).alias("days")
+        grown = before.unionByName(added).groupBy(_KEY).agg(*combined_totals(), days)
         recency_before = recency_at(commit.notes["latest_ts"])
-        _write_histories(commit, before.unionByName(added).groupBy(_KEY).agg(*combined_totals(), days))
+        _write_histories(commit, grown)
 
         # Those who bought nothing need a new prediction too once their recency has moved on.
         aged = recency_before != recency_at(commit.notes["latest_ts"])
@@ -94,7 +96,8 @@ def scoring_job(
 
 
 def _write_histories(commit: Commit, changed: DataFrame) -> None:
-    changed = commit.upsert("histories", changed.withColumn("changed_in", F.lit(commit.version)), _KEY)
+    changed = changed.withColumn("changed_in", F.lit(commit.version))
+    changed = commit.upsert("histories", changed, _KEY)
     times = filter(None, [commit.notes.get("latest_ts"), latest_purchase(changed)])
     commit.notes["latest_ts"] = max(times, default=None)
 

@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.config import HOME_MARKET, LATEST_QUARTER, QUARTERLY_CENTRES, Centres, Period
+from tillsight.config import CALENDAR, HOME_MARKET, QUARTERLY_CENTRES, Centres, Period
 from tillsight.functions.dates import invoice_day
 from tillsight.functions.money import line_revenue, net_sum
 from tillsight.functions.scoring import ANONYMOUS, UNSCORED
@@ -70,7 +70,7 @@ def segment_revenue_job(
     store: Store,
     ledger: DataFrame,
     country: str = HOME_MARKET,
-    scored_on: Period = LATEST_QUARTER,
+    scored_on: Period = CALENDAR.latest_quarter,
     centres: Centres = QUARTERLY_CENTRES,
 ) -> StreamJob:
     """Keep `segment_revenue` current: one market's lines and revenue per day and buyer's segment.
