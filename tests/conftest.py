@@ -63,7 +63,7 @@ def shop_folder(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def empty_folder(tmp_path_factory) -> str:
-    return shop.write_tables(tmp_path_factory.mktemp("empty"), [], [], [], [])
+    return shop.write_tables(tmp_path_factory.mktemp("empty"))
 
 
 @pytest.fixture(scope="session", params=["shop_folder", "sample_folder"])

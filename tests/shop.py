@@ -7,6 +7,7 @@ import io
 import random
 from datetime import datetime, timedelta
 from decimal import Decimal
+from itertools import zip_longest
 from pathlib import Path
 
 import pyarrow as pa
@@ -91,7 +92,8 @@ def write_table(path: Path, rows: list[dict], schema: pa.Schema = LINES) -> str:
 
 
 def write_tables(folder: Path, *tables: list[dict]) -> str:
-    for (name, schema), rows in zip(TABLES.items(), tables):
+    """Write a data folder from the rows of TABLES, in that order. Those not given are empty."""
+    for (name, schema), rows in zip_longest(TABLES.items(), tables, fillvalue=[]):
         write_table(folder / f"{name}.parquet", rows, schema)
     return str(folder)
 

@@ -157,6 +157,11 @@ def test_histogram_bins_round_down_and_limits_are_strict(column):
     assert tuples(bins) == [("x", -10, 1), ("x", 0, 2), ("x", 10, 1)]
 
 
+def test_histogram_keeps_values_below_the_range_of_its_bins(column):
+    bins = statistics.histograms(column([-(10**25), 10**25, 5]), {"x": Bins(100, below=1000)})
+    assert tuples(bins) == [("x", -9_223_372_036_854_775_800, 1), ("x", 0, 1)]
+
+
 def test_drift_is_zero_for_equal_shapes_and_unknown_without_rows(column):
     def drift(before, after):
         return tuples(statistics.distribution_drift(column(before), column(after), ["x"], bins=2))

@@ -47,6 +47,14 @@ def test_many_windows_with_arbitrary_bounds(result, shop_folder, tmp_path, task)
     assert_same_rows(result(name, folder), run_sql(STATEMENTS[name], folder))
 
 
+@pytest.mark.parametrize("name", ["monthly_kpis", "monthly_market_activity"])
+def test_huge_quantities_that_are_taken_back_do_not_overflow(result, tmp_path, name):
+    quantities = [2**63 - 1, 2**63 - 1, 7, 1 - 2**63, 1 - 2**63]
+    folder = shop.write_tables(tmp_path, [shop.line(1, "2011-03-01", n) for n in quantities])
+    assert [row["quantity"] for row in result(name, folder)] == [7]
+    assert_same_rows(result(name, folder), run_sql(STATEMENTS[name], folder))
+
+
 @pytest.mark.parametrize("name", catalogue())
 def test_query_copes_with_empty_tables(result, empty_folder, name):
     rows = result(name, empty_folder)

@@ -20,15 +20,18 @@ from tillsight.session import small_table
 def histograms(rows: DataFrame, bins: Mapping[str, Bins]) -> DataFrame:
     """`measure`, `bin_start` and `customers` for every non-empty bin of the named columns.
 
-    A bin starts at the largest multiple of its width that is not above the value.
+    A bin starts at the largest multiple of its width that is not above the value. The lowest bin
+    that 64 bits can name also takes anything below it, so one absurd return cannot stop a job.
     """
     placed = []
     for column, spec in bins.items():
         value = F.col(column)
-        start = (value - F.pmod(value, spec.width)).cast("bigint")
+        lowest = -(2**63 // spec.width) * spec.width
+        start = F.when(value < lowest, lowest).otherwise(value - F.pmod(value, spec.width))
         if spec.below is not None:
             start = F.when(value < spec.below, start)
-        placed.append(F.struct(F.lit(column).alias("measure"), start.alias("bin_start")))
+        start = start.cast("bigint").alias("bin_start")
+        placed.append(F.struct(F.lit(column).alias("measure"), start))
     binned = rows.select(F.inline(F.array(*placed))).where(F.col("bin_start").isNotNull())
     return binned.groupBy("measure", "bin_start").agg(F.count("*").alias("customers"))
 

@@ -94,7 +94,7 @@ def line_contributions(lines: DataFrame, country: str = HOME_MARKET) -> DataFram
         F.lit(1).alias("lines"),
         or_zero(line_revenue()).alias("revenue"),
         at_home.cast("int").alias("market_lines"),
-        F.when(at_home, F.col("quantity")).alias("units"),
+        F.when(at_home, _units()).alias("units"),
         market_revenue.alias("market_revenue"),
         market_revenue.isNotNull().cast("int").alias("valued_lines"),
     )
@@ -119,7 +119,7 @@ def kpis_from_totals(totals: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         "revenue",
         "monthly_growth",
         F.when(has_lines, F.zeroifnull("active_customers")).alias("active_customers"),
-        F.when(has_lines, F.zeroifnull("units")).alias("quantity"),
+        F.when(has_lines, F.zeroifnull("units")).cast("bigint").alias("quantity"),
         mean_amount(F.col("market_revenue"), F.col("valued_lines")).alias("avg_line_revenue"),
         *keep,
     )
@@ -145,10 +145,15 @@ def estimate_active_customers(sketches: DataFrame) -> DataFrame:
     return by_period.agg(F.sum("lines").alias("lines"), active)
 
 
+def _units() -> Column:
+    """The quantity, widened so that a huge one that is later taken back cannot overflow a sum."""
+    return F.col("quantity").cast("decimal(38,0)")
+
+
 def _activity() -> list[Column]:
     value = line_revenue()
     return [
         F.count_distinct("customer_id").alias("active_customers"),
-        F.coalesce(F.sum("quantity"), F.lit(0)).alias("quantity"),
+        F.zeroifnull(F.sum(_units())).cast("bigint").alias("quantity"),
         mean_amount(F.sum(value), F.count(value)).alias("avg_line_revenue"),
     ]
