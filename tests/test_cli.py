@@ -129,3 +129,20 @@ def test_a_model_is_trained_straight_from_a_csv_file(spark, run, exports, tmp_pa
 def test_queries_are_listed_with_their_purpose(run, capsys):
     run("queries")
     assert "invoice_preview\n    The ten earliest lines." in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    ("analysis", "table", "rows"),
+    [("kpis", "monthly_kpis", 9), ("segments", "customers", 20), ("ltv", "predictions", 19)],
+)
+def test_a_report_needs_no_numeric_invoice_numbers(spark, run, tmp_path, analysis, table, rows):
+    (tmp_path / "sales.csv").write_text(shop.export_text(SALES).replace("\n1,", "\nC1,"))
+    run("report", analysis, tmp_path / "sales.csv", tmp_path / "out", *FRANCE, *STUDY, "--trees", 1)
+    assert Store(spark, tmp_path / "out").read(table).count() == rows
+
+
+@pytest.mark.parametrize("command", ["show", "tidy"])
+def test_a_mistyped_output_folder_is_reported_and_not_created(run, tmp_path, command):
+    with pytest.raises(SystemExit, match="not the output folder"):
+        run(command, tmp_path / "nothing")
+    assert not (tmp_path / "nothing").exists()

@@ -14,8 +14,9 @@ from tillsight.jobs.load import accepted_lines, quarantine
 from tillsight.jobs.models import current_scores
 from tillsight.operators.filters import customer_lines
 from tillsight.plans.next_purchase import TASK
+from tillsight.session import overridden
 from tillsight.sources import files
-from tillsight.sources.replay import as_stream, watch_inbox
+from tillsight.sources.replay import as_stream, replay_settings, watch_inbox
 from tillsight.sources.store import Store
 from tillsight.sources.tables import DELIVERY_SCHEMA, FEED_SCHEMA, read_feed, read_ledger
 from tillsight.streaming import customers, intake, next_purchase, revenue
@@ -102,6 +103,17 @@ def test_a_replay_has_three_batches_however_the_table_is_stored(spark, tmp_path,
     assert sorted(number for batch in batches for number in batch) == list(range(12))
 
 
+def test_a_small_replay_gets_few_state_stores_and_leaves_the_session_alone(spark, tmp_path):
+    key = "spark.sql.shuffle.partitions"
+    path = shop.write_table(tmp_path / "feed.parquet", [message(1, line(1, None))], shop.FEED)
+    job = customers.customer_rfm_job(as_stream(spark, path, FEED_SCHEMA), Store(spark, tmp_path))
+    with overridden(spark, {key: "5000"}):
+        job.catch_up(replay_settings(spark, path))
+        assert spark.conf.get(key) == "5000"
+    stores = list(tmp_path.glob("_stream/state/0/[0-9]*"))
+    assert len(stores) == spark.sparkContext.defaultParallelism
+
+
 def test_a_flood_of_copies_does_not_reach_the_streams_state(spark, tmp_path):
     flood = [message(number % 3 and number, line(1, None)) for number in range(30_000)]
     shop.write_table(tmp_path / "feed" / "1.parquet", flood, shop.FEED)

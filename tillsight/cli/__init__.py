@@ -25,6 +25,7 @@ _COMMANDS = {
         "exports output --country --as-of --study --trees",
     ),
     "all": (commands.run_all, "exports output --country --as-of"),
+    "report": (commands.report, "analysis lines output --country --as-of --study --trees"),
     "train": (commands.train, "task lines model --country --as-of --study --trees"),
     "score": (commands.score, "task lines model output --country --as-of --period"),
     "snapshots": (commands.write_snapshots, "lines output dates --country"),
@@ -75,6 +76,7 @@ _ARGUMENTS = {
     "--trees": {"type": int, "help": f"trees per class (default: {config.Boosting.trees})"},
     "dates": {"type": date.fromisoformat, "nargs": "+", "help": "dates like 2011-12-01"},
     "--centres": {"help": "output folder with saved centres (default: the quarterly centres)"},
+    "analysis": {"choices": ("kpis", "segments", "ltv", "next-purchase")},
     "task": {"choices": ("ltv", "next-purchase")},
     "target": {"choices": ("ledger", "customers", "monthly-kpis")},
     "batches": {"nargs": "+", "help": "Parquet tables of feed rows, merged in this order"},

@@ -84,6 +84,20 @@ def run_all(spark: SparkSession, options: Namespace) -> None:
     summary.show(truncate=False)
 
 
+def report(spark: SparkSession, options: Namespace) -> None:
+    """Run one of the four analyses on invoice lines that need no loading."""
+    if options.analysis == "kpis":
+        write, settings = reports.write_monthly_kpis, [Calendar(options.as_of).unfinished_month]
+    elif options.analysis == "segments":
+        write, settings = reports.write_segmentation, []
+    else:
+        task, is_ltv = _task(options.analysis, options), options.analysis == "ltv"
+        write = reports.write_ltv_prediction if is_ltv else reports.write_next_purchase_prediction
+        settings = [task.study, task.boosting]
+    with Store(spark, options.output).commit() as commit:
+        write(commit, _read_lines(spark, options.lines), options.country, *settings)
+
+
 def train(spark: SparkSession, options: Namespace) -> None:
     """Train and save a model, and print how well it does."""
     task = _task(options.task, options)
@@ -164,7 +178,7 @@ def run_query(spark: SparkSession, options: Namespace) -> None:
 
 def show(spark: SparkSession, options: Namespace) -> None:
     """List where an output folder's tables lie, or print the first rows of one."""
-    store = Store(spark, options.output)
+    store = _existing_store(spark, options.output)
     if options.table:
         store.read(options.table).show(truncate=40)
     else:
@@ -174,13 +188,20 @@ def show(spark: SparkSession, options: Namespace) -> None:
 
 def tidy(spark: SparkSession, options: Namespace) -> None:
     """Compact an output folder's tables, and list the folders that are no longer needed."""
-    store = Store(spark, options.output)
+    store = _existing_store(spark, options.output)
     with store.commit() as commit:
         for name in store.tables:
             commit.compact(name)
     print(*store.unused_paths(), sep="\n")
 
 
+def _existing_store(spark: SparkSession, folder: str) -> Store:
+    store = Store(spark, folder)
+    if not store.tables:
+        raise SystemExit(f"{folder} is not the output folder of a finished job")
+    return store
+
+
 def _task(name: str, options: Namespace) -> Task:
     calendar = Calendar(options.as_of)
     if name == "ltv":
@@ -196,7 +217,7 @@ def _task(name: str, options: Namespace) -> Task:
 
 def _centres(spark: SparkSession, options: Namespace) -> Centres:
     if options.centres:
-        return extracts.saved_centres(Store(spark, options.centres))
+        return extracts.saved_centres(_existing_store(spark, options.centres))
     return QUARTERLY_CENTRES
 
 

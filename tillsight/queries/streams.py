@@ -13,7 +13,7 @@ from tillsight.config import MEASURES
 from tillsight.queries import sql_parts as sql
 from tillsight.queries.workspace import Workspace
 from tillsight.session import work_folder
-from tillsight.sources.replay import as_stream
+from tillsight.sources.replay import as_stream, replay_settings
 from tillsight.sources.store import Store
 from tillsight.sources.tables import DELIVERIES, DELIVERY_SCHEMA, FEED, FEED_SCHEMA
 from tillsight.streaming import customers, intake, next_purchase, revenue
@@ -132,5 +132,6 @@ def stream_next_purchase_scoring(spark: SparkSession, data_folder: str) -> DataF
 
 
 def _replay_feed(work: Workspace, job: Callable[..., StreamJob], *arguments) -> Store:
-    feed = as_stream(work.spark, f"{work.data_folder}/{FEED}", FEED_SCHEMA)
-    return job(feed, Store(work.spark, work_folder(work.spark, "stream")), *arguments).catch_up()
+    spark, path = work.spark, f"{work.data_folder}/{FEED}"
+    feed, store = as_stream(spark, path, FEED_SCHEMA), Store(spark, work_folder(spark, "stream"))
+    return job(feed, store, *arguments).catch_up(replay_settings(spark, path))

@@ -207,7 +207,7 @@ def _typed(name: str, text: Column) -> Column:
 
 def _without_scheme(path: Column) -> Column:
     """Spark spells one file as both `file:/a` and `file:///a`."""
-    return F.trim(F.substr(path, F.instr(path, ":") + 1), F.lit("/"))
+    return F.btrim(F.substr(path, F.instr(path, ":") + 1), F.lit("/"))
 
 
 def _starts_run(key: Column) -> Column:

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.session import work_folder
+from tillsight.sources import files
 
 REPLAY_BATCHES = 3
 FILES_PER_BATCH = 1_000
+INPUT_BYTES_PER_STATE_PARTITION = 16 * 2**20
 
 
 def watch_inbox(
@@ -49,3 +51,15 @@ def as_stream(
         recorded = reader.parquet(path)
     files_per_batch = math.ceil(len(recorded.inputFiles()) / batches)
     return watch_inbox(spark, path, schema, min(files_per_batch, FILES_PER_BATCH))
+
+
+def replay_settings(spark: SparkSession, path: str) -> dict[str, str]:
+    """Session settings under which to replay a table: no more shuffle partitions than it needs.
+
+    Spark cannot merge a stream's small partitions as it does in a batch, and every partition
+    costs a state store in every micro-batch.
+    """
+    key = "spark.sql.shuffle.partitions"
+    by_size = math.ceil(files.total_bytes(spark, path) / INPUT_BYTES_PER_STATE_PARTITION)
+    needed = max(by_size, spark.sparkContext.defaultParallelism)
+    return {key: str(min(needed, int(spark.conf.get(key))))}

@@ -6,8 +6,9 @@ together with the tables it changed, so a batch that did take effect is recognis
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -24,6 +25,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -40,8 +42,11 @@ class StreamJob:
     apply: Callable[[Commit, DataFrame], object]
     stateful: bool = True
 
-    def start(self, **trigger) -> StreamingQuery:
-        """Start or resume the stream, with a trigger such as `processingTime="1 minute"`."""
+    def start(self, settings: Mapping[str, str] | None = None, **trigger) -> StreamingQuery:
+        """Start or resume the stream, with a trigger such as `processingTime="1 minute"`.
+
+        Any Spark `settings` apply to this stream only.
+        """
         spark = self.updates.sparkSession
         progress = f"{self.store.folder}/_stream"
         if "batch_id" in self.store.notes and not files.list_names(spark, progress):
@@ -52,13 +57,14 @@ class StreamJob:
             writer = writer.trigger(**trigger)
 
         # A stream copies the session's settings as it starts; those the user made are kept.
-        defaults = {k: v for k, v in _STATE_SETTINGS.items() if spark.conf.get(k, None) is None}
-        with overridden(spark, defaults):
-            return writer.start()
+        with _STARTING:
+            unset = {k: v for k, v in _STATE_SETTINGS.items() if spark.conf.get(k, None) is None}
+            with overridden(spark, {**unset, **(settings or {})}):
+                return writer.start()
 
-    def catch_up(self) -> Store:
+    def catch_up(self, settings: Mapping[str, str] | None = None) -> Store:
         """Process everything that has arrived, batch by batch, and stop."""
-        self.start(availableNow=True).awaitTermination()
+        self.start(settings, availableNow=True).awaitTermination()
         return self.store
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
