@@ -47,6 +47,15 @@ def test_overlapping_stopped_and_repeated_batches_count_once(
     assert data_files(tmp_path) == written and store.version == 3
 
 
+def test_a_folder_refuses_another_market_or_another_merge(spark, tmp_path):
+    lines = shop.frame(spark, [line(1, "2011-03-05")])
+    customers.initialise(Store(spark, tmp_path), lines)
+    with pytest.raises(ValueError, match="country='United Kingdom', not 'France'"):
+        customers.initialise(Store(spark, tmp_path), lines, "France")
+    with pytest.raises(ValueError, match="job='customer merge'"):
+        monthly_kpis.initialise(Store(spark, tmp_path), lines)
+
+
 def test_a_ledger_merge_writes_only_to_months_with_new_lines(spark, tmp_path):
     store, sale = Store(spark, tmp_path), line(1, "2011-03-05")
     ledger.initialise(store, shop.frame(spark, [sale, line(1, "2011-04-05")]))

@@ -95,6 +95,12 @@ def test_paths_with_spaces_and_schemes_work(spark, table, tmp_path):
     assert tuples(Store(spark, Path(tmp_path, "my reports")).read("notes")) == [(1, "a")]
 
 
+def test_a_table_written_whole_cannot_be_added_to(spark, table, tmp_path):
+    publish(table((1, "a")), tmp_path, "notes")
+    with pytest.raises(ValueError, match="another job"), Store(spark, tmp_path).commit() as commit:
+        commit.upsert("notes", table((1, "b")), ["key"])
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(KeyError, match="no table 'notes'"):
         Store(spark, tmp_path).read("notes")

@@ -130,6 +130,14 @@ def test_a_stream_refuses_a_store_whose_progress_is_lost(spark, tmp_path):
         Inbox(spark, tmp_path, revenue.daily_revenue_job).run([message(1, line(1, "2012-01-01"))])
 
 
+def test_a_stream_cannot_be_resumed_for_another_market_or_by_another_job(spark, tmp_path):
+    Inbox(spark, tmp_path, customers.purchase_cadence_job).run([message(1, line(1, "2012-01-01"))])
+    with pytest.raises(ValueError, match="not 'France'"):
+        Inbox(spark, tmp_path, customers.purchase_cadence_job, "France").run()
+    with pytest.raises(ValueError, match="job='cadence stream'"):
+        Inbox(spark, tmp_path, customers.lapse_alerts_job).run()
+
+
 def test_a_resent_file_replaces_lines_and_rejects_but_an_older_one_does_not(spark, tmp_path):
     def sent(file_id: int) -> list[dict]:
         # Each file ends in a made-up broken record.

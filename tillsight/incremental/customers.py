@@ -21,10 +21,11 @@ _KEY = ["customer_id"]
 
 def initialise(store: Store, lines: DataFrame, country: str = HOME_MARKET) -> None:
     """Build the table for one market from the ledger, unless that is done already."""
+    store.fix_settings(job="customer merge", country=country)
     if "customers" in store:
         return
     totals = _totals(customer_lines(lines, country), from_feed=False)
-    with store.commit(country=country) as commit:
+    with store.commit() as commit:
         commit.upsert("customers", totals, _KEY)
 
 

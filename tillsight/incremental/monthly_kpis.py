@@ -24,13 +24,14 @@ _RESTATEMENT = ("previous_revenue", "added_lines")
 
 def initialise(store: Store, lines: DataFrame, country: str = HOME_MARKET) -> None:
     """Publish the ledger's own figures, unless that is done already."""
-    if "monthly_kpis" in store:
+    store.fix_settings(job="monthly KPI merge", country=country)
+    if "totals" in store:
         return
     buyers = checkpoint(_buyer_totals(lines, country))
     totals = kpis.monthly_totals(buyers).withColumns(
         {"previous_revenue": F.col("revenue"), "added_lines": F.lit(0).cast("bigint")}
     )
-    with store.commit(country=country) as commit:
+    with store.commit() as commit:
         append_by_month(commit, "buyers", buyers.select(_BUYER).dropna())
         figures = kpis.kpis_from_totals(commit.replace("totals", totals), _RESTATEMENT)
         commit.upsert("monthly_kpis", figures, ["year_month"])

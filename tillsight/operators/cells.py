@@ -7,13 +7,14 @@ from __future__ import annotations
 
 import decimal
 from bisect import bisect_right
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from decimal import Decimal
 from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
 
+# How much finer one pass makes a histogram, and how many cells around a lookup it splits.
 NEW_CELLS_PER_PASS = 32_768
 MAX_PARTS_PER_CELL = 1_024
 NEIGHBOURS = 2
@@ -24,6 +25,7 @@ HIDDEN_ERROR_SHARE = 0.0004
 WIDEST_CELLS = 256
 
 _EXACT = decimal.Context(prec=60)
+_RunError = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 class Cell(NamedTuple):
@@ -136,12 +138,26 @@ def lloyd(
 def _cheapest_cuts(points: np.ndarray, weights: np.ndarray, k: int) -> tuple[list[int], float]:
     """Cut rising weighted points into `k` runs with the least squared error, and return both.
 
-    This is the dynamic programme for one-dimensional k-means (Grønlund et al., 2017). Where the
-    last run starts never falls as its end rises, so each end searches only between the answers
-    of two ends already solved.
+    This is the dynamic programme for one-dimensional k-means (Grønlund et al., 2017).
+    `least[end]` is the least error of `points[:end]` in the number of runs reached so far.
     """
     size = len(points)
-    middle = size // 2
+    run_error = _run_errors(points, weights)
+    least = np.concatenate([[np.inf], run_error(np.zeros(size, int), np.arange(1, size + 1))])
+    last_starts = []
+    for _ in range(k - 1):
+        least, last_start = _with_one_more_run(least, run_error)
+        last_starts.append(last_start)
+
+    cuts = [size]
+    for last_start in reversed(last_starts):
+        cuts.append(int(last_start[cuts[-1]]))
+    return [0, *reversed(cuts)], float(least[size])
+
+
+def _run_errors(points: np.ndarray, weights: np.ndarray) -> _RunError:
+    """A function that gives the squared error of each run `points[start:end]` around its mean."""
+    middle = len(points) // 2
     offsets = points.astype(np.longdouble) - points[middle]
 
     def outward_sums(terms: np.ndarray) -> np.ndarray:
@@ -149,31 +165,35 @@ def _cheapest_cuts(points: np.ndarray, weights: np.ndarray, k: int) -> tuple[lis
         below = -np.cumsum(terms[:middle][::-1])[::-1]
         return np.concatenate([below, [0], np.cumsum(terms[middle:])])
 
-    mass, first, second = (outward_sums(weights * offsets**power) for power in range(3))
+    moments = [outward_sums(weights * offsets**power) for power in range(3)]
 
-    def run_error(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        error = second[b] - second[a] - (first[b] - first[a]) ** 2 / (mass[b] - mass[a])
-        return np.where(b - a > 1, np.maximum(error, 0), 0)
+    def run_error(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        mass, total, squares = (sums[ends] - sums[starts] for sums in moments)
+        return np.where(ends - starts > 1, np.maximum(squares - total**2 / mass, 0), 0)
 
-    best = np.concatenate([[np.inf], run_error(np.zeros(size, int), np.arange(1, size + 1))])
-    last_starts = []
-    for _ in range(k - 1):
-        fewer, best = best, np.full_like(best, np.inf)
-        last_start = np.append(np.zeros(size + 1, int), size)
-        for power in reversed(range(size.bit_length())):
-            stride = 2**power
-            ends = np.arange(stride, size + 1, 2 * stride)
-            lowest = last_start[ends - stride]
-            highest = np.minimum(last_start[np.minimum(ends + stride, size + 1)], ends - 1)
-            owner = np.repeat(np.arange(len(ends)), highest - lowest + 1)
-            heads = np.searchsorted(owner, np.arange(len(ends)))
-            starts = lowest[owner] + np.arange(len(owner)) - heads[owner]
-            errors = fewer[starts] + run_error(starts, ends[owner])
-            winners = np.lexsort((errors, owner))[heads]
-            last_start[ends], best[ends] = starts[winners], errors[winners]
-        last_starts.append(last_start)
+    return run_error
 
-    cuts = [size]
-    for last_start in reversed(last_starts):
-        cuts.append(int(last_start[cuts[-1]]))
-    return [0, *reversed(cuts)], float(best[size])
+
+def _with_one_more_run(least: np.ndarray, run_error: _RunError) -> tuple[np.ndarray, np.ndarray]:
+    """For every end, the least error with one more run, and where the last run then starts.
+
+    That start never falls as the end rises. Ends are therefore solved at halving strides, each
+    trying only the starts between those of its two solved neighbours.
+    """
+    size = len(least) - 1
+    improved = np.full_like(least, np.inf)
+    last_start = np.append(np.zeros(size + 1, int), size)
+    for power in reversed(range(size.bit_length())):
+        stride = 2**power
+        ends = np.arange(stride, size + 1, 2 * stride)
+        lowest = last_start[ends - stride]
+        highest = np.minimum(last_start[np.minimum(ends + stride, size + 1)], ends - 1)
+
+        # The candidates of all ends lie in one array; `owner` says whose each is.
+        owner = np.repeat(np.arange(len(ends)), highest - lowest + 1)
+        firsts = np.searchsorted(owner, np.arange(len(ends)))
+        starts = lowest[owner] + np.arange(len(owner)) - firsts[owner]
+        errors = least[starts] + run_error(starts, ends[owner])
+        winners = np.lexsort((errors, owner))[firsts]
+        last_start[ends], improved[ends] = starts[winners], errors[winners]
+    return improved, last_start

@@ -5,6 +5,11 @@ table before the new one exists, and a repeated `append` doubles rows. Here ever
 a new folder, and a small JSON file written last names the folders that make up each table.
 Until that file exists, readers see the previous tables. Nothing is ever deleted.
 
+    _commits/0000000002.json            the current folders of all tables
+    growth/v0000000002-5f0c1a9e/        a table that is always written whole
+    ledger/commit=0000000001-7b21d4c0/  a table that grows: each write is a partition of it
+    ledger/commit=0000000002-c93e08aa/
+
 A store has one writer at a time.
 """
 
@@ -14,6 +19,7 @@ import json
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,6 +31,18 @@ from tillsight.sources import files
 
 MAX_UPSERT_FOLDERS = 16
 
+_WHOLE, _PART = "v", "commit="
+
+
+@dataclass(frozen=True)
+class Table:
+    """A table's `folders`, oldest first. If it has `keys`, later rows replace earlier ones."""
+
+    folders: Sequence[str] = ()
+    schema: str | None = None
+    partition_by: Sequence[str] = ()
+    keys: Sequence[str] = ()
+
 
 class Store:
     """The tables in `folder`, as of the latest commit when it was opened or written.
@@ -36,7 +54,7 @@ class Store:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.version = 0
-        self.tables: dict[str, dict] = {}
+        self.tables: dict[str, Table] = {}
         self.notes: dict = {}
         names = files.list_names(spark, f"{self.folder}/_commits")
         latest = max((name for name in names if name.endswith(".json")), default=None)
@@ -48,36 +66,48 @@ class Store:
 
     def paths(self, name: str) -> list[str]:
         """The folders that hold a table now, for readers other than this library."""
-        return [f"{self.folder}/{name}/{folder}" for folder in self._entry(name)["folders"]]
+        return [f"{self.folder}/{name}/{folder}" for folder in self._table(name).folders]
 
     def read(self, name: str) -> DataFrame:
         """A table's current rows."""
-        return _read(self.spark, f"{self.folder}/{name}", self._entry(name))
+        return _read(self.spark, f"{self.folder}/{name}", self._table(name))
 
     def unused_paths(self) -> list[str]:
         """Folders of replaced or unfinished writes, which may be expired while no job runs."""
         unused = []
         for name, table in self.tables.items():
-            used = {folder.split("/")[0] for folder in table["folders"]}
+            used = {folder.split("/")[0] for folder in table.folders}
             written = files.list_names(self.spark, f"{self.folder}/{name}")
             unused += [f"{self.folder}/{name}/{folder}" for folder in written if folder not in used]
         return unused
 
+    def fix_settings(self, **settings: str | int) -> None:
+        """Note settings with the next commit, and refuse them if the tables were built with others.
+
+        Tables that are added to could otherwise silently mix two markets or two jobs' progress.
+        """
+        for name, value in settings.items():
+            if self.notes.setdefault(name, value) != value:
+                built_with = f"{name}={self.notes[name]!r}"
+                raise ValueError(f"{self.folder} was built with {built_with}, not {value!r}")
+
     @contextmanager
     def commit(self, **notes) -> Iterator[Commit]:
         """Collect writes, and publish them together with `notes` if the block ends normally."""
         commit = Commit(self, notes)
         yield commit
-        state = {"version": commit.version, "tables": commit.tables, "notes": commit.notes}
+        tables = {name: asdict(table) for name, table in commit.tables.items()}
+        state = {"version": commit.version, "tables": tables, "notes": commit.notes}
         text = json.dumps(state, indent=1)
         files.create_text(self.spark, f"{self.folder}/_commits/{commit.version:010d}.json", text)
         self._adopt(text)
 
     def _adopt(self, text: str) -> None:
         state = json.loads(text)
-        self.version, self.tables, self.notes = state["version"], state["tables"], state["notes"]
+        self.version, self.notes = state["version"], state["notes"]
+        self.tables = {name: Table(**table) for name, table in state["tables"].items()}
 
-    def _entry(self, name: str) -> dict:
+    def _table(self, name: str) -> Table:
         if name not in self.tables:
             raise KeyError(f"{self.folder} has no table {name!r}, only {sorted(self.tables)}")
         return self.tables[name]
@@ -87,7 +117,8 @@ class Commit:
     """Writes that are not yet visible. Each returns the rows it was given, read back from disk."""
 
     def __init__(self, store: Store, notes: Mapping) -> None:
-        self._store = store
+        self._spark = store.spark
+        self._folder = store.folder
         self.version = store.version + 1
         self.tables = dict(store.tables)
         self.notes = {**store.notes, **notes}
@@ -98,17 +129,17 @@ class Commit:
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make `rows` the whole table."""
-        self.tables[name] = self._write(name, rows, "v", partition_by)
+        self.tables[name] = self._write(name, rows, _WHOLE, partition_by)
         return self.read(name)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several independent tables, writing them side by side."""
-        concurrently(self._store.spark, [partial(self.replace, *table) for table in tables.items()])
+        concurrently(self._spark, [partial(self.replace, *table) for table in tables.items()])
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add rows to a table without touching its existing files."""
-        written = self._write(name, rows, "commit=", partition_by)
-        self.tables[name] = {**written, "folders": self._folders(name) + written["folders"]}
+        written = self._write(name, rows, _PART, partition_by)
+        self.tables[name] = replace(written, folders=[*self._parts(name), *written.folders])
         return self._read(name, written)
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -118,8 +149,8 @@ class Commit:
         often the table is written out whole, so that reading does not slow down over time.
         """
         changed = self.append(name, rows)
-        self.tables[name]["keys"] = list(keys)
-        if len(self._folders(name)) > MAX_UPSERT_FOLDERS:
+        self.tables[name] = replace(self.tables[name], keys=keys)
+        if len(self._parts(name)) > MAX_UPSERT_FOLDERS:
             self.compact(name)
         return changed
 
@@ -129,72 +160,73 @@ class Commit:
         The first folder of an appended table, usually a bulk load, is not rewritten.
         """
         table = self.tables[name]
-        if len(table["folders"]) < 2 or any("/" in folder for folder in table["folders"]):
+        lists_partitions = any("/" in folder for folder in table.folders)
+        if len(table.folders) < 2 or lists_partitions:
             return
-        kept = [] if "keys" in table else table["folders"][:1]
-        rows = self._read(name, {**table, "folders": table["folders"][len(kept) :]})
-        columns = table["partition_by"]
-        merged = self._write(name, rows.hint("rebalance", *columns), "commit=", columns)
-        self.tables[name] = {**table, "folders": kept + merged["folders"]}
+        kept = [] if table.keys else table.folders[:1]
+        rows = self._read(name, replace(table, folders=table.folders[len(kept) :]))
+        rows = rows.hint("rebalance", *table.partition_by)
+        merged = self._write(name, rows, _PART, table.partition_by)
+        self.tables[name] = replace(table, folders=[*kept, *merged.folders])
 
     def replace_partitions(
         self, name: str, rows: DataFrame, column: str, values: Iterable
     ) -> DataFrame:
         """Replace the rows that have one of `values` in `column`, and keep all others."""
-        written = self._write(name, rows, "commit=", [column])
-        (folder,) = written["folders"]
+        written = self._write(name, rows, _PART, [column])
+        (folder,) = written.folders
         redone = {f"{column}={value}" for value in values}
-        filled = files.list_names(self._store.spark, f"{self._store.folder}/{name}/{folder}")
-        kept = [old for old in self._folders(name) if old.split("/")[-1] not in redone]
+        filled = files.list_names(self._spark, f"{self._folder}/{name}/{folder}")
+        kept = [old for old in self._parts(name) if old.split("/")[-1] not in redone]
         added = [f"{folder}/{partition}" for partition in filled if partition in redone]
-        self.tables[name] = {**written, "folders": kept + added}
+        self.tables[name] = replace(written, folders=kept + added)
         return self._read(name, written)
 
     def reserve(self, name: str) -> str:
         """A new path for something that saves itself, such as a Spark ML model."""
-        folder = self._new_folder("v")
-        self.tables[name] = {"folders": [folder]}
-        return f"{self._store.folder}/{name}/{folder}"
+        folder = self._new_folder(_WHOLE)
+        self.tables[name] = Table([folder])
+        return f"{self._folder}/{name}/{folder}"
 
-    def _folders(self, name: str) -> list[str]:
-        return self.tables.get(name, {}).get("folders", [])
+    def _parts(self, name: str) -> Sequence[str]:
+        folders = self.tables.get(name, Table()).folders
+        if not all(folder.startswith(_PART) for folder in folders):
+            raise ValueError(f"{name} in {self._folder} is another job's table; use a new folder")
+        return folders
 
     def _new_folder(self, prefix: str) -> str:
         return f"{prefix}{self.version:010d}-{uuid.uuid4().hex[:8]}"
 
-    def _read(self, name: str, table: Mapping) -> DataFrame:
-        return _read(self._store.spark, f"{self._store.folder}/{name}", table)
+    def _read(self, name: str, table: Table) -> DataFrame:
+        return _read(self._spark, f"{self._folder}/{name}", table)
 
-    def _write(
-        self, name: str, rows: DataFrame, prefix: str, partition_by: Sequence[str] = ()
-    ) -> dict:
+    def _write(self, name: str, rows: DataFrame, prefix: str, partition_by: Sequence[str]) -> Table:
         folder = self._new_folder(prefix)
-        rows.write.partitionBy(*partition_by).parquet(f"{self._store.folder}/{name}/{folder}")
-        return {"folders": [folder], "partition_by": [*partition_by], "schema": rows.schema.json()}
+        rows.write.partitionBy(*partition_by).parquet(f"{self._folder}/{name}/{folder}")
+        return Table([folder], rows.schema.json(), partition_by)
 
 
-def publish(
-    rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
-) -> DataFrame:
+def publish(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace a single table of the store in `folder`, and return it as stored."""
     with Store(rows.sparkSession, folder).commit() as commit:
         return commit.replace(name, rows, partition_by)
 
 
-def _read(spark: SparkSession, root: str, table: Mapping) -> DataFrame:
-    """Read a table's folders. Those named `commit=...` are partitions of a single scan."""
-    schema = StructType.fromJson(json.loads(table["schema"]))
-    folders, keys = table["folders"], table.get("keys")
+def _read(spark: SparkSession, root: str, table: Table) -> DataFrame:
+    if table.schema is None:
+        raise ValueError(f"{root} holds a model, not rows")
+    schema = StructType.fromJson(json.loads(table.schema))
 
-    def scan(chosen: Sequence[str]) -> DataFrame:
+    def scan(folders: Sequence[str]) -> DataFrame:
         reader = spark.read.schema(schema)
-        if any(folder.startswith("commit=") for folder in chosen):
+        if any(folder.startswith(_PART) for folder in folders):
             reader = reader.option("basePath", root)
-        return reader.parquet(*(f"{root}/{folder}" for folder in chosen))
-
-    if not keys or len(folders) == 1:
-        return scan(folders).select(schema.names)
-    base, changes = scan(folders[:1]), scan(folders[1:])
-    age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("commit")))
-    newest = changes.withColumn("age", age).where(F.col("age") == 1).select(schema.names)
-    return base.join(changes, keys, "left_anti").select(schema.names).unionByName(newest)
+        return reader.parquet(*(f"{root}/{folder}" for folder in folders))
+
+    if not table.keys or len(table.folders) == 1:
+        return scan(table.folders).select(schema.names)
+    base, changes = scan(table.folders[:1]), scan(table.folders[1:])
+    age = F.row_number().over(Window.partitionBy(*table.keys).orderBy(F.desc("commit")))
+    newest = changes.withColumn("age", age).where(F.col("age") == 1)
+    unchanged = base.join(changes, list(table.keys), "left_anti")
+    return unchanged.select(schema.names).unionByName(newest.select(schema.names))

@@ -25,6 +25,7 @@ _KEY = ["customer_id"]
 
 def customer_rfm_job(feed: DataFrame, store: Store, country: str = HOME_MARKET) -> StreamJob:
     """Keep the totals in `customers` current; `read_customer_rfm` adds recency."""
+    store.fix_settings(job="customer stream", country=country)
 
     def apply(commit: Commit, changed: DataFrame) -> None:
         commit.upsert("customers", changed, _KEY)
@@ -39,6 +40,7 @@ def read_customer_rfm(store: Store) -> DataFrame:
 
 def purchase_cadence_job(feed: DataFrame, store: Store, country: str = HOME_MARKET) -> StreamJob:
     """Keep the rhythm of repeat buyers in `cadence` current. A late line may split a gap."""
+    store.fix_settings(job="cadence stream", country=country)
 
     def apply(commit: Commit, changed: DataFrame) -> None:
         commit.upsert("cadence", cadence.repeat_buyers(cadence.with_rhythm(changed)), _KEY)
@@ -54,6 +56,7 @@ def lapse_alerts_job(
     Today is the latest day on any line. A batch rewrites the alerts of the customers who bought,
     which closes or withdraws some, and of those whose silence has just grown too long.
     """
+    store.fix_settings(job="alert stream", country=country, patience=patience)
 
     def too_long(start: Column | str, end: Column) -> Column:
         return calendar_days(start, end) > patience
@@ -99,6 +102,7 @@ def adaptive_segments_job(
     totals and no earlier line. Clusters thus keep their numbers and drift instead of jumping.
     `centre_history` records the drift.
     """
+    store.fix_settings(job="segment stream", country=country)
 
     def apply(commit: Commit, changed: DataFrame) -> None:
         commit.upsert("customers", changed, _KEY)

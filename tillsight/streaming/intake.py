@@ -20,6 +20,7 @@ from tillsight.streaming.job import StreamJob
 
 def csv_intake_job(deliveries: DataFrame, store: Store) -> StreamJob:
     """Load each delivery, unless one of the same name with a `file_id` as high has been seen."""
+    store.fix_settings(job="CSV intake stream")
 
     def apply(commit: Commit, batch: DataFrame) -> None:
         newest = batch.groupBy("file_name").agg(F.max("file_id").alias("file_id"))

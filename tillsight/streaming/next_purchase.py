@@ -32,6 +32,7 @@ def outcomes_job(
     A stored outcome is corrected when an earlier purchase arrives late. A redelivery cannot
     change an earliest time, so the stream needs no state.
     """
+    store.fix_settings(job="outcome stream", country=country, classes=str(classes))
     if "outcomes" not in store:
         waiting = customer_totals(dated(customer_lines(ledger, country))).select(
             "customer_id", "last_ts", F.lit(None).cast("timestamp_ntz").alias("next_ts")
@@ -69,6 +70,7 @@ def scoring_job(
     The `histories` of customers start from the ledger and grow with the feed. The model is
     trained from the ledger if the folder holds none.
     """
+    store.fix_settings(job="scoring stream", country=country, period=str(period))
     ledger = customer_lines(ledger, country)
     model = load_or_train(ledger, task, model_folder)
     (trees,) = Store(store.spark, model_folder).paths("trees")

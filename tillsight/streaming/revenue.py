@@ -28,6 +28,7 @@ def monthly_kpis_job(feed: DataFrame, store: Store, country: str = HOME_MARKET)
     A stream cannot count distinct values, so each buyer's first line of a month is let through
     a second time as a row that adds one active customer.
     """
+    store.fix_settings(job="monthly KPI stream", country=country)
     sales = dated(feed).select("line_id", *SALE_COLUMNS)
     amounts = kpis.line_contributions(first_arrivals(sales), country)
     buyers = kpis.line_contributions(sales, country).select("year_month", "customer_id").dropna()
@@ -49,6 +50,7 @@ def daily_revenue_job(
     Lateness depends on when the till sent a line, not on when it arrived, so a replay gives the
     same figures. Late and undated lines are also listed in `late_and_undated_lines`.
     """
+    store.fix_settings(job="daily revenue stream", late_after=str(late_after))
     late = F.col("sent_at") - F.col("invoice_ts") > F.lit(late_after)
 
     def apply(commit: Commit, lines: DataFrame) -> None:
@@ -78,6 +80,7 @@ def segment_revenue_job(
     The `segments` are stored once, from the ledger's lines in `scored_on`, and the feed never
     changes them. Other buyers are `Unscored`, and lines without a buyer `Anonymous`.
     """
+    store.fix_settings(job="segment revenue stream", country=country, scored_on=str(scored_on))
     if "segments" not in store:
         customers = rfm_values(during(customer_lines(ledger, country), scored_on))
         segments = with_segments(customers, centres).select("customer_id", "segment")
