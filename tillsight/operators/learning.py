@@ -28,6 +28,7 @@ log = logging.getLogger(__name__)
 SEED = 1
 SPLIT_CANDIDATES = 64
 MIN_LEAF_CUSTOMERS = 5
+MIN_ROWS_PER_PARTITION = 10_000
 KMEANS_MAX_ITERATIONS = 1_000
 KMEANS_ATTEMPTS = 5
 
@@ -147,10 +148,10 @@ def with_joint_clusters(
 def _fixed_layout(customers: DataFrame, size: int) -> DataFrame:
     """Partition and order rows by customer, whatever their source or the cluster's size.
 
-    The number of partitions grows with the square root of the rows (2 for ten thousand, about
-    600 for a billion), since every training step pays both per row and per task.
+    The number of partitions grows with the square root of the rows (20 for a million, about 600
+    for a billion), since every training step pays both per row and per task.
     """
-    partitions = max(math.ceil(math.sqrt(size) / 50), 1)
+    partitions = min(math.isqrt(size) // 50, size // MIN_ROWS_PER_PARTITION) or 1
     return customers.repartition(partitions, "customer_id").sortWithinPartitions("customer_id")
 
 

@@ -8,6 +8,7 @@ from tillsight.config import MEASURES
 from tillsight.jobs import all_reports, load, reports
 from tillsight.plans.cadence import RHYTHM_COLUMNS
 from tillsight.plans.next_purchase import OUTCOME_COLUMNS
+from tillsight.queries import sql_parts as sql
 from tillsight.queries.workspace import Workspace
 
 
@@ -18,12 +19,24 @@ def invoice_csv_load(spark: SparkSession, data_folder: str) -> DataFrame:
     return load.accepted_lines(store.read("records")).drop("year_month")
 
 
+INVOICE_CSV_LOAD_SQL = f"SELECT * FROM {sql.LOADED}"
+
+
 def invoice_csv_audit(spark: SparkSession, data_folder: str) -> DataFrame:
     """For every delivery, replaced or not, its accepted records and its rejects by reason."""
     work = Workspace(spark, data_folder)
     return load.audit_exports(spark, work.exports(), work.output("audit")).read("audit")
 
 
+INVOICE_CSV_AUDIT_SQL = f"""
+SELECT file_id, file_name, file_id NOT IN (SELECT file_id FROM {sql.CURRENT_FILES}) AS superseded,
+       count(outcome) AS records, count(*) FILTER (outcome = 'bad_shape') AS bad_shape,
+       count(*) FILTER (outcome = 'bad_date') AS bad_date,
+       count(*) FILTER (outcome = 'bad_number') AS bad_number,
+       count(*) FILTER (outcome = 'accepted') AS accepted
+FROM invoice_files LEFT JOIN {sql.RECORDS} USING (file_id) GROUP BY file_id, file_name"""
+
+
 def monthly_kpi_job(spark: SparkSession, data_folder: str) -> DataFrame:
     """From the exports to monthly revenue and growth, and the home market's activity."""
     work = Workspace(spark, data_folder)
@@ -33,6 +46,9 @@ def monthly_kpi_job(spark: SparkSession, data_folder: str) -> DataFrame:
     return store.read("monthly_kpis")
 
 
+MONTHLY_KPI_JOB_SQL = f"WITH loaded AS {sql.LOADED} SELECT * FROM {sql.monthly_kpis('loaded')}"
+
+
 def rfm_segmentation_job(spark: SparkSession, data_folder: str) -> DataFrame:
     """From the exports to each home-market customer's three clusters and overall score."""
     work = Workspace(spark, data_folder)

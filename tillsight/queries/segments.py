@@ -55,6 +55,18 @@ def rfm_reproducible_centres(spark: SparkSession, data_folder: str) -> DataFrame
     return extracts.publish_reproducible_centres(work.customer_lines(), work.output("centres"))
 
 
+RFM_REPRODUCIBLE_CENTRES_SQL = f"""
+WITH measured AS {sql.measures(sql.rfm(sql.bought()))},
+ranked AS (
+    SELECT measure, row_number() OVER (PARTITION BY measure ORDER BY x) - 1 AS cluster, x AS centre,
+           count(*) OVER (PARTITION BY measure) AS m
+    FROM (SELECT DISTINCT * FROM measured)),
+middles AS (SELECT * FROM ranked WHERE cluster IN (m // 8, 3 * m // 8, 5 * m // 8, 7 * m // 8))
+SELECT measure, (row_number() OVER (PARTITION BY measure ORDER BY centre) - 1)::INT AS cluster,
+       centre, customers
+FROM {sql.lloyd("measured", "middles", keep_empty=False)}"""
+
+
 def rfm_centres_refresh(spark: SparkSession, data_folder: str) -> DataFrame:
     """How far the saved centres drift when refitted on the feed's latest quarter."""
     work = Workspace(spark, data_folder)
@@ -63,6 +75,16 @@ def rfm_centres_refresh(spark: SparkSession, data_folder: str) -> DataFrame:
     return extracts.refresh_centres(distinct_lines(sent), work.centres(), folder)
 
 
+RFM_CENTRES_REFRESH_SQL = f"""
+WITH measured AS {sql.measures(sql.rfm(sql.bought(sql.between("2012-01", "2012-04"), sql.FEED)))},
+saved AS (
+    SELECT measure, unnest([0, 1, 2, 3]) AS cluster, unnest(centres)::DOUBLE AS centre
+    FROM (VALUES ('recency', [76, 50, 26, 6]), ('frequency', [5, 25, 65, 400]),
+                 ('revenue', [100, 500, 1500, 9000])) t(measure, centres))
+SELECT measure, cluster, saved.centre AS old_centre, moved.centre AS new_centre, customers
+FROM saved JOIN {sql.lloyd("measured", "saved", keep_empty=True)} moved USING (measure, cluster)"""
+
+
 def rfm_assign_saved_centres(
     spark: SparkSession, data_folder: str, centres: Centres | None = None
 ) -> DataFrame:

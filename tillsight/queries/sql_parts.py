@@ -15,6 +15,35 @@ LEDGER_AND_FEED = f"""(
     SELECT NULL::BIGINT AS line_id, * FROM invoice_lines
     UNION ALL BY NAME SELECT * EXCLUDE (sent_at) FROM {FEED})"""
 
+# In Latin-1 a byte is its code point, so a blob's byte escapes can be read as JSON's Unicode ones.
+_LATIN_1 = r"""json_extract_string('"' || replace(content::VARCHAR, '\x', '\u00') || '"', '$')"""
+_FIELD = '("(?:[^"]|"")*"|[^,"]+(?:"[^,"]*"[^,"]*)*|)'
+_WHOLE = r"TRY_CAST(regexp_extract({}, '^(-?\d+)(\.0)?$', 1) AS BIGINT)"
+CURRENT_FILES = "(SELECT file_name, max(file_id) AS file_id FROM invoice_files GROUP BY 1)"
+RECORDS = rf"""(
+    WITH texts AS (
+        SELECT file_id, unnest(string_split_regex({_LATIN_1}, '\r?\n')[2:]) AS text
+        FROM invoice_files),
+    fields AS (
+        SELECT file_id, regexp_full_match(text || ',', '({_FIELD},){{8}}') AS has_shape,
+               [nullif(nullif(nullif(if(x[1] = '"', replace(x[2:-2], '""', '"'), x), ''), 'NA'),
+                       'NaN') FOR x IN regexp_extract_all(text || ',', '{_FIELD},', 1)] AS f
+        FROM texts WHERE text != '')
+    SELECT file_id, {_WHOLE.format("f[1]")} AS invoice_no, f[2] AS stock_code, f[3] AS description,
+           {_WHOLE.format("f[4]")} AS quantity,
+           try_strptime(f[5], ['%m/%d/%Y %H:%M', '%Y-%m-%d %H:%M:%S']) AS invoice_ts,
+           TRY_CAST(regexp_extract(f[6], '^-?\d+(\.\d{{1,4}}0*)?$') AS DECIMAL(18,4)) AS unit_price,
+           {_WHOLE.format("f[7]")} AS customer_id, f[8] AS country,
+           CASE WHEN NOT has_shape THEN 'bad_shape'
+                WHEN invoice_ts IS NULL AND f[5] IS NOT NULL THEN 'bad_date'
+                WHEN list_count([invoice_no, quantity, unit_price, customer_id])
+                     < list_count([f[1], f[4], f[6], f[7]]) THEN 'bad_number'
+                ELSE 'accepted' END AS outcome
+    FROM fields)"""
+LOADED = f"""(
+    SELECT * EXCLUDE (outcome) FROM {RECORDS} SEMI JOIN {CURRENT_FILES} USING (file_id)
+    WHERE outcome = 'accepted')"""
+
 
 def between(start: str, end: str) -> str:
     """A condition on lines, from one month's start to another's."""
@@ -71,6 +100,27 @@ def measures(customers: str) -> str:
     FROM {customers} WHERE frequency > 0)"""
 
 
+def lloyd(values: str, start: str, keep_empty: bool) -> str:
+    """Lloyd's k-means on `measures`, from rows of `measure`, `cluster` and `centre`."""
+    nearest = """(
+        SELECT measure, arg_min(cluster, (abs(x::DOUBLE - centre), centre)) AS cluster, x, weight
+        FROM points JOIN {} USING (measure) GROUP BY ALL)"""
+    return f"""(
+    WITH RECURSIVE points AS (SELECT measure, x, count(*) AS weight FROM {values} GROUP BY ALL),
+    steps(step, measure, cluster, centre, moved) AS (
+        SELECT 0, measure, cluster, centre::DOUBLE, true FROM {start}
+        UNION ALL
+        SELECT step + 1, measure, cluster, coalesce(mean, centre),
+               bool_or(mean != centre) OVER (PARTITION BY measure)
+        FROM steps {"LEFT" if keep_empty else "INNER"} JOIN (
+            SELECT measure, cluster, sum(x * weight)::DOUBLE / sum(weight) AS mean
+            FROM {nearest.format("steps")} GROUP BY ALL) USING (measure, cluster)
+        WHERE moved AND step < 300),
+    settled AS (SELECT * FROM steps QUALIFY step = max(step) OVER (PARTITION BY measure))
+    SELECT measure, cluster, centre, coalesce(sum(weight), 0)::BIGINT AS customers
+    FROM settled LEFT JOIN {nearest.format("settled")} USING (measure, cluster) GROUP BY ALL)"""
+
+
 def segmented(customers: str) -> str:
     """Clusters, score and segment by the quarterly centres; the limits are their midpoints."""
     return f"""(

@@ -29,6 +29,13 @@ def stream_csv_intake(spark: SparkSession, data_folder: str) -> DataFrame:
     return intake.file_summary(job.catch_up())
 
 
+STREAM_CSV_INTAKE_SQL = f"""
+SELECT file_name, file_id, count(*) FILTER (outcome = 'accepted') AS accepted,
+       count(*) FILTER (outcome != 'accepted') AS rejected,
+       {sql.net("outcome = 'accepted'")} AS revenue
+FROM {sql.CURRENT_FILES} LEFT JOIN {sql.RECORDS} USING (file_id) GROUP BY ALL"""
+
+
 def stream_monthly_kpis(spark: SparkSession, data_folder: str) -> DataFrame:
     """The five monthly series, kept current as the feed's lines stream in."""
     work = Workspace(spark, data_folder)
