@@ -1,6 +1,8 @@
 """Every command, from arguments to stored tables, for a made-up shop in France."""
 
+import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -10,6 +12,7 @@ from tests.shop import line, message
 from tillsight import cli
 from tillsight.jobs.extracts import saved_centres
 from tillsight.jobs.models import load_model
+from tillsight.queries import catalogue
 from tillsight.sources.store import Store
 
 SALES = [
@@ -91,6 +94,19 @@ def test_a_stream_gets_the_options_it_needs(spark, run, feed, tmp_path, capsys):
     assert tuples(totals) == [(date(2020, 2, 2), "Unscored", 1, 10)]
 
 
+def test_tidying_an_intake_drops_the_lines_of_replaced_files(spark, run, tmp_path, capsys):
+    inbox, out = tmp_path / "inbox", tmp_path / "out"
+    for file_id, product in enumerate(["FIRST", "SECOND"]):
+        text = shop.export_text([line(1, None, description=product)])
+        sent = shop.delivery(file_id, "a.csv", text)
+        shop.write_table(inbox / f"{file_id}.parquet", [sent], shop.DELIVERIES)
+        run("stream", "csv-intake", inbox, out)
+    run("show", out, "records")
+    assert re.findall("FIRST|SECOND", capsys.readouterr().out) == ["SECOND"]
+    run("tidy", out)
+    assert tuples(Store(spark, out).read("records"), "description") == [("SECOND",)]
+
+
 def test_a_query_is_printed_or_stored(spark, run, shop_folder, tmp_path, capsys):
     run("query", "invoice_preview", shop_folder)
     assert "2010-07-06 10:00:00" in capsys.readouterr().out
@@ -146,3 +162,8 @@ def test_a_mistyped_output_folder_is_reported_and_not_created(run, tmp_path, com
     with pytest.raises(SystemExit, match="not the output folder"):
         run(command, tmp_path / "nothing")
     assert not (tmp_path / "nothing").exists()
+
+
+def test_the_documentation_lists_every_query():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert re.findall(r"^\| `(\w+)`", text, re.MULTILINE) == list(catalogue())

@@ -222,6 +222,31 @@ def test_current_waits_follow_rhythm_and_recency(result, sample_folder):
     assert_plausible_waits(rows)
 
 
+def test_current_customers_are_scored_by_their_planted_kind(result, shop_folder):
+    """The shop's regulars buy every 8 days, every 33 days, or for next to nothing, by id."""
+    ledger = shop.read_table(shop_folder)
+    tiers = result("ltv_score_current_customers", shop_folder)
+    autumn = brute_force.customers(bought(ledger, "2011-09", "2011-12"))
+    assert_same_rows(tiers, autumn, "customer_id", *MEASURES)
+    waits = result("next_purchase_score_current_customers", shop_folder)
+    buyers = group(brute_force.customers(bought(ledger, "2011-06", "2011-12")), "repeats")[True]
+    assert_same_rows(waits, buyers, "customer_id", "recency", "day_diff_mean")
+
+    for rows in (tiers, waits):
+        predicted = by_customer(rows, "predicted")
+        regulars = [n for n in range(1000, 1330) if n in predicted and n % 3 < 2]
+        assert fmean(predicted[n] == 2 - n % 3 for n in regulars) >= 0.9
+
+
+def test_importance_goes_to_the_only_predictor_that_matters(spark):
+    number = F.col("id")
+    rows = spark.range(300).select(number, number % 3, number % 7, F.lit(0), number % 3)
+    rows = rows.toDF("customer_id", "signal", "noise", "constant", "y")
+    trees = BoostedTrees.fit(rows, ["customer_id", "noise", "signal", "constant"], "y", SMALL_TREES)
+    ranked = prediction.feature_importance(spark, prediction.CustomerModel({}, trees))
+    assert tuples(ranked, "position", "feature", "importance")[0] == (1, "signal", pytest.approx(1))
+
+
 def test_streamed_waits_follow_rhythm_and_recency(result, sample_folder):
     rows = result("stream_next_purchase_scoring", sample_folder)
     feed = {row["line_id"]: row for row in shop.read_table(sample_folder, "invoice_feed")}
@@ -231,21 +256,21 @@ def test_streamed_waits_follow_rhythm_and_recency(result, sample_folder):
     assert_plausible_waits(rows)
 
 
-def test_scorecard_joins_segments_and_both_predictions(result, sample_folder):
-    tiers = by_customer(result("ltv_score_current_customers", sample_folder), "predicted")
-    waits = by_customer(result("next_purchase_score_current_customers", sample_folder), "predicted")
+def test_scorecard_joins_segments_and_both_predictions(result, folder):
+    tiers = by_customer(result("ltv_score_current_customers", folder), "predicted")
+    waits = by_customer(result("next_purchase_score_current_customers", folder), "predicted")
     expected = [
         {column: row[column] for column in ("customer_id", *MEASURES, "segment")}
         | {"predicted_ltv_cluster": tiers.get(row["customer_id"])}
         | {"predicted_next_purchase_class": waits.get(row["customer_id"])}
-        for row in result("rfm_segments", sample_folder)
+        for row in result("rfm_segments", folder)
     ]
-    assert_same_rows(result("customer_scorecard", sample_folder), expected)
+    assert_same_rows(result("customer_scorecard", folder), expected)
 
 
-def test_cross_validation_chooses_the_setting_with_most_correct(result, sample_folder):
-    settings = group(result("next_purchase_model_selection", sample_folder), "max_depth")
-    classes = Counter(row[WAIT] for row in result("next_purchase_training_set", sample_folder))
+def test_cross_validation_chooses_the_setting_with_most_correct(result, folder):
+    settings = group(result("next_purchase_model_selection", folder), "max_depth")
+    classes = Counter(row[WAIT] for row in result("next_purchase_training_set", folder))
     correct = {depth: sum(row["correct"] for row in settings[depth]) for depth in (3, 6)}
     for depth, folds in settings.items():
         sizes = [row["test_rows"] for row in folds]

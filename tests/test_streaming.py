@@ -1,5 +1,6 @@
 """Streams batch by batch: what is stored in between, and what happens after a stop."""
 
+import os
 from datetime import date, datetime
 
 import pytest
@@ -123,6 +124,14 @@ def test_a_flood_of_copies_does_not_reach_the_streams_state(spark, tmp_path):
     assert progress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
 
 
+def test_a_file_that_arrives_with_an_old_time_stamp_is_not_skipped(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, customers.customer_rfm_job)
+    inbox.run([message(1, line(1, "2012-01-01"))])
+    found_later = [message(2, line(1, "2012-01-02"))]
+    os.utime(shop.write_table(tmp_path / "in" / "old.parquet", found_later, shop.FEED), (1, 1))
+    assert tuples(inbox.run().read("customers"), "frequency") == [(2,)]
+
+
 def test_a_stream_refuses_a_store_whose_progress_is_lost(spark, tmp_path):
     with Store(spark, tmp_path / "out").commit(batch_id=7):
         pass

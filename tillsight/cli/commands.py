@@ -179,7 +179,9 @@ def run_query(spark: SparkSession, options: Namespace) -> None:
 def show(spark: SparkSession, options: Namespace) -> None:
     """List where an output folder's tables lie, or print the first rows of one."""
     store = _existing_store(spark, options.output)
-    if options.table:
+    if options.table == "records" and "files" in store:
+        intake.current_records(store).show(truncate=40)
+    elif options.table:
         store.read(options.table).show(truncate=40)
     else:
         for name in sorted(store.tables):
@@ -190,6 +192,8 @@ def tidy(spark: SparkSession, options: Namespace) -> None:
     """Compact an output folder's tables, and list the folders that are no longer needed."""
     store = _existing_store(spark, options.output)
     with store.commit() as commit:
+        if "files" in store:
+            intake.drop_superseded(store, commit)
         for name in store.tables:
             commit.compact(name)
     print(*store.unused_paths(), sep="\n")

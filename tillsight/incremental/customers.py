@@ -13,6 +13,7 @@ from tillsight.config import HOME_MARKET, MEASURES
 from tillsight.incremental.feed import new_lines, remember
 from tillsight.operators.filters import customer_lines
 from tillsight.plans.customers import TOTAL_COLUMNS, combined_totals, customer_totals, with_recency
+from tillsight.session import concurrently
 from tillsight.sources.store import Store
 from tillsight.sources.tables import PURCHASE_COLUMNS
 
@@ -40,8 +41,10 @@ def merge(store: Store, batch: DataFrame) -> None:
     origins = [F.bool_or(origin).alias(origin) for origin in ("in_ledger", "in_feed")]
     after = before.unionByName(added).groupBy(_KEY).agg(*combined_totals(), *origins)
     with store.commit() as commit:
-        commit.upsert("customers", after, _KEY)
-        remember(commit, lines)
+        concurrently(
+            store.spark,
+            [lambda: commit.upsert("customers", after, _KEY), lambda: remember(commit, lines)],
+        )
 
 
 def read(store: Store) -> DataFrame:

@@ -14,7 +14,7 @@ from tillsight.config import HOME_MARKET
 from tillsight.incremental.feed import append_by_month, new_lines, remember
 from tillsight.operators.filters import dated
 from tillsight.plans import kpis
-from tillsight.session import checkpoint
+from tillsight.session import checkpoint, concurrently
 from tillsight.sources.store import Store
 from tillsight.sources.tables import SALE_COLUMNS
 
@@ -54,10 +54,14 @@ def merge(store: Store, batch: DataFrame) -> None:
     totals = store.read("totals").unionByName(added, allowMissingColumns=True)
     totals = totals.groupBy("year_month").agg(*kpis.summed(totals.drop("year_month").columns))
     with store.commit() as commit:
-        figures = kpis.kpis_from_totals(commit.replace("totals", totals), _RESTATEMENT)
+        writes = [
+            lambda: commit.replace("totals", totals),
+            lambda: append_by_month(commit, "buyers", buyers.select(_BUYER).dropna()),
+            lambda: remember(commit, lines),
+        ]
+        concurrently(store.spark, writes)
+        figures = kpis.kpis_from_totals(commit.read("totals"), _RESTATEMENT)
         commit.upsert("monthly_kpis", figures.subtract(read(store)), ["year_month"])
-        append_by_month(commit, "buyers", buyers.select(_BUYER).dropna())
-        remember(commit, lines)
 
 
 def read(store: Store) -> DataFrame:

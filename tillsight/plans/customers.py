@@ -30,6 +30,11 @@ from tillsight.session import checkpoint
 TOTAL_COLUMNS = ("last_ts", "frequency", "revenue")
 
 
+def distinct_customers(lines: DataFrame) -> DataFrame:
+    """Each `customer_id` once."""
+    return lines.select("customer_id").distinct()
+
+
 def customer_totals(
     lines: DataFrame, by: Sequence[Column | str] = (), also: Sequence[Column] = ()
 ) -> DataFrame:

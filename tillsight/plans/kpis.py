@@ -54,6 +54,7 @@ def kpis_by_country(lines: DataFrame) -> DataFrame:
     known = dated(lines).where(F.col("country").isNotNull())
     revenue = net_sum(line_revenue()).alias("revenue")
     markets = checkpoint(known.groupBy("country", year_month()).agg(revenue, *_activity()))
+    # One row per calendar month, however many markets there are, so it is safe to broadcast.
     months = markets.groupBy("year_month").agg(F.sum("revenue").alias("month_revenue"))
     return with_growth(markets.join(F.broadcast(months), "year_month"), ["country"]).select(
         *("country", "year_month", "revenue", "monthly_growth"),

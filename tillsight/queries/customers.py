@@ -135,8 +135,7 @@ WHERE silent_days > 2 * day_diff_mean"""
 
 def customer_holdout_split(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each customer's place, train or test, in two independent and repeatable draws."""
-    lines = Workspace(spark, data_folder).customer_lines()
-    ids = checkpoint(lines.select("customer_id").distinct())
+    ids = checkpoint(customers.distinct_customers(Workspace(spark, data_folder).customer_lines()))
     draws = {"ltv_split": config.LTV_HOLDOUT, "next_purchase_split": config.NEXT_PURCHASE_HOLDOUT}
     return with_holdouts(ids, draws)
 

@@ -123,14 +123,14 @@ class DeliveredExports(Exports):
 
 
 class ExportFolder(Exports):
-    """The `.csv` files in a folder and its subfolders. Large files are read in parallel splits.
+    """The `.csv` and `.csv.gz` files below a folder. Large plain ones are read in parallel splits.
 
     Files are numbered from 1 in the order of their paths. A resent file therefore goes either
     over the old one or into a subfolder that sorts later, such as that of its delivery date.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        options = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[cC][sS][vV]"}
+        options = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[cC][sS][vV]{,.gz}"}
         self._scan = spark.read.options(lineSep="\n", **options).text(str(folder))
         self._listing = spark.read.format("binaryFile").options(path=str(folder), **options)
         rows = [

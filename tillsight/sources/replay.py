@@ -18,10 +18,13 @@ INPUT_BYTES_PER_STATE_PARTITION = 16 * 2**20
 def watch_inbox(
     spark: SparkSession, inbox: str, schema: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder or its subfolders, oldest first, as a stream."""
+    """The Parquet files that arrive in a folder or its subfolders, oldest first, as a stream.
+
+    Spark would skip a file whose time stamp is a week older than one it has seen; this never does.
+    """
     return (
         spark.readStream.schema(schema)
-        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
         .parquet(inbox)
     )
 

@@ -182,6 +182,10 @@ class Commit:
         self.tables[name] = replace(written, folders=kept + added)
         return self._read(name, written)
 
+    def drop(self, name: str) -> None:
+        """Leave a table out from this commit on. Its files stay where they are."""
+        del self.tables[name]
+
     def reserve(self, name: str) -> str:
         """A new path for something that saves itself, such as a Spark ML model."""
         folder = self._new_folder(_WHOLE)

@@ -40,6 +40,13 @@ def current_records(store: Store) -> DataFrame:
     return lookup_join(store.read("records"), store.read("files").select("file_id"), ["file_id"])
 
 
+def drop_superseded(store: Store, commit: Commit) -> None:
+    """Rewrite `records` in few files and without replaced deliveries, which readers skip anyway."""
+    current = current_records(store).hint("rebalance", *RECORD_PARTITIONS)
+    commit.drop("records")
+    commit.append("records", current, RECORD_PARTITIONS)
+
+
 def file_summary(store: Store) -> DataFrame:
     """What is held for each file name: `file_id`, `accepted`, `rejected` and `revenue`."""
     accepted = F.col("outcome") == ACCEPTED
