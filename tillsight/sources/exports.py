@@ -179,11 +179,14 @@ def parse_records(text: DataFrame) -> DataFrame:
     return records.select(*text.columns, *LINE_COLUMNS, reason.alias("reason"))
 
 
-def read_csv_lines(spark: SparkSession, path: str, encoding: str = ENCODING) -> DataFrame:
+def read_csv_lines(
+    spark: SparkSession, path: str, encoding: str = ENCODING, time_format: str | None = None
+) -> DataFrame:
     """Invoice lines straight from clean CSV files, for a look at them without loading them.
 
     Fields are found by the names in HEADER, in any order and among any others. Only the five
     that the analyses use must be there. With no quarantine, an unreadable value is an error.
+    `time_format` is a Spark datetime pattern, for times written otherwise than in the exports.
     """
     table = spark.read.csv(
         str(path), header=True, enforceSchema=False, encoding=encoding, escape='"', mode="FAILFAST"
@@ -195,6 +198,8 @@ def read_csv_lines(spark: SparkSession, path: str, encoding: str = ENCODING) ->
             raise ValueError(f"{path} has no column {heading}, only {table.columns}")
         text = F.col(heading) if is_there else F.lit("")
         value = _typed(name, text)
+        if name == "invoice_ts" and time_format:
+            value = F.to_timestamp_ntz(text, F.lit(time_format))
         complaint = F.raise_error(F.concat(F.lit(f"unreadable {heading}: "), text))
         known = F.when(~text.isin(*csv_fields.MISSING), F.coalesce(value, complaint))
         columns.append(known.alias(name))
