@@ -25,7 +25,9 @@ def new_lines(batch: DataFrame, store: Store, seen: str = SEEN_IDS) -> DataFrame
     """
     lines = distinct_lines(batch)
     if seen in store:
-        extent = batch.agg(F.collect_set(filing_month()), F.min("line_id"), F.max("line_id"))
+        ids = F.min("line_id").alias("lowest"), F.max("line_id").alias("highest")
+        by_month = batch.groupBy(filing_month()).agg(*ids)
+        extent = by_month.agg(F.collect_list("year_month"), F.min("lowest"), F.max("highest"))
         months, lowest, highest = extent.first()
         nearby = F.col("year_month").isin(months) & F.col("line_id").between(lowest, highest)
         lines = lines.join(store.read(seen).where(nearby), "line_id", "left_anti")

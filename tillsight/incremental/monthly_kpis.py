@@ -42,7 +42,7 @@ def merge(store: Store, batch: DataFrame) -> None:
     lines = new_lines(dated(batch).select("line_id", *SALE_COLUMNS), store)
     if lines.isEmpty():
         return
-    months = lines.agg(F.collect_set("year_month")).first()[0]
+    months = [month for (month,) in lines.select("year_month").distinct().collect()]
     known = store.read("buyers").where(F.col("year_month").isin(months))
     buyers = _buyer_totals(lines, store.notes["country"])
     buyers = buyers.join(known.withColumn("known", F.lit(True)), _BUYER, "left")

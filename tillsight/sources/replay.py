@@ -63,6 +63,6 @@ def replay_settings(spark: SparkSession, path: str) -> dict[str, str]:
     costs a state store in every micro-batch.
     """
     key = "spark.sql.shuffle.partitions"
-    by_size = math.ceil(files.total_bytes(spark, path) / INPUT_BYTES_PER_STATE_PARTITION)
-    needed = max(by_size, spark.sparkContext.defaultParallelism)
-    return {key: str(min(needed, int(spark.conf.get(key))))}
+    cores = spark.sparkContext.defaultParallelism
+    per_core = 1 + files.total_bytes(spark, path) // (cores * INPUT_BYTES_PER_STATE_PARTITION)
+    return {key: str(min(cores * per_core, int(spark.conf.get(key))))}

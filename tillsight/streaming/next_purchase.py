@@ -12,6 +12,7 @@ from tillsight.operators.joins import lookup_join
 from tillsight.plans import cadence, next_purchase
 from tillsight.plans.customers import combined_totals, customer_totals, latest_purchase, recency_at
 from tillsight.plans.prediction import CustomerModel, Task
+from tillsight.session import checkpoint
 from tillsight.sources.store import Commit, Store
 from tillsight.sources.tables import PURCHASE_COLUMNS
 from tillsight.streaming.copies import first_arrivals
@@ -81,7 +82,8 @@ def scoring_job(
             _write_predictions(first, first.read("histories"), model)
 
     def apply(commit: Commit, lines: DataFrame) -> None:
-        added = cadence.purchase_histories(lines)
+        # A batch that occurs twice in one plan misses the cache and is deduplicated again.
+        added = checkpoint(cadence.purchase_histories(lines))
         before = store.read("histories").join(added, _KEY, "left_semi").drop("changed_in")
         days = F.sort_array(F.array_distinct(F.flatten(F.collect_list("days")))).alias("days")
         grown = before.unionByName(added).groupBy(_KEY).agg(*combined_totals(), days)
