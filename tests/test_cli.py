@@ -94,6 +94,29 @@ def test_a_stream_gets_the_options_it_needs(spark, run, feed, tmp_path, capsys):
     assert tuples(totals) == [(date(2020, 2, 2), "Unscored", 1, 10)]
 
 
+@pytest.mark.parametrize(
+    ("stream", "table", "rows"),
+    [
+        ("monthly-kpis", "monthly_kpis", 1),
+        ("daily-revenue", "daily_revenue", 4),
+        ("customer-rfm", "customers", 1),
+        ("cadence", "cadence", 1),
+        ("lapse-alerts", "alerts", 1),
+        ("adaptive-segments", "segments", 1),
+        ("outcomes", "outcomes", 20),
+        ("scoring", "predictions", 11),
+    ],
+)
+def test_each_stream_follows_the_market_and_dates(spark, run, tmp_path, stream, table, rows):
+    feed = [message(day, line(50, f"2020-10-0{day}", country="France")) for day in (1, 2, 3, 4)]
+    shop.write_table(tmp_path / "in" / "1.parquet", feed, shop.FEED)
+    lines = shop.write_table(tmp_path / "lines.parquet", SALES)
+    inputs = ("--lines", lines, "--model", tmp_path / "model")
+    dates = ("--as-of", "2020-10-01", "--feed-as-of", "2020-11-01")
+    run("stream", stream, tmp_path / "in", tmp_path / "out", *FRANCE, *inputs, *dates)
+    assert Store(spark, tmp_path / "out").read(table).count() == rows
+
+
 def test_tidying_an_intake_drops_the_lines_of_replaced_files(spark, run, tmp_path, capsys):
     inbox, out = tmp_path / "inbox", tmp_path / "out"
     for file_id, product in enumerate(["FIRST", "SECOND"]):
@@ -149,7 +172,12 @@ def test_queries_are_listed_with_their_purpose(run, capsys):
 
 @pytest.mark.parametrize(
     ("analysis", "table", "rows"),
-    [("kpis", "monthly_kpis", 9), ("segments", "customers", 20), ("ltv", "predictions", 19)],
+    [
+        ("kpis", "monthly_kpis", 9),
+        ("segments", "customers", 20),
+        ("ltv", "predictions", 19),
+        ("next-purchase", "predictions", 20),
+    ],
 )
 def test_a_report_needs_no_numeric_invoice_numbers(spark, run, tmp_path, analysis, table, rows):
     (tmp_path / "sales.csv").write_text(shop.export_text(SALES).replace("\n1,", "\nC1,"))

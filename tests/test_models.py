@@ -314,6 +314,13 @@ def test_a_saved_model_is_reused_and_predicts_the_same(spark, shop_lines, tmp_pa
         models.load_or_train(shop_lines, lifetime_value.TASK, store.folder)
 
 
+def test_a_task_may_name_its_own_predictors(spark, shop_lines, tmp_path):
+    task = replace(lifetime_value.TASK, predictors=("customer_id", "revenue"), boosting=SMALL_TREES)
+    scores = models.current_scores(shop_lines, task, tmp_path, CALENDAR.latest_quarter)
+    assert set(tuples(scores, "predicted")) == {(0,), (1,), (2,)}
+    assert models.load_model(Store(spark, tmp_path)).trees.predictors == task.predictors
+
+
 def test_held_out_labels_and_partitioning_do_not_reach_the_trees(shop_lines):
     task = replace(next_purchase.TASK, boosting=SMALL_TREES)
     training = task.training_set(shop_lines, task.study)

@@ -49,7 +49,7 @@ def customer_totals(
 
 
 def combined_totals(where: Column | None = None) -> list[Column]:
-    """Aggregates that add up totals, or those `where` is true, to `TOTAL_COLUMNS` again."""
+    """Aggregates that merge rows of `TOTAL_COLUMNS`, optionally only those that meet `where`."""
 
     def counted(column: str) -> Column:
         return F.col(column) if where is None else F.when(where, F.col(column))

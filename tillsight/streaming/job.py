@@ -33,7 +33,7 @@ class StreamJob:
     """A stream of `updates`, and how to `apply` one batch of them to a `store`.
 
     A stream is `stateful` if it aggregates or drops copies. Each of its batches is then computed
-    once and kept while it is applied; otherwise `apply` just reads the columns it needs.
+    once and cached while it is applied. Other batches are read from their files at each use.
     """
 
     store: Store
