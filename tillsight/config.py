@@ -147,6 +147,7 @@ class Bins:
     below: int | None = None
 
 
+# The country whose customers are analysed, exactly as the ledger spells it.
 HOME_MARKET = "United Kingdom"
 
 # The ledger ends during December 2011, so both studies run from March to November of that year.
@@ -154,6 +155,7 @@ CALENDAR = Calendar(date(2011, 12, 1))
 FEED_CALENDAR = Calendar(date(2012, 4, 1))
 UNFINISHED_MONTH = CALENDAR.unfinished_month
 
+# What customers are scored on, and the histogram bins that leave out each measure's long tail.
 MEASURES = ("recency", "frequency", "revenue")
 CLUSTERS_PER_MEASURE = 4
 RFM_BINS = {"recency": Bins(10), "frequency": Bins(10, 1_000), "revenue": Bins(100, 10_000)}
@@ -165,6 +167,7 @@ QUARTERLY_CENTRES: Centres = {
     "revenue": (100.0, 500.0, 1500.0, 9000.0),
 }
 
+# The lifetime-value task: its holdout, model and tiers, and the revenue limits of its charts.
 LTV_STUDY = CALENDAR.ltv_study
 LTV_HOLDOUT = Holdout(share=0.05, seed=56)
 LTV_BOOSTING = Boosting(max_depth=5, learning_rate=0.1)
@@ -173,6 +176,7 @@ LTV_TRIM_QUANTILE = 0.99
 LTV_BINS = Bins(100, 10_000)
 LTV_CHART_LIMIT = 30_000
 
+# The next-purchase task: its holdout, models and classes, and the days that make a repeat buyer.
 NEXT_PURCHASE_STUDY = CALENDAR.next_purchase_study
 NEXT_PURCHASE_HOLDOUT = Holdout(share=0.2, seed=44)
 NEXT_PURCHASE_BOOSTING = Boosting(max_depth=3, learning_rate=0.1)

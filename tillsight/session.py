@@ -14,6 +14,8 @@ from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillsight.sources import files
+
 T = TypeVar("T")
 
 CONCURRENT_ACTIONS = 8
@@ -27,14 +29,14 @@ DEFAULT_SETTINGS = {
 
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """The running session, or a new one with `settings`.
+    """The running session or a new one, with `settings`.
 
-    What neither they nor `spark-submit` and Spark's configuration files say comes from
-    DEFAULT_SETTINGS. On a single machine, shuffles default to one partition per core.
+    In a new one, what neither they nor `spark-submit` and Spark's configuration files say comes
+    from DEFAULT_SETTINGS. On a single machine, shuffles default to one partition per core.
     """
-    if running := SparkSession.getActiveSession():
-        return running
     given = list((settings or {}).items())
+    if SparkSession.getActiveSession():
+        return SparkSession.builder.config(map=dict(given)).getOrCreate()
     # Spark's own configuration can be seen only once the JVM is up.
     SparkContext._ensure_initialized(conf=SparkConf().setAll(given))
     conf = SparkConf().setAll(given)
@@ -68,12 +70,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may go without the setting; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not folder:
         if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="tillsight-")
-    if context.getCheckpointDir() is None:
+    # Spark reads the setting only as it starts, but it may have been made since.
+    if not f"{in_use}/".startswith(f"{files.qualified(spark, folder)}/"):
         context.setCheckpointDir(folder)
     return folder
 
