@@ -26,7 +26,7 @@ BYLINE_CHARACTERS = 40
 def article_places(wrapper: Term, shape: str) -> list[int]:
     """The terms of a page's shape that hold its article, given the wrapper of its host."""
     page = align(wrapper, from_shape(shape))
-    body = _without_furniture(page, _weight(page))
+    body = _without_furniture(page, _own_weight(page))
     containers = [term for term in body.walk() if not _is_prose(term) or term is body]
     typical = _novelty(_paragraphs(max(containers, key=lambda term: _weight(*_paragraphs(term)))))
 
@@ -55,8 +55,8 @@ def _without_furniture(term: Term, page_weight: float) -> Term:
 
     def is_frame(child: Term) -> bool:
         tags = {inner.tag for inner in child.walk()}
-        share = _weight(child) / (page_weight or 1)
-        return "main" in tags or {"article", "h1"} <= tags or "h1" in tags and "p" in tags and share > 0.5
+        holds_most = {"h1", "p"} <= tags and _own_weight(child) > page_weight / 2
+        return "main" in tags or {"article", "h1"} <= tags or holds_most
 
     kept = [child for child in term.children if not is_furniture(child.label) or is_frame(child)]
     return term._replace(children=tuple([_without_furniture(child, page_weight) for child in kept]))
@@ -128,6 +128,11 @@ def _weight(*terms: Term) -> float:
     return sum((tally.characters - tally.linked) * tally.novelty for tally in tallies)
 
 
+def _own_weight(term: Term) -> float:
+    """The weight of just those slots that the page at hand fills."""
+    return _weight(*(inner for inner in term.walk() if inner.label == TEXT and inner.places))
+
+
 def _novelty(terms: Iterable[Term]) -> float:
     tallies = [term.tally for term in terms]
     characters = sum(tally.characters for tally in tallies)

@@ -103,21 +103,24 @@ def outline(root: Element) -> tuple[str, list[list[Element | Text]]]:
     matched: list[list[Element | Text]] = []
 
     def list_label(block: Element | Text) -> str | int:
+        """What an item of a list has in common with its neighbours. A mere link is no text."""
         if isinstance(block, Element) and len(block.children) == 1:
-            if isinstance(block.children[0], Text) and block.label.partition(" ")[0] in LIST_TAGS:
-                return block.label
+            (only,) = block.children
+            if isinstance(only, Text) and block.label.partition(" ")[0] in LIST_TAGS:
+                is_link = block.label == "li" and only.linked == len(only.text)
+                return "li link" if is_link else block.label
         return id(block)
 
-    def shape(run: list[Element | Text]) -> list:
+    def shape(label: str | int, run: list[Element | Text]) -> list:
         matched.append(run)
         if isinstance(run[0], Text):
             return [TEXT, False]
-        if len(run) > 1:
-            return [run[0].label, True, shape([item.children[0] for item in run])]
+        if isinstance(label, str):
+            return [label, len(run) > 1, shape(TEXT, [item.children[0] for item in run])]
         runs = groupby(run[0].children, list_label)
-        return [run[0].label, False, *[shape(list(blocks)) for _, blocks in runs]]
+        return [run[0].label, False, *[shape(key, list(blocks)) for key, blocks in runs]]
 
-    return json.dumps(shape([root]), separators=(",", ":")), matched
+    return json.dumps(shape(id(root), [root]), separators=(",", ":")), matched
 
 
 def from_shape(shape: str, tallies: Iterable[Tally] | None = None) -> Term:
