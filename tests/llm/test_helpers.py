@@ -55,12 +55,13 @@ def test_a_hot_key_is_spread_over_tasks(spark, many_partitions):
 def test_a_passage_in_every_document_loads_no_bucket(spark):
     docs = invented.numbered(spark, ["w " * 13] * 3_000)
 
-    def report(holdings: census.Holdings) -> pa.Table:
-        return pa.table({"held": [len(holdings.keys)], "first": [np.sum(~holdings.seen_earlier)]})
+    def report(holdings: census.Holdings) -> tuple[np.ndarray, np.ndarray]:
+        """The size of the bucket, negative for the document that is first."""
+        return np.where(holdings.seen_earlier, 1, -1) * len(holdings.keys), holdings.doc_ids
 
-    anchors = AnchorCover.for_window(13).anchors
-    held, first = zip(*tuples(census.take_census(docs, 30, anchors, report, "held long, first long")))
-    assert sum(held) == 3_000 and max(held) < 200 and sum(first) == 1
+    found = census.take_census(docs, 30, AnchorCover.for_window(13).anchors, report)
+    first, *later = (size for _, (size,) in tuples(found, "id", "found"))
+    assert first < 0 < min(later) and len(later) == 2_999 and max(later) < 200
 
 
 def test_a_sample_is_bounded_and_independent_of_partitions(spark):

@@ -2,7 +2,8 @@
 
 One Spark row per fingerprint would be several times the size of the text. Tasks therefore hash
 their fingerprints into buckets and send one row of arrays per bucket. The number of buckets
-follows the size of the corpus, so a bucket always fits into memory.
+follows the size of the corpus, so a bucket always fits into memory. What the buckets find travels
+back in the same way, in buckets of documents.
 
 A fingerprint that many documents of one batch share is *crowded*. Only the first of them is sent
 to its bucket. That the others are neither alone nor first is known already, so they are spread
@@ -20,21 +21,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.arrays import changes, order_by, runs, scramble, slices
+from tillsight.llm.arrays import changes, lists, order_by, runs, scramble, slices
 from tillsight.llm.groups import shuffle_partitions
 
 TEXT_BYTES_PER_BUCKET = 8 * 2**20
 CROWD = 4
 
 PLAIN, FIRST_OF_CROWD, LATER_IN_CROWD = range(3)
-PACKETS = "bucket long, keys binary, doc_ids binary, marks binary"
+REPLIES = "bucket long, keys binary, doc_ids binary"
+PACKETS = f"{REPLIES}, marks binary"
 
 
 class Fingerprints(NamedTuple):
     """Occurrences of word sequences. `keys` and `routes` are independent hashes of the words.
 
-    The route picks the bucket, so two sequences are confused only if their 64-bit keys collide
-    within one batch or bucket. That chance does not grow with the corpus.
+    The 64-bit route tells sequences apart within a batch and picks their bucket, where the key
+    takes over. The chance that one is confused with another thus does not grow with the corpus.
     """
 
     keys: np.ndarray
@@ -45,11 +47,7 @@ class Fingerprints(NamedTuple):
 class Holdings:
     """The distinct pairs of key and document in one bucket, ordered by both."""
 
-    def __init__(self, packets: pa.Table) -> None:
-        keys, doc_ids, marks = (
-            np.frombuffer(b"".join(packets[name].to_pylist()), kind)
-            for name, kind in (("keys", np.int64), ("doc_ids", np.int64), ("marks", np.int8))
-        )
+    def __init__(self, keys: np.ndarray, doc_ids: np.ndarray, marks: np.ndarray) -> None:
         order = order_by(keys, doc_ids)
         keys, doc_ids, marks = keys[order], doc_ids[order], marks[order]
         key_number = np.cumsum(changes(keys))
@@ -75,47 +73,72 @@ def take_census(
     docs: DataFrame,
     buckets: int,
     fingerprint: Callable[[pa.RecordBatch], Fingerprints],
-    report: Callable[[Holdings], pa.Table],
-    schema: str,
+    report: Callable[[Holdings], tuple[np.ndarray, np.ndarray]],
+    key_type: type[np.signedinteger] = np.int64,
 ) -> DataFrame:
-    """Bring equal fingerprints of `docs` together, and return what `report` makes of each bucket."""
+    """Bring equal fingerprints of `docs` together, and tell each document what was found.
+
+    From each bucket, `report` picks pairs of a key and the document to send it to. The result has
+    each such `id` with the distinct keys `found` for it, and the `counts` of how often.
+    """
+    key_name = {np.int32: "int", np.int64: "long"}[key_type]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["text"]):
-                yield _packets(fingerprint(batch[part]), buckets)
-
-    def receive(packets: pa.Table) -> pa.Table:
-        return report(Holdings(packets))
+                keys, routes, doc_ids, marks = _marked(fingerprint(batch[part]))
+                keys = keys.astype(key_type)
+                yield _packets(routes, buckets, keys=keys, doc_ids=doc_ids, marks=marks)
+
+    def reply(packets: pa.Table) -> pa.Table:
+        keys, doc_ids = report(Holdings(*_contents(packets, key_type, np.int64, np.int8)))
+        return pa.table(_packets(scramble(doc_ids), buckets, keys=keys, doc_ids=doc_ids))
+
+    def gather(packets: pa.Table) -> pa.Table:
+        keys, doc_ids = _contents(packets, key_type, np.int64)
+        order = np.lexsort((keys, doc_ids))
+        distinct, counts = runs(keys[order], doc_ids[order])
+        keys, doc_ids = keys[order[distinct]], doc_ids[order[distinct]]
+        starts, _ = runs(doc_ids)
+        found, counts = lists(keys, starts), lists(counts.astype(np.int32), starts)
+        return pa.table({"id": doc_ids[starts], "found": found, "counts": counts})
 
     # In a fixed order, a task that is run again finds the same crowds and sends the same packets.
     packets = docs.sortWithinPartitions("doc_id", "text").mapInArrow(send, PACKETS)
-    return packets.groupBy("bucket").applyInArrow(receive, schema)
-
-
-def _packets(found: Fingerprints, buckets: int) -> pa.RecordBatch:
-    order = order_by(found.keys, found.doc_ids)
-    order = order[changes(found.keys[order], found.doc_ids[order])]
-    starts, holders = runs(found.keys[order])
-    marks = np.full(len(found.keys), PLAIN, np.int8)
+    replies = packets.groupBy("bucket").applyInArrow(reply, REPLIES)
+    schema = f"id long, found array<{key_name}>, counts array<int>"
+    return replies.groupBy("bucket").applyInArrow(gather, schema)
+
+
+def _marked(found: Fingerprints) -> tuple[np.ndarray, ...]:
+    """Each document's distinct fingerprints with their marks; those later in a crowd are rerouted."""
+    keys, routes, doc_ids = found.keys, found.routes.astype(np.uint64), found.doc_ids
+    order = order_by(routes, doc_ids)
+    order = order[changes(routes[order], doc_ids[order])]
+    starts, holders = runs(routes[order])
+    marks = np.full(len(keys), PLAIN, np.int8)
     marks[order[np.repeat(holders > CROWD, holders)]] = LATER_IN_CROWD
     marks[order[starts[holders > CROWD]]] = FIRST_OF_CROWD
+    spread = marks == LATER_IN_CROWD
+    routes[spread] = scramble(doc_ids[spread])
 
-    routes, spread = found.routes.astype(np.uint64), marks == LATER_IN_CROWD
-    routes[spread] = scramble(found.doc_ids[spread])
+    # The documents stay in order, which lets the shuffle compress their ids.
+    distinct = np.zeros(len(keys), bool)
+    distinct[order] = True
+    return keys[distinct], routes[distinct], doc_ids[distinct].astype(np.int64), marks[distinct]
+
+
+def _packets(routes: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.RecordBatch:
     bucket = (routes % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-    # Within a packet the documents stay in order, which lets the shuffle compress their ids.
-    order = np.sort(order)
-    order = order[np.argsort(bucket[order], kind="stable")]
+    order = np.argsort(bucket, kind="stable")
     starts, _ = runs(bucket[order])
-    return pa.record_batch(
-        {
-            "bucket": bucket[order[starts]].astype(np.int64),
-            "keys": _cut(found.keys[order], starts),
-            "doc_ids": _cut(found.doc_ids[order].astype(np.int64), starts),
-            "marks": _cut(marks[order], starts),
-        }
-    )
+    contents = {name: _cut(values[order], starts) for name, values in columns.items()}
+    return pa.record_batch({"bucket": bucket[order[starts]].astype(np.int64), **contents})
+
+
+def _contents(packets: pa.Table, *types: type) -> list[np.ndarray]:
+    columns = packets.drop_columns("bucket").columns
+    return [np.frombuffer(b"".join(parts.to_pylist()), kind) for parts, kind in zip(columns, types)]
 
 
 def _cut(values: np.ndarray, starts: np.ndarray) -> pa.Array:

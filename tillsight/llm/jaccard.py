@@ -105,17 +105,14 @@ class JaccardJoin:
     def _shared_tokens(self, texts: DataFrame, shingle_words: int) -> DataFrame:
         """The weighted tokens of the representatives that share enough shingles to have a match."""
         shingles = partial(_shingles, length=shingle_words)
-        schema = "id long, token long, weight long"
-        found = take_census(texts, bucket_count(texts), shingles, _weighted_tokens, schema)
+        found = take_census(texts, bucket_count(texts), shingles, _tokens)
         sizes = self._members.where(F.col("doc_id") == F.col("id"))
+        shared = F.aggregate("counts", F.lit(0).cast("long"), lambda total, count: total + count)
         return (
-            found.repartition("id")
-            .groupBy("id", "token")
-            .agg(F.sum("weight").alias("weight"))
-            .join(sizes.select("id", F.col("n_shingles").alias("size")), "id")
-            .withColumn("remaining", F.sum("weight").over(Window.partitionBy("id")))
+            found.join(sizes.select("id", F.col("n_shingles").alias("size")), "id")
+            .withColumn("remaining", shared)
             .where(self._enough_remains())
-            .drop("remaining")
+            .select("id", "size", F.inline(F.arrays_zip("found", "counts")).alias("token", "weight"))
         )
 
     def _ordered_sets(self, tokens: DataFrame) -> DataFrame:
@@ -255,16 +252,12 @@ def _digests(docs: pa.RecordBatch, shingle_words: int) -> pa.RecordBatch:
     return pa.record_batch({"doc_id": docs["doc_id"], **sums})
 
 
-def _weighted_tokens(holdings: Holdings) -> pa.Table:
-    """Name each shared shingle after its holders. A crowded one, whose holders lie apart, is its key."""
+def _tokens(holdings: Holdings) -> tuple[np.ndarray, np.ndarray]:
+    """Name each shared shingle after its holders, or after itself if they lie apart in a crowd."""
     keys, doc_ids = holdings.keys[holdings.shared], holdings.doc_ids[holdings.shared]
     starts, counts = runs(keys)
     holders = np.repeat(np.add.reduceat(scramble(doc_ids), starts), counts).view(np.int64)
-    tokens = np.where(holdings.crowded[holdings.shared], keys, holders)
-    order = np.lexsort((doc_ids, tokens))
-    starts, weights = runs(tokens[order], doc_ids[order])
-    first = order[starts]
-    return pa.table({"id": doc_ids[first], "token": tokens[first], "weight": weights})
+    return np.where(holdings.crowded[holdings.shared], keys, holders), doc_ids
 
 
 def _seated_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, bool, OrderedSet]]:

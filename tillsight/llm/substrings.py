@@ -41,7 +41,6 @@ DIFFERENCE_COVERS = {
     57: (0, 1, 3, 13, 32, 36, 43, 52),
 }
 
-FOUND = "id long, found array<long>"
 CUT_FIELDS = {
     "text": "string",
     "n_words": "long",
@@ -63,20 +62,17 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     """
     cover = AnchorCover.for_window(window)
     buckets = bucket_count(docs)
-    known = F.col("doc_id").isNotNull()
-
-    def census(rows: DataFrame, fingerprint, report) -> DataFrame:
-        found = take_census(rows, buckets, fingerprint, report, FOUND).repartition("id")
-        return found.groupBy("id").agg(F.flatten(F.collect_list("found")).alias("found"))
 
     # Both joins take the whole of `rows`, so that Spark shuffles the texts only once.
     spread_id = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
     rows = docs.select(spread_id.alias("id"), F.struct("*").alias("row"))
     own = F.when(F.col("row.doc_id").isNotNull(), F.col("found")).alias("found")
 
-    anchors = census(docs.where(known).select("doc_id", "text"), cover.anchors, _shared)
+    # An anchor that only seems shared is merely extended in vain, so short keys will do.
+    texts = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
+    anchors = take_census(texts, buckets, cover.anchors, _shared, np.int32)
     anchored = rows.join(anchors, "id").select(F.col("id").alias("doc_id"), "row.text", own, "row")
-    repeats = census(anchored, cover.extensions, _seen_earlier)
+    repeats = take_census(anchored, buckets, cover.extensions, _seen_earlier)
 
     @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in CUT_FIELDS.items()))
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -155,8 +151,9 @@ def _among(words: Words, starts: np.ndarray, length: int, found: pa.ListArray) -
     """The `starts` from which `length` words have one of the keys `found` for their own text."""
     salts = scramble(np.arange(len(found))).view(np.int64)
     counts = pc.list_value_length(found).fill_null(0).to_numpy()
-    wanted = found.flatten().to_numpy() ^ np.repeat(salts, counts)
-    present = words.windows(starts, length) ^ salts[words.text[starts]]
+    keys = found.flatten().to_numpy()
+    wanted = keys ^ np.repeat(salts, counts)
+    present = words.windows(starts, length).astype(keys.dtype) ^ salts[words.text[starts]]
     return starts[pc.is_in(present, pa.array(wanted)).to_numpy(zero_copy_only=False)]
 
 
@@ -175,16 +172,9 @@ def _without(words: Words, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.string(), len(words.counts), buffers)
 
 
-def _shared(holdings: Holdings) -> pa.Table:
-    return _by_document(holdings, holdings.shared)
-
-
-def _seen_earlier(holdings: Holdings) -> pa.Table:
-    return _by_document(holdings, holdings.seen_earlier)
+def _shared(holdings: Holdings) -> tuple[np.ndarray, np.ndarray]:
+    return holdings.keys[holdings.shared], holdings.doc_ids[holdings.shared]
 
 
-def _by_document(holdings: Holdings, chosen: np.ndarray) -> pa.Table:
-    keys, doc_ids = holdings.keys[chosen], holdings.doc_ids[chosen]
-    order = np.argsort(doc_ids)
-    starts, _ = runs(doc_ids[order])
-    return pa.table({"id": doc_ids[order[starts]], "found": lists(keys[order], starts)})
+def _seen_earlier(holdings: Holdings) -> tuple[np.ndarray, np.ndarray]:
+    return holdings.keys[holdings.seen_earlier], holdings.doc_ids[holdings.seen_earlier]
