@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from tillsight.llm.arrays import changes, lists, order_by, runs, scramble, slices
 from tillsight.llm.groups import shuffle_partitions
 
-TEXT_BYTES_PER_BUCKET = 8 * 2**20
+# The text behind one bucket. More would strain a task, and less would fill packets too thinly.
+MOST_BUCKET_BYTES, LEAST_BUCKET_BYTES = 8 * 2**20, 2**20
 CROWD = 4
 
 PLAIN, FIRST_OF_CROWD, LATER_IN_CROWD = range(3)
@@ -64,9 +65,11 @@ class Holdings:
 
 
 def bucket_count(docs: DataFrame) -> int:
-    """Enough buckets for one fingerprint per word of `docs`, and to occupy every partition."""
+    """Enough buckets for one fingerprint per word of `docs`, and if worthwhile for every task."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return max(math.ceil(size / TEXT_BYTES_PER_BUCKET), 2 * shuffle_partitions(docs))
+    worthwhile = min(2 * shuffle_partitions(docs), math.ceil(size / LEAST_BUCKET_BYTES))
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(size / MOST_BUCKET_BYTES), worthwhile, cores)
 
 
 def take_census(
