@@ -25,23 +25,25 @@ def turned(vectors: np.ndarray, cosine: float, random) -> np.ndarray:
     return cosine * vectors + math.sqrt(1 - cosine**2) * other
 
 
-def test_rotation_balances_the_bits_and_lowers_the_quantisation_error():
+def test_rotation_balances_the_bits_and_finds_a_hidden_cube():
     random = np.random.default_rng(0)
-    sample = unit_rows(random.normal(size=(2_000, 16)) * np.geomspace(1, 0.05, 16) + 0.3)
+    corners = random.choice([-1, 1], (2_000, 8)) + random.normal(0.3, 0.1, (2_000, 8))
+    hidden = np.linalg.qr(random.normal(size=(8, 8)))[0]
+    sample = unit_rows(corners) @ hidden
     quantiser = Quantiser.fit(sample, random)
     assert np.abs(quantiser.bits(sample).mean(axis=0) - 0.5).max() < 0.1
-    centred, rotation = sample - quantiser.centre, quantiser.planes[:, :16]
-    assert rotation.T @ rotation == pytest.approx(np.eye(16))
-    unlearned = np.linalg.qr(random.normal(size=(16, 16)))[0]
-    assert np.abs(centred @ rotation).sum() > 1.03 * np.abs(centred @ unlearned).sum()
+    centred, rotations = sample - quantiser.centre, np.hsplit(quantiser.planes, 32)
+    assert all(rotation.T @ rotation == pytest.approx(np.eye(8)) for rotation in rotations)
+    closeness = np.median([np.abs(centred @ rotation).sum() for rotation in rotations])
+    assert closeness > 0.99 * np.abs(centred @ hidden.T).sum()
 
 
 @pytest.mark.parametrize("rows", [10**3, 10**6, 10**10])
 def test_tables_reach_their_recall_at_any_size(rows):
     random = np.random.default_rng(1)
-    sample, unseen = (unit_rows(random.normal(size=(2_000, 64))) for _ in range(2))
+    sample, probes, unseen = (unit_rows(random.normal(size=(2_000, 64))) for _ in range(3))
     quantiser = Quantiser.fit(sample, random)
-    tables = HammingTables.plan(distances_at(0.9, sample, quantiser, random), rows, 0.99, random)
+    tables = HammingTables.plan(distances_at(0.9, probes, quantiser, random), rows, 0.99, random)
     a, b = quantiser.bits(unseen), quantiser.bits(turned(unseen, 0.9, random))
     found = (tables.keys(a) == tables.keys(b)).any(axis=1) & ((a != b).sum(axis=1) <= tables.radius)
     assert found.mean() >= 0.97

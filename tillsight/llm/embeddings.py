@@ -110,8 +110,10 @@ def _fit_index(
     units = np.ones((1, 1))
     if len(sample):
         units = _units(sample, pc.mode(sample.value_lengths())[0]["mode"].as_py())
-    quantiser = Quantiser.fit(units, random)
-    distances = distances_at(threshold, units, quantiser, random)
+    # The rotation keeps its own sample clear of the planes, so recall is judged on other vectors.
+    unseen, learned = np.split(units, [len(units) // 4])
+    quantiser = Quantiser.fit(learned, random)
+    distances = distances_at(threshold, unseen if len(unseen) else units, quantiser, random)
     return quantiser, HammingTables.plan(distances, rows, recall, random)
 
 
