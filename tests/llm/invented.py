@@ -64,7 +64,9 @@ def prose(seed: int, count: int = 80, language: str = "en") -> str:
 def junk(seed: int, count: int = 80) -> str:
     """Prose that is deliberately spoilt in one of three ways."""
     words = prose(seed, count).split()
-    spoilt = ("### ".join(words), "!! ".join(words).upper(), " | ".join(w for w in words if len(w) > 4))
+    spoilt = (
+        "### ".join(words), "!! ".join(words).upper(), " | ".join(w for w in words if len(w) > 4)
+    )
     return spoilt[seed % 3]
 
 

@@ -18,7 +18,9 @@ from tillsight.llm import bpe
 from tillsight.llm.token_automaton import TokenAutomaton
 from tillsight.session import small_table
 
-PIECES = [*" \n\t'sStrevmld1!é中🙂\xa0\x1c\x85", "  ", "'re", "'ll", "<|endoftext|>", "<|", "the", "---"]
+PIECES = [
+    *" \n\t'sStrevmld1!é中🙂\xa0\x1c\x85", "  ", "'re", "'ll", "<|endoftext|>", "<|", "the", "---"
+]
 
 
 @pytest.fixture(scope="module")
@@ -82,7 +84,9 @@ def test_odd_and_long_rows_make_the_round_trip(spark, tokenizer, expected_ids):
 def test_unknown_ids_spell_nothing_and_broken_bytes_are_replaced(spark, tokenizer, expected_ids):
     half_a_character = expected_ids("🙂")[:1]
     lists = [None, [], [None, -1, 10**6, *expected_ids("ok")], half_a_character]
-    decoded = bpe.decode(small_table(spark, enumerate(lists), "n int, token_ids array<int>"), tokenizer)
+    decoded = bpe.decode(
+        small_table(spark, enumerate(lists), "n int, token_ids array<int>"), tokenizer
+    )
     assert [text for _, text in tuples(decoded, "n", "decoded")] == ["", "", "ok", "�"]
     assert tuples(bpe.encode_with_checksums(invented.frame(spark, []), tokenizer)) == []
 

@@ -53,12 +53,16 @@ def test_tables_reach_their_recall_at_any_size(rows):
 def test_pairs_just_above_the_threshold_are_found_and_none_below(spark, offset):
     random = np.random.default_rng(2)
     base = unit_rows(random.normal(size=(1_200, 48)) + offset)
-    vectors = np.vstack([base, turned(base[:800], 0.901, random), turned(base[800:], 0.899, random)])
+    vectors = np.vstack(
+        [base, turned(base[:800], 0.901, random), turned(base[800:], 0.899, random)]
+    )
     links = brute_force.cosine_links(vectors)
     degrees = Counter(end for link in links for end in link)
     groups = brute_force.components(range(len(vectors)), links)
 
-    rows = rows_of(near_duplicate_vectors(table(spark, enumerate(vectors.tolist())), sample_rows=500))
+    rows = rows_of(
+        near_duplicate_vectors(table(spark, enumerate(vectors.tolist())), sample_rows=500)
+    )
     assert all(row["n_links"] <= degrees[row["vec_id"]] for row in rows)
     assert all(groups[row["component_id"]] == groups[row["vec_id"]] for row in rows)
     assert sum(row["n_links"] for row in rows) >= 0.97 * degrees.total()
@@ -71,7 +75,9 @@ def test_large_groups_are_counted_exactly_across_small_blocks(spark):
     for _ in range(12):
         chain.append(turned(chain[-1], 0.945, random))
     near = turned(np.tile(base[0], (150, 1)), 0.99, random)
-    vectors = random.permutation(np.vstack([base, near, near[:20], np.tile(base[1], (90, 1)), *chain]))
+    vectors = random.permutation(
+        np.vstack([base, near, near[:20], np.tile(base[1], (90, 1)), *chain])
+    )
     links = brute_force.cosine_links(vectors)
     degrees = Counter(end for link in links for end in link)
     groups = brute_force.components(range(len(vectors)), links)
@@ -81,7 +87,9 @@ def test_large_groups_are_counted_exactly_across_small_blocks(spark):
 
 def test_odd_vectors_link_with_nothing_and_the_threshold_itself_links(spark):
     unusable = [None, [], [0.0] * 4, [1.0, None, 0, 0], [math.nan, 1, 1, 1], [math.inf, 0, 0, 0]]
-    alone = [*enumerate(unusable * 2), (20, [1.0, 0]), (21, [1.0, 0, 0, 0, 0]), (22, [-1.0, 0, 0, 0])]
+    alone = [
+        *enumerate(unusable * 2), (20, [1.0, 0]), (21, [1.0, 0, 0, 0, 0]), (22, [-1.0, 0, 0, 0])
+    ]
     linked = [(30, [1.0, 0, 0, 0]), (31, [9.0, 3, 3, 1]), (32, [2.0**900, 0, 0, 0])]
     rows = table(spark, [*alone, *linked, linked[0], (None, [1.0, 0, 0, 0])])
     expected = [(n, 0, n, True) for n, _ in alone] + [(n, 2, 30, n == 30) for n, _ in linked]

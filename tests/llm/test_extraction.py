@@ -27,9 +27,11 @@ LAYOUTS = {
     "opaque": "<div class=q1>{menu}</div><div class=q2><p>{notice}</p></div><div class=q3>{title}"
     "<div class=q4>{body}<div class=q5>{ad}</div></div><div class=q6>{comments}</div></div>"
     "<div class=q7><p>{teaser}</p>{menu}</div>",
-    "inset": "<div class=k1>{title}{body}<p class=k2>{notice}</p>{menu}<div class=k3>{comments}</div></div>",
+    "inset": "<div class=k1>{title}{body}<p class=k2>{notice}</p>{menu}"
+    "<div class=k3>{comments}</div></div>",
     "bare": "<div>{menu}</div><div><p>{notice}</p></div><div>{title}{body}</div><div>{ad}</div>",
-    "table": "<table><tr><td>{notice}<tr><td>{menu}<td>{title}{body}<td>{ad}<tr><td>{notice}</table>",
+    "table": "<table><tr><td>{notice}<tr><td>{menu}<td>{title}{body}<td>{ad}"
+    "<tr><td>{notice}</table>",
     "form": "<form id=all><div>{menu}</div><div class=t>{title}{body}</div><p>{notice}</p></form>",
 }
 
@@ -39,16 +41,20 @@ def site_page(layout: str, number: int) -> tuple[str, str]:
     chance = random.Random(number)
     tags = chance.choices(["p", "p", "p", "h2", "blockquote", "li"], k=chance.randint(0, 7))
     blocks = [(tag, prose(chance.random(), chance.randint(20, 60))) for tag in ["p", *tags]]
+    links = "".join(f"<li><a href=/>{prose(n, 2)}</a>" for n in range(3 + number % 4))
     parts = {
         "n": number,
         "title": f"<h1>Title {number}</h1>",
-        "body": "\n".join(f"<ul><li>{t}</ul>" if tag == "li" else f"<{tag}>{t}</{tag}>" for tag, t in blocks),
-        "menu": "<ul>" + "".join(f"<li><a href=/>{prose(n, 2)}</a>" for n in range(3 + number % 4)) + "</ul>",
+        "body": "\n".join(
+            f"<ul><li>{t}</ul>" if tag == "li" else f"<{tag}>{t}</{tag}>" for tag, t in blocks
+        ),
+        "menu": f"<ul>{links}</ul>",
         "notice": prose(-1, 150),
         "ad": prose(number % 3, 25),
         "teaser": prose(chance.random(), 15),
         "comments": "".join(
-            f"<div class=z><div>user{chance.random()}</div><p>{prose(chance.random(), 50)}</p></div>"
+            f"<div class=z><div>user{chance.random()}</div>"
+            f"<p>{prose(chance.random(), 50)}</p></div>"
             for _ in range(number % 5)
         ),
     }
@@ -87,8 +93,14 @@ def test_mismatches_become_slots_options_and_repeats(pages, expression):
     ("html", "text"),
     [
         ("<P>a<b>b</b>\n c<br>d &amp;amp; &#x1F642;&eacute;&nbsp;e", "ab c d &amp; 🙂é e"),
-        ("<p title='a>b'>1 < 2<!-- <p>x --><script>y='</p>'</script><style>z</style> ok", "1 < 2 ok"),
-        ("<article>a<span class=ad>x<span>y</span>z</span>b<p hidden>x</p></div>c<a href='", "a b c"),
+        (
+            "<p title='a>b'>1 < 2<!-- <p>x --><script>y='</p>'</script><style>z</style> ok",
+            "1 < 2 ok",
+        ),
+        (
+            "<article>a<span class=ad>x<span>y</span>z</span>b<p hidden>x</p></div>c<a href='",
+            "a b c",
+        ),
         ("<title>t</title><nav>menu</nav><article></article><div>other</div>", ""),
         ("<div>" * 5_000 + "deep", "deep"),
         ("no markup", "no markup"),
@@ -119,7 +131,12 @@ def test_a_host_may_use_several_layouts():
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.sampled_from("<div> </div> <p> <li> <h1> <article> </p> a b".split())), min_size=1))
+@given(
+    st.lists(
+        st.lists(st.sampled_from("<div> </div> <p> <li> <h1> <article> </p> a b".split())),
+        min_size=1,
+    )
+)
 def test_alignment_loses_no_text_and_no_term(tokens):
     pages = ["".join(page) for page in tokens]
     wrapper = wrappers.from_json(wrappers.to_json(wrapper_of(*pages)))
@@ -127,7 +144,9 @@ def test_alignment_loses_no_text_and_no_term(tokens):
     assert sum(term.tally.characters for term in wrapper.walk()) == characters
     shape, runs = wrappers.outline(markup.parse(pages[0]))
     aligned = wrappers.align(wrapper, wrappers.from_shape(shape))
-    assert sorted(place for term in aligned.walk() for place in term.places) == list(range(len(runs)))
+    assert sorted(
+        place for term in aligned.walk() for place in term.places
+    ) == list(range(len(runs)))
     assert len(articles_of(*pages)) == len(pages)
 
 

@@ -43,7 +43,9 @@ def test_components_of_chains_stars_and_random_links(spark, links_per_task):
 
 
 def test_a_hot_key_is_spread_over_tasks(spark, many_partitions):
-    rows = spark.range(8_000).withColumn("key", F.when(F.col("id") % 4 == 0, F.col("id")).otherwise(1))
+    rows = spark.range(8_000).withColumn(
+        "key", F.when(F.col("id") % 4 == 0, F.col("id")).otherwise(1)
+    )
     counted = groups.with_group_values(rows, ["key"], "id", size=F.count("*"))
     assert tuples(counted.groupBy("size").count()) == [(1, 2_000), (6_000, 6_000)]
     joined = groups.spread_join(rows, spark.range(1, 2).toDF("key"), ["key"], "id")
@@ -70,6 +72,8 @@ def test_a_sample_is_bounded_and_independent_of_partitions(spark):
 
 
 def test_hosts_are_found_in_odd_addresses(spark):
-    hosts = {"HTTP://me:x@A.Example.org.:80/b?c": "a.example.org", "b.org/x": "b.org", "/x": "", None: ""}
+    hosts = {
+        "HTTP://me:x@A.Example.org.:80/b?c": "a.example.org", "b.org/x": "b.org", "/x": "", None: ""
+    }
     urls = small_table(spark, zip(hosts), "url string")
     assert dict(urls.select("url", host_of("url")).collect()) == hosts

@@ -24,7 +24,9 @@ def test_a_tree_finds_exactly_the_similar_sets(drawn, threshold):
         weights = {token: token % 3 + 1 for token in sorted(tokens)}
         elements[number] = {(token, part) for token in tokens for part in range(weights[token])}
         elements[number] |= {("own", number, part) for part in range(private)}
-        stored.append(OrderedSet(number, number, len(elements[number]), [*weights], [*weights.values()]))
+        stored.append(
+            OrderedSet(number, number, len(elements[number]), [*weights], [*weights.values()])
+        )
     expected = brute_force.jaccard_links(elements, threshold)
 
     tree = PrefixTree(stored, threshold)
@@ -49,7 +51,9 @@ def tangled_texts() -> list[str | None]:
     return texts
 
 
-@pytest.mark.parametrize(("threshold", "length", "per_tile"), [(0.75, 5, 512), (0.75, 5, 4), (0.5, 2, 9)])
+@pytest.mark.parametrize(
+    ("threshold", "length", "per_tile"), [(0.75, 5, 512), (0.75, 5, 4), (0.5, 2, 9)]
+)
 def test_groups_and_pairs_match_brute_force(spark, threshold, length, per_tile):
     texts = tangled_texts()
     sets = {doc_id: brute_force.shingles(text, length) for doc_id, text in enumerate(texts)}

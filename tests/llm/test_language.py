@@ -20,7 +20,9 @@ def page(host: str | None, text: str, declared: str = "") -> dict:
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [document(n, prose(n, 60, LANGUAGES[n % 3]), lang=LANGUAGES[n % 3]) for n in range(90)]
-    return language.train(invented.frame(spark, [*rows, document(1, None), document(2, "a", lang=None)]))
+    return language.train(
+        invented.frame(spark, [*rows, document(1, None), document(2, "a", lang=None)])
+    )
 
 
 def test_context_decides_where_the_text_cannot_but_never_overrules_a_clear_text(spark, model):
@@ -45,7 +47,9 @@ def test_context_decides_where_the_text_cannot_but_never_overrules_a_clear_text(
 
 
 def test_a_declaration_that_all_templates_make_is_not_believed(spark, model):
-    rows = [page(f"{n}.com", prose(n, 30, ("de", "de", "de", "en")[n % 4]), "en") for n in range(200)]
+    rows = [
+        page(f"{n}.com", prose(n, 30, ("de", "de", "de", "en")[n % 4]), "en") for n in range(200)
+    ]
     pages = invented.frame(spark, [*rows, page("new.com", "", "en") | {"page_id": 1}], PAGES)
     found = language.identify(language.page_evidence(pages), model)
     assert tuples(found.where("page_id = 1"), "language") == [("de",)]
@@ -62,7 +66,9 @@ def test_odd_and_repeated_rows_all_get_a_language(spark, model):
 
 
 def test_empty_tables(spark, model):
-    assert tuples(language.identify(language.page_evidence(invented.frame(spark, [], PAGES)), model)) == []
+    assert tuples(
+        language.identify(language.page_evidence(invented.frame(spark, [], PAGES)), model)
+    ) == []
     pages = language.page_evidence(invented.frame(spark, [page("a.de", "text")], PAGES))
     untrained = language.train(invented.frame(spark, []))
     assert tuples(language.identify(pages, untrained), "language") == [("und",)]

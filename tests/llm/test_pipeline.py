@@ -24,7 +24,9 @@ def data_folder(tmp_path_factory):
     documents = pa.Table.from_pylist(CLEAN + JUNK + COPIES + QUOTING, DOCUMENTS)
     labelled = [*range(40), *range(100, 120)]
     pq.write_table(documents, folder / "documents.parquet")
-    pq.write_table(pa.table({"doc_id": labelled, "quality": [1] * 40 + [0] * 20}), folder / "labels.parquet")
+    pq.write_table(
+        pa.table({"doc_id": labelled, "quality": [1] * 40 + [0] * 20}), folder / "labels.parquet"
+    )
     return str(folder)
 
 

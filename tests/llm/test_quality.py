@@ -20,12 +20,14 @@ def labels_of(spark, pairs):
 def test_statistics_of_odd_and_long_texts_match_brute_force(spark):
     texts = [*ODD_TEXTS, "a b c", "a a a a", "a b c x a b c y a b", prose(1, 120_000), junk(0)]
     rows = [document(n or None, text, None, None) for n, text in enumerate(texts)] * 2
-    judged = rows_of(quality_rules.assess(invented.with_clashing_columns(invented.frame(spark, rows))))
+    judged = rows_of(
+        quality_rules.assess(invented.with_clashing_columns(invented.frame(spark, rows)))
+    )
     assert len(judged) == len(rows)
     for row in judged:
         expected = brute_force.text_statistics(texts[row["doc_id"] or 0])
         assert {name: row[name] for name in expected} == expected
-        assert row["words"] == "extra" and row["kept"] in ((False,) if row["base_failed"] else (False, True))
+        assert row["words"] == "extra" and not (row["kept"] and row["base_failed"])
 
 
 @pytest.mark.parametrize("spoilt", [0, 60])
@@ -56,24 +58,34 @@ def test_the_classifier_is_right_on_held_out_documents_and_repeatable(spark):
     model = classifier.train(docs, labels, QUICK)
     scored = tuples(classifier.score(docs.where("doc_id >= 250"), model), "doc_id", "predicted")
     assert scored == [(n, int(n % 4 > 0)) for n in range(250, 400)]
-    assert np.array_equal(classifier.train(docs.repartition(5), labels, QUICK).vectors, model.vectors)
+    assert np.array_equal(
+        classifier.train(docs.repartition(5), labels, QUICK).vectors, model.vectors
+    )
 
 
 def test_training_reads_no_more_than_its_bounds(spark, monkeypatch):
     monkeypatch.setattr(classifier.SubwordModel, "fit", lambda texts, *_: len(texts))
-    docs, labels = invented.numbered(spark, ["ten bytes."] * 90), labels_of(spark, enumerate([1] * 90))
+    docs, labels = invented.numbered(
+        spark, ["ten bytes."] * 90
+    ), labels_of(spark, enumerate([1] * 90))
     assert classifier.train(docs, labels, classifier.Training(sample_rows=20)) == 20
     assert classifier.train(docs, labels, classifier.Training(sample_bytes=75)) == 7
 
 
 def test_odd_texts_and_labels_all_get_a_score(spark):
-    rows = [document(n or None, text, None, None) for n, text in enumerate([prose(0), *ODD_TEXTS])] * 2
+    rows = [
+        document(n or None, text, None, None) for n, text in enumerate([prose(0), *ODD_TEXTS])
+    ] * 2
     docs = invented.with_clashing_columns(invented.frame(spark, rows))
-    labels = labels_of(spark, [(None, 1), (1, 0), (2, None), (3, 7), (4, 1), (4, 0), (5, 1), (99, 1)])
+    labels = labels_of(
+        spark, [(None, 1), (1, 0), (2, None), (3, 7), (4, 1), (4, 0), (5, 1), (99, 1)]
+    )
     scored = rows_of(classifier.score(docs, classifier.train(docs, labels, QUICK)))
     scores = {row["text"]: row["score"] for row in scored}
     assert len(scored) == len(rows) and scores[None] == scores[""]
-    assert all(0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.3) for row in scored)
+    assert all(
+        0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.3) for row in scored
+    )
 
 
 def test_features_are_words_pairs_and_ngrams_within_words():

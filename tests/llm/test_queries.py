@@ -42,7 +42,9 @@ def test_query_equals_its_sql_after_executors_are_lost(spark, sample_folder, que
 
 
 @pytest.mark.parametrize("query", [queries.balanced_shards, queries.rule_quality])
-def test_sharding_and_rules_run_no_python_on_the_rows(spark, sample_folder, monkeypatch, capsys, query):
+def test_sharding_and_rules_run_no_python_on_the_rows(
+    spark, sample_folder, monkeypatch, capsys, query
+):
     frame = type(spark.range(1))
     checkpoint = frame.checkpoint
     monkeypatch.setattr(frame, "checkpoint", lambda rows: rows.explain() or checkpoint(rows))
@@ -71,17 +73,23 @@ def test_each_source_comes_within_a_document_of_its_target(run, documents):
 
 def test_rules_and_classifier_agree_with_labels_that_they_never_saw(run, sample, documents):
     labels = {row["doc_id"]: row["quality"] for row in sample("labels")}
-    judged = [r for r in run(queries.rule_quality) if r["doc_id"] in labels and not r["base_failed"]]
+    judged = [
+        r for r in run(queries.rule_quality) if r["doc_id"] in labels and not r["base_failed"]
+    ]
     assert fmean(row["kept"] == labels[row["doc_id"]] for row in judged) > 0.98
     scored = run(queries.quality_scores)
-    assert dict(tuples(scored, "doc_id", "held_out")) == {n: zlib.crc32(b"%d" % n) % 5 == 0 for n in documents}
+    assert dict(tuples(scored, "doc_id", "held_out")) == {
+        n: zlib.crc32(b"%d" % n) % 5 == 0 for n in documents
+    }
     unseen = [row for row in scored if row["held_out"] and row["doc_id"] in labels]
     assert fmean(row["predicted"] == labels[row["doc_id"]] for row in unseen) > 0.97
 
 
 def test_languages_of_held_out_documents_and_of_pages(run, sample, documents):
     rows = run(queries.fused_languages)
-    assert Counter(row["doc_id"] is None for row in rows) == {False: len(documents), True: len(sample("pages"))}
+    assert Counter(row["doc_id"] is None for row in rows) == {
+        False: len(documents), True: len(sample("pages"))
+    }
     truth = [(r, r["declared"] or documents[r["doc_id"]]["lang"]) for r in rows if r["held_out"]]
     assert fmean(row["language"] == row["text_language"] == known for row, known in truth) > 0.98
 
@@ -96,5 +104,7 @@ def test_articles_are_the_text_of_the_article_element(run, sample):
 
 
 def test_every_vector_and_every_text_gets_one_row(run, sample, documents):
-    assert tuples(run(queries.embedding_duplicates), "vec_id") == tuples(sample("embeddings"), "vec_id")
+    assert tuples(
+        run(queries.embedding_duplicates), "vec_id"
+    ) == tuples(sample("embeddings"), "vec_id")
     assert tuples(run(queries.token_round_trip), "doc_id") == [(n,) for n in sorted(documents)]

@@ -22,7 +22,9 @@ def test_passages_at_every_offset_and_odd_rows_match_brute_force(spark, window):
     for doc_id in chance.sample(range(-100, 100), 120):
         start, length = chance.randrange(340), window + chance.choice([-1, 0, 0, 1, 9])
         parts = prose(doc_id + 500, chance.randrange(35)), *passage[start : start + length]
-        rows.append(document(doc_id, chance.choice(" \n\t").join([*parts, prose(doc_id + 900, doc_id % 3)])))
+        rows.append(
+            document(doc_id, chance.choice(" \n\t").join([*parts, prose(doc_id + 900, doc_id % 3)]))
+        )
     rows += [document(2**40 + n, f"{n} {prose(1, 60)}") for n in range(40)]
     rows += [document(2_000 + n, prose(2, 30_000)) for n in range(2)]
     rows += [document(None, prose(1, 60)), rows[30], document(rows[31]["doc_id"], prose(0, 70))]
@@ -34,10 +36,16 @@ def test_passages_at_every_offset_and_odd_rows_match_brute_force(spark, window):
     assert len(found) == len(rows) and any(expected)
     for given, row, removed in zip(rows, found, expected):
         words = brute_force.words(given["text"])
-        spans = [range(s["first_word"], s["first_word"] + s["n_words"]) for s in row["removed_spans"]]
+        spans = [
+            range(s["first_word"], s["first_word"] + s["n_words"]) for s in row["removed_spans"]
+        ]
         assert {place for span in spans for place in span} == removed
-        assert (row["n_words"], row["n_removed"], row["found"]) == (len(words), len(removed), "extra")
-        assert brute_force.words(row["text"]) == [w for n, w in enumerate(words) if n not in removed]
+        assert (
+            row["n_words"], row["n_removed"], row["found"]
+        ) == (len(words), len(removed), "extra")
+        assert brute_force.words(row["text"]) == [
+            w for n, w in enumerate(words) if n not in removed
+        ]
         assert removed or row["text"] == given["text"]
 
 

@@ -75,7 +75,9 @@ class HammingTables:
             found = (1 - (1 - agreement**bits) ** tables[:, None]) @ counts / len(distances)
             if found[-1] >= recall:
                 needed = int(tables[found >= recall][0])
-                options.append((needed * (1 + rows / 2**bits / COMPARISONS_PER_ENTRY), bits, needed))
+                options.append(
+                    (needed * (1 + rows / 2**bits / COMPARISONS_PER_ENTRY), bits, needed)
+                )
         _, bits, needed = min(options)
 
         # Each shuffle of the code is cut into disjoint substrings, until there are enough.
@@ -95,7 +97,7 @@ class HammingTables:
 def distances_at(
     cosine: float, sample: np.ndarray, quantiser: Quantiser, random: np.random.Generator
 ) -> np.ndarray:
-    """How many bits change when sample vectors are turned, as the data vary, to just that cosine."""
+    """How many bits change when sample vectors are turned, as the data vary, to that cosine."""
     start, a, b = sample[random.integers(len(sample), size=(3, PROBE_PAIRS))]
     direction = a - b + random.normal(scale=1e-3, size=start.shape)
     direction = unit_rows(direction - start * (direction * start).sum(axis=1, keepdims=True))
@@ -104,7 +106,7 @@ def distances_at(
 
 
 def rescaled(vectors: np.ndarray) -> np.ndarray:
-    """Rows in double precision, scaled exactly so that their squares neither overflow nor vanish."""
+    """Rows in double precision, scaled exactly so that squares neither overflow nor vanish."""
     vectors = vectors.astype(np.float64)
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 

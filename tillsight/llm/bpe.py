@@ -53,7 +53,8 @@ class Tokenizer:
             labels[token] = b"" if name in added else name.translate(to_bytes).encode("latin-1")
         for name, token in added.items():
             labels[token] = name.encode()
-        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"])
+        listed = spec["model"]["merges"]
+        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in listed)
         merges = [(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs]
 
         self._automaton = TokenAutomaton(labels, merges, list(added.values()))
@@ -67,7 +68,9 @@ class Tokenizer:
         words = words.dictionary_encode()
         _, offsets, data = words.dictionary.buffers()
         offsets = np.frombuffer(offsets, np.int64, len(words.dictionary) + 1)
-        tokens, offsets = self._automaton.encode(np.frombuffer(data, np.uint8, offsets[-1]), offsets)
+        tokens, offsets = self._automaton.encode(
+            np.frombuffer(data, np.uint8, offsets[-1]), offsets
+        )
         by_word = pa.ListArray.from_arrays(offsets.astype(np.int32), tokens).take(words.indices)
         return pa.ListArray.from_arrays(by_word.offsets.take(first_words), by_word.values)
 
@@ -89,7 +92,8 @@ class Tokenizer:
             for found in self._added.finditer(text)
         ]
         borders = np.append(text_starts, np.array(added, np.int64))
-        cuts = _word_starts(np.frombuffer(joined.encode("utf-32-le"), "<u4"), self._classes, borders)
+        points = np.frombuffer(joined.encode("utf-32-le"), "<u4")
+        cuts = _word_starts(points, self._classes, borders)
         for start, end in added:
             cuts[start + 1 : end] = False
 
@@ -111,7 +115,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
 
 def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Add the text `decoded` from `token_ids`. Null lists, null ids and unknown ids spell nothing."""
+    """Add the text `decoded` from `token_ids`. Nulls and unknown ids spell nothing."""
     text = _in_slices(rows, tokenizer, "token_ids", _token_slices, Tokenizer.decode, "string")
     return rows.withColumn("decoded", text)
 
@@ -226,4 +230,6 @@ def _require_plain_byte_level(spec: dict) -> None:
         or any(model.get(option) for option in options)
         or any(token[flag] for token in spec["added_tokens"] for flag in flags)
     ):
-        raise ValueError("only byte-level BPE without normalising, prefixes or suffixes is supported")
+        raise ValueError(
+            "only byte-level BPE without normalising, prefixes or suffixes is supported"
+        )

@@ -114,7 +114,7 @@ def take_census(
 
 
 def _marked(found: Fingerprints) -> tuple[np.ndarray, ...]:
-    """Each document's distinct fingerprints with their marks; those later in a crowd are rerouted."""
+    """Each document's distinct fingerprints and their marks, with crowds routed apart."""
     keys, routes, doc_ids = found.keys, found.routes.astype(np.uint64), found.doc_ids
     order = order_by(routes, doc_ids)
     order = order[changes(routes[order], doc_ids[order])]

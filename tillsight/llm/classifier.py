@@ -110,7 +110,7 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
 
 
 def score(docs: DataFrame, model: SubwordModel, least_score: float = LEAST_SCORE) -> DataFrame:
-    """Add each whole `text`'s `score` from 0 to 1, and `predicted`: 1 from `least_score` on, else 0.
+    """Add each whole `text`'s `score` from 0 to 1, and `predicted`: 1 from `least_score` on.
 
     Both replace columns of the same names. A null text is scored as an empty one. Rows are
     independent, so repeated rows, nulls in other columns and an empty table all pass through.

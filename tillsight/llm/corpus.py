@@ -95,7 +95,7 @@ def one_row_per_id(rows: DataFrame, id_column: str, value: str) -> DataFrame:
 
 
 def bounded_sample(rows: DataFrame, id_column: str, count: int, seed: int = 0) -> DataFrame:
-    """At most `count` rows to fit a model on, drawn by a hash of their id, which is added as `draw`."""
+    """At most `count` rows to fit a model on, chosen by a hash of their id, added as `draw`."""
     drawn = rows.withColumn("draw", F.pmod(F.xxhash64(F.lit(seed), id_column), F.lit(DRAWS)))
     # Without this cut, every partition would offer its own first `count` rows.
     share = min(1.0, (2 * count + 100) / max(rows.count(), 1))

@@ -62,11 +62,12 @@ def near_duplicate_vectors(
     rows = embeddings.select(F.col("vec_id").cast("long").alias("id"), "embedding")
     rows = one_row_per_id(rows, "id", "embedding")
     members = checkpoint(_equal_vectors(rows))
-    firsts = members.where(F.col("usable") & (F.col("vec_id") == F.col("id"))).select("id", "copies")
-    vectors = checkpoint(rows.join(firsts, "id"))
+    firsts = members.where(F.col("usable") & (F.col("vec_id") == F.col("id")))
+    vectors = checkpoint(rows.join(firsts.select("id", "copies"), "id"))
 
     sample = bounded_sample(vectors, "id", sample_rows, seed).toArrow()["embedding"]
-    quantiser, tables = _fit_index(sample.combine_chunks(), vectors.count(), threshold, recall, seed)
+    sample = sample.combine_chunks()
+    quantiser, tables = _fit_index(sample, vectors.count(), threshold, recall, seed)
     coded = _coded(vectors, quantiser, len(tables.substrings[0]), rows_per_block)
     candidates = checkpoint(_candidates(coded, tables, rows_per_block))
     found = checkpoint(_rerank(candidates, vectors, threshold, rows_per_block))
@@ -175,8 +176,10 @@ def _candidates(coded: DataFrame, tables: HammingTables, capacity: int) -> DataF
     return grouped.applyInArrow(search, "id long, home long, tile long").distinct()
 
 
-def _rerank(candidates: DataFrame, vectors: DataFrame, threshold: float, capacity: int) -> DataFrame:
-    """For each block in which an `id` has `links`, their number and the `root` that they lead to."""
+def _rerank(
+    candidates: DataFrame, vectors: DataFrame, threshold: float, capacity: int
+) -> DataFrame:
+    """For each block in which an `id` has `links`, their number and the `root` they lead to."""
 
     def compare(block: pa.Table) -> pa.Table:
         lengths = pc.list_value_length(block["embedding"])

@@ -47,7 +47,7 @@ def spread_join(
 
 
 def with_tile(rows: DataFrame, capacity: int) -> DataFrame:
-    """Replace each row's `locality` by a `tile`: a part of that group with a bounded total `load`."""
+    """Replace each row's `locality` by a `tile`: a part of that group of bounded total `load`."""
     sized = with_group_values(rows, ["locality"], "id", _tiles=F.ceil(F.sum("load") / capacity))
     tile = F.xxhash64("locality", F.pmod(F.xxhash64(F.lit("tile"), "id"), "_tiles"))
     return sized.withColumn("tile", tile).drop("locality", "_tiles")

@@ -93,7 +93,7 @@ class JaccardJoin:
         return self._compare(self._home_seats(), spanning=False).union(abroad)
 
     def components(self) -> DataFrame:
-        """Each `doc_id` with `n_shingles` and `component_id`, the smallest id that links lead to."""
+        """Each `doc_id` with `n_shingles` and `component_id`, the smallest id linked to it."""
         links = checkpoint(self._compare(self._home_seats(), spanning=True))
         for visits in (self._likeliest_visits, self._all_visits):
             grouped = checkpoint(self._with_groups(links))
@@ -112,11 +112,12 @@ class JaccardJoin:
             found.join(sizes.select("id", F.col("n_shingles").alias("size")), "id")
             .withColumn("remaining", shared)
             .where(self._enough_remains())
-            .select("id", "size", F.inline(F.arrays_zip("found", "counts")).alias("token", "weight"))
+            .select("id", "size", F.inline(F.arrays_zip("found", "counts")))
+            .toDF("id", "size", "token", "weight")
         )
 
     def _ordered_sets(self, tokens: DataFrame) -> DataFrame:
-        """One row per set, with its `prefix`: the tokens that can be the first shared with a match."""
+        """One row per set, with its `prefix`: the tokens where a match can begin."""
         counted = with_group_values(tokens, ["token"], "id", holders=F.count("*"))
         # With its frequency in the top bits, a token's value is its place in the global order.
         rarity = F.shiftleft(F.floor(4 * F.log2("holders")), 55)
@@ -146,7 +147,7 @@ class JaccardJoin:
         return F.col("remaining") * denominator >= F.col("size") * numerator
 
     def _with_groups(self, links: DataFrame) -> DataFrame:
-        """The sets with the `group` that links put them in, and a `rank` that grows with its size."""
+        """The sets with the `group` that links put them in, and its `rank` by size."""
         labelled = self._heads.join(connected_components(links), "id", "left")
         labelled = labelled.withColumn("group", F.coalesce("component", "id")).drop("component")
         rank = F.struct(F.count("*").alias("sets"), F.min("id").alias("first"))

@@ -76,7 +76,9 @@ class TextModel:
     def evidence(self, texts: pa.Array) -> np.ndarray:
         """The weighted log-likelihood of each text (rows) in each language (columns)."""
         buckets, offsets = _trigrams(texts)
-        sums = [np.add.reduceat(row.take(buckets), offsets[:-1], dtype="f8") for row in self.weights]
+        sums = [
+            np.add.reduceat(row.take(buckets), offsets[:-1], dtype="f8") for row in self.weights
+        ]
         return np.stack(sums, axis=1) * TEXT_WEIGHT
 
 
@@ -86,7 +88,8 @@ def train(docs: DataFrame) -> TextModel:
     Without any labelled text, the model knows only the language `und`.
     """
     labelled = docs.select("lang", "text").dropna()
-    languages = sorted(row.lang for row in docs.select("lang").dropna().distinct().take(MAX_LANGUAGES + 1))
+    named = docs.select("lang").dropna().distinct().take(MAX_LANGUAGES + 1)
+    languages = sorted(row.lang for row in named)
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
     partial = labelled.mapInArrow(_count_trigrams, "lang string, bucket long, count long")
@@ -177,7 +180,9 @@ def _host_priors(pages: DataFrame, languages: Sequence[str], overall: np.ndarray
     """Each `host` with its pages' `host_votes`, and the `prior` that other hosts give it."""
     count = len(languages)
     hosts = pages.groupBy("host").agg(_total("vote", count).alias("host_votes"))
-    parts = {"domain": F.regexp_extract("host", _DOMAIN, 0), "suffix": F.substring_index("host", ".", -1)}
+    parts = {
+        "domain": F.regexp_extract("host", _DOMAIN, 0), "suffix": F.substring_index("host", ".", -1)
+    }
     hosts = hosts.withColumns(parts)
     for level in parts:
         votes = {f"{level}_votes": _total("host_votes", count)}
@@ -185,7 +190,7 @@ def _host_priors(pages: DataFrame, languages: Sequence[str], overall: np.ndarray
 
     shares = (overall + 1) / (overall + 1).sum()
     national = [
-        F.col("suffix").isin(COUNTRY_SUFFIXES.get(language, "").split()).cast("double") * PRIOR_TRUST
+        PRIOR_TRUST * F.col("suffix").isin(COUNTRY_SUFFIXES.get(language, "").split()).cast("int")
         + (1 - PRIOR_TRUST) * float(share)
         for language, share in zip(languages, shares)
     ]

@@ -119,7 +119,7 @@ def _identity() -> Column:
 
 
 def _with_targets(sources: DataFrame, budget: int, max_epochs: int) -> DataFrame:
-    """Raise the words per unit of weight until the sources that are not exhausted fill the budget."""
+    """Raise the words per unit of weight until the sources with words left fill the budget."""
     weight = F.greatest(F.col("weight").cast("double"), F.lit(0.0))
     supply = F.col("source_size") * max_epochs
     level, exhausted = 0.0, -1

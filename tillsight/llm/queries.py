@@ -68,7 +68,8 @@ def balanced_shards(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def rule_quality(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each document's text statistics, its probability of being good, and whether it is kept."""
-    judged = quality_rules.assess(corpus.read_documents(spark, data_folder).select("doc_id", "text"))
+    docs = corpus.read_documents(spark, data_folder)
+    judged = quality_rules.assess(docs.select("doc_id", "text"))
     statistics = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *statistics, "base_failed", "kept", "quality_probability")
 
@@ -137,7 +138,9 @@ REPEATED_PASSAGES_SQL = f"""
     ),
     windows AS (
         SELECT doc_id, place, string_agg(word, ' ') OVER ahead AS phrase FROM words
-        WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 12 FOLLOWING)
+        WINDOW ahead AS (
+            PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING
+        )
         QUALIFY count(*) OVER ahead = 13
     ),
     repeats AS (SELECT * FROM windows QUALIFY doc_id > min(doc_id) OVER (PARTITION BY phrase)),

@@ -125,7 +125,9 @@ class AnchorCover:
         starts, lengths = runs(words.text, removed)
         starts, lengths = starts[removed[starts]], lengths[removed[starts]]
 
-        spans = pa.StructArray.from_arrays([words.place[starts], lengths], ["first_word", "n_words"])
+        spans = pa.StructArray.from_arrays(
+            [words.place[starts], lengths], ["first_word", "n_words"]
+        )
         fields = [
             pc.if_else(texts.is_valid(), _without(words, starts, lengths), None),
             words.counts,
@@ -158,7 +160,7 @@ def _among(words: Words, starts: np.ndarray, length: int, found: pa.ListArray) -
 
 
 def _without(words: Words, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    """The texts without some spans. Each takes the space after it along, or before it at the end."""
+    """The texts without some spans and the space after each, or before it at a text's end."""
     keep = np.ones(len(words.data), bool)
     keep[words.offsets[1:] - 1] = False
     for start, end in zip(starts.tolist(), (starts + lengths).tolist()):

@@ -87,9 +87,8 @@ class TokenAutomaton:
             self._target[token] = states.setdefault(lacking.tobytes(), len(states))
         self._place, self._width = np.array(place), len(place) + 1
         kind = np.min_scalar_type(len(states) * self._width)
-        self._lacking = np.concatenate(
-            [np.frombuffer(row, "I").astype(kind) + state * self._width for row, state in states.items()]
-        )
+        rows = (np.frombuffer(lacking, "I").astype(kind) for lacking in states)
+        self._lacking = np.concatenate([row + at * self._width for at, row in enumerate(rows)])
         return list(target)
 
     def _index_labels(self, tokens: dict[bytes, int]) -> None:
