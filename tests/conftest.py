@@ -16,12 +16,14 @@ pytest.register_assert_rewrite("tests.checks")
 def spark(tmp_path_factory):
     session = start_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": f"local[{os.environ.get('TEST_CORES', '*')}]",
             "spark.driver.memory": "4g",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            # Short models keep the suite quick; `test_models` also trains one of full length.
+            "spark.tillsight.trees": str(shop.TREES),
             # A zone with summer time, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "Europe/London",
         }

@@ -102,7 +102,7 @@ def test_a_stream_gets_the_options_it_needs(spark, run, feed, tmp_path, capsys):
         ("customer-rfm", "customers", 1),
         ("cadence", "cadence", 1),
         ("lapse-alerts", "alerts", 1),
-        ("adaptive-segments", "segments", 1),
+        ("adaptive-segments", "histograms", 3),
         ("outcomes", "outcomes", 20),
         ("scoring", "predictions", 11),
     ],
@@ -117,7 +117,9 @@ def test_each_stream_follows_the_market_and_dates(spark, run, tmp_path, stream,
     assert Store(spark, tmp_path / "out").read(table).count() == rows
 
 
-def test_tidying_an_intake_drops_the_lines_of_replaced_files(spark, run, tmp_path, capsys):
+def test_an_intake_holds_only_the_latest_delivery_before_and_after_tidying(
+    spark, run, tmp_path, capsys
+):
     inbox, out = tmp_path / "inbox", tmp_path / "out"
     for file_id, product in enumerate(["FIRST", "SECOND"]):
         text = shop.export_text([line(1, None, description=product)])
@@ -165,6 +167,50 @@ def test_a_model_is_trained_straight_from_a_csv_file(spark, run, exports, tmp_pa
     assert [ensemble.getNumTrees for ensemble in model.trees.ensembles.values()] == [2, 2, 2]
 
 
+@pytest.mark.parametrize("command", ["all", "score", "stream", "query"])
+def test_the_number_of_trees_reaches_every_command_that_trains(
+    spark, run, exports, feed, tmp_path, command
+):
+    data, out = shop.write_tables(tmp_path / "data", SALES), tmp_path / "out"
+    lines, model = exports / "sales.csv", tmp_path / "model"
+    arguments, folder = {
+        "all": ((exports, out), out / "ltv_prediction_job"),
+        "score": (("ltv", lines, model, out), model),
+        "stream": (("scoring", feed, out, "--lines", lines, "--model", model), model),
+        "query": (("ltv_tier_model", data, "--output", out), out / "jobs" / "ltv_model"),
+    }[command]
+    run(command, *arguments, *FRANCE, "--as-of", "2020-10-01", "--trees", 2)
+    ensembles = load_model(Store(spark, folder)).trees.ensembles.values()
+    assert {ensemble.getNumTrees for ensemble in ensembles} == {2}
+
+
+def test_a_csv_file_may_have_its_own_time_format_and_encoding(spark, run, tmp_path):
+    records = ["1,A,B,2,12/1/2010 8:26:00,5,7,Réunion", "2,A,B,1,1/4/2011 9:00:30,5,7,Réunion"]
+    text = "\n".join([shop.HEADER, *records])
+    (tmp_path / "sales.csv").write_text(text, encoding="utf-8")
+    options = ("--time-format", "M/d/yyyy H:mm:ss", "--encoding", "UTF-8", "--country", "Réunion")
+    run("report", "kpis", tmp_path / "sales.csv", tmp_path / "out", *options)
+    figures = Store(spark, tmp_path / "out").read("monthly_kpis")
+    assert tuples(figures, "year_month", "revenue", "quantity") == [(201012, 10, 2), (201101, 5, 1)]
+
+
+def test_models_are_retrained_and_tested_and_revenue_is_forecast(
+    spark, run, exports, tmp_path, capsys
+):
+    lines, model, out = exports / "sales.csv", tmp_path / "model", tmp_path / "out"
+    newer = ("--study", "2020-02-01", "2020-08-01", "2020-11-01")
+    run("retrain", lines, model, *FRANCE, "--as-of", "2020-10-01", *newer, "--trees", 2)
+    assert f"promoted: {model}" in capsys.readouterr().out
+    train = ("--study", "2020-01-01", "2020-03-01", "2020-06-01")
+    test = ("--test-study", "2020-04-01", "2020-06-01", "2020-09-01")
+    run("backtest", lines, out, *FRANCE, *train, *test, "--trees", 2)
+    run("forecast", lines, out, "2020-10-01", *FRANCE)
+    run("replay", exports, out, "--time-formats", "dd.MM.yyyy")
+    store = Store(spark, out)
+    assert tuples(store.read("accuracy"), "role", "customers") == [("test", 20), ("train", 19)]
+    assert store.read("forecasts").count() == 20 and store.read("records").count() == len(SALES)
+
+
 def test_queries_are_listed_with_their_purpose(run, capsys):
     run("queries")
     assert "invoice_preview\n    The ten earliest lines." in capsys.readouterr().out

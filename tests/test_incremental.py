@@ -96,6 +96,16 @@ def test_segment_history_opens_closes_and_reopens_rows(spark, tmp_path):
         segment_history.merge(store, lines, [date(2011, 5, 1)])
 
 
+@pytest.mark.parametrize(
+    "other", [{"country": "France"}, {"months": 6}, {"centres": {"revenue": (1, 2, 3, 4)}}]
+)
+def test_segment_history_refuses_other_settings_even_for_merged_dates(spark, tmp_path, other):
+    lines, dates = shop.frame(spark, [line(1, "2011-02-20")]), [date(2011, 3, 1)]
+    segment_history.merge(Store(spark, tmp_path), lines, dates)
+    with pytest.raises(ValueError, match="was built with"):
+        segment_history.merge(Store(spark, tmp_path), lines, dates, **other)
+
+
 def test_segment_history_is_the_same_when_backfilled_at_once(spark, result, shop_folder, tmp_path):
     store, dates = Store(spark, tmp_path), [date(2011, month, 1) for month in range(3, 13)]
     segment_history.merge(store, customer_lines(read_ledger(spark, shop_folder)), dates)

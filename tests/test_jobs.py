@@ -76,7 +76,7 @@ def test_a_stopped_run_resumes_and_ends_like_an_unbroken_one(
         all_reports.run_all_reports(spark, exports, output)
     assert versions() == [1, 1, 1, 0, 0]
 
-    summary = all_reports.run_all_reports(spark, exports, output)
+    summary = all_reports.run_all_reports(spark, exports, output, trees=shop.TREES)
     assert versions() == [1, 1, 1, 1, 1]
     expected = []
     for stage in sorted(STAGES):

@@ -5,6 +5,7 @@ from dataclasses import replace
 from statistics import fmean
 
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tests import brute_force, checks, shop
@@ -13,8 +14,10 @@ from tests.checks import assert_same_rows, rows_of, tuples
 from tillsight.config import CALENDAR, Boosting
 from tillsight.jobs import models
 from tillsight.operators.filters import customer_lines
-from tillsight.operators.learning import BoostedTrees
+from tillsight.operators.learning import BoostedTrees, fill_empty_clusters
 from tillsight.plans import lifetime_value, next_purchase, prediction
+from tillsight.queries import catalogue
+from tillsight.session import overridden
 from tillsight.sources.store import Store
 from tillsight.sources.tables import read_ledger
 
@@ -314,6 +317,52 @@ def test_a_saved_model_is_reused_and_predicts_the_same(spark, shop_lines, tmp_pa
         models.load_or_train(shop_lines, lifetime_value.TASK, store.folder)
 
 
+def test_models_have_100_trees_by_default_and_reports_use_the_saved_one(
+    spark, sample_folder, tmp_path, settings
+):
+    settings("spark.tillsight.output", str(tmp_path))
+    with overridden(spark, {"spark.tillsight.trees": ""}):
+        rows = rows_of(catalogue()["ltv_tier_model"](spark, sample_folder))
+    saved = models.load_model(Store(spark, tmp_path / "ltv_model"))
+    assert [ensemble.getNumTrees for ensemble in saved.trees.ensembles.values()] == [100] * 3
+    checks.assert_useful_model(rows, "ltv_cluster", percent=5, margin=0.05, min_rows=200)
+
+    report = catalogue()["ltv_classification_report"](spark, sample_folder)
+    assert_same_rows(report, brute_force.holdout_report(rows, "ltv_cluster"))
+    importances = catalogue()["ltv_feature_importance"](spark, sample_folder)
+    assert_same_rows(importances, prediction.feature_importance(spark, saved))
+
+
+def test_wait_reports_use_the_saved_model_and_refuse_another_market(
+    spark, shop_folder, shop_lines, tmp_path, settings
+):
+    settings("spark.tillsight.output", str(tmp_path))
+    task = replace(next_purchase.TASK, boosting=Boosting(max_depth=1, learning_rate=0.1, trees=1))
+    store = models.train_model(shop_lines, task, tmp_path / "next_purchase_model")
+    report, importances = (
+        catalogue()[f"next_purchase_{name}"] for name in (
+            "classification_report", "feature_importance"
+        )
+    )
+    expected = brute_force.holdout_report(rows_of(store.read("predictions")), WAIT)
+    assert_same_rows(report(spark, shop_folder), expected)
+    assert importances(spark, shop_folder).where("importance > 0").count() <= 3
+    settings("spark.tillsight.country", "France")
+    with pytest.raises(ValueError, match="not 'France'"):
+        report(spark, shop_folder)
+
+
+def test_an_empty_cluster_is_seeded_at_the_farthest_point(spark):
+    values = spark.createDataFrame([(x,) for x in (0.0, 0.1, 5.0, 5.1, 99.0, 99.0)], "x double")
+    lumped = values.select("x", array_to_vector(F.array("x")).alias("features"))
+    lumped = lumped.withColumn("prediction", F.lit(0))
+    for k, expected in (
+        (3, [[0, 0.1], [5, 5.1], [99, 99]]), (7, [[0], [0.1], [5], [5.1], [99, 99]])
+    ):
+        clusters = group(rows_of(fill_empty_clusters(lumped, 1, k).drop("features")), "prediction")
+        assert sorted(sorted(row["x"] for row in own) for own in clusters.values()) == expected
+
+
 def test_a_task_may_name_its_own_predictors(spark, shop_lines, tmp_path):
     task = replace(lifetime_value.TASK, predictors=("customer_id", "revenue"), boosting=SMALL_TREES)
     scores = models.current_scores(shop_lines, task, tmp_path, CALENDAR.latest_quarter)

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from tests import shop
 from tests.checks import assert_same_rows, tuples
+from tests.shop import line
 from tillsight.operators import joins
 from tillsight.queries import catalogue
 
@@ -26,6 +28,9 @@ ONE_SCAN = [
     "ltv_correlation_matrix",
     "next_purchase_features_by_window",
     "next_purchase_model",
+    "next_purchase_backtest",
+    "customer_scorecard",
+    "customer_value_forecast_job",
 ]
 
 
@@ -42,8 +47,8 @@ def plans(spark, shop_folder, monkeypatch, capsys):
     monkeypatch.setattr(frame, "checkpoint", lambda rows: checkpoint(explained(rows)))
     monkeypatch.setattr(DataFrameWriter, "__init__", lambda to, rows: write(to, explained(rows)))
 
-    def run(name: str) -> str:
-        explained(catalogue()[name](spark, shop_folder))
+    def run(name: str, folder: str = shop_folder) -> str:
+        explained(catalogue()[name](spark, folder))
         return capsys.readouterr().out
 
     return run
@@ -80,8 +85,36 @@ def test_customer_tables_come_from_a_single_shuffle(plans, name):
 
 
 @pytest.mark.parametrize("name", ["invoice_csv_load", "invoice_csv_audit", "rfm_segmentation_job"])
-def test_file_contents_are_read_once(plans, name):
-    assert sum("content" in scan for scan in scans(plans(name), "invoice_files")) == 1
+def test_file_contents_are_read_once_for_ordinary_and_once_for_oversized_files(plans, name):
+    assert sum("content" in scan for scan in scans(plans(name), "invoice_files")) == 2
+
+
+def test_the_value_tier_job_scans_the_loaded_lines_once(plans):
+    nodes = plans("ltv_prediction_job").split("\n\n")
+    assert sum("EqualTo(country,United Kingdom)" in node for node in nodes) == 1
+
+
+def test_complete_columns_are_correlated_without_a_row_per_pair(plans):
+    assert "Generate" not in plans("ltv_correlation_matrix")
+
+
+def test_the_plan_does_not_grow_with_the_study_windows(plans, tmp_path):
+    def size(count: int) -> int:
+        bounds = [f"2011-04-01 00:00:00.{n:06d}" for n in range(count + 2)]
+        windows = [shop.window(n, "ltv", *bounds[n : n + 3]) for n in range(count)]
+        folder = shop.write_tables(tmp_path / str(count), [line(1, "2011-04-01")], [], [], windows)
+        return len(plans("ltv_features_by_window", folder))
+
+    assert size(1_500) < 1.2 * size(3)
+
+
+def test_a_salted_join_spreads_a_hot_key_that_lies_in_one_partition(
+    spark, many_partitions, settings
+):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = spark.range(0, 64_000, 1, 1).withColumn("key", F.col("id") % 2)
+    joined = joins.salted_join(rows, spark.range(2).toDF("key"), ["key"], rows_per_salt=1_000)
+    assert max(size for _, size in tuples(joined.groupBy(F.spark_partition_id()).count())) < 16_000
 
 
 def test_a_salted_join_spreads_a_key_that_holds_most_rows(spark, many_partitions, settings):

@@ -41,8 +41,9 @@ def test_many_windows_with_arbitrary_bounds(result, shop_folder, tmp_path, task)
         days = earliest + chance.uniform(0, 200)
         return (datetime(2010, 12, 1) + timedelta(days=days)).isoformat()
 
-    windows = [shop.window(2**40 - n, task, *map(moment, (0, 120, 240))) for n in range(60)]
-    folder = shop.write_tables(tmp_path, shop.read_table(shop_folder), [], [], windows)
+    windows = [shop.window(2**40 - n, task, *map(moment, (0, 120, 240))) for n in range(1_500)]
+    sales = [sale for sale in shop.read_table(shop_folder) if (sale["customer_id"] or 0) % 10 == 0]
+    folder = shop.write_tables(tmp_path, sales, [], [], windows)
     name = f"{task}_features_by_window"
     assert_same_rows(result(name, folder), run_sql(STATEMENTS[name], folder))
 

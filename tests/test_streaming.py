@@ -1,18 +1,19 @@
 """Streams batch by batch: what is stored in between, and what happens after a stop."""
 
 import os
+from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import shop
-from tests.checks import assert_same_rows, tuples
+from tests.checks import assert_same_rows, data_files, tuples
 from tests.shop import line, message
 from tillsight.config import FEED_CALENDAR
 from tillsight.incremental.feed import distinct_lines
 from tillsight.jobs.load import accepted_lines, quarantine
-from tillsight.jobs.models import current_scores
+from tillsight.jobs.models import current_scores, train_model
 from tillsight.operators.filters import customer_lines
 from tillsight.plans.next_purchase import TASK
 from tillsight.session import overridden
@@ -21,7 +22,7 @@ from tillsight.sources.replay import as_stream, replay_settings, watch_inbox
 from tillsight.sources.store import Store
 from tillsight.sources.tables import DELIVERY_SCHEMA, FEED_SCHEMA, read_feed, read_ledger
 from tillsight.streaming import customers, intake, next_purchase, revenue
-from tillsight.streaming.copies import first_arrivals
+from tillsight.streaming.job import line_job
 
 
 class Inbox:
@@ -107,7 +108,8 @@ def test_a_replay_has_three_batches_however_the_table_is_stored(spark, tmp_path,
 def test_a_small_replay_gets_few_state_stores_and_leaves_the_session_alone(spark, tmp_path):
     key = "spark.sql.shuffle.partitions"
     path = shop.write_table(tmp_path / "feed.parquet", [message(1, line(1, None))], shop.FEED)
-    job = customers.customer_rfm_job(as_stream(spark, path, FEED_SCHEMA), Store(spark, tmp_path))
+    feed = as_stream(spark, path, FEED_SCHEMA)
+    job = customers.purchase_cadence_job(feed, Store(spark, tmp_path))
     with overridden(spark, {key: "5000"}):
         job.catch_up(replay_settings(spark, path))
         assert spark.conf.get(key) == "5000"
@@ -115,13 +117,23 @@ def test_a_small_replay_gets_few_state_stores_and_leaves_the_session_alone(spark
     assert len(stores) == spark.sparkContext.defaultParallelism
 
 
-def test_a_flood_of_copies_does_not_reach_the_streams_state(spark, tmp_path):
+def test_a_flood_of_copies_is_dropped_before_the_shuffle(spark, tmp_path, monkeypatch):
     flood = [message(number % 3 and number, line(1, None)) for number in range(30_000)]
     shop.write_table(tmp_path / "feed" / "1.parquet", flood, shop.FEED)
-    stream = first_arrivals(watch_inbox(spark, str(tmp_path / "feed"), FEED_SCHEMA))
-    (passed,), (progress,) = batches_of(stream, tmp_path / "at")
-    assert passed == sorted({row["line_id"] for row in flood})
-    assert progress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+    frame, plans = type(spark.range(1)), []
+    checkpoint = frame.checkpoint
+
+    def noted(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame, "checkpoint", noted)
+    feed = watch_inbox(spark, str(tmp_path / "feed"), FEED_SCHEMA)
+    job = line_job(Store(spark, tmp_path / "out"), feed, lambda to, rows: to.append("seen", rows))
+    passed = tuples(job.catch_up().read("seen"), "line_id")
+    assert passed == sorted({(row["line_id"],) for row in flood})
+    (plan,) = plans
+    assert "partial_first" in plan.partition("Exchange")[2] and "Arrow" not in plan
 
 
 def test_a_file_that_arrives_with_an_old_time_stamp_is_not_skipped(spark, tmp_path):
@@ -155,11 +167,37 @@ def test_a_resent_file_replaces_lines_and_rejects_but_an_older_one_does_not(spar
 
     inbox = Inbox(spark, tmp_path, intake.csv_intake_job)
     for arriving, current in ((2, 2), (3, 3), (1, 3)):
-        records = intake.current_records(inbox.run(sent(arriving)))
+        records = inbox.run(sent(arriving)).read("records")
         assert tuples(accepted_lines(records), "customer_id") == [(current,)]
         assert tuples(quarantine(records)) == [(current, "a.csv", f"broken {current}", "bad_shape")]
 
 
+def test_a_resend_survives_a_stop_and_rewrites_only_its_own_months(spark, tmp_path, monkeypatch):
+    def sent(file_id: int, name: str, *months: str) -> dict:
+        sales = [line(file_id, f"2011-{month}-01") for month in months]
+        return shop.delivery(file_id, name, shop.export_text(sales))
+
+    def stop(*_):
+        raise InterruptedError
+
+    inbox = Inbox(spark, tmp_path, intake.csv_intake_job)
+    inbox.run([sent(1, "a.csv", "03"), sent(2, "b.csv", "03", "04")], [sent(3, "c.csv", "03")])
+    before = data_files(tmp_path / "out" / "records")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(files, "create_text", stop)
+        inbox.run([sent(4, "a.csv", "05")])
+    store = inbox.run()
+    held = [(2, 201103), (2, 201104), (3, 201103), (4, 201105)]
+    assert tuples(store.read("records"), "file_id", "year_month") == held
+    written = data_files(tmp_path / "out" / "records").keys() - before.keys()
+    assert {path.parent.name for path in written} == {"year_month=201103", "year_month=201105"}
+
+    with store.commit() as commit:
+        commit.compact("records")
+    emptied = inbox.run([shop.delivery(5, "b.csv", "")])
+    assert tuples(emptied.read("records"), "file_id", "year_month") == held[2:]
+
+
 def test_lateness_starts_after_exactly_two_days(spark, tmp_path):
     sale = line(1, "2012-03-24 12:00")
     sent = ["2012-03-26 12:00:00", "2012-03-26 12:00:01", "2012-03-01"]
@@ -201,11 +239,13 @@ def test_adaptive_centres_follow_spending_and_resegment_quiet_customers(spark, t
     sales = [message(n, line(n, "2012-01-01", 1, price)) for n, price in enumerate(["100", "350"])]
 
     store = inbox.run(sales)
-    assert tuples(store.read("segments"), "revenue", "revenue_cluster") == [(100, 0), (350, 1)]
+    clusters = dict(tuples(customers.read_segments(store), "revenue", "revenue_cluster"))
+    assert clusters == {100: 0, 350: 1}
     big_buyers = [message(10 + n, line(10 + n, "2012-01-01", 1, "900")) for n in range(9)]
     store = inbox.run(big_buyers + sales)
-    clusters = dict(tuples(store.read("segments"), "revenue", "revenue_cluster"))
+    clusters = dict(tuples(customers.read_segments(store), "revenue", "revenue_cluster"))
     assert clusters == {100: 0, 350: 0, 900: 1}
+    assert spark.read.parquet(store.paths("customers")[-1]).count() == len(big_buyers)
     history = store.read("centre_history").where("measure = 'revenue'")
     centres = [centre for *_, centre in tuples(history, "step", "cluster", "centre")]
     assert centres == [100, 350, 1500, 9000, 225, 900, 1500, 9000]
@@ -213,6 +253,7 @@ def test_adaptive_centres_follow_spending_and_resegment_quiet_customers(spark, t
 
 def test_streamed_predictions_equal_the_saved_model_on_all_lines(spark, shop_folder, tmp_path):
     ledger, model_folder = read_ledger(spark, shop_folder), tmp_path / "model"
+    train_model(ledger, replace(TASK, boosting=TASK.boosting.with_trees(shop.TREES)), model_folder)
     inbox = Inbox(spark, tmp_path, next_purchase.scoring_job, ledger, model_folder)
     feed = sorted(shop.read_table(shop_folder, "invoice_feed"), key=lambda row: row["sent_at"])
     inbox.run(feed[:1000])

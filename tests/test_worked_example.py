@@ -1,6 +1,6 @@
 """Fifteen made-up lines whose results can be checked by hand."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
@@ -90,3 +90,136 @@ def test_a_model_trained_on_one_customer_predicts_that_customers_class(example,
     label = "ltv_cluster" if name == "ltv_tier_model" else "next_purchase_class"
     (_, _, on_test), (_, learnt, on_train) = example(name, "split", label, "predicted")
     assert on_test == on_train == learnt
+
+
+def test_growth_skips_empty_months_and_ends_before_the_unfinished_one(example):
+    assert example("monthly_revenue_growth") == [
+        (201103, 60, None),
+        (201104, 10, pytest.approx(-5 / 6)),
+        (201105, 20, 1),
+        (201106, 30, 0.5),
+        (201108, 67, pytest.approx(37 / 30)),
+        (201109, 18, pytest.approx(-49 / 67)),
+    ]
+
+
+def test_each_market_has_its_own_growth_and_a_share_of_the_month(example):
+    assert example("monthly_kpis_by_country")[:3] == [
+        ("France", 201103, 30, None, 1, 10, 30, 0.5),
+        (shop.HOME, 201103, 30, None, 2, 7, 10, 0.5),
+        (shop.HOME, 201104, 10, pytest.approx(-2 / 3), 2, -3, 5, 1),
+    ]
+
+
+def test_a_buyer_who_skips_a_month_is_reactivated(example):
+    assert example("new_and_returning_revenue") == [
+        (201103, "new", 2, 30),
+        (201104, "retained", 2, 10),
+        (201105, "new", 1, 5),
+        (201105, "retained", 1, 15),
+        (201106, "reactivated", 1, 30),
+        (201108, "reactivated", 2, 60),
+        (201109, "new", 1, 8),
+        (201109, "retained", 1, 10),
+        (201112, "reactivated", 1, 50),
+    ]
+
+
+def test_a_cohorts_value_accumulates_per_member(example):
+    assert example("cohort_retention") == [
+        (201103, 0, 2, 2, 1, 30, 15),
+        (201103, 1, 2, 2, 1, 10, 20),
+        (201103, 2, 2, 1, 0.5, 15, 27.5),
+        (201103, 3, 2, 1, 0.5, 30, 42.5),
+        (201103, 5, 2, 2, 1, 60, 72.5),
+        (201103, 6, 2, 1, 0.5, 10, 77.5),
+        (201103, 9, 2, 1, 0.5, 50, 102.5),
+        (201105, 0, 1, 1, 1, 5, 5),
+        (201109, 0, 1, 1, 1, 8, 8),
+    ]
+
+
+def test_trailing_spans_reach_back_6_and_29_days(example):
+    active = {f"{day:%m-%d}": tuple(counts) for day, *counts in example("rolling_active_customers")}
+    assert len(active) == 12
+    expected = [(1, 2, 2), (1, 1, 3), (1, 1, 1), (1, 2, 3)]
+    assert [active[day] for day in ("04-15", "05-01", "05-31", "09-01")] == expected
+
+
+def test_each_purchase_day_looks_back_at_up_to_three_others(example):
+    spans = example("purchase_day_gaps", "customer_id", "invoice_day", "day_diff_1", "day_diff_3")
+    assert len(spans) == 9
+    assert spans[:4] == [
+        (1, date(2011, 3, 1), None, None),
+        (1, date(2011, 4, 10), 40, None),
+        (1, date(2011, 6, 1), 52, None),
+        (1, date(2011, 8, 25), 85, 177),
+    ]
+
+
+def test_customers_are_inactive_in_a_quarter_without_lines(example):
+    assert example("segment_migration") == [
+        ("Inactive", "Mid-Value", 1),
+        ("Mid-Value", "Inactive", 1),
+        ("Mid-Value", "Mid-Value", 1),
+    ]
+
+
+def test_spring_segments_are_followed_and_newcomers_are_unscored(example):
+    assert example("monthly_kpis_by_segment") == [
+        ("Low-Value", 201106, 1, 30),
+        ("Low-Value", 201108, 1, 40),
+        ("Low-Value", 201109, 1, 10),
+        ("Mid-Value", 201108, 1, 20),
+        ("Unscored", 201109, 1, 8),
+    ]
+
+
+def test_the_mean_gap_foretells_one_of_two_waits(example):
+    assert example("next_purchase_baseline_report") == [
+        ("0", 0.5, 1, pytest.approx(2 / 3), 1),
+        ("2", 0, 0, 0, 1),
+        ("accuracy", 0.5, 0.5, 0.5, 2),
+        ("macro avg", 0.25, 0.5, pytest.approx(1 / 3), 2),
+        ("weighted avg", 0.25, 0.5, pytest.approx(1 / 3), 2),
+    ]
+
+
+def in_march(days_by_customer: dict[int, list[int]]) -> list[dict]:
+    return [line(c, f"2011-03-{day:02d}") for c, days in days_by_customer.items() for day in days]
+
+
+@pytest.mark.parametrize(
+    ("name", "lines", "expected"),
+    [
+        (
+            "monthly_order_kpis",
+            [
+                line(1, "2011-03-01", quantity, "1") | {"invoice_no": invoice}
+                for invoice, quantity in ((1, 10), (1, 20), (2, 60), (3, -9))
+            ],
+            [(201103, 2, 1, 45, 1.5, 0.1)],
+        ),
+        (
+            "repurchase_curve",
+            in_march({1: [1, 11, 21], 2: [1, 11], 3: [6]}),
+            [(0, 6, 0, 1, 0), (10, 5, 3, 1, 0.6), (15, 1, 0, 1, 0.6)],
+        ),
+        (
+            "overdue_customers",
+            in_march({1: [1, 3, 5, 7], 2: [2, 4, 6, 8], 3: [12]}),
+            [(1, date(2011, 3, 7), 2, 5, 40)],
+        ),
+        (
+            "invoice_quality_report",
+            [
+                *[line(None, "2011-03-01", -1)] * 3,
+                line(1, "2011-03-01", 1, "0", " UNITED kingdom"),
+                line(1, None, 1, None),
+            ],
+            [(0, 1, 0, 0, 1, 0, 0, 0), (201103, 4, 3, 3, 0, 1, 2, 1)],
+        ),
+    ],
+)
+def test_a_few_lines_of_their_own(result, tmp_path, name, lines, expected):
+    assert tuples(result(name, shop.write_tables(tmp_path, lines))) == expected

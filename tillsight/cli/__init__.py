@@ -9,14 +9,17 @@ from datetime import date, datetime
 
 from tillsight import config
 from tillsight.cli import commands
+from tillsight.jobs.load import REPLAY_TIME_FORMATS
 from tillsight.queries import catalogue
 from tillsight.session import start_session
+from tillsight.sources.exports import ENCODING
 from tillsight.sources.replay import FILES_PER_BATCH
 
 # Each command's function, and the arguments that it takes.
 _COMMANDS = {
     "load": (commands.load_exports, "exports output"),
     "audit": (commands.audit_exports, "exports output"),
+    "replay": (commands.replay_rejects, "exports output --time-formats --encoding"),
     "kpis": (commands.run_kpis, "exports output --country --as-of"),
     "segments": (commands.run_segmentation, "exports output --country"),
     "ltv": (commands.run_ltv, "exports output --country --as-of --study --trees"),
@@ -24,19 +27,25 @@ _COMMANDS = {
         commands.run_next_purchase,
         "exports output --country --as-of --study --trees",
     ),
-    "all": (commands.run_all, "exports output --country --as-of"),
+    "all": (commands.run_all, "exports output --country --as-of --trees"),
     "report": (commands.report, "analysis lines output --country --as-of --study --trees"),
     "train": (commands.train, "task lines model --country --as-of --study --trees"),
-    "score": (commands.score, "task lines model output --country --as-of --period"),
+    "score": (commands.score, "task lines model output --country --as-of --period --trees"),
+    "retrain": (commands.retrain, "lines model --country --as-of --study --trees"),
+    "backtest": (commands.backtest, "lines output --country --as-of --study --test-study --trees"),
+    "forecast": (commands.forecast, "lines output cutoff --country"),
     "snapshots": (commands.write_snapshots, "lines output dates --country"),
     "history": (commands.merge_history, "lines output dates --country --centres"),
     "merge": (commands.merge_feed, "target lines output batches --country"),
     "stream": (
         commands.run_stream,
         "stream inbox output --lines --model --country --as-of --feed-as-of --centres "
-        "--files-per-batch --every",
+        "--trees --files-per-batch --every",
+    ),
+    "query": (
+        commands.run_query,
+        "query data --output --country --as-of --feed-as-of --centres --trees",
     ),
-    "query": (commands.run_query, "query data --output --country --as-of --feed-as-of --centres"),
     "show": (commands.show, "output table"),
     "tidy": (commands.tidy, "output"),
 }
@@ -46,6 +55,13 @@ _ARGUMENTS = {
     "exports": {"help": "a CSV export, or a folder of them"},
     "lines": {"help": _LINES},
     "--lines": {"help": _LINES},
+    "--encoding": {"default": ENCODING, "help": "of CSV files (default: %(default)s)"},
+    "--time-format": {"help": "of the times in a CSV file, like 'M/d/yyyy H:mm:ss'"},
+    "--time-formats": {
+        "nargs": "+",
+        "default": REPLAY_TIME_FORMATS,
+        "help": "further formats to try, in order (default: %(default)s)",
+    },
     "model": {"help": "folder of the saved model"},
     "--model": {"help": "folder of the saved next-purchase model"},
     "output": {"help": "output folder"},
@@ -67,6 +83,13 @@ _ARGUMENTS = {
         "metavar": ("START", "CUTOFF", "END"),
         "help": "bounds of the observed and the target period (default: by --as-of)",
     },
+    "--test-study": {
+        "type": datetime.fromisoformat,
+        "nargs": 3,
+        "metavar": ("START", "CUTOFF", "END"),
+        "help": "the same for the later period to test on (default: by --as-of)",
+    },
+    "cutoff": {"type": datetime.fromisoformat, "help": "the date to forecast from"},
     "--period": {
         "type": datetime.fromisoformat,
         "nargs": 2,
@@ -116,6 +139,8 @@ def _parser() -> ArgumentParser:
     subparsers = parser.add_subparsers(required=True, dest="command", metavar="command")
     for name, (run, arguments) in _COMMANDS.items():
         command = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)
+        if "lines" in arguments:
+            arguments += " --encoding --time-format"
         for argument in arguments.split():
             command.add_argument(argument, **_ARGUMENTS[argument])
         command.add_argument(

@@ -3,19 +3,17 @@
 from __future__ import annotations
 
 from argparse import Namespace
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.config import QUARTERLY_CENTRES, Calendar, Centres, Period, Study
+from tillsight.config import QUARTERLY_CENTRES, SETTING_PREFIX, Calendar, Centres, Period, Study
 from tillsight.incremental import customers, ledger, monthly_kpis, segment_history
-from tillsight.jobs import all_reports, extracts, load, models, reports
+from tillsight.jobs import all_reports, extracts, forecasts, load, models, reports, retraining
 from tillsight.operators.filters import customer_lines
 from tillsight.plans import lifetime_value, next_purchase
 from tillsight.plans.prediction import Task
 from tillsight.queries import catalogue
-from tillsight.queries.workspace import SETTING_PREFIX
-from tillsight.session import overridden
+from tillsight.session import configured_trees, overridden
 from tillsight.sources.exports import read_csv_lines
 from tillsight.sources.replay import watch_inbox
 from tillsight.sources.store import Store, publish
@@ -49,6 +47,13 @@ def audit_exports(spark: SparkSession, options: Namespace) -> None:
     load.audit_exports(spark, options.exports, options.output)
 
 
+def replay_rejects(spark: SparkSession, options: Namespace) -> None:
+    """Recover quarantined records whose times are written in further formats."""
+    settings = options.time_formats, options.encoding
+    outcomes = load.replay_rejects(spark, options.exports, options.output, *settings)
+    outcomes.groupBy("outcome").count().orderBy("outcome").show()
+
+
 def run_kpis(spark: SparkSession, options: Namespace) -> None:
     """From CSV exports to monthly key figures."""
     month = Calendar(options.as_of).unfinished_month
@@ -62,7 +67,7 @@ def run_segmentation(spark: SparkSession, options: Namespace) -> None:
 
 def run_ltv(spark: SparkSession, options: Namespace) -> None:
     """From CSV exports to an evaluated model of lifetime-value tiers."""
-    task = _task("ltv", options)
+    task = _task(spark, "ltv", options)
     reports.run_ltv_prediction(
         spark, options.exports, options.output, options.country, task.study, task.boosting
     )
@@ -70,7 +75,7 @@ def run_ltv(spark: SparkSession, options: Namespace) -> None:
 
 def run_next_purchase(spark: SparkSession, options: Namespace) -> None:
     """From CSV exports to an evaluated model of how soon customers return."""
-    task = _task("next-purchase", options)
+    task = _task(spark, "next-purchase", options)
     reports.run_next_purchase_prediction(
         spark, options.exports, options.output, options.country, task.study, task.boosting
     )
@@ -78,9 +83,8 @@ def run_next_purchase(spark: SparkSession, options: Namespace) -> None:
 
 def run_all(spark: SparkSession, options: Namespace) -> None:
     """Run the load and all four analyses, resuming after a stop."""
-    summary = all_reports.run_all_reports(
-        spark, options.exports, options.output, options.country, Calendar(options.as_of)
-    )
+    settings = options.country, Calendar(options.as_of), _trees(spark, options)
+    summary = all_reports.run_all_reports(spark, options.exports, options.output, *settings)
     summary.show(truncate=False)
 
 
@@ -91,16 +95,16 @@ def report(spark: SparkSession, options: Namespace) -> None:
     elif options.analysis == "segments":
         write, settings = reports.write_segmentation, []
     else:
-        task, is_ltv = _task(options.analysis, options), options.analysis == "ltv"
+        task, is_ltv = _task(spark, options.analysis, options), options.analysis == "ltv"
         write = reports.write_ltv_prediction if is_ltv else reports.write_next_purchase_prediction
         settings = [task.study, task.boosting]
     with Store(spark, options.output).commit() as commit:
-        write(commit, _read_lines(spark, options.lines), options.country, *settings)
+        write(commit, _read_lines(spark, options), options.country, *settings)
 
 
 def train(spark: SparkSession, options: Namespace) -> None:
     """Train and save a model, and print how well it does."""
-    task = _task(options.task, options)
+    task = _task(spark, options.task, options)
     store = models.train_model(_customer_lines(spark, options), task, options.model)
     store.read("classification_report").orderBy("label").show()
 
@@ -110,10 +114,39 @@ def score(spark: SparkSession, options: Namespace) -> None:
     calendar = Calendar(options.as_of)
     latest = calendar.latest_quarter if options.task == "ltv" else calendar.latest_half_year
     period = Period(*options.period) if options.period else latest
-    lines, task = _customer_lines(spark, options), _task(options.task, options)
+    lines, task = _customer_lines(spark, options), _task(spark, options.task, options)
     models.score_customers(lines, task, options.model, period, options.output)
 
 
+def retrain(spark: SparkSession, options: Namespace) -> None:
+    """Retrain the next-purchase model on newer sales, and promote it if it does better."""
+    calendar, lines = Calendar(options.as_of), _read_lines(spark, options)
+    study = Study(*options.study) if options.study else calendar.retraining_study
+    task = next_purchase.TASK.adjusted(options.country, study, _trees(spark, options))
+    original = lines, task.adjusted(options.country, calendar.next_purchase_study)
+    current = retraining.promoted_version(spark, options.model)
+    retraining.retrain(lines, task, options.model, original, current)
+    retraining.decisions(spark, options.model).orderBy("version").show(truncate=False)
+    winner = retraining.promoted_version(spark, options.model)
+    print("promoted:", retraining.version_folder(options.model, winner))
+
+
+def backtest(spark: SparkSession, options: Namespace) -> None:
+    """Train the value-tier model on an early period and test it on a later one."""
+    usual = Calendar(options.as_of).ltv_backtest_studies
+    given = options.study, options.test_study
+    studies = [Study(*bounds) if bounds else study for bounds, study in zip(given, usual)]
+    settings = options.output, options.country, _task(spark, "ltv", options).boosting
+    store = forecasts.run_ltv_backtest(_read_lines(spark, options), *studies, *settings)
+    store.read("accuracy").show()
+
+
+def forecast(spark: SparkSession, options: Namespace) -> None:
+    """Forecast every customer's revenue for the six months from a cutoff."""
+    lines = _read_lines(spark, options)
+    forecasts.run_value_forecast(lines, options.cutoff, options.output, options.country)
+
+
 def write_snapshots(spark: SparkSession, options: Namespace) -> None:
     """Write or redo snapshots of all customers' measures."""
     extracts.publish_snapshots(_customer_lines(spark, options), options.dates, options.output)
@@ -121,8 +154,9 @@ def write_snapshots(spark: SparkSession, options: Namespace) -> None:
 
 def merge_history(spark: SparkSession, options: Namespace) -> None:
     """Merge scoring dates into the history of customers' segments."""
-    store, lines = Store(spark, options.output), _customer_lines(spark, options)
-    segment_history.merge(store, lines, options.dates, _centres(spark, options))
+    store, lines = Store(spark, options.output), _read_lines(spark, options)
+    centres = _centres(spark, options)
+    segment_history.merge(store, lines, options.dates, centres, country=options.country)
 
 
 def merge_feed(spark: SparkSession, options: Namespace) -> None:
@@ -133,7 +167,7 @@ def merge_feed(spark: SparkSession, options: Namespace) -> None:
         "monthly-kpis": (monthly_kpis, options.country),
     }[options.target]
     store = Store(spark, options.output)
-    table.initialise(store, _read_lines(spark, options.lines), *settings)
+    table.initialise(store, _read_lines(spark, options), *settings)
     for batch in options.batches:
         table.merge(store, spark.read.schema(FEED_SCHEMA).parquet(batch))
 
@@ -142,13 +176,13 @@ def run_stream(spark: SparkSession, options: Namespace) -> None:
     """Keep stored tables current from files that arrive in an inbox."""
     build, names = STREAMS[options.stream]
     inputs = {
-        "lines": options.lines and _read_lines(spark, options.lines),
+        "lines": options.lines and _read_lines(spark, options),
         "model": options.model,
         "country": options.country,
         "centres": _centres(spark, options),
         "quarter": Calendar(options.as_of).latest_quarter,
         "period": Calendar(options.feed_as_of).latest_half_year,
-        "task": _task("next-purchase", options),
+        "task": _task(spark, "next-purchase", options),
     }
     schema = DELIVERY_SCHEMA if build is intake.csv_intake_job else FEED_SCHEMA
     arriving = watch_inbox(spark, options.inbox, schema, options.files_per_batch)
@@ -166,6 +200,7 @@ def run_query(spark: SparkSession, options: Namespace) -> None:
         "asOf": options.as_of.isoformat(),
         "feedAsOf": options.feed_as_of.isoformat(),
         "centres": options.centres,
+        "trees": options.trees,
         "output": options.output and f"{options.output}/jobs",
     }
     with overridden(spark, {SETTING_PREFIX + key: value for key, value in chosen.items() if value}):
@@ -179,9 +214,7 @@ def run_query(spark: SparkSession, options: Namespace) -> None:
 def show(spark: SparkSession, options: Namespace) -> None:
     """List where an output folder's tables lie, or print the first rows of one."""
     store = _existing_store(spark, options.output)
-    if options.table == "records" and "files" in store:
-        intake.current_records(store).show(truncate=40)
-    elif options.table:
+    if options.table:
         store.read(options.table).show(truncate=40)
     else:
         for name in sorted(store.tables):
@@ -192,8 +225,6 @@ def tidy(spark: SparkSession, options: Namespace) -> None:
     """Compact an output folder's tables, and list the folders that are no longer needed."""
     store = _existing_store(spark, options.output)
     with store.commit() as commit:
-        if "files" in store:
-            intake.drop_superseded(store, commit)
         for name in store.tables:
             commit.compact(name)
     print(*store.unused_paths(), sep="\n")
@@ -206,17 +237,18 @@ def _existing_store(spark: SparkSession, folder: str) -> Store:
     return store
 
 
-def _task(name: str, options: Namespace) -> Task:
+def _task(spark: SparkSession, name: str, options: Namespace) -> Task:
     calendar = Calendar(options.as_of)
     if name == "ltv":
-        task = replace(lifetime_value.TASK, study=calendar.ltv_study)
+        task, usual = lifetime_value.TASK, calendar.ltv_study
     else:
-        task = replace(next_purchase.TASK, study=calendar.next_purchase_study)
-    if options.study:
-        task = replace(task, study=Study(*options.study))
-    if options.trees:
-        task = replace(task, boosting=replace(task.boosting, trees=options.trees))
-    return task
+        task, usual = next_purchase.TASK, calendar.next_purchase_study
+    study = Study(*options.study) if options.study else usual
+    return task.adjusted(options.country, study, _trees(spark, options))
+
+
+def _trees(spark: SparkSession, options: Namespace) -> int | None:
+    return options.trees or configured_trees(spark)
 
 
 def _centres(spark: SparkSession, options: Namespace) -> Centres:
@@ -226,17 +258,16 @@ def _centres(spark: SparkSession, options: Namespace) -> Centres:
 
 
 def _customer_lines(spark: SparkSession, options: Namespace) -> DataFrame:
-    return customer_lines(_read_lines(spark, options.lines), options.country)
+    return customer_lines(_read_lines(spark, options), options.country)
 
 
-def _read_lines(spark: SparkSession, path: str) -> DataFrame:
+def _read_lines(spark: SparkSession, options: Namespace) -> DataFrame:
+    path = options.lines
     if path.lower().endswith(".csv"):
-        return read_csv_lines(spark, path)
+        return read_csv_lines(spark, path, options.encoding, options.time_format)
     store = Store(spark, path)
     if "ledger" in store:
         return ledger.read(store)
-    if "files" in store:
-        return load.accepted_lines(intake.current_records(store))
     if "records" in store:
         return load.accepted_lines(store.read("records"))
     return spark.read.schema(LINE_SCHEMA).parquet(path)

@@ -7,7 +7,7 @@ without a zone.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime, time
 
 Centres = Mapping[str, Sequence[float]]
@@ -94,6 +94,16 @@ class Calendar:
         """Six months of behaviour, and the latest three as their outcome."""
         return Study(*self._months_ago(9, 3, 0))
 
+    @property
+    def retraining_study(self) -> Study:
+        """The latest six months of behaviour, and the three that follow as their outcome."""
+        return Study(*self._months_ago(6, 0, -3))
+
+    @property
+    def ltv_backtest_studies(self) -> tuple[Study, Study]:
+        """A study to train on, and one to test on whose outcomes begin where the first's end."""
+        return Study(*self._months_ago(12, 9, 3)), Study(*self._months_ago(6, 3, -3))
+
     def month_starts(self, count: int) -> list[date]:
         """The first days of the latest `count` months, the unfinished one included."""
         return [month_start(self.as_of, offset) for offset in range(1 - count, 1)]
@@ -120,7 +130,11 @@ class Boosting:
 
     max_depth: int
     learning_rate: float
-    trees: int = 20
+    trees: int = 100
+
+    def with_trees(self, trees: int | None) -> Boosting:
+        """These settings with another number of trees, if one is given."""
+        return replace(self, trees=trees) if trees else self
 
 
 @dataclass(frozen=True)
@@ -147,6 +161,9 @@ class Bins:
     below: int | None = None
 
 
+# The library's own Spark settings all start like this.
+SETTING_PREFIX = "spark.tillsight."
+
 # The country whose customers are analysed, exactly as the ledger spells it.
 HOME_MARKET = "United Kingdom"
 

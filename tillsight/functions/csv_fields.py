@@ -6,6 +6,8 @@ quote. Each function here therefore checks the text's form before it converts it
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +25,13 @@ _PRICE = r"\A-?\d++(?:\.\d{1,4}+0*+)?\z"
 _MONTH_FIRST_TIME = r"\A(\d\d?)/(\d\d?)/(?!0000)(\d{4}) (\d\d?:\d\d)\z"
 _YEAR_FIRST_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
+# The letters of a time format, and the digits that each group of them stands for.
+_TIME_LETTERS = {
+    "yyyy": r"(?<y>(?!0000)\d{4})",
+    **{letter: rf"(?<{letter}>\d\d?)" for letter in "MdHms"},
+    **{letter * 2: rf"(?<{letter}>\d\d)" for letter in "MdHms"},
+}
+
 
 def split_fields(record: Column) -> Column:
     """A record's fields, still quoted; null if its quotes do not close at the end of a field."""
@@ -55,3 +64,21 @@ def parse_invoice_ts(text: Column) -> Column:
         text.rlike(_MONTH_FIRST_TIME), F.regexp_replace(text, _MONTH_FIRST_TIME, "$3-$1-$2 $4:00")
     )
     return year_first.try_cast("timestamp_ntz")
+
+
+def parse_time(text: Column, time_format: str) -> Column:
+    """A real date and time in exactly a format such as `d/M/yyyy H:mm`. Missing units are 0."""
+    parts = [found[0] for found in re.finditer(r"([A-Za-z])\1*|.", time_format)]
+    units = [part[0] for part in parts if part in _TIME_LETTERS]
+    if len(set(units)) != sum(part.isalpha() for part in parts) or not set("yMd") <= set(units):
+        raise ValueError(f"{time_format!r} needs yyyy, M and d, and may have H, m and s, once each")
+    form = r"\A" + "".join(_TIME_LETTERS.get(part, re.escape(part)) for part in parts) + r"\z"
+    values = (f"${{{unit}}}" if unit in units else "0" for unit in "yMdHms")
+    year_first = F.regexp_replace(text, form, "{}-{}-{} {}:{}:{}".format(*values))
+    return F.when(text.rlike(form), year_first).try_cast("timestamp_ntz")
+
+
+def written_month(record: Column) -> Column:
+    """A cheap guess at a whole record's month, as it spells it; good enough to group records by."""
+    date = F.regexp_extract(record, r"[,\"](\d\d?/\d\d?/\d{4}|\d{4}-\d\d-)", 1)
+    return F.concat(F.substring_index(date, "/", 1), F.substring_index(date, "/", -1))

@@ -37,7 +37,7 @@ def merge(store: Store, batch: DataFrame) -> None:
     if lines.isEmpty():
         return
     added = _totals(lines, from_feed=True)
-    before = store.read("customers").join(added, _KEY, "left_semi")
+    before = store.read("customers", only=added)
     origins = [F.bool_or(origin).alias(origin) for origin in ("in_ledger", "in_feed")]
     after = before.unionByName(added).groupBy(_KEY).agg(*combined_totals(), *origins)
     with store.commit() as commit:

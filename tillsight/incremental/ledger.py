@@ -17,7 +17,7 @@ def initialise(store: Store, lines: DataFrame) -> None:
         return
     rows = lines.select(F.lit(None).cast("bigint").alias("line_id"), *LINE_COLUMNS, filing_month())
     with store.commit() as commit:
-        commit.append("ledger", rows, ["year_month"])
+        append_by_month(commit, "ledger", rows)
 
 
 def merge(store: Store, batch: DataFrame) -> None:

@@ -15,7 +15,7 @@ from tillsight.incremental.feed import append_by_month, new_lines, remember
 from tillsight.operators.filters import dated
 from tillsight.plans import kpis
 from tillsight.session import checkpoint, concurrently
-from tillsight.sources.store import Store
+from tillsight.sources.store import Commit, Store
 from tillsight.sources.tables import SALE_COLUMNS
 
 _BUYER = ["year_month", "customer_id"]
@@ -42,28 +42,37 @@ def merge(store: Store, batch: DataFrame) -> None:
     lines = new_lines(dated(batch).select("line_id", *SALE_COLUMNS), store)
     if lines.isEmpty():
         return
-    months = [month for (month,) in lines.select("year_month").distinct().collect()]
-    known = store.read("buyers").where(F.col("year_month").isin(months))
-    buyers = _buyer_totals(lines, store.notes["country"])
-    buyers = buyers.join(known.withColumn("known", F.lit(True)), _BUYER, "left")
-    # Blanking the buyers whom a month has counted leaves their amounts in and their heads out.
-    first_time = F.when(F.col("known").isNull(), F.col("customer_id"))
-    buyers = checkpoint(buyers.withColumn("customer_id", first_time))
-
-    added = kpis.monthly_totals(buyers).withColumn("added_lines", F.col("lines"))
-    totals = store.read("totals").unionByName(added, allowMissingColumns=True)
-    totals = totals.groupBy("year_month").agg(*kpis.summed(totals.drop("year_month").columns))
     with store.commit() as commit:
-        writes = [
-            lambda: commit.replace("totals", totals),
-            lambda: append_by_month(commit, "buyers", buyers.select(_BUYER).dropna()),
-            lambda: remember(commit, lines),
-        ]
-        concurrently(store.spark, writes)
+        concurrently(
+            store.spark, [lambda: add_lines(commit, lines), lambda: remember(commit, lines)]
+        )
         figures = kpis.kpis_from_totals(commit.read("totals"), _RESTATEMENT)
         commit.upsert("monthly_kpis", figures.subtract(read(store)), ["year_month"])
 
 
+def add_lines(commit: Commit, lines: DataFrame) -> None:
+    """Add dated lines, which have their `year_month`, to the tables `totals` and `buyers`."""
+    buyers = _buyer_totals(lines, commit.notes["country"])
+    if "buyers" in commit.tables:
+        months = [month for (month,) in lines.select("year_month").distinct().collect()]
+        known = commit.read("buyers").where(F.col("year_month").isin(months))
+        buyers = buyers.join(known.withColumn("known", F.lit(True)), _BUYER, "left")
+        # Blanking the buyers whom a month has counted leaves their amounts in and their heads out.
+        first_time = F.when(F.col("known").isNull(), F.col("customer_id"))
+        buyers = buyers.withColumn("customer_id", first_time)
+    buyers = checkpoint(buyers)
+
+    totals = kpis.monthly_totals(buyers).withColumn("added_lines", F.col("lines"))
+    if "totals" in commit.tables:
+        totals = commit.read("totals").unionByName(totals, allowMissingColumns=True)
+    totals = totals.groupBy("year_month").agg(*kpis.summed(totals.drop("year_month").columns))
+    writes = [
+        lambda: commit.replace("totals", totals),
+        lambda: append_by_month(commit, "buyers", buyers.select(_BUYER).dropna()),
+    ]
+    concurrently(lines.sparkSession, writes)
+
+
 def read(store: Store) -> DataFrame:
     """The current figures, with the `previous_revenue` first published and the `added_lines`."""
     return store.read("monthly_kpis")

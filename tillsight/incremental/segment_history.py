@@ -13,8 +13,9 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.config import QUARTERLY_CENTRES, Centres, Period, midnight, month_start
+from tillsight.config import HOME_MARKET, QUARTERLY_CENTRES, Centres, Period, midnight, month_start
 from tillsight.functions.scoring import INACTIVE
+from tillsight.operators.filters import customer_lines
 from tillsight.plans.customers import rfm_by_period
 from tillsight.plans.segments import with_segments
 from tillsight.sources.store import Store
@@ -26,12 +27,17 @@ def merge(
     dates: Sequence[date],
     centres: Centres = QUARTERLY_CENTRES,
     months: int = 3,
+    country: str = HOME_MARKET,
 ) -> None:
     """Score customers on each date from the calendar `months` before it, and merge the result.
 
     Dates that were merged before are skipped. Others must come after them, and may be several, as
-    in a backfill. Only the rows that are closed or opened are written.
+    in a backfill. Only the rows that are closed or opened are written. A history keeps the market,
+    centres and months that it was begun with, and refuses others.
     """
+    listed = {measure: list(map(float, values)) for measure, values in sorted(centres.items())}
+    store.fix_settings(country=country, centres=str(listed), months=months)
+    lines = customer_lines(lines, country)
     merged = [date.fromisoformat(day) for day in store.notes.get("merged_dates", [])]
     dates = sorted(set(dates) - set(merged))
     if not dates:

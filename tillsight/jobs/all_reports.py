@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.config import CALENDAR, HOME_MARKET, Calendar
+from tillsight.config import CALENDAR, HOME_MARKET, LTV_BOOSTING, NEXT_PURCHASE_BOOSTING, Calendar
 from tillsight.functions.money import line_revenue, net_sum
 from tillsight.jobs import reports
 from tillsight.jobs.load import accepted_lines, write_records
@@ -37,6 +37,7 @@ def run_all_reports(
     output_folder: str,
     country: str = HOME_MARKET,
     calendar: Calendar = CALENDAR,
+    trees: int | None = None,
 ) -> DataFrame:
     """Run the stages that are not finished yet, and return the `stage_summary`."""
 
@@ -53,11 +54,13 @@ def run_all_reports(
     exports = open_exports(spark, source)
     delivered = exports.fingerprint()
     lines = accepted_lines(run_stage(LOAD, delivered, write_records, exports).read("records"))
+    tiers = calendar.ltv_study, LTV_BOOSTING.with_trees(trees)
+    waits = calendar.next_purchase_study, NEXT_PURCHASE_BOOSTING.with_trees(trees)
     analyses = {
         KPIS: (reports.write_monthly_kpis, calendar.unfinished_month),
         SEGMENTATION: (reports.write_segmentation,),
-        LTV: (reports.write_ltv_prediction, calendar.ltv_study),
-        NEXT_PURCHASE: (reports.write_next_purchase_prediction, calendar.next_purchase_study),
+        LTV: (reports.write_ltv_prediction, *tiers),
+        NEXT_PURCHASE: (reports.write_next_purchase_prediction, *waits),
     }
     for name, (write, *settings) in analyses.items():
         run_stage(name, f"{delivered} {country!r} {settings}", write, lines, country, *settings)

@@ -1,4 +1,4 @@
-"""Load and audit CSV exports.
+"""Load and audit CSV exports, and give rejected records a second chance.
 
 The load parses each record once and stores it in the table `records`, which is divided by
 `outcome` and then by month: `outcome=accepted` is the typed line table, and
@@ -7,18 +7,31 @@ The load parses each record once and stores it in the table `records`, which is
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.functions.csv_fields import written_month
 from tillsight.functions.dates import UNDATED_MONTH, filing_month
-from tillsight.session import checkpoint
-from tillsight.sources.exports import HEADER, REASONS, Exports, open_exports, parse_records
+from tillsight.session import checkpoint, small_table
+from tillsight.sources.exports import (
+    ENCODING,
+    HEADER,
+    REASONS,
+    Exports,
+    open_exports,
+    parse_records,
+)
 from tillsight.sources.store import Commit, Store
 from tillsight.sources.tables import LINE_COLUMNS
 
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
 RECORD_PARTITIONS = ("outcome", "year_month")
 
+# Times that the load rejects and a replay accepts, in the order in which they are tried.
+REPLAY_TIME_FORMATS = ("M/d/yyyy H:mm:ss", "M/d/yyyy", "yyyy-MM-dd", "d/M/yyyy H:mm")
+
 
 def load_exports(spark: SparkSession, source: str | Exports, output_folder: str) -> Store:
     """Load the current version of every export in `source`, replacing any earlier load."""
@@ -30,14 +43,59 @@ def load_exports(spark: SparkSession, source: str | Exports, output_folder: str)
 
 def write_records(commit: Commit, exports: Exports) -> DataFrame:
     """Write the table `records`, and return its accepted lines."""
+    commit.drop("records")
+    commit.drop("recovered")
     records = filed_records(exports.text())
-    return accepted_lines(commit.replace("records", records, RECORD_PARTITIONS))
+    return accepted_lines(commit.append("records", records, RECORD_PARTITIONS))
 
 
 def filed_records(text: DataFrame) -> DataFrame:
-    """Parse `Exports.text` into the rows of the table `records`."""
+    """Parse `Exports.text` into the rows of the table `records`.
+
+    Records are brought together by month while they are still text. That one shuffle evens out
+    the parsing, whatever the sizes of the files, and leaves each task few folders to write to.
+    """
+    records = text.where("is_record").withColumn("month", written_month(F.col("text")))
+    return _filed(parse_records(records.hint("rebalance", "month").drop("month")))
+
+
+def replay_rejects(
+    spark: SparkSession,
+    source: str | Exports,
+    output_folder: str,
+    time_formats: Sequence[str] = REPLAY_TIME_FORMATS,
+    encoding: str = ENCODING,
+) -> DataFrame:
+    """Move the quarantined records that pass with further `time_formats` into their months.
+
+    The exports, a folder of which has the given `encoding`, are read only if they were never
+    loaded. Records leave the quarantine and join both the lines and the table `recovered` in one
+    commit, so a stopped or repeated replay neither loses nor doubles any.
+
+    Returns every `record` that the load rejected, with its `outcome` and any recovered fields.
+    """
+    store = Store(spark, output_folder)
+    if "records" not in store:
+        store = load_exports(spark, open_exports(spark, source, encoding), output_folder)
+    stored = store.read("records")
+    rejects = stored.where(F.col("outcome") == QUARANTINED).drop(*LINE_COLUMNS, "reason")
+    judged = checkpoint(parse_records(rejects, time_formats))
+    passed = judged.where(F.col("reason").isNull())
+    with store.commit() as commit:
+        commit.remove("records", small_table(spark, [(QUARANTINED,)], "outcome string"))
+        refiled = _filed(judged).select(stored.columns).hint("rebalance", *RECORD_PARTITIONS)
+        commit.append("records", refiled, RECORD_PARTITIONS)
+        commit.append("recovered", passed.select("file_id", "text", *LINE_COLUMNS))
+
+    outcomes = store.read("recovered").withColumn("reason", F.lit("recovered"))
+    outcomes = outcomes.unionByName(quarantine(store.read("records")), allowMissingColumns=True)
+    outcomes = outcomes.withColumnsRenamed({"text": "record", "reason": "outcome"})
+    return outcomes.select("file_id", "record", "outcome", *LINE_COLUMNS)
+
+
+def _filed(parsed: DataFrame) -> DataFrame:
     accepted = F.col("reason").isNull()
-    return parse_records(text.where("is_record")).withColumns(
+    return parsed.withColumns(
         {
             "text": F.when(~accepted, F.col("text")),
             "outcome": F.when(accepted, ACCEPTED).otherwise(QUARANTINED),

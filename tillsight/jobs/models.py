@@ -1,8 +1,8 @@
 """Train, save, load and apply the two customer models.
 
 A model folder is a `Store` that holds the `trees`, the `centres` they were trained with and the
-order of their predictors, all from one commit. The functions take one market's
-`filters.customer_lines`, and `lifetime_value.TASK` or `next_purchase.TASK`.
+order of their predictors, all from one commit. The functions take invoice lines and a task such as
+`lifetime_value.TASK` or `next_purchase.TASK`, and use the customers of the task's market.
 """
 
 from __future__ import annotations
@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from tillsight.config import MEASURES, Boosting, Period
 from tillsight.operators import metrics
-from tillsight.operators.filters import during
+from tillsight.operators.filters import customer_lines, during
 from tillsight.operators.learning import BoostedTrees
 from tillsight.plans import prediction
+from tillsight.plans.customers import condensed
 from tillsight.plans.prediction import CustomerModel, Task, TrainingSet
 from tillsight.plans.segments import centres_from_table, centres_table, rfm_segments
 from tillsight.session import concurrently
@@ -37,6 +38,7 @@ def write_trained_model(commit: Commit, training: TrainingSet, task: Task) -> Cu
         model.trees.save(spark, commit.reserve("trees"))
         commit.replace("centres", centres_table(spark, model.centres))
         commit.notes["predictors"] = model.trees.predictors
+        commit.notes["model_country"] = task.country
         commit.notes["trained_with"] = f"{task.study} {task.holdout} {task.boosting}"
 
     def evaluate() -> None:
@@ -57,8 +59,9 @@ def write_trained_model(commit: Commit, training: TrainingSet, task: Task) -> Cu
 def train_model(lines: DataFrame, task: Task, model_folder: str) -> Store:
     """Train on the task's study, replacing any model in the folder."""
     store = Store(lines.sparkSession, model_folder)
+    training = task.training_set(customer_lines(lines, task.country), task.study)
     with store.commit() as commit:
-        write_trained_model(commit, task.training_set(lines, task.study), task)
+        write_trained_model(commit, training, task)
     return store
 
 
@@ -69,20 +72,30 @@ def load_model(store: Store) -> CustomerModel:
     return CustomerModel(centres_from_table(store.read("centres")), trees)
 
 
-def load_or_train(lines: DataFrame, task: Task, model_folder: str) -> CustomerModel:
-    """The model saved in the folder, which is trained from `lines` first if there is none."""
+def saved_model(lines: DataFrame, task: Task, model_folder: str) -> Store:
+    """The store of the task's model, which is trained from `lines` first if there is none.
+
+    A model of another task or market is refused.
+    """
     store = Store(lines.sparkSession, model_folder)
     if "trees" not in store:
         store = train_model(lines, task, model_folder)
     if tuple(store.notes["predictors"]) != task.predictors:
         raise ValueError(f"{model_folder} holds a model for another task than {task.label}")
-    return load_model(store)
+    if (country := store.notes.get("model_country")) != task.country:
+        raise ValueError(f"{model_folder} holds a model of {country!r}, not {task.country!r}")
+    return store
+
+
+def load_or_train(lines: DataFrame, task: Task, model_folder: str) -> CustomerModel:
+    """The `saved_model` itself."""
+    return load_model(saved_model(lines, task, model_folder))
 
 
 def current_scores(lines: DataFrame, task: Task, model_folder: str, period: Period) -> DataFrame:
     """Predict from the behaviour in `period`, which should be as long as the one trained on."""
     model = load_or_train(lines, task, model_folder)
-    return model.score(task.behaviour(during(lines, period)))
+    return model.score(task.behaviour(during(customer_lines(lines, task.country), period)))
 
 
 def score_customers(
@@ -99,7 +112,11 @@ def publish_scorecard(
 
     A model is given as its task, its folder and the period to score. The prediction is named
     `predicted_<label>`, and is null for customers whom that model cannot score in that period.
+    All tasks have the same market. The lines are scanned once, even if models must be trained.
     """
+    (country,) = {task.country for task, _, _ in models}
+    periods = [p for task, _, now in models for p in (task.study.observed, task.study.target, now)]
+    lines = condensed(customer_lines(lines, country), periods)
     scoring = [partial(current_scores, lines, *model) for model in models]
     segmented, *scores = concurrently(lines.sparkSession, [partial(rfm_segments, lines), *scoring])
     scorecard = segmented.select("customer_id", *MEASURES, "segment")
@@ -113,7 +130,7 @@ def select_settings(
     lines: DataFrame, task: Task, candidates: Sequence[Boosting], output_folder: str, folds: int = 3
 ) -> Store:
     """Cross-validate model settings. Writes `held_out_predictions` and their `comparison`."""
-    training = task.training_set(lines, task.study)
+    training = task.training_set(customer_lines(lines, task.country), task.study)
     held_out = prediction.cross_validate(training, task, candidates, folds)
     store = Store(lines.sparkSession, output_folder)
     with store.commit() as commit:

@@ -112,16 +112,16 @@ def write_ltv_prediction(
     `tier_profile` and each column's correlation with the tier, `label_correlations`.
     """
     lines = customer_lines(lines, country)
-    task = replace(lifetime_value.TASK, study=study, boosting=boosting)
-    features = lifetime_value.value_features(in_study(lines, study))
+    task = replace(lifetime_value.TASK, country=country, study=study, boosting=boosting)
+    totals = lifetime_value.study_totals(in_study(lines, study))
+    features = lifetime_value.observed_customers(totals)
     training = lifetime_value.label_features(features)
     rows, centres = training
 
     def write_reports() -> None:
-        histogram = lifetime_value.future_revenue_histogram(lines, study.target)
         commit.replace_all(
             {
-                "future_revenue_histogram": histogram,
+                "future_revenue_histogram": lifetime_value.future_revenue_histogram(totals),
                 "score_against_value": lifetime_value.score_against_value(features, centres),
                 "tier_profile": lifetime_value.tier_profile(rows),
                 "label_correlations": label_correlations(rows, rows.columns, task.label),
@@ -143,7 +143,8 @@ def write_next_purchase_prediction(
     """Write the `training_set` and a model of how soon customers return (`write_trained_model`)."""
     training = next_purchase.training_set(customer_lines(lines, country), study)
     stored = training._replace(rows=commit.replace("training_set", training.rows))
-    write_trained_model(commit, stored, replace(next_purchase.TASK, study=study, boosting=boosting))
+    task = replace(next_purchase.TASK, country=country, study=study, boosting=boosting)
+    write_trained_model(commit, stored, task)
 
 
 def _run(

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.session import checkpoint
@@ -61,9 +62,17 @@ def salted_join(
         side = side.select("*", key_hash).join(F.broadcast(frequent), "_key", "left")
         return side.drop("_key").fillna(1, ["_salts"])
 
-    # Unlike a random salt, the partition id is the same when a lost task is run again.
-    one_salt = F.spark_partition_id() % F.col("_salts")
+    one_salt = F.pmod(row_spread(rows), F.col("_salts"))
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
     left = with_salts(rows).withColumn("_salt", one_salt).drop("_salts")
     right = with_salts(lookup).withColumn("_salt", every_salt).drop("_salts")
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
+
+
+def row_spread(rows: DataFrame) -> Column:
+    """A number that tells rows apart by their values, and equal rows by their partition.
+
+    Unlike a random number, it is the same when a lost task is run again.
+    """
+    hashable = [name for name, kind in rows.dtypes if not re.search(r"\b(map<|variant)", kind)]
+    return F.xxhash64(F.spark_partition_id(), *(f"`{name}`" for name in hashable))

@@ -18,7 +18,9 @@ from tillsight.operators.cells import Cells, lloyd
 from tillsight.operators.distribution import answer_exactly, answer_exactly_by_group, stack_values
 from tillsight.session import checkpoint
 
-MAX_ITERATIONS = 300
+MAX_ITERATIONS = 1_000
+# Fits from a given start are meant to be recomputed by other tools, which commonly stop here.
+REFIT_ITERATIONS = 300
 
 
 def fit_kmeans(rows: DataFrame, columns: Sequence[str], k: int) -> dict[str, list[float]]:
@@ -31,7 +33,7 @@ def fit_kmeans(rows: DataFrame, columns: Sequence[str], k: int) -> dict[str, lis
 
 
 def refit_kmeans(
-    rows: DataFrame, start: Centres, keep_empty: bool, max_iterations: int = MAX_ITERATIONS
+    rows: DataFrame, start: Centres, keep_empty: bool, max_iterations: int = REFIT_ITERATIONS
 ) -> dict[str, list[float]]:
     """Run Lloyd's iterations on each column named in `start`, from the centres given there."""
     return answer_exactly(

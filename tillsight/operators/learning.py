@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillsight.config import Boosting
 from tillsight.functions.money import mean_amount
-from tillsight.session import checkpoint, concurrently, small_table
+from tillsight.session import checkpoint, concurrently, setting, small_table
 from tillsight.sources import files
 
 log = logging.getLogger(__name__)
@@ -28,9 +28,9 @@ log = logging.getLogger(__name__)
 SEED = 1
 SPLIT_CANDIDATES = 64
 MIN_LEAF_CUSTOMERS = 5
-MIN_ROWS_PER_PARTITION = 10_000
+TRAINING_ROWS_PER_TASK = 50_000
 KMEANS_MAX_ITERATIONS = 1_000
-KMEANS_ATTEMPTS = 5
+KMEANS_TOLERANCE = 1e-9
 
 
 @dataclass(frozen=True)
@@ -126,32 +126,52 @@ def with_joint_clusters(
         return customers.withColumn("cluster", F.lit(0))
     laid_out = checkpoint(_fixed_layout(customers, size))
     points = laid_out.select("*", _vector(_standardised(laid_out, features)))
+    clustered = KMeans(k=k, maxIter=KMEANS_MAX_ITERATIONS, seed=SEED).fit(points).transform(points)
+    clustered = fill_empty_clusters(clustered, len(features), k)
 
-    # A random start can miss a rare point or leave a cluster empty; another seed then follows.
-    for attempt in range(KMEANS_ATTEMPTS):
-        learner = KMeans(
-            k=k, maxIter=KMEANS_MAX_ITERATIONS, seed=SEED + attempt, initSteps=2 + attempt * k
-        )
-        clustered = learner.fit(points).transform(points)
-        mean = mean_amount(F.sum(order_by), F.count("*"))
-        means = dict(clustered.groupBy("prediction").agg(mean).collect())
-        if len(means) == k or len(means) == points.select(*features).distinct().count():
-            break
-    else:
-        log.warning("k-means left %d of %d clusters empty", k - len(means), k)
-
+    mean = mean_amount(F.sum(order_by), F.count("*"))
+    means = dict(clustered.groupBy("prediction").agg(mean).collect())
     ranked = sorted(means, key=lambda cluster: (means[cluster], cluster))
     rank = F.array_position(F.lit(ranked), F.col("prediction")) - 1
     return clustered.select(*customers.columns, rank.cast("int").alias("cluster"))
 
 
+def fill_empty_clusters(clustered: DataFrame, dimensions: int, k: int) -> DataFrame:
+    """Renew the `prediction` of `features` until `k` clusters, or all distinct points, are in use.
+
+    Each missing cluster is seeded at the point farthest from its centre, and Lloyd's iterations
+    then run until the centres settle.
+    """
+    point = vector_to_array("features")
+    axes = [point[axis] for axis in range(dimensions)]
+
+    def clusters(rows: DataFrame) -> list:
+        summary = F.array(*map(F.avg, axes)), F.min(point) < F.max(point)
+        return sorted(rows.groupBy("prediction").agg(*summary).collect())
+
+    def distances(centres: Sequence[Sequence[float]]) -> Column:
+        return F.array(*(sum((x - c) ** 2 for x, c in zip(axes, centre)) for centre in centres))
+
+    previous = None
+    for _ in range(k * KMEANS_MAX_ITERATIONS):
+        _, centres, divisible = map(list, zip(*clusters(clustered)))
+        if len(centres) < k and any(divisible):
+            farthest = F.max(F.struct(F.array_min(distances(centres)), point.alias("point")))
+            centres.append(clustered.agg(farthest["point"]).first()[0])
+        elif previous is None or max(map(math.dist, centres, previous)) < KMEANS_TOLERANCE:
+            break
+        nearest = F.array_position(distances(centres), F.array_min(distances(centres))) - 1
+        clustered, previous = clustered.withColumn("prediction", nearest.cast("int")), centres
+    return clustered
+
+
 def _fixed_layout(customers: DataFrame, size: int) -> DataFrame:
     """Partition and order rows by customer, whatever their source or the cluster's size.
 
-    The number of partitions grows with the square root of the rows (20 for a million, about 600
-    for a billion), since every training step pays both per row and per task.
+    The setting `spark.tillsight.trainingRowsPerTask` trades work per task against their number.
     """
-    partitions = min(math.isqrt(size) // 50, size // MIN_ROWS_PER_PARTITION) or 1
+    per_task = int(setting(customers.sparkSession, "trainingRowsPerTask") or TRAINING_ROWS_PER_TASK)
+    partitions = math.ceil(size / per_task) or 1
     return customers.repartition(partitions, "customer_id").sortWithinPartitions("customer_id")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.money import mean_amount, or_zero
-from tillsight.operators.joins import lookup_join
+from tillsight.operators.joins import lookup_join, row_spread
 from tillsight.session import checkpoint
 
 
@@ -70,13 +70,13 @@ def rank_groups_by_mean(rows: DataFrame, group: str, amount: str) -> DataFrame:
 def _sorted_ranges(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Sort rows into ranges, with `_range` and a `_row` number that is consecutive within it.
 
-    The source partition breaks ties, so that a huge run of equal rows can span ranges. Range
+    A hash of the row breaks ties, so that a huge run of equal keys can span ranges. Range
     bounds come from sampling; the checkpoint makes all later reads see the same ones.
     """
-    ranged = rows.withColumn("_source", F.spark_partition_id())
-    ranged = ranged.repartitionByRange(*order, "_source").sortWithinPartitions(*order)
+    ranged = rows.withColumn("_tie", row_spread(rows))
+    ranged = ranged.repartitionByRange(*order, "_tie").sortWithinPartitions(*order)
     numbers = {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
-    return checkpoint(ranged.drop("_source").withColumns(numbers))
+    return checkpoint(ranged.drop("_tie").withColumns(numbers))
 
 
 def _offsets(ranged: DataFrame, *more: Column) -> DataFrame:

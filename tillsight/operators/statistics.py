@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, product
 
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -132,8 +134,19 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """`col_a`, `col_b`, `pairs` and Pearson's `corr` for every ordered pair of columns.
 
     Each pair uses the rows that have both values, and `pairs` counts them. `corr` is null where
-    either column is constant among those rows.
+    either column is constant among those rows. Unless a value is missing, all pairs have the same
+    rows, and one matrix of co-moments serves them all.
     """
+    values = [F.col(column).cast("double") for column in columns]
+    profiles = (F.struct(F.count(value), F.min(value) < F.max(value)) for value in values)
+    size, *profiles = rows.agg(F.count("*"), *profiles).first()
+    if all(known == size for known, _ in profiles):
+        varying = [column for column, (_, varies) in zip(columns, profiles) if varies]
+        found = _complete_correlations(rows, varying) if varying else {}
+        cells = [(a, b, size, found.get((a, b))) for a, b in product(columns, repeat=2)]
+        schema = "col_a string, col_b string, pairs bigint, corr double"
+        return small_table(rows.sparkSession, cells, schema)
+
     half = _correlate(rows, list(combinations_with_replacement(columns, 2)))
     names = F.struct("col_a", "col_b")
     mirrored = F.struct(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"))
@@ -149,6 +162,12 @@ def label_correlations(rows: DataFrame, columns: Sequence[str], label: str) -> D
     )
 
 
+def _complete_correlations(rows: DataFrame, columns: Sequence[str]) -> dict[tuple[str, str], float]:
+    point = array_to_vector(F.array(*(F.col(column).cast("double") for column in columns)))
+    matrix = Correlation.corr(rows.select(point.alias("point")), "point").first()[0].toArray()
+    return dict(zip(product(columns, repeat=2), matrix.clip(-1, 1).ravel().tolist()))
+
+
 def _correlate(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Correlate the listed pairs of columns in one scan; only their moments are shuffled."""
     columns = list(dict.fromkeys(column for pair in pairs for column in pair))

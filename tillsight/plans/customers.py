@@ -14,7 +14,7 @@ no more than any other.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +29,8 @@ from tillsight.session import checkpoint
 
 TOTAL_COLUMNS = ("last_ts", "frequency", "revenue")
 
+_CONDENSED = "condensed_lines"
+
 
 def distinct_customers(lines: DataFrame) -> DataFrame:
     """Each `customer_id` once."""
@@ -39,15 +41,35 @@ def customer_totals(
     lines: DataFrame, by: Sequence[Column | str] = (), also: Sequence[Column] = ()
 ) -> DataFrame:
     """`first_ts`, `TOTAL_COLUMNS` and any aggregates in `also`, per group of `by` and customer."""
+    first_ts, frequency, revenue = sale_terms(lines)
     return lines.groupBy(*by, "customer_id").agg(
-        F.min("invoice_ts").alias("first_ts"),
+        F.min(first_ts).alias("first_ts"),
         F.max("invoice_ts").alias("last_ts"),
-        F.count("invoice_ts").alias("frequency"),
-        net_sum(line_revenue()).alias("revenue"),
+        F.zeroifnull(F.sum(frequency)).alias("frequency"),
+        net_sum(revenue).alias("revenue"),
         *also,
     )
 
 
+def condensed(lines: DataFrame, periods: Sequence[Period]) -> DataFrame:
+    """A small stand-in for the lines, for a job that studies them over several of these periods.
+
+    A row sums up a customer's lines of one day, or part of a day where a period begins or ends.
+    Every per-customer analysis takes such rows in place of lines.
+    """
+    by = ["country", invoice_day(), time_slice(_bounds(periods)).alias("slice")]
+    totals = customer_totals(lines, by).withColumnRenamed("last_ts", "invoice_ts")
+    summed = F.struct("first_ts", "frequency", "revenue").alias(_CONDENSED)
+    return checkpoint(totals.select("country", "customer_id", "invoice_ts", summed))
+
+
+def sale_terms(lines: DataFrame) -> tuple[Column, Column, Column]:
+    """The first time, the dated lines and the revenue of each line or `condensed` row."""
+    if _CONDENSED in lines.columns:
+        return tuple(F.col(_CONDENSED)[name] for name in ("first_ts", "frequency", "revenue"))
+    return F.col("invoice_ts"), F.col("invoice_ts").isNotNull().cast("int"), line_revenue()
+
+
 def combined_totals(where: Column | None = None) -> list[Column]:
     """Aggregates that merge rows of `TOTAL_COLUMNS`, optionally only those that meet `where`."""
 
@@ -69,8 +91,7 @@ def slice_totals(
     A slice lies wholly inside or outside every period, so a period's totals can be added up from
     its slices. The rows are partitioned by customer, so doing that needs no further shuffle.
     """
-    starts = [period.start for period in periods]
-    bounds = sorted({*filter(None, starts), *(period.end for period in periods)})
+    starts, bounds = [period.start for period in periods], _bounds(periods)
     if bounds:
         covered = during(lines, Period(None if None in starts else bounds[0], bounds[-1]))
     else:
@@ -143,3 +164,7 @@ def revenue_concentration(lines: DataFrame) -> DataFrame:
         F.col("running_total").alias("cumulative_revenue"),
         ratio(F.col("running_total"), F.col("grand_total")).alias("cumulative_share"),
     )
+
+
+def _bounds(periods: Sequence[Period]) -> list[datetime]:
+    return sorted({bound for period in periods for bound in (period.start, period.end) if bound})

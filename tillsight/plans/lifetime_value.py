@@ -6,23 +6,23 @@ with no margin or discounting. It is 0 for those who lapsed.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight import config
-from tillsight.config import MEASURES, Bins, Centres, Period, Study
+from tillsight.config import MEASURES, Bins, Boosting, Centres, Study
 from tillsight.functions.money import MONEY, net_sum
 from tillsight.functions.scoring import nearest_centre
-from tillsight.operators.filters import during
 from tillsight.operators.kmeans import fit_kmeans
 from tillsight.operators.metrics import classification_report, confusion_counts
 from tillsight.operators.quantiles import SKETCH_ACCURACY, trim_top_quantile
+from tillsight.operators.splits import TEST, TRAIN
 from tillsight.operators.statistics import describe_clusters, histograms
-from tillsight.plans.customers import combined_totals, customer_totals, rfm_values, with_recency
-from tillsight.plans.prediction import Task, TrainingSet
+from tillsight.plans.customers import combined_totals, rfm_values, with_recency
+from tillsight.plans.prediction import CustomerModel, Task, TrainingSet
 from tillsight.plans.segments import (
     SCORED_COLUMNS,
     fit_centres,
@@ -32,31 +32,43 @@ from tillsight.plans.segments import (
 from tillsight.plans.studies import in_study, in_windows
 from tillsight.session import concurrently
 
+VALUE_COLUMNS = (*MEASURES, "future_revenue")
 TRAINING_COLUMNS = ("customer_id", *SCORED_COLUMNS, "future_revenue", "ltv_cluster")
 
 
-def value_features(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The three measures and `future_revenue` of every customer with an observed line.
+def study_totals(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Everyone's three measures, `future_revenue` and whether they `bought_later`, from one scan.
 
-    Takes the rows of `in_study`, or those of `in_windows` with `by=["window_id"]`.
+    Takes the rows of `in_study`, or those of `in_windows` with `by=["window_id"]`. Newcomers of
+    the target period have frequency 0.
     """
     observed = F.col("observed")
-    future_revenue = net_sum(F.when(~observed, F.col("revenue"))).alias("future_revenue")
-    totals = sales.groupBy(*by, "customer_id").agg(*combined_totals(observed), future_revenue)
-    customers = with_recency(totals.where(F.col("frequency") > 0), by)
-    return customers.select(*by, "customer_id", *MEASURES, "future_revenue")
+    totals = sales.groupBy(*by, "customer_id").agg(
+        *combined_totals(observed),
+        net_sum(F.when(~observed, F.col("revenue"))).alias("future_revenue"),
+        F.bool_or(~observed).alias("bought_later"),
+    )
+    return with_recency(totals, by)
+
+
+def observed_customers(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The three measures and `future_revenue` of those in `study_totals` with an observed line."""
+    return totals.where(F.col("frequency") > 0).select(*by, "customer_id", *VALUE_COLUMNS)
 
 
-def features_by_window(lines: DataFrame, windows: Mapping[int, Study]) -> DataFrame:
+def value_features(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The `observed_customers` of some sales."""
+    return observed_customers(study_totals(sales, by), by)
+
+
+def features_by_window(lines: DataFrame, windows: DataFrame) -> DataFrame:
     """`value_features` for each study window."""
     return value_features(in_windows(lines, windows), ["window_id"])
 
 
-def future_revenue_histogram(
-    lines: DataFrame, target: Period, bins: Bins = config.LTV_BINS
-) -> DataFrame:
-    """Customers per revenue bin over everyone who bought in the period, newcomers included."""
-    return histograms(customer_totals(during(lines, target)), {"revenue": bins}).drop("measure")
+def future_revenue_histogram(totals: DataFrame, bins: Bins = config.LTV_BINS) -> DataFrame:
+    """Customers per bin of future revenue, over all in `study_totals` who bought later."""
+    return histograms(totals.where("bought_later"), {"future_revenue": bins}).drop("measure")
 
 
 def score_against_value(
@@ -131,6 +143,29 @@ def baseline_report(lines: DataFrame, study: Study = config.LTV_STUDY) -> DataFr
     return classification_report(confusion_counts(guesses, "ltv_cluster"))
 
 
+def backtest(
+    lines: DataFrame, train: Study, test: Study, boosting: Boosting = config.LTV_BOOSTING
+) -> DataFrame:
+    """Each customer's actual and `predicted` tier in the `role`s train and test.
+
+    Clusters, tiers and trees all come from the training study. Test customers are not trimmed.
+    """
+    if test.cutoff < train.end:
+        raise ValueError(f"test outcomes from {test.cutoff} overlap training up to {train.end}")
+    training, later = concurrently(
+        lines.sparkSession,
+        [partial(training_set, lines, train), partial(value_features, in_study(lines, test))],
+    )
+    model = CustomerModel.fit(training, SCORED_COLUMNS, "ltv_cluster", boosting)
+    tier = nearest_centre(F.col("future_revenue"), training.centres["future_revenue"] or [0])
+    customers = (
+        training.rows.select(F.lit(TRAIN).alias("role"), *later.columns)
+        .unionByName(later.withColumn("role", F.lit(TEST)))
+        .withColumn("ltv_cluster", tier)
+    )
+    return model.score(customers).select(*customers.columns, "predicted")
+
+
 TASK = Task(
     label="ltv_cluster",
     predictors=SCORED_COLUMNS,

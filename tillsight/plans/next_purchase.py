@@ -6,14 +6,14 @@ to their first line of the target period, in whole 24-hour periods.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight import config
 from tillsight.config import MEASURES, WAIT_CLASSES, Boosting, Study, WaitClasses
-from tillsight.functions.dates import elapsed_days, invoice_day
+from tillsight.functions.dates import clock_time, elapsed_days, invoice_day
 from tillsight.functions.scoring import wait_class
 from tillsight.operators.metrics import classification_report, confusion_counts
 from tillsight.operators.statistics import correlation_matrix
@@ -63,7 +63,7 @@ def wait_labels(sales: DataFrame, classes: WaitClasses = WAIT_CLASSES) -> DataFr
     return customers.select("customer_id", "last_ts", "next_ts", *OUTCOME_COLUMNS)
 
 
-def features_by_window(lines: DataFrame, windows: Mapping[int, Study]) -> DataFrame:
+def features_by_window(lines: DataFrame, windows: DataFrame) -> DataFrame:
     """Rhythm and wait of the repeat buyers in each study window."""
     customers = cadence.repeat_buyers(_by_window(lines, windows))
     return customers.select("window_id", "customer_id", *cadence.RHYTHM_COLUMNS, *OUTCOME_COLUMNS)
@@ -103,22 +103,16 @@ def baseline_report(sales: DataFrame, classes: WaitClasses = WAIT_CLASSES) -> Da
 
 
 def backtest(
-    lines: DataFrame,
-    windows: Mapping[int, Study],
-    boosting: Boosting = config.NEXT_PURCHASE_BOOSTING,
+    lines: DataFrame, windows: DataFrame, boosting: Boosting = config.NEXT_PURCHASE_BOOSTING
 ) -> DataFrame:
     """Train on the earliest window, and test on those whose outcomes lie wholly after it.
 
     A random holdout shares its season with the training rows; this shows how the model ages.
     Returns, per window and actual class, the `role` and how many customers get each prediction.
     """
-    first = min(sorted(windows), key=lambda window_id: windows[window_id].cutoff, default=None)
-    used = {
-        window_id: study
-        for window_id, study in windows.items()
-        if window_id == first or study.cutoff >= windows[first].end
-    }
-    is_train = F.col("window_id") == F.lit(first)
+    first = windows.orderBy("cutoff_ts", "window_id").first()
+    is_train = F.col("window_id") == F.lit(first and first.window_id)
+    used = windows.where(is_train | (F.col("cutoff_ts") >= clock_time(first and first.end_ts)))
 
     customers = with_recency(_by_window(lines, used), ["window_id"])
     training = _score_repeat_buyers(customers.where(is_train))
@@ -132,7 +126,7 @@ def backtest(
     )
 
 
-def _by_window(lines: DataFrame, windows: Mapping[int, Study]) -> DataFrame:
+def _by_window(lines: DataFrame, windows: DataFrame) -> DataFrame:
     return rhythm_and_wait(in_windows(lines, windows, daily=True), ["window_id"])
 
 

@@ -7,14 +7,14 @@ rows influence those boundaries, though never the trees.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillsight.config import Boosting, Centres, Holdout, Period, Study
+from tillsight.config import HOME_MARKET, Boosting, Centres, Holdout, Period, Study
 from tillsight.operators.filters import during
 from tillsight.operators.learning import BoostedTrees
 from tillsight.operators.metrics import accuracy, confusion_counts
@@ -36,7 +36,8 @@ class Task:
     """Something to predict about a customer. Use `dataclasses.replace` to change a setting.
 
     `training_set` builds labelled customers from lines and a study. `behaviour` builds what a
-    model needs for scoring from the lines of an observation period alone.
+    model needs for scoring from the lines of an observation period alone. A model is trained on,
+    and applied to, the customers of one `country`.
     """
 
     label: str
@@ -46,6 +47,11 @@ class Task:
     study: Study
     holdout: Holdout
     boosting: Boosting
+    country: str = HOME_MARKET
+
+    def adjusted(self, country: str, study: Study, trees: int | None = None) -> Task:
+        """The same task for another market and study, and optionally with other `trees`."""
+        return replace(self, country=country, study=study, boosting=self.boosting.with_trees(trees))
 
 
 @dataclass(frozen=True)

@@ -7,45 +7,61 @@ their `first_ts`, `last_ts`, `frequency` and `revenue`.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.config import Study
-from tillsight.functions.dates import clock_time, invoice_day, within
-from tillsight.functions.money import line_revenue
+from tillsight.config import Period, Study
+from tillsight.functions.dates import clock_time, invoice_day
 from tillsight.operators.filters import during
-from tillsight.plans.customers import slice_totals
+from tillsight.operators.joins import lookup_join
+from tillsight.operators.ranking import with_position
+from tillsight.plans.customers import customer_totals, sale_terms
 
 
 def in_study(lines: DataFrame, study: Study) -> DataFrame:
     """The lines of one study, each as a row of its own."""
-    ts = F.col("invoice_ts")
+    first_ts, frequency, revenue = sale_terms(lines)
     return during(lines, study.whole).select(
         "customer_id",
-        ts.alias("first_ts"),
-        ts.alias("last_ts"),
-        F.lit(1).alias("frequency"),
-        line_revenue().alias("revenue"),
-        (ts < clock_time(study.cutoff)).alias("observed"),
+        first_ts.alias("first_ts"),
+        F.col("invoice_ts").alias("last_ts"),
+        frequency.alias("frequency"),
+        revenue.alias("revenue"),
+        (F.col("invoice_ts") < clock_time(study.cutoff)).alias("observed"),
     )
 
 
-def in_windows(lines: DataFrame, windows: Mapping[int, Study], daily: bool = False) -> DataFrame:
-    """The sales of several studies, which may overlap, told apart by `window_id`.
+def in_windows(lines: DataFrame, windows: DataFrame, daily: bool = False) -> DataFrame:
+    """The sales of any number of studies, which may overlap, told apart by `window_id`.
 
-    Lines are totalled between the windows' bounds, and with `daily` also per day, before they are
-    copied to the windows that contain them. More windows thus add no work per line.
+    Windows have a `start_ts`, `cutoff_ts` and `end_ts`; a start or end on the wrong side of the
+    cutoff leaves that part empty. Together their bounds cut time into slices. Lines are totalled
+    per slice, and with `daily` also per day, before they are joined to the windows that contain
+    them. More windows thus add little work per line, and nothing to the plan.
     """
-    roles = [
-        F.when(
-            within(study.whole, "last_ts"),
-            F.struct(F.lit(window_id), within(study.observed, "last_ts")),
-        )
-        for window_id, study in windows.items()
-    ]
-    containing = F.array(*roles).cast("array<struct<window_id: bigint, observed: boolean>>")
-    periods = [period for study in windows.values() for period in (study.observed, study.target)]
-    slices = slice_totals(lines, periods, [invoice_day()] if daily else [])
-    return slices.select("*", F.inline(containing)).dropna(subset="window_id")
+    start, end = F.least("start_ts", "cutoff_ts"), F.greatest("cutoff_ts", "end_ts")
+    own = windows.select("window_id", F.explode(F.array(start, "cutoff_ts", end)).alias("bound"))
+    bounds = with_position(own.select("bound").distinct(), [F.asc("bound")], "slice")
+    places = own.join(bounds, "bound").groupBy("window_id")
+    places = places.agg(F.sort_array(F.collect_list("slice")).alias("places"))
+    first, cutoff, last = (F.col("places")[index] for index in range(3))
+    contents = (
+        places.withColumn("slice", F.explode(F.sequence(first, last)))
+        .where(F.col("slice") < last)
+        .select("slice", "window_id", (F.col("slice") < cutoff).alias("observed"))
+    )
+
+    earliest, latest = windows.agg(F.min(start), F.max(end)).first()
+    covered = during(lines, Period(earliest, latest)) if earliest else lines.where(F.lit(False))
+    ts = F.col("invoice_ts")
+    sliced = lookup_join(covered.select("*", invoice_day()), _slice_days(bounds), ["invoice_day"])
+    sliced = sliced.where((ts >= F.col("bound")) & (ts < F.col("next_bound")))
+    totals = customer_totals(sliced, ["slice", "invoice_day"] if daily else ["slice"])
+    return lookup_join(totals.repartition("customer_id"), contents, ["slice"])
+
+
+def _slice_days(bounds: DataFrame) -> DataFrame:
+    """Each slice once for every day that it touches, so that lines find it by an equi-join."""
+    ends = bounds.select((F.col("slice") - 1).alias("slice"), F.col("bound").alias("next_bound"))
+    days = F.sequence(F.col("bound").cast("date"), F.col("next_bound").cast("date"))
+    return bounds.join(ends, "slice").withColumn("invoice_day", F.explode(days))

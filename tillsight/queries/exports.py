@@ -37,6 +37,12 @@ SELECT file_id, file_name, file_id NOT IN (SELECT file_id FROM {sql.CURRENT_FILE
 FROM invoice_files LEFT JOIN {sql.RECORDS} USING (file_id) GROUP BY file_id, file_name"""
 
 
+def invoice_reject_replay(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Every rejected record, and whether further date formats recover it into the loaded table."""
+    work = Workspace(spark, data_folder)
+    return load.replay_rejects(spark, work.exports(), work.output("load"))
+
+
 def monthly_kpi_job(spark: SparkSession, data_folder: str) -> DataFrame:
     """From the exports to monthly revenue and growth, and the home market's activity."""
     work = Workspace(spark, data_folder)
@@ -59,9 +65,8 @@ def rfm_segmentation_job(spark: SparkSession, data_folder: str) -> DataFrame:
 def ltv_prediction_job(spark: SparkSession, data_folder: str) -> DataFrame:
     """From the exports to each observed customer's actual and predicted value tier."""
     work = Workspace(spark, data_folder)
-    store = reports.run_ltv_prediction(
-        spark, work.exports(), work.output("ltv"), work.country, work.ltv_task.study
-    )
+    settings = work.country, work.ltv_task.study, work.ltv_task.boosting
+    store = reports.run_ltv_prediction(spark, work.exports(), work.output("ltv"), *settings)
     outcome = ("future_revenue", "ltv_cluster", "split", "predicted")
     return store.read("predictions").select("customer_id", *MEASURES, "overall_score", *outcome)
 
@@ -69,8 +74,9 @@ def ltv_prediction_job(spark: SparkSession, data_folder: str) -> DataFrame:
 def next_purchase_prediction_job(spark: SparkSession, data_folder: str) -> DataFrame:
     """From the exports to each repeat buyer's actual and predicted wait for the next purchase."""
     work = Workspace(spark, data_folder)
+    settings = work.country, work.wait_task.study, work.wait_task.boosting
     store = reports.run_next_purchase_prediction(
-        spark, work.exports(), work.output("next_purchase"), work.country, work.wait_task.study
+        spark, work.exports(), work.output("next_purchase"), *settings
     )
     behaviour = ("customer_id", *MEASURES, "overall_score", *RHYTHM_COLUMNS)
     return store.read("predictions").select(*behaviour, *OUTCOME_COLUMNS, "split", "predicted")
@@ -80,5 +86,5 @@ def all_reports_resumable_run(spark: SparkSession, data_folder: str) -> DataFram
     """Run the load and all four analyses as resumable stages, and give their control totals."""
     work = Workspace(spark, data_folder)
     return all_reports.run_all_reports(
-        spark, work.exports(), work.output("all_reports"), work.country, work.calendar
+        spark, work.exports(), work.output("all_reports"), work.country, work.calendar, work.trees
     )

@@ -7,8 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.config import MEASURES
-from tillsight.jobs import models
-from tillsight.operators import metrics, statistics
+from tillsight.jobs import forecasts, models
+from tillsight.operators import statistics
 from tillsight.plans import lifetime_value, prediction
 from tillsight.plans.segments import fit_centres
 from tillsight.plans.studies import in_study
@@ -46,8 +46,8 @@ USING (window_id, customer_id)"""
 def future_revenue_histogram(spark: SparkSession, data_folder: str) -> DataFrame:
     """Customers per bin of six-month revenue, over everyone who bought in the target period."""
     work = Workspace(spark, data_folder)
-    target = work.ltv_task.study.target
-    return lifetime_value.future_revenue_histogram(work.customer_lines(), target)
+    totals = lifetime_value.study_totals(in_study(work.customer_lines(), work.ltv_task.study))
+    return lifetime_value.future_revenue_histogram(totals)
 
 
 FUTURE_REVENUE_HISTOGRAM_SQL = f"""
@@ -122,14 +122,14 @@ def ltv_tier_model(spark: SparkSession, data_folder: str) -> DataFrame:
 def ltv_classification_report(spark: SparkSession, data_folder: str) -> DataFrame:
     """The value-tier model's precision, recall and F1 on the holdout, and both accuracies."""
     work = Workspace(spark, data_folder)
-    _, predictions = prediction.train(_training_set(work), work.ltv_task)
-    return metrics.holdout_report(metrics.confusion_counts(predictions, "ltv_cluster", ["split"]))
+    store = models.saved_model(work.ledger(), work.ltv_task, work.ltv_model)
+    return store.read("classification_report")
 
 
 def ltv_feature_importance(spark: SparkSession, data_folder: str) -> DataFrame:
     """The predictors of the value-tier model, ranked by how much its trees rely on them."""
     work = Workspace(spark, data_folder)
-    model, _ = prediction.train(_training_set(work), work.ltv_task)
+    model = models.load_or_train(work.ledger(), work.ltv_task, work.ltv_model)
     return prediction.feature_importance(spark, model)
 
 
@@ -149,5 +149,21 @@ def ltv_predictor_drift(spark: SparkSession, data_folder: str) -> DataFrame:
     return prediction.predictor_drift(work.customer_lines(), work.ltv_task, period)
 
 
+def ltv_backtest(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Actual and predicted tiers under a model trained on an early period and tested on a later."""
+    work = Workspace(spark, data_folder)
+    settings = work.output("ltv_backtest"), work.country, work.ltv_task.boosting
+    train, test = work.calendar.ltv_backtest_studies
+    return forecasts.run_ltv_backtest(work.all_lines(), train, test, *settings).read("predictions")
+
+
+def customer_value_forecast_job(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Each known customer's forecast for the feed's latest half-year, beside what they spent."""
+    work = Workspace(spark, data_folder)
+    cutoff, folder = work.feed_calendar.latest_half_year.start, work.output("value_forecast")
+    store = forecasts.run_value_forecast(work.all_lines(), cutoff, folder, work.country)
+    return store.read("forecasts")
+
+
 def _training_set(work: Workspace) -> prediction.TrainingSet:
     return lifetime_value.training_set(work.customer_lines(), work.ltv_task.study)

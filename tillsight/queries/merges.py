@@ -69,7 +69,7 @@ def segment_history_merge(spark: SparkSession, data_folder: str) -> DataFrame:
     store = Store(spark, work.output("segment_history"))
     *backfill, last_month, this_month = work.calendar.month_starts(HISTORY_MONTHS)
     for dates in (backfill, [last_month], [this_month]):
-        segment_history.merge(store, work.customer_lines(), dates, work.centres())
+        segment_history.merge(store, work.ledger(), dates, work.centres(), country=work.country)
     return segment_history.read(store)
 
 

@@ -7,8 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.config import MEASURES, NEXT_PURCHASE_CANDIDATES
-from tillsight.jobs import models
-from tillsight.operators import metrics
+from tillsight.jobs import models, retraining
 from tillsight.plans import next_purchase, prediction
 from tillsight.plans.next_purchase import LABEL
 from tillsight.plans.studies import in_study
@@ -103,14 +102,14 @@ def next_purchase_model(spark: SparkSession, data_folder: str) -> DataFrame:
 def next_purchase_classification_report(spark: SparkSession, data_folder: str) -> DataFrame:
     """The next-purchase model's precision, recall and F1 on the holdout, and both accuracies."""
     work = Workspace(spark, data_folder)
-    _, predictions = prediction.train(_training_set(work), work.wait_task)
-    return metrics.holdout_report(metrics.confusion_counts(predictions, LABEL, ["split"]))
+    store = models.saved_model(work.ledger(), work.wait_task, work.wait_model)
+    return store.read("classification_report")
 
 
 def next_purchase_feature_importance(spark: SparkSession, data_folder: str) -> DataFrame:
     """The predictors of the next-purchase model, ranked by how much its trees rely on them."""
     work = Workspace(spark, data_folder)
-    model, _ = prediction.train(_training_set(work), work.wait_task)
+    model = models.load_or_train(work.ledger(), work.wait_task, work.wait_model)
     return prediction.feature_importance(spark, model)
 
 
@@ -127,14 +126,15 @@ def next_purchase_model_selection(spark: SparkSession, data_folder: str) -> Data
     """Compare shallow, slow trees with deep, fast ones by three-fold cross-validation."""
     work = Workspace(spark, data_folder)
     lines, folder = work.customer_lines(), work.output("model_selection")
-    store = models.select_settings(lines, work.wait_task, NEXT_PURCHASE_CANDIDATES, folder)
-    return store.read("comparison")
+    candidates = [settings.with_trees(work.trees) for settings in NEXT_PURCHASE_CANDIDATES]
+    return models.select_settings(lines, work.wait_task, candidates, folder).read("comparison")
 
 
 def next_purchase_backtest(spark: SparkSession, data_folder: str) -> DataFrame:
     """Confusion counts of a model trained on the earliest window and tested on later ones."""
     work = Workspace(spark, data_folder)
-    return next_purchase.backtest(work.customer_lines(), work.windows("next_purchase"))
+    windows = work.windows("next_purchase")
+    return next_purchase.backtest(work.customer_lines(), windows, work.wait_task.boosting)
 
 
 def next_purchase_predictor_drift(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -144,6 +144,16 @@ def next_purchase_predictor_drift(spark: SparkSession, data_folder: str) -> Data
     return prediction.predictor_drift(work.customer_lines(), work.wait_task, period)
 
 
+def next_purchase_retrain_job(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Retrain the next-purchase model on newer sales; gives both predictions and the decision."""
+    work = Workspace(spark, data_folder)
+    newer = work.wait_task.adjusted(work.country, work.calendar.retraining_study)
+    original = work.ledger(), work.wait_task
+    rows = retraining.retrain(work.all_lines(), newer, work.wait_model, original)
+    verdicts = ("split", "current_predicted", "candidate_predicted", "promoted")
+    return rows.select("customer_id", "recency", "day_diff_mean", LABEL, *verdicts)
+
+
 def _sales(work: Workspace) -> DataFrame:
     return in_study(work.customer_lines(), work.wait_task.study)
 

@@ -13,7 +13,7 @@ from tillsight.config import MEASURES
 from tillsight.queries import sql_parts as sql
 from tillsight.queries.workspace import Workspace
 from tillsight.session import work_folder
-from tillsight.sources.replay import as_stream, replay_settings
+from tillsight.sources.replay import ALL_FILES, as_stream, in_periods, replay_settings, watch_inbox
 from tillsight.sources.store import Store
 from tillsight.sources.tables import DELIVERIES, DELIVERY_SCHEMA, FEED, FEED_SCHEMA
 from tillsight.streaming import customers, intake, next_purchase, revenue
@@ -109,10 +109,15 @@ QUALIFY silent_days > 50"""
 
 
 def stream_adaptive_segments(spark: SparkSession, data_folder: str) -> DataFrame:
-    """The feed's customers, segmented by centres that moved a few steps with every batch."""
-    work = Workspace(spark, data_folder)
-    store = _replay_feed(work, customers.adaptive_segments_job, work.country, work.centres())
-    return store.read("segments")
+    """The feed's customers, segmented by centres that settled anew after every batch."""
+    work, folder = Workspace(spark, data_folder), work_folder(spark, "stream")
+    store = Store(spark, f"{folder}/tables")
+    # Centres depend on the path they took, so each period arrives, and is taken in, as one batch.
+    for period in in_periods(work.feed(), "sent_at"):
+        period.write.parquet(f"{folder}/inbox", mode="append")
+        feed = watch_inbox(spark, f"{folder}/inbox", FEED_SCHEMA, ALL_FILES)
+        customers.adaptive_segments_job(feed, store, work.country, work.centres()).catch_up()
+    return customers.read_segments(store)
 
 
 def stream_next_purchase_outcomes(spark: SparkSession, data_folder: str) -> DataFrame:

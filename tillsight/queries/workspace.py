@@ -6,30 +6,29 @@ Settings are read from the Spark session, and all are optional:
 * `spark.tillsight.asOf`: a date in the ledger's unfinished month. Periods count back from there.
 * `spark.tillsight.feedAsOf`: the same for periods that cover the till feed.
 * `spark.tillsight.centres`: an output folder with saved centres to score against.
+* `spark.tillsight.trees`: the trees per class of every model that is trained.
 * `spark.tillsight.output`: where to keep stored tables and models, so that later queries reuse
   them. Without it, every query starts afresh in a new folder under `spark.checkpoint.dir`.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight import config
-from tillsight.config import Calendar, Centres, Period, Study
+from tillsight.config import Calendar, Centres, Period
+from tillsight.incremental.feed import distinct_lines
 from tillsight.jobs.extracts import saved_centres
 from tillsight.operators import filters
 from tillsight.plans import lifetime_value, next_purchase
-from tillsight.session import work_folder
+from tillsight.session import configured_trees, setting, work_folder
 from tillsight.sources import tables
 from tillsight.sources.exports import DeliveredExports, Exports
 from tillsight.sources.store import Store
 
-SETTING_PREFIX = "spark.tillsight."
-
 
 class Workspace:
     """One folder of input tables (see `sources.tables`) under the session's settings."""
@@ -40,8 +39,10 @@ class Workspace:
         self.country = self._setting("country") or config.HOME_MARKET
         self.calendar = self._calendar("asOf") or config.CALENDAR
         self.feed_calendar = self._calendar("feedAsOf") or config.FEED_CALENDAR
-        self.ltv_task = replace(lifetime_value.TASK, study=self.calendar.ltv_study)
-        self.wait_task = replace(next_purchase.TASK, study=self.calendar.next_purchase_study)
+        self.trees = configured_trees(spark)
+        ltv_study, wait_study = self.calendar.ltv_study, self.calendar.next_purchase_study
+        self.ltv_task = lifetime_value.TASK.adjusted(self.country, ltv_study, self.trees)
+        self.wait_task = next_purchase.TASK.adjusted(self.country, wait_study, self.trees)
 
     def ledger(self) -> DataFrame:
         """The invoice lines of all markets."""
@@ -60,11 +61,16 @@ class Workspace:
         """The recorded till feed, redeliveries included."""
         return tables.read_feed(self.spark, self.data_folder)
 
+    def all_lines(self) -> DataFrame:
+        """The ledger's lines of all markets, and each line of the feed once."""
+        sent = distinct_lines(self.feed().select("line_id", *tables.SALE_COLUMNS))
+        return self.ledger().select(*tables.SALE_COLUMNS).unionByName(sent.drop("line_id"))
+
     def exports(self) -> Exports:
         """The delivered CSV exports."""
         return DeliveredExports(tables.read_deliveries(self.spark, self.data_folder))
 
-    def windows(self, task_name: str) -> dict[int, Study]:
+    def windows(self, task_name: str) -> DataFrame:
         """The study windows of the task `ltv` or `next_purchase`."""
         return tables.read_windows(self.spark, self.data_folder, task_name)
 
@@ -96,4 +102,4 @@ class Workspace:
         return Calendar(date.fromisoformat(as_of)) if as_of else None
 
     def _setting(self, name: str) -> str | None:
-        return self.spark.conf.get(SETTING_PREFIX + name, None)
+        return setting(self.spark, name)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 import pyarrow as pa
@@ -14,6 +16,7 @@ from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillsight.config import SETTING_PREFIX
 from tillsight.sources import files
 
 T = TypeVar("T")
@@ -48,6 +51,17 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return spark
 
 
+def setting(spark: SparkSession, name: str) -> str | None:
+    """One of the library's own settings, if the session has it."""
+    return spark.conf.get(SETTING_PREFIX + name, None)
+
+
+def configured_trees(spark: SparkSession) -> int | None:
+    """The trees per class that `spark.tillsight.trees` asks of every query and command."""
+    trees = setting(spark, "trees")
+    return int(trees) if trees else None
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
@@ -93,6 +107,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def share_library(spark: SparkSession) -> None:
+    """Let the Python tasks of a local session import this library, even if it is not installed.
+
+    On a cluster it is installed on the executors, or sent along with `--py-files`.
+    """
+    environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[1])
+    paths = environment.get("PYTHONPATH", "").split(os.pathsep)
+    if _is_local(spark) and root not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*paths, root]))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few rows, such as centres, that Spark reads without a Python worker."""
     struct = StructType.fromDDL(schema)
@@ -108,4 +133,4 @@ def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -6,8 +6,10 @@ later non-empty line is one record. A file replaces all earlier files of the sam
 
 from __future__ import annotations
 
+import re
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import islice
 from urllib.parse import unquote
 
 import pandas as pd
@@ -16,7 +18,9 @@ from pyspark.sql import functions as F
 
 from tillsight.functions import csv_fields
 from tillsight.operators.joins import lookup_join
-from tillsight.session import small_table
+from tillsight.operators.ranking import with_position
+from tillsight.session import checkpoint, small_table, work_folder
+from tillsight.sources.files import walk
 from tillsight.sources.tables import LINE_COLUMNS, SALE_COLUMNS
 
 # The declared format. The header's fields correspond to LINE_COLUMNS, in order.
@@ -34,7 +38,8 @@ _PARSERS = {
 REASONS = BAD_SHAPE, BAD_DATE, BAD_NUMBER = ("bad_shape", "bad_date", "bad_number")
 
 # A list of files is broadcast up to this size, since the other way is to shuffle their content.
-FILE_LIST_BYTES = 512 * 2**20
+FILE_LIST_BYTES = 64 * 2**20
+PATHS_PER_WRITE = 50_000
 
 # 256 kB of text and the rest of the line in which they end.
 _BLOCK_BYTES = 2**18
@@ -93,9 +98,8 @@ class Exports(ABC):
 class DeliveredExports(Exports):
     """Exports held in a table with `file_id`, `file_name`, `delivered_at` and `content`.
 
-    A large table is parsed where it is read: a row holds at most 2 GB, so no file can be much of
-    it. A table too small to keep all cores busy is first dealt out in blocks of whole lines,
-    which also spreads a file that holds most of its records.
+    Ordinary files are split into lines where they are read. Oversized ones are first cut into
+    blocks of whole lines, and only those blocks are dealt out over the cluster.
     """
 
     def __init__(self, deliveries: DataFrame) -> None:
@@ -103,15 +107,12 @@ class DeliveredExports(Exports):
 
     def _lines(self, chosen: DataFrame) -> DataFrame:
         text = F.decode("content", ENCODING)
+        ordinary = F.octet_length("content") <= _BLOCK_BYTES
+        whole = chosen.where(ordinary).select("file_id", "file_name", F.lit(0), text)
+        pieces = F.posexplode(F.regexp_extract_all(text, F.lit(_BLOCK))).alias("block_no", "block")
+        cut = chosen.where(~ordinary).select("file_id", "file_name", pieces)
         cores = chosen.sparkSession.sparkContext.defaultParallelism
-        if self.catalogue.rdd.getNumPartitions() > 2 * cores:
-            blocks = chosen.withColumns({"block_no": F.lit(0), "block": text})
-        else:
-            is_small = F.octet_length("content") <= _BLOCK_BYTES
-            pieces = F.regexp_extract_all(text, F.lit(_BLOCK))
-            cut = F.posexplode(F.when(is_small, F.array(text)).otherwise(pieces))
-            blocks = chosen.select("file_id", "file_name", cut.alias("block_no", "block"))
-            blocks = blocks.repartition(cores, "file_id", "block_no")
+        blocks = cut.repartition(cores, "file_id", "block_no").union(whole)
 
         lines = F.posexplode(F.split("block", "\n")).alias("line_no", "line")
         return blocks.select("file_id", "file_name", "block_no", lines).withColumn(
@@ -129,23 +130,20 @@ class ExportFolder(Exports):
     over the old one or into a subfolder that sorts later, such as that of its delivery date.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, encoding: str = ENCODING) -> None:
         options = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[cC][sS][vV]{,.gz}"}
         self._scan = spark.read.options(lineSep="\n", **options).text(str(folder))
         self._listing = spark.read.format("binaryFile").options(path=str(folder), **options)
-        rows = [
-            (file_id, unquote(path.rsplit("/", 1)[-1]), path)
-            for file_id, path in enumerate(sorted(self._scan.inputFiles()), start=1)
-        ]
-        listed = small_table(spark, rows, "file_id bigint, file_name string, path string")
-        self.catalogue = listed.withColumn("path", _without_scheme(F.col("path")))
+        self._encoding = encoding
+        numbered = with_position(_listed_exports(spark, str(folder)), [F.asc("path")], "file_id")
+        self.catalogue = checkpoint(numbered.withColumn("path", _without_scheme(F.col("path"))))
 
     def _lines(self, chosen: DataFrame) -> DataFrame:
         path, split_start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
         lines = self._scan.select(
             _without_scheme(path).alias("path"),
             (_starts_run(F.xxhash64(path, split_start)) & (split_start == 0)).alias("is_header"),
-            F.decode(F.col("value").cast("binary"), ENCODING).alias("line"),
+            F.decode(F.col("value").cast("binary"), self._encoding).alias("line"),
         )
         return lookup_join(lines, chosen, ["path"], "inner", FILE_LIST_BYTES)
 
@@ -154,19 +152,24 @@ class ExportFolder(Exports):
         return sizes.unionByName(self.catalogue.select("path"), allowMissingColumns=True)
 
 
-def open_exports(spark: SparkSession, source: str | Exports) -> Exports:
+def open_exports(spark: SparkSession, source: str | Exports, encoding: str = ENCODING) -> Exports:
     """Take a folder's path as `ExportFolder`, and pass other exports through."""
-    return source if isinstance(source, Exports) else ExportFolder(spark, source)
+    return source if isinstance(source, Exports) else ExportFolder(spark, source, encoding)
 
 
-def parse_records(text: DataFrame) -> DataFrame:
-    """Add the typed line columns to `Exports.text`, and the `reason` to reject it, if any."""
+def parse_records(text: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:
+    """Add the typed line columns to `Exports.text`, and the `reason` to reject it, if any.
+
+    A time that the declared formats cannot read is tried in each of the further `time_formats`.
+    """
     raw = {name: f"raw_{name}" for name in LINE_COLUMNS}
     unquoted = {raw[name]: csv_fields.field_text(F.get("fields", i)) for i, name in enumerate(raw)}
+    other_times = [csv_fields.parse_time(F.col(raw["invoice_ts"]), form) for form in time_formats]
     records = (
         text.withColumn("fields", csv_fields.split_fields(F.col("text")))
         .withColumns(unquoted)
         .withColumns({name: _typed(name, F.col(raw[name])) for name in LINE_COLUMNS})
+        .withColumn("invoice_ts", F.coalesce("invoice_ts", *other_times))
     )
 
     def unreadable(name: str) -> Column:
@@ -206,6 +209,20 @@ def read_csv_lines(
     return table.select(columns)
 
 
+def _listed_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Each export's `file_name` and `path`. Spark's own file tables would leave out empty files.
+
+    The listing goes to the shared folder as it proceeds, so it is never held whole.
+    """
+    paths = (path for path in walk(spark, folder) if re.search(r"\.(?i:csv)(\.gz)?$", path))
+    table, schema = work_folder(spark, "exports"), "file_name string, path string"
+    while True:
+        rows = [(unquote(path.rsplit("/", 1)[-1]), path) for path in islice(paths, PATHS_PER_WRITE)]
+        small_table(spark, rows, schema).coalesce(1).write.parquet(table, mode="append")
+        if len(rows) < PATHS_PER_WRITE:
+            return spark.read.schema(schema).parquet(table)
+
+
 def _typed(name: str, text: Column) -> Column:
     return _PARSERS[name](text) if name in _PARSERS else text
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +28,33 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in filesystem.listStatus(location))
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at this path."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.exists(location)
+
+
+def walk(spark: SparkSession, path: str) -> Iterator[str]:
+    """The addresses of the files at or below a path or pattern, listed one folder at a time.
+
+    Like Spark's readers, it skips names that start with a dot or an underscore.
+    """
+    filesystem, location = _locate(spark, path)
+
+    def below(entry) -> Iterator[str]:
+        if not entry.isDirectory():
+            yield entry.getPath().toUri().toString()
+            return
+        listing = filesystem.listStatusIterator(entry.getPath())
+        while listing.hasNext():
+            inner = listing.next()
+            if not inner.getPath().getName().startswith((".", "_")):
+                yield from below(inner)
+
+    for match in filesystem.globStatus(location) or ():
+        yield from below(match)
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything in a folder."""
     filesystem, location = _locate(spark, path)

@@ -7,11 +7,13 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.functions.dates import time_slice
 from tillsight.session import work_folder
 from tillsight.sources import files
 
 REPLAY_BATCHES = 3
 FILES_PER_BATCH = 1_000
+ALL_FILES = 2**31 - 1
 INPUT_BYTES_PER_STATE_PARTITION = 16 * 2**20
 
 
@@ -37,6 +39,14 @@ def in_batches(recorded: DataFrame, batches: int = REPLAY_BATCHES) -> list[DataF
     return [recorded.where(position.between(i, i + size - 1)) for i in range(0, rows, size)]
 
 
+def in_periods(recorded: DataFrame, ts: str, batches: int = REPLAY_BATCHES) -> list[DataFrame]:
+    """Cut a table into equally long spans of the time `ts`, however its rows are stored."""
+    first, last = recorded.agg(F.min(ts), F.max(ts)).first()
+    steps = range(1, batches) if first else ()
+    period = time_slice([first + (last - first) * step / batches for step in steps], ts)
+    return [recorded.where(period == number) for number in range(len(steps) + 1)]
+
+
 def as_stream(
     spark: SparkSession, path: str, schema: str, batches: int = REPLAY_BATCHES
 ) -> DataFrame:

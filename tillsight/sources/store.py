@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillsight.operators.joins import lookup_join
 from tillsight.session import concurrently
 from tillsight.sources import files
 
@@ -56,10 +58,8 @@ class Store:
         self.version = 0
         self.tables: dict[str, Table] = {}
         self.notes: dict = {}
-        names = files.list_names(spark, f"{self.folder}/_commits")
-        latest = max((name for name in names if name.endswith(".json")), default=None)
-        if latest:
-            self._adopt(files.read_text(spark, f"{self.folder}/_commits/{latest}"))
+        if latest := self._latest_version():
+            self._adopt(files.read_text(spark, self._commit_file(latest)))
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
@@ -68,9 +68,9 @@ class Store:
         """The folders that hold a table now, for readers other than this library."""
         return [f"{self.folder}/{name}/{folder}" for folder in self._table(name).folders]
 
-    def read(self, name: str) -> DataFrame:
-        """A table's current rows."""
-        return _read(self.spark, f"{self.folder}/{name}", self._table(name))
+    def read(self, name: str, only: DataFrame | None = None) -> DataFrame:
+        """A table's current rows; of a keyed table, optionally `only` those with the given keys."""
+        return _read(self.spark, f"{self.folder}/{name}", self._table(name), only)
 
     def unused_paths(self) -> list[str]:
         """Folders of replaced or unfinished writes, which may be expired while no job runs."""
@@ -99,9 +99,23 @@ class Store:
         tables = {name: asdict(table) for name, table in commit.tables.items()}
         state = {"version": commit.version, "tables": tables, "notes": commit.notes}
         text = json.dumps(state, indent=1)
-        files.create_text(self.spark, f"{self.folder}/_commits/{commit.version:010d}.json", text)
+        files.create_text(self.spark, self._commit_file(commit.version), text)
         self._adopt(text)
 
+    def _commit_file(self, version: int) -> str:
+        return f"{self.folder}/_commits/{version:010d}.json"
+
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so bisection finds the last without listing them all."""
+
+        def is_missing(version: int) -> bool:
+            return not files.exists(self.spark, self._commit_file(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
+
     def _adopt(self, text: str) -> None:
         state = json.loads(text)
         self.version, self.notes = state["version"], state["notes"]
@@ -123,9 +137,9 @@ class Commit:
         self.tables = dict(store.tables)
         self.notes = {**store.notes, **notes}
 
-    def read(self, name: str) -> DataFrame:
-        """A table's rows as they will be after this commit."""
-        return self._read(name, self.tables[name])
+    def read(self, name: str, only: DataFrame | None = None) -> DataFrame:
+        """What `Store.read` will give after this commit."""
+        return _read(self._spark, f"{self._folder}/{name}", self.tables[name], only)
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make `rows` the whole table."""
@@ -160,31 +174,56 @@ class Commit:
         The first folder of an appended table, usually a bulk load, is not rewritten.
         """
         table = self.tables[name]
-        lists_partitions = any("/" in folder for folder in table.folders)
-        if len(table.folders) < 2 or lists_partitions:
+        writes = list(dict.fromkeys(folder.split("/")[0] for folder in table.folders))
+        if len(writes) < 2:
             return
-        kept = [] if table.keys else table.folders[:1]
-        rows = self._read(name, replace(table, folders=table.folders[len(kept) :]))
+        bulk = [] if table.keys else [f for f in table.folders if f.startswith(writes[0])]
+        rows = self._read(name, replace(table, folders=table.folders[len(bulk) :]))
         rows = rows.hint("rebalance", *table.partition_by)
         merged = self._write(name, rows, _PART, table.partition_by)
-        self.tables[name] = replace(table, folders=[*kept, *merged.folders])
+        lists_partitions = any("/" in folder for folder in table.folders)
+        folders = self._partitions(name, merged) if lists_partitions else merged.folders
+        self.tables[name] = replace(table, folders=[*bulk, *folders])
+
+    def remove(self, name: str, unwanted: DataFrame) -> None:
+        """Take the rows that match one of `unwanted` in all its columns out of an appended table.
+
+        Only the partitions that hold such a row are rewritten, and only within the writes that do.
+        """
+        table, keys = self.tables[name], unwanted.columns
+        stored = _scan(self._spark, f"{self._folder}/{name}", table, self._parts(name))
+        levels = F.split("_metadata.file_path", "/")
+        depth = len(table.partition_by) + 1
+        folder = F.array_join(F.slice(levels, -depth - 1, depth), "/").alias("folder")
+        found = lookup_join(stored.select(*keys, folder), unwanted, keys, "left_semi")
+        affected = {row.folder for row in found.select("folder").distinct().collect()}
+        if not affected:
+            return
+
+        writes = {folder.split("/")[0] for folder in affected}
+        folders = []
+        for folder in table.folders:
+            whole = replace(table, folders=[folder])
+            folders += self._partitions(name, whole) if folder in writes else [folder]
+        rows = self._read(name, replace(table, folders=sorted(affected)))
+        rest = lookup_join(rows, unwanted, keys, "left_anti").select(rows.columns)
+        self.tables[name] = replace(table, folders=[f for f in folders if f not in affected])
+        self.append(name, rest.hint("rebalance", *table.partition_by), table.partition_by)
 
     def replace_partitions(
         self, name: str, rows: DataFrame, column: str, values: Iterable
     ) -> DataFrame:
         """Replace the rows that have one of `values` in `column`, and keep all others."""
         written = self._write(name, rows, _PART, [column])
-        (folder,) = written.folders
         redone = {f"{column}={value}" for value in values}
-        filled = files.list_names(self._spark, f"{self._folder}/{name}/{folder}")
         kept = [old for old in self._parts(name) if old.split("/")[-1] not in redone]
-        added = [f"{folder}/{partition}" for partition in filled if partition in redone]
+        added = [new for new in self._partitions(name, written) if new.split("/")[-1] in redone]
         self.tables[name] = replace(written, folders=kept + added)
         return self._read(name, written)
 
     def drop(self, name: str) -> None:
-        """Leave a table out from this commit on. Its files stay where they are."""
-        del self.tables[name]
+        """Leave a table out from this commit on, if it is there. Its files stay where they are."""
+        self.tables.pop(name, None)
 
     def reserve(self, name: str) -> str:
         """A new path for something that saves itself, such as a Spark ML model."""
@@ -198,6 +237,18 @@ class Commit:
             raise ValueError(f"{name} in {self._folder} is another job's table; use a new folder")
         return folders
 
+    def _partitions(self, name: str, table: Table) -> Sequence[str]:
+        """The innermost folders of a table whose `folders` are whole writes."""
+        folders = table.folders
+        for column in table.partition_by:
+            folders = [
+                f"{folder}/{entry}"
+                for folder in folders
+                for entry in files.list_names(self._spark, f"{self._folder}/{name}/{folder}")
+                if entry.startswith(f"{column}=")
+            ]
+        return folders
+
     def _new_folder(self, prefix: str) -> str:
         return f"{prefix}{self.version:010d}-{uuid.uuid4().hex[:8]}"
 
@@ -216,21 +267,25 @@ def publish(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str]
         return commit.replace(name, rows, partition_by)
 
 
-def _read(spark: SparkSession, root: str, table: Table) -> DataFrame:
+def _read(spark: SparkSession, root: str, table: Table, only: DataFrame | None = None) -> DataFrame:
     if table.schema is None:
         raise ValueError(f"{root} holds a model, not rows")
-    schema = StructType.fromJson(json.loads(table.schema))
+    columns, keys = StructType.fromJson(json.loads(table.schema)).names, list(table.keys)
 
     def scan(folders: Sequence[str]) -> DataFrame:
-        reader = spark.read.schema(schema)
-        if any(folder.startswith(_PART) for folder in folders):
-            reader = reader.option("basePath", root)
-        return reader.parquet(*(f"{root}/{folder}" for folder in folders))
+        rows = _scan(spark, root, table, folders)
+        return rows if only is None else rows.join(only.select(keys), keys, "left_semi")
 
-    if not table.keys or len(table.folders) == 1:
-        return scan(table.folders).select(schema.names)
+    if not keys or len(table.folders) == 1:
+        return scan(table.folders).select(columns)
     base, changes = scan(table.folders[:1]), scan(table.folders[1:])
-    age = F.row_number().over(Window.partitionBy(*table.keys).orderBy(F.desc("commit")))
+    age = F.row_number().over(Window.partitionBy(keys).orderBy(F.desc("commit")))
     newest = changes.withColumn("age", age).where(F.col("age") == 1)
-    unchanged = base.join(changes, list(table.keys), "left_anti")
-    return unchanged.select(schema.names).unionByName(newest.select(schema.names))
+    return base.join(changes, keys, "left_anti").select(columns).unionByName(newest.select(columns))
+
+
+def _scan(spark: SparkSession, root: str, table: Table, folders: Sequence[str]) -> DataFrame:
+    reader = spark.read.schema(StructType.fromJson(json.loads(table.schema)))
+    if any(folder.startswith(_PART) for folder in folders):
+        reader = reader.option("basePath", root)
+    return reader.parquet(*(f"{root}/{folder}" for folder in folders))

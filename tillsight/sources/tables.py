@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.config import Study
-
 # Where each table lies in a data folder, as one Parquet file or a folder of them.
 LEDGER = "invoice_lines.parquet"
 FEED = "invoice_feed.parquet"
@@ -28,9 +26,6 @@ WINDOW_SCHEMA = (
 PURCHASE_COLUMNS = ("quantity", "invoice_ts", "unit_price", "customer_id")
 SALE_COLUMNS = (*PURCHASE_COLUMNS, "country")
 
-# Study windows are settings: they become constants of the query plan.
-MAX_WINDOWS = 1_000
-
 
 def read_ledger(spark: SparkSession, data_folder: str) -> DataFrame:
     """Invoice lines. There is no key, any column may be null, and repeated lines are real."""
@@ -47,16 +42,7 @@ def read_deliveries(spark: SparkSession, data_folder: str) -> DataFrame:
     return spark.read.schema(DELIVERY_SCHEMA).parquet(f"{data_folder}/{DELIVERIES}")
 
 
-def read_windows(spark: SparkSession, data_folder: str, task_name: str) -> dict[int, Study]:
-    """The studies that analysts have set up for one task, `ltv` or `next_purchase`, by their id.
-
-    A start or end on the wrong side of its cutoff leaves that part of the study empty.
-    """
+def read_windows(spark: SparkSession, data_folder: str, task_name: str) -> DataFrame:
+    """The studies that analysts have set up for one task, `ltv` or `next_purchase`."""
     table = spark.read.schema(WINDOW_SCHEMA).parquet(f"{data_folder}/{WINDOWS}")
-    windows = table.where(table.task_name == task_name).take(MAX_WINDOWS + 1)
-    if len(windows) > MAX_WINDOWS:
-        raise ValueError(f"{task_name} has over {MAX_WINDOWS} study windows; split them over runs")
-    return {
-        window_id: Study(min(start, cutoff), cutoff, max(cutoff, end))
-        for window_id, _, start, cutoff, end in windows
-    }
+    return table.where(table.task_name == task_name).drop("task_name")

@@ -1,7 +1,7 @@
 """Customer tables kept current from the till feed, whose lines come out of order.
 
-Spark's state holds each customer's totals or purchase days and emits those that a batch changed,
-so only these customers are written. Nobody expires.
+A batch writes only the customers that it changes, and nobody expires. Totals are added to in the
+stored table. Purchase days, which a redelivered line cannot alter, are held in Spark's state.
 """
 
 from __future__ import annotations
@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 
 from tillsight.config import HOME_MARKET, MEASURES, QUARTERLY_CENTRES, WAIT_CLASSES, Centres
 from tillsight.functions.dates import calendar_days, invoice_day
+from tillsight.incremental import histograms
 from tillsight.operators.filters import customer_lines, dated
-from tillsight.operators.kmeans import refit_kmeans
 from tillsight.plans import cadence, segments
-from tillsight.plans.customers import TOTAL_COLUMNS, customer_totals, with_recency
+from tillsight.plans.customers import TOTAL_COLUMNS, combined_totals, customer_totals, with_recency
 from tillsight.sources.store import Commit, Store
 from tillsight.sources.tables import PURCHASE_COLUMNS
-from tillsight.streaming.copies import first_arrivals
-from tillsight.streaming.job import StreamJob
+from tillsight.streaming.job import StreamJob, line_job
 
 _KEY = ["customer_id"]
 
@@ -26,11 +25,7 @@ _KEY = ["customer_id"]
 def customer_rfm_job(feed: DataFrame, store: Store, country: str = HOME_MARKET) -> StreamJob:
     """Keep the totals in `customers` current; `read_customer_rfm` adds recency."""
     store.fix_settings(job="customer stream", country=country)
-
-    def apply(commit: Commit, changed: DataFrame) -> None:
-        commit.upsert("customers", changed, _KEY)
-
-    return StreamJob(store, _running_totals(feed, country), "update", apply)
+    return line_job(store, _purchases(feed, country), _add_totals)
 
 
 def read_customer_rfm(store: Store) -> DataFrame:
@@ -90,38 +85,49 @@ def read_lapse_alerts(store: Store) -> DataFrame:
 
 
 def adaptive_segments_job(
-    feed: DataFrame,
-    store: Store,
-    country: str = HOME_MARKET,
-    start: Centres = QUARTERLY_CENTRES,
-    steps_per_batch: int = 3,
+    feed: DataFrame, store: Store, country: str = HOME_MARKET, start: Centres = QUARTERLY_CENTRES
 ) -> StreamJob:
-    """Keep `segments` current under `centres` that follow the customers.
+    """Keep `customers` current, and `centres` that follow them; `read_segments` joins the two.
 
-    Each batch moves the centres by a few of Lloyd's steps from where they were, using the stored
-    totals and no earlier line. Clusters thus keep their numbers and drift instead of jumping.
-    `centre_history` records the drift.
+    A batch moves its buyers within the stored `histograms`, and Lloyd's iterations run on those
+    from the previous centres until they settle. No other customer is touched. Clusters keep their
+    numbers and drift instead of jumping, and `centre_history` records the drift.
     """
     store.fix_settings(job="segment stream", country=country)
 
-    def apply(commit: Commit, changed: DataFrame) -> None:
-        commit.upsert("customers", changed, _KEY)
-        customers = with_recency(commit.read("customers").where(F.col("frequency") > 0))
-        customers = customers.select("customer_id", *MEASURES)
-        before = segments.centres_from_table(store.read("centres")) if "centres" in store else start
-        moved = refit_kmeans(customers, before, keep_empty=True, max_iterations=steps_per_batch)
-        centres = segments.worst_to_best(moved)
-        table = segments.centres_table(store.spark, centres)
-        segmented = segments.with_segments(customers, centres)
-        commit.replace_all({"centres": table, "segments": segmented})
+    def apply(commit: Commit, lines: DataFrame) -> None:
+        changed = _add_totals(commit, lines)
+        counted, centres = histograms.of_customers(changed), start
+        if "customers" in store:
+            before = histograms.of_customers(store.read("customers", only=changed))
+            counted = histograms.updated(store.read("histograms"), before, counted)
+            centres = segments.centres_from_table(store.read("centres"))
+        moved = histograms.refit(commit.replace("histograms", counted), centres)
+        table = segments.centres_table(store.spark, segments.worst_to_best(moved))
+        commit.replace("centres", table)
         commit.append("centre_history", table.withColumn("step", F.lit(commit.version)))
 
-    return StreamJob(store, _running_totals(feed, country), "update", apply)
+    return line_job(store, _purchases(feed, country), apply)
+
+
+def read_segments(store: Store) -> DataFrame:
+    """The stored customers who have a dated line, segmented by the latest centres."""
+    customers = with_recency(store.read("customers").where(F.col("frequency") > 0))
+    centres = segments.centres_from_table(store.read("centres"))
+    return segments.with_segments(customers.select("customer_id", *MEASURES), centres)
+
+
+def _purchases(feed: DataFrame, country: str) -> DataFrame:
+    return customer_lines(feed, country).select("line_id", *PURCHASE_COLUMNS)
 
 
-def _running_totals(feed: DataFrame, country: str) -> DataFrame:
-    sales = customer_lines(feed, country).select("line_id", *PURCHASE_COLUMNS)
-    return customer_totals(first_arrivals(sales)).select("customer_id", *TOTAL_COLUMNS)
+def _add_totals(commit: Commit, lines: DataFrame) -> DataFrame:
+    """Add new lines to their buyers' rows in `customers`, and return those rows."""
+    totals = customer_totals(lines).select("customer_id", *TOTAL_COLUMNS)
+    if "customers" in commit.tables:
+        before = commit.read("customers", only=totals)
+        totals = before.unionByName(totals).groupBy(_KEY).agg(*combined_totals())
+    return commit.upsert("customers", totals, _KEY)
 
 
 def _running_days(feed: DataFrame, country: str) -> DataFrame:

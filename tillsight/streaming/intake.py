@@ -1,8 +1,8 @@
 """Continuous loading of delivered CSV exports.
 
-Records are only ever appended, in the layout of the batch load. The table `files` names the
-delivery that counts for each file name, so a resent file replaces its predecessor's lines and
-rejects in one commit, without rewriting the months they were filed under.
+Records are stored in the layout of the batch load, and the table `files` names the delivery that
+counts for each file name. A resent file's records replace those of its predecessor in one commit,
+which rewrites only the folders that held them.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.money import line_revenue, or_zero
 from tillsight.jobs.load import ACCEPTED, RECORD_PARTITIONS, filed_records
-from tillsight.operators.joins import lookup_join
 from tillsight.sources.exports import DeliveredExports
 from tillsight.sources.store import Commit, Store
 from tillsight.streaming.job import StreamJob
@@ -25,28 +24,20 @@ def csv_intake_job(deliveries: DataFrame, store: Store) -> StreamJob:
     def apply(commit: Commit, batch: DataFrame) -> None:
         newest = batch.groupBy("file_name").agg(F.max("file_id").alias("file_id"))
         if "files" in store:
-            loaded = store.read("files").withColumnRenamed("file_id", "loaded_id")
+            loaded = store.read("files", only=newest).withColumnRenamed("file_id", "loaded_id")
             is_newer = F.coalesce(F.col("file_id") > F.col("loaded_id"), F.lit(True))
             newest = newest.join(loaded, "file_name", "left").where(is_newer).drop("loaded_id")
         newest = commit.upsert("files", newest, ["file_name"])
+        if "files" in store:
+            replaced = store.read("files", only=newest).select("file_id")
+            if not replaced.isEmpty():
+                commit.remove("records", replaced)
         text = DeliveredExports(batch).text_of(newest)
         commit.append("records", filed_records(text), RECORD_PARTITIONS)
 
     return StreamJob(store, deliveries, "append", apply, stateful=False)
 
 
-def current_records(store: Store) -> DataFrame:
-    """The records of the deliveries that count, for `accepted_lines` and `quarantine`."""
-    return lookup_join(store.read("records"), store.read("files").select("file_id"), ["file_id"])
-
-
-def drop_superseded(store: Store, commit: Commit) -> None:
-    """Rewrite `records` in few files and without replaced deliveries, which readers skip anyway."""
-    current = current_records(store).hint("rebalance", *RECORD_PARTITIONS)
-    commit.drop("records")
-    commit.append("records", current, RECORD_PARTITIONS)
-
-
 def file_summary(store: Store) -> DataFrame:
     """What is held for each file name: `file_id`, `accepted`, `rejected` and `revenue`."""
     accepted = F.col("outcome") == ACCEPTED

@@ -13,11 +13,12 @@ from threading import Lock
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillsight.session import overridden
+from tillsight.incremental.feed import new_lines, remember
+from tillsight.session import concurrently, overridden
 from tillsight.sources import files
 from tillsight.sources.store import Commit, Store
 
-# Lines may be late without limit, so seen ids never expire. RocksDB keeps them off the heap.
+# Lines may be late without limit, so no customer expires. RocksDB keeps their state off the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -32,8 +33,8 @@ _STARTING = Lock()
 class StreamJob:
     """A stream of `updates`, and how to `apply` one batch of them to a `store`.
 
-    A stream is `stateful` if it aggregates or drops copies. Each of its batches is then computed
-    once and cached while it is applied. Other batches are read from their files at each use.
+    A stream is `stateful` if it aggregates. Each of its batches is then computed once and cached
+    while it is applied. Other batches are read from their files at each use.
     """
 
     store: Store
@@ -77,3 +78,19 @@ class StreamJob:
                     self.apply(commit, batch)
         finally:
             batch.unpersist()
+
+
+def line_job(
+    store: Store, feed: DataFrame, apply: Callable[[Commit, DataFrame], object]
+) -> StreamJob:
+    """A job that applies each `line_id` of the feed once, however often or late it comes again.
+
+    The ids are committed with the tables that they changed. Unlike a stream's own deduplication,
+    this drops copies before it shuffles, so a till stuck resending one line floods no task.
+    """
+
+    def apply_new(commit: Commit, batch: DataFrame) -> None:
+        lines = new_lines(batch, store)
+        concurrently(store.spark, [lambda: apply(commit, lines), lambda: remember(commit, lines)])
+
+    return StreamJob(store, feed, "append", apply_new, stateful=False)

@@ -12,11 +12,9 @@ from tillsight.operators.joins import lookup_join
 from tillsight.plans import cadence, next_purchase
 from tillsight.plans.customers import combined_totals, customer_totals, latest_purchase, recency_at
 from tillsight.plans.prediction import CustomerModel, Task
-from tillsight.session import checkpoint
 from tillsight.sources.store import Commit, Store
 from tillsight.sources.tables import PURCHASE_COLUMNS
-from tillsight.streaming.copies import first_arrivals
-from tillsight.streaming.job import StreamJob
+from tillsight.streaming.job import StreamJob, line_job
 
 _KEY = ["customer_id"]
 
@@ -42,8 +40,8 @@ def outcomes_job(
             first.upsert("outcomes", next_purchase.with_wait(waiting, classes), _KEY)
 
     def apply(commit: Commit, purchases: DataFrame) -> None:
-        stored = store.read("outcomes").select("customer_id", "last_ts", "next_ts")
-        buyers = stored.join(purchases.select(_KEY).distinct(), _KEY, "left_semi")
+        buyers = store.read("outcomes", only=purchases.select(_KEY).distinct())
+        buyers = buyers.select("customer_id", "last_ts", "next_ts")
         ts, next_ts = F.col("invoice_ts"), F.col("next_ts")
         sooner = (
             lookup_join(purchases, buyers, _KEY)
@@ -82,9 +80,8 @@ def scoring_job(
             _write_predictions(first, first.read("histories"), model)
 
     def apply(commit: Commit, lines: DataFrame) -> None:
-        # A batch that occurs twice in one plan misses the cache and is deduplicated again.
-        added = checkpoint(cadence.purchase_histories(lines))
-        before = store.read("histories").join(added, _KEY, "left_semi").drop("changed_in")
+        added = cadence.purchase_histories(lines)
+        before = store.read("histories", only=added).drop("changed_in")
         days = F.sort_array(F.array_distinct(F.flatten(F.collect_list("days")))).alias("days")
         grown = before.unionByName(added).groupBy(_KEY).agg(*combined_totals(), days)
         recency_before = recency_at(commit.notes["latest_ts"])
@@ -96,7 +93,7 @@ def scoring_job(
         _write_predictions(commit, due, model)
 
     sales = during(customer_lines(feed, country), period).select("line_id", *PURCHASE_COLUMNS)
-    return StreamJob(store, first_arrivals(sales), "append", apply)
+    return line_job(store, sales, apply)
 
 
 def _write_histories(commit: Commit, changed: DataFrame) -> None:

@@ -12,34 +12,25 @@ from tillsight.config import CALENDAR, HOME_MARKET, QUARTERLY_CENTRES, Centres,
 from tillsight.functions.dates import invoice_day
 from tillsight.functions.money import line_revenue, net_sum
 from tillsight.functions.scoring import ANONYMOUS, UNSCORED
+from tillsight.incremental.monthly_kpis import add_lines
 from tillsight.operators.filters import customer_lines, dated, during, in_market
 from tillsight.plans import kpis
 from tillsight.plans.customers import customer_totals, rfm_values
 from tillsight.plans.segments import with_segments
 from tillsight.sources.store import Commit, Store
 from tillsight.sources.tables import PURCHASE_COLUMNS, SALE_COLUMNS
-from tillsight.streaming.copies import first_arrivals
-from tillsight.streaming.job import StreamJob
+from tillsight.streaming.job import StreamJob, line_job
 
 
 def monthly_kpis_job(feed: DataFrame, store: Store, country: str = HOME_MARKET) -> StreamJob:
-    """Keep the table `monthly_kpis` current.
-
-    A stream cannot count distinct values, so each buyer's first line of a month is let through
-    a second time as a row that adds one active customer.
-    """
+    """Keep the table `monthly_kpis` current, from each month's stored totals and buyers."""
     store.fix_settings(job="monthly KPI stream", country=country)
-    sales = dated(feed).select("line_id", *SALE_COLUMNS)
-    amounts = kpis.line_contributions(first_arrivals(sales), country)
-    buyers = kpis.line_contributions(sales, country).select("year_month", "customer_id").dropna()
-    heads = first_arrivals(buyers, buyers.columns).withColumn("active_customers", F.lit(1))
-    months = amounts.unionByName(heads, allowMissingColumns=True).groupBy("year_month")
-    totals = months.agg(*kpis.summed([*kpis.ADDITIVE_TOTALS, "active_customers"]))
 
-    def apply(commit: Commit, all_months: DataFrame) -> None:
-        commit.replace("monthly_kpis", kpis.kpis_from_totals(all_months))
+    def apply(commit: Commit, lines: DataFrame) -> None:
+        add_lines(commit, lines)
+        commit.replace("monthly_kpis", kpis.kpis_from_totals(commit.read("totals")))
 
-    return StreamJob(store, totals, "complete", apply)
+    return line_job(store, dated(feed).select("line_id", *SALE_COLUMNS), apply)
 
 
 def daily_revenue_job(
@@ -62,9 +53,10 @@ def daily_revenue_job(
             net_sum(F.when(late, line_revenue())).alias("late_revenue"),
         )
         _add_to(commit, "daily_revenue", added, ["invoice_day"])
-        commit.append("late_and_undated_lines", lines.where(late | F.col("invoice_ts").isNull()))
+        listed = lines.where(late | F.col("invoice_ts").isNull()).drop("year_month")
+        commit.append("late_and_undated_lines", listed)
 
-    return StreamJob(store, first_arrivals(feed), "append", apply)
+    return line_job(store, feed, apply)
 
 
 def segment_revenue_job(
@@ -101,7 +93,7 @@ def segment_revenue_job(
         _add_to(commit, "segment_revenue", added, ["invoice_day", "segment"])
 
     sales = dated(in_market(feed, country)).select("line_id", *PURCHASE_COLUMNS)
-    return StreamJob(store, first_arrivals(sales), "append", apply)
+    return line_job(store, sales, apply)
 
 
 def _add_to(commit: Commit, name: str, added: DataFrame, keys: Sequence[str]) -> None:
