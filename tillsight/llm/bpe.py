@@ -24,6 +24,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from tillsight.llm.arrays import runs, slices
 from tillsight.llm.corpus import with_fields
 from tillsight.llm.token_automaton import TokenAutomaton
+from tillsight.session import share_library
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 TOKENS_PER_SLICE = 2**20
@@ -138,6 +139,7 @@ def _in_slices(
     step: Callable[[Tokenizer, pa.Array], pa.Array],
     result_type: str,
 ) -> Column:
+    share_library(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(tokenizer)
 
     @F.arrow_udf(result_type)

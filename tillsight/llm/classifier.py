@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillsight.llm.arrays import GOLDEN, SCRAMBLERS
 from tillsight.llm.corpus import bounded_sample, or_empty
-from tillsight.session import checkpoint
+from tillsight.session import checkpoint, share_library
 
 CLASSES = 2
 LEAST_SCORE = 0.3
@@ -115,6 +115,7 @@ def score(docs: DataFrame, model: SubwordModel, least_score: float = LEAST_SCORE
     Both replace columns of the same names. A null text is scored as an empty one. Rows are
     independent, so repeated rows, nulls in other columns and an empty table all pass through.
     """
+    share_library(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm.groups import spread_join
-from tillsight.session import checkpoint
+from tillsight.session import checkpoint, share_library
 
 LINKS_PER_TASK = 500_000
 LABELS = "id long, component long"
@@ -24,6 +24,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     there, and those links form a smaller graph that is solved in the same way. `links` are read
     more than once, so they should be stored.
     """
+    share_library(links.sparkSession)
     count = links.count()
     blocks = math.ceil(count / links_per_task)
     if blocks <= 1:

@@ -29,7 +29,7 @@ from tillsight.llm.components import connected_components, smallest_reachable
 from tillsight.llm.corpus import bounded_sample, one_row_per_id
 from tillsight.llm.groups import spread_join, with_group_values
 from tillsight.operators.joins import lookup_join
-from tillsight.session import checkpoint
+from tillsight.session import checkpoint, share_library
 
 THRESHOLD = 0.9
 RECALL = 0.99
@@ -59,6 +59,7 @@ def near_duplicate_vectors(
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("the threshold lies in (0, 1] and the recall in (0, 1)")
+    share_library(embeddings.sparkSession)
     rows = embeddings.select(F.col("vec_id").cast("long").alias("id"), "embedding")
     rows = one_row_per_id(rows, "id", "embedding")
     members = checkpoint(_equal_vectors(rows))

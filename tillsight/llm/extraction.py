@@ -25,7 +25,7 @@ from tillsight.llm.article import article_places
 from tillsight.llm.corpus import host_of, unpacked
 from tillsight.llm.wrappers import Tally, align, from_json, from_shape, outline, to_json
 from tillsight.operators.joins import lookup_join
-from tillsight.session import checkpoint
+from tillsight.session import checkpoint, share_library
 
 PARTS_PER_HOST = 256
 TALLIED_BYTES = 16 * 2**20
@@ -78,6 +78,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
 
 def _tallied_shapes(pages: DataFrame) -> DataFrame:
+    share_library(pages.sparkSession)
     rows = pages.select(host_of("url").alias("host"), "html")
     return checkpoint(rows.mapInArrow(_tally, "host string, shape string, wrapper string"))
 

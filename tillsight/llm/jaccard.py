@@ -35,7 +35,7 @@ from tillsight.llm.components import connected_components
 from tillsight.llm.corpus import one_row_per_id
 from tillsight.llm.groups import spread_join, with_group_values
 from tillsight.llm.prefix_tree import OrderedSet, PrefixTree
-from tillsight.session import checkpoint
+from tillsight.session import checkpoint, share_library
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75
@@ -68,6 +68,7 @@ class JaccardJoin:
     ) -> None:
         if not 0 < threshold <= 1 or shingle_words < 1:
             raise ValueError("the threshold lies in (0, 1], and a shingle has at least one word")
+        share_library(docs.sparkSession)
         self._threshold = Fraction(threshold).limit_denominator(10**6)
         self._capacity = sets_per_tile
         texts = docs.select(F.col("doc_id").cast("long"), "text")

@@ -25,7 +25,7 @@ from tillsight.llm import markup
 from tillsight.llm.arrays import slices, spaced_bytes
 from tillsight.llm.corpus import host_of, let, or_empty, unpacked, with_fields
 from tillsight.llm.groups import spread_join, with_group_values
-from tillsight.session import checkpoint
+from tillsight.session import checkpoint, share_library
 
 HASH_BITS = 16
 # With HASH_BITS, this bounds the model that is collected and broadcast to 64 MB.
@@ -87,6 +87,7 @@ def train(docs: DataFrame) -> TextModel:
 
     Without any labelled text, the model knows only the language `und`.
     """
+    share_library(docs.sparkSession)
     labelled = docs.select("lang", "text").dropna()
     named = docs.select("lang").dropna().distinct().take(MAX_LANGUAGES + 1)
     languages = sorted(row.lang for row in named)
@@ -110,6 +111,7 @@ def page_evidence(pages: DataFrame) -> DataFrame:
 
     Menus and footers are often in another language, so they count only if there is nothing else.
     """
+    share_library(pages.sparkSession)
 
     @F.arrow_udf("text string, declared string")
     def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -133,6 +135,7 @@ def identify(rows: DataFrame, model: TextModel) -> DataFrame:
     the commonest. Ties go to the first in code point order. Repeated rows each count, and an empty
     table gives an empty result.
     """
+    share_library(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(model)
     names, count = F.lit(model.languages), len(model.languages)
 

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tillsight.llm.arrays import Words, covered, lists, runs, scramble, slices
 from tillsight.llm.census import Fingerprints, Holdings, bucket_count, take_census
 from tillsight.llm.corpus import unpacked
+from tillsight.session import share_library
 
 WINDOW_WORDS = 13
 # Shorter anchors would be shared by chance too often.
@@ -60,6 +61,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     alone. Rows with the same id are not earlier than each other, and a row without an id takes no
     part. An empty table gives an empty result.
     """
+    share_library(docs.sparkSession)
     cover = AnchorCover.for_window(window)
     buckets = bucket_count(docs)
 
