@@ -72,3 +72,11 @@ def test_every_stage_takes_odd_rows_and_leaves_extra_columns_alone(spark, data_f
 
 def test_an_empty_table_passes_through_all_stages(spark, data_folder, tmp_path):
     assert staged(spark, invented.frame(spark, []), data_folder, tmp_path) == [[]] * 5
+
+
+def test_cutting_passages_shuffles_the_texts_only_once(spark, data_folder):
+    docs = spark.read.parquet(f"{data_folder}/documents.parquet")
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, data_folder)
+    cut.collect()
+    final, _ = cut._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")
+    assert "ReusedExchange" in final and final.count("ArrowEvalPython") == 1

@@ -82,7 +82,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
             for part in slices(texts):
                 yield cover.cut(texts[part], found[part])
 
-    result = rows.join(repeats, "id", "left").select("row", cut("row.text", own).alias("cut"))
+    # Otherwise Spark would cut every text a second time for a filter on the result.
+    once = cut.asNondeterministic()
+    result = rows.join(repeats, "id", "left").select("row", once("row.text", own).alias("cut"))
     return unpacked(result, {name: F.col("cut")[name] for name in CUT_FIELDS})
 
 
