@@ -27,7 +27,8 @@ from tillsight.llm.token_automaton import TokenAutomaton
 from tillsight.session import share_library
 
 DEFAULT_FILE = "byte_bpe_50k.json"
-TOKENS_PER_SLICE = 2**20
+BYTES_PER_SLICE = 2**20
+TOKENS_PER_SLICE = 2**19
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
 # Unicode has no letters, numbers or spaces from this code point on.
@@ -111,7 +112,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     A null text is empty and has no tokens. Rows are independent, so repeated rows, nulls in other
     columns and an empty table all pass through.
     """
-    ids = _in_slices(docs, tokenizer, "text", slices, Tokenizer.encode, "array<int>")
+    ids = _in_slices(docs, tokenizer, "text", _text_slices, Tokenizer.encode, "array<int>")
     return docs.withColumn("token_ids", ids)
 
 
@@ -128,7 +129,7 @@ def encode_with_checksums(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     of the text that they decode to.
     """
     fields = "n_tokens long, ids_sha256 string, decoded_sha256 string, token_ids array<int>"
-    return with_fields(docs, _in_slices(docs, tokenizer, "text", slices, _round_trip, fields))
+    return with_fields(docs, _in_slices(docs, tokenizer, "text", _text_slices, _round_trip, fields))
 
 
 def _in_slices(
@@ -151,6 +152,10 @@ def _in_slices(
     return convert(column)
 
 
+def _text_slices(texts: pa.Array) -> Iterator[slice]:
+    return slices(texts, BYTES_PER_SLICE)
+
+
 def _token_slices(token_ids: pa.ListArray) -> Iterator[slice]:
     starts, lengths = runs(token_ids.offsets.to_numpy()[:-1] // TOKENS_PER_SLICE)
     return map(slice, starts.tolist(), (starts + lengths).tolist())
