@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.config import MEASURES, Period, midnight
-from tillsight.functions.dates import elapsed_days, time_slice, within
+from tillsight.functions.dates import elapsed_days, invoice_day, time_slice, within
 from tillsight.functions.money import line_revenue, net_sum, ratio
 from tillsight.operators.filters import during
 from tillsight.operators.joins import lookup_join
