@@ -1,7 +1,6 @@
 """Wrapper inference and article extraction. The sites and their broken markup are made up."""
 
 import random
-from functools import reduce
 
 import pyarrow as pa
 import pytest
@@ -61,17 +60,20 @@ def site_page(layout: str, number: int) -> tuple[str, str]:
     return LAYOUTS[layout].format(**parts), " ".join([f"Title {number}", *(t for _, t in blocks)])
 
 
+def layout_of(page: str) -> tuple[wrappers.Term, list]:
+    shape, runs = wrappers.outline(markup.parse(page))
+    return wrappers.from_shape(shape, map(wrappers.Tally.of, runs)), runs
+
+
 def wrapper_of(*pages: str) -> wrappers.Term:
-    outlines = (wrappers.outline(markup.parse(page)) for page in pages)
-    each = (wrappers.from_shape(shape, map(wrappers.Tally.of, runs)) for shape, runs in outlines)
-    return reduce(wrappers.align, each)
+    return wrappers.generalise(layout for layout, _ in map(layout_of, pages))
 
 
 def articles_of(*pages: str) -> list[str]:
-    wrapper, outlines = wrapper_of(*pages), (wrappers.outline(markup.parse(page)) for page in pages)
+    wrapper = wrapper_of(*pages)
     return [
-        " ".join(block.text for place in article_places(wrapper, shape) for block in runs[place])
-        for shape, runs in outlines
+        " ".join(block.text for place in article_places(wrapper, layout) for block in runs[place])
+        for layout, runs in map(layout_of, pages)
     ]
 
 
@@ -130,6 +132,20 @@ def test_a_host_may_use_several_layouts():
     assert articles_of(*pages) == list(expected)
 
 
+def test_markup_that_differs_on_every_page_does_not_grow_the_wrapper(monkeypatch):
+    monkeypatch.setattr(wrappers, "MOST_OPTIONAL_TERMS", 20)
+    expected = [prose(number, 30) for number in range(200)]
+    template = "<div class=top><p>{}</div><div class=css{}x><p>{}</div>"
+    pages = [template.format(prose(-1), *numbered) for numbered in enumerate(expected)]
+    assert len(list(wrapper_of(*pages).walk())) < 70
+    assert articles_of(*pages) == expected
+
+
+def test_labels_leave_out_what_varies_between_pages():
+    root = markup.parse("<h2 id=a-b></h2><div id=c8f3></div><div class='post-7 tag-x adBox'></div>")
+    assert [child.label for child in root.children] == ["h2", "div c", "div post ad"]
+
+
 @settings(deadline=None)
 @given(
     st.lists(
@@ -142,8 +158,8 @@ def test_alignment_loses_no_text_and_no_term(tokens):
     wrapper = wrappers.from_json(wrappers.to_json(wrapper_of(*pages)))
     characters = sum(len(text) for page in pages for text in markup.texts(markup.parse(page)))
     assert sum(term.tally.characters for term in wrapper.walk()) == characters
-    shape, runs = wrappers.outline(markup.parse(pages[0]))
-    aligned = wrappers.align(wrapper, wrappers.from_shape(shape))
+    layout, runs = layout_of(pages[0])
+    aligned = wrappers.applied(wrapper, layout)
     assert sorted(
         place for term in aligned.walk() for place in term.places
     ) == list(range(len(runs)))

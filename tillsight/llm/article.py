@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 from tillsight.llm.markup import HEADINGS, is_furniture
-from tillsight.llm.wrappers import GROUP, TEXT, Term, align, from_shape
+from tillsight.llm.wrappers import GROUP, TEXT, Term, applied
 
 # Elements that structure a text rather than a page.
 PROSE_TAGS = HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
@@ -23,9 +23,9 @@ STALE = 0.5
 BYLINE_CHARACTERS = 40
 
 
-def article_places(wrapper: Term, shape: str) -> list[int]:
-    """The terms of a page's shape that hold its article, given the wrapper of its host."""
-    page = align(wrapper, from_shape(shape))
+def article_places(wrapper: Term, layout: Term) -> list[int]:
+    """The terms of a layout that hold its article, given the wrapper of its host."""
+    page = applied(wrapper, layout)
     body = _without_furniture(page, _own_weight(page))
     containers = [term for term in body.walk() if not _is_prose(term) or term is body]
     typical = _novelty(_paragraphs(max(containers, key=lambda term: _weight(*_paragraphs(term)))))

@@ -1,17 +1,17 @@
 """The main text of web pages, extracted with one inferred wrapper per host.
 
-1. Each task reduces its pages to their shapes, and tallies the texts of each host and shape.
-2. A host's shapes are aligned into its wrapper, first in many parts and then the parts together.
+1. Pages with the same tags share a layout, whose texts are tallied before any shuffle.
+2. A host's layouts are aligned into its wrapper, first in many parts and then the parts together.
    Every page contributes, yet the pages of a huge host never meet in one task.
-3. Each shape is aligned with its host's wrapper, which tells the slots that hold the article.
+3. Each layout is aligned with its host's wrapper, which tells the slots that hold the article.
 4. Each page keeps the texts in those slots.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from functools import lru_cache, reduce
+from collections.abc import Iterator
+from functools import lru_cache
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -19,11 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm import markup
+from tillsight.llm import markup, wrappers
 from tillsight.llm.arrays import slices
 from tillsight.llm.article import article_places
 from tillsight.llm.corpus import host_of, unpacked
-from tillsight.llm.wrappers import Tally, align, from_json, from_shape, outline, to_json
+from tillsight.llm.wrappers import Tally, from_shape, outline
 from tillsight.operators.joins import lookup_join
 from tillsight.session import checkpoint, share_library
 
@@ -42,13 +42,13 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     without a usable address share one host. Repeated rows are all returned, and an empty table
     gives an empty result. The result does not depend on how the pages are partitioned.
     """
-    tallied = _tallied_shapes(pages)
-    shapes = lookup_join(tallied.select("host", "shape").distinct(), _wrappers(tallied), ["host"])
+    layouts = _layouts(pages)
+    layouts = lookup_join(layouts.withColumnRenamed("wrapper", "own"), _hosts(layouts), ["host"])
 
     @F.arrow_udf("array<int>")
-    def places(wrappers: pa.Array, shapes: pa.Array) -> pa.Array:
-        read = lru_cache(64)(from_json)
-        found = [article_places(read(w.as_py()), s.as_py()) for w, s in zip(wrappers, shapes)]
+    def places(of_host: pa.Array, own: pa.Array) -> pa.Array:
+        read = lru_cache(64)(wrappers.from_json)
+        found = [article_places(read(a.as_py()), read(b.as_py())) for a, b in zip(of_host, own)]
         return pa.array(found, pa.list_(pa.int32()))
 
     @F.arrow_udf("shape string, blocks array<struct<place: int, text: string>>")
@@ -59,9 +59,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
                 fields = [pa.array(shapes), pa.array(blocks, _BLOCKS)]
                 yield pa.StructArray.from_arrays(fields, ["shape", "blocks"])
 
-    layouts = shapes.select(
-        "host", F.xxhash64("shape").alias("layout"), places("wrapper", "shape").alias("places")
-    )
+    layouts = layouts.select("host", "layout", places("wrapper", "own").alias("places"))
     rows = pages.select(
         host_of("url").alias("host"), parsed("html").alias("page"), F.struct("*").alias("row")
     )
@@ -74,25 +72,28 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """Each `host` of the pages with its `wrapper`, which `wrappers.from_json` reads."""
-    return _wrappers(_tallied_shapes(pages))
+    return _hosts(_layouts(pages))
 
 
-def _tallied_shapes(pages: DataFrame) -> DataFrame:
+def _layouts(pages: DataFrame) -> DataFrame:
+    """The `wrapper` of each `host` and `layout`, which is a hash of the pages' shape."""
     share_library(pages.sparkSession)
     rows = pages.select(host_of("url").alias("host"), "html")
-    return checkpoint(rows.mapInArrow(_tally, "host string, shape string, wrapper string"))
+    tallied = rows.mapInArrow(_tally, "host string, shape string, wrapper string")
+    summed = _aligned(tallied, part=F.xxhash64("shape"), order=F.lit(0))
+    return checkpoint(summed.withColumnRenamed("part", "layout"))
+
 
+def _hosts(layouts: DataFrame) -> DataFrame:
+    parts = _aligned(layouts, part=F.pmod("layout", F.lit(PARTS_PER_HOST)), order=F.col("layout"))
+    return _aligned(parts, part=F.lit(0), order=F.col("part")).drop("part")
 
-def _wrappers(tallied: DataFrame) -> DataFrame:
-    def aligned(rows: DataFrame) -> DataFrame:
-        ordered = rows.repartition("host", "part").sortWithinPartitions("host", "part", "member")
-        return ordered.mapInArrow(_align_parts, "host string, part long, wrapper string")
 
-    layout = F.xxhash64("shape")
-    part = F.pmod(layout, F.lit(PARTS_PER_HOST)).alias("part")
-    parts = aligned(tallied.select("host", part, layout.alias("member"), "wrapper"))
-    whole = parts.select("host", F.lit(0).alias("part"), F.col("part").alias("member"), "wrapper")
-    return aligned(whole).drop("part")
+def _aligned(rows: DataFrame, part: Column, order: Column) -> DataFrame:
+    """One `wrapper` for each `host` and `part`, aligned from those of its rows in a fixed order."""
+    keyed = rows.select("host", part.alias("part"), "wrapper", order.alias("order"))
+    ordered = keyed.repartition("host", "part").sortWithinPartitions("host", "part", "order")
+    return ordered.mapInArrow(_align_parts, "host string, part long, wrapper string")
 
 
 def _shape_and_blocks(html: str | None) -> tuple[str, list[tuple[int, str]]]:
@@ -111,24 +112,18 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for at, blocks in enumerate(matched):
                     terms[at] += blocks
             rows = (
-                (host, shape, to_json(from_shape(shape, map(Tally.of, terms.values()))))
+                (host, shape, wrappers.to_json(from_shape(shape, map(Tally.of, terms.values()))))
                 for (host, shape), terms in seen.items()
             )
             yield from _batches(rows, ["host", "shape", "wrapper"])
 
 
 def _align_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fold sorted rows into one wrapper per host and part. Equal members just add their tallies."""
-
-    def folded(rows: Iterable[tuple]) -> str:
-        members = (
-            reduce(align, (from_json(wrapper) for *_, wrapper in equal))
-            for _, equal in groupby(rows, itemgetter(2))
-        )
-        return to_json(reduce(align, members))
-
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    parts = ((*key, folded(members)) for key, members in groupby(rows, itemgetter(0, 1)))
+    parts = (
+        (*key, wrappers.to_json(wrappers.generalise(wrappers.from_json(row[2]) for row in own)))
+        for key, own in groupby(rows, itemgetter(0, 1))
+    )
     return _batches(parts, ["host", "part", "wrapper"])
 
 

@@ -64,7 +64,7 @@ class Text(NamedTuple):
 
 
 class Element(NamedTuple):
-    """A block element. Its label is its tag and the words of its class, id and role."""
+    """A block element. Its label is its tag and the telling words of its class, id and role."""
 
     label: str
     children: list[Element | Text]
@@ -102,15 +102,21 @@ def texts(element: Element, with_furniture: bool = True) -> Iterator[str]:
 
 
 def _label(tag: str, attributes: str) -> str:
-    words = []
-    for name, value in _ATTRIBUTE.findall(attributes):
-        name = name.lower()
-        if name in ("class", "id", "role"):
-            # Numbers, as in "post-17", differ between pages of one template.
-            words += [word.lower() for word in _NAME_WORD.findall(value) if not word.isdigit()]
-        elif name == "hidden" or name == "style" and "display:none" in value.replace(" ", ""):
-            words.append("hidden")
-    return " ".join([tag, *words])
+    """What stays the same between pages of one template: no numbers, anchors or further classes."""
+    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    classes = values.get("class", "").split()
+    identity = "" if tag in HEADINGS else re.sub(r"\d\w*", "", values.get("id", ""))
+
+    def words(*names: str) -> list[str]:
+        found = _NAME_WORD.findall(" ".join(names))
+        return [word.lower() for word in found if not word.isdigit()]
+
+    hints = FURNITURE_WORDS.intersection(words(*classes, identity, values.get("role", "")))
+    if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
+        hints |= {"hidden"}
+    return " ".join(
+        dict.fromkeys([tag, *words(classes[0] if classes else identity), *sorted(hints)])
+    )
 
 
 class _Tree:

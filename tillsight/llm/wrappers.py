@@ -18,7 +18,7 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from difflib import SequenceMatcher
 from functools import reduce
-from itertools import groupby
+from itertools import count, groupby
 from operator import attrgetter
 from typing import NamedTuple
 from zlib import crc32
@@ -28,6 +28,7 @@ from tillsight.llm.markup import Element, Text
 TEXT, GROUP = "#text", "#group"
 # Neighbours with one of these tags are a repeat even within a single page.
 LIST_TAGS = frozenset({"p", "li", "option"})
+MOST_OPTIONAL_TERMS = 1_000
 SKETCH_SIZE = 32
 HASHES = 2**32
 
@@ -45,7 +46,7 @@ class Tally(NamedTuple):
         """The tally of a term that matched these blocks."""
         texts = [block for block in blocks if isinstance(block, Text)]
         hashes = sorted({crc32(text.encode()) for text, _ in texts})
-        characters, linked = sum(len(text) for text, _ in texts), sum(count for _, count in texts)
+        characters, linked = sum(len(text) for text, _ in texts), sum(n for _, n in texts)
         return cls(len(blocks), characters, linked, tuple(hashes[:SKETCH_SIZE]))
 
     def plus(self, other: Tally) -> Tally:
@@ -123,15 +124,14 @@ def outline(root: Element) -> tuple[str, list[list[Element | Text]]]:
     return json.dumps(shape(id(root), [root]), separators=(",", ":")), matched
 
 
-def from_shape(shape: str, tallies: Iterable[Tally] | None = None) -> Term:
-    """The wrapper of the pages with one shape: with their `tallies`, or else with its `places`."""
-    tallies, numbers = None if tallies is None else iter(tallies), iter(range(len(shape)))
+def from_shape(shape: str, tallies: Iterable[Tally]) -> Term:
+    """The *layout* of the pages with one shape: their wrapper, with a tally for each term."""
+    tallies = iter(tallies)
 
     def term(label: str, repeated: bool, *inner: list) -> Term:
-        own = {"tally": next(tallies)} if tallies else {"places": frozenset([next(numbers)])}
-        children = tuple([term(*child) for child in inner])
+        tally, children = next(tallies), tuple([term(*child) for child in inner])
         kind = f"{label}>{children[0].label}" if children else label
-        return Term(label, kind, children, repeated=repeated, **own)
+        return Term(label, kind, children, repeated=repeated, tally=tally)
 
     return term(*json.loads(shape))
 
@@ -168,6 +168,42 @@ def align(known: Term, new: Term) -> Term:
     )
 
 
+def generalise(wrappers: Iterable[Term]) -> Term:
+    """Align any number of wrappers into one of bounded size.
+
+    Markup that differs on every page would add options without end, so the rarest are forgotten.
+    They say nothing about a template, and `applied` restores them for the pages that have them.
+    """
+
+    def without(term: Term, rare: int) -> Term:
+        kept = (child for child in term.children if not child.optional or child.tally.count > rare)
+        return term._replace(children=tuple([without(child, rare) for child in kept]))
+
+    def step(known: Term, new: Term) -> Term:
+        merged = align(known, new)
+        counts = sorted(term.tally.count for term in merged.walk() if term.optional)
+        too_many = len(counts) > MOST_OPTIONAL_TERMS
+        return without(merged, counts[-MOST_OPTIONAL_TERMS // 2]) if too_many else merged
+
+    return reduce(step, wrappers)
+
+
+def applied(wrapper: Term, layout: Term) -> Term:
+    """A host's wrapper, marked with the `places` that one of its layouts takes in it."""
+    tallies, numbers = [term.tally for term in layout.walk()], count()
+
+    def placed(term: Term) -> Term:
+        term = term._replace(tally=Tally(), places=frozenset([next(numbers)]))
+        return term._replace(children=tuple(map(placed, term.children)))
+
+    def restored(term: Term) -> Term:
+        own = () if term.tally.count else (tallies[place] for place in term.places)
+        children = tuple(map(restored, term.children))
+        return term._replace(children=children, tally=reduce(Tally.plus, own, term.tally))
+
+    return restored(align(wrapper, placed(layout)))
+
+
 def _align_children(known: Sequence[Term], new: Sequence[Term]) -> list[Term]:
     if [term.kind for term in known] == [term.kind for term in new]:
         return list(map(align, known, new))
@@ -234,4 +270,5 @@ def _group(terms: list[Term]) -> Term:
         for member in term.children if term.label == GROUP else [term]:
             known = by_kind.get(member.kind)
             by_kind[member.kind] = align(known, member) if known else member._replace(optional=True)
-    return Term(GROUP, GROUP, tuple(by_kind.values()), repeated=True)
+    tally = Tally(max((member.tally.count for member in by_kind.values()), default=0))
+    return Term(GROUP, GROUP, tuple(by_kind.values()), repeated=True, tally=tally)
