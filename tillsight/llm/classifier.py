@@ -9,7 +9,7 @@ size is fixed by the settings, so it is broadcast, and scoring is one pass witho
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -75,13 +75,9 @@ class SubwordModel:
             output -= np.outer(mean / (1 + mean @ mean), error)
         return cls(vectors, output)
 
-    def scores(self, texts: Iterator[str]) -> list[float]:
-        """The probability of label 1 for each text."""
-        # The layer is linear, so it can be applied to the vectors before they are averaged.
-        margins = self.vectors @ (self.output[:, 1] - self.output[:, 0])
-        bits = len(margins).bit_length() - 1
-        means = [margins.take(features(text, bits)).mean(dtype=np.float64) for text in texts]
-        return [float(_softmax(np.array([0, margin]))[1]) for margin in means]
+    def margins(self) -> np.ndarray:
+        """Each bucket's log-odds of label 1. The layer is linear, so a text's are their mean."""
+        return self.vectors @ (self.output[:, 1] - self.output[:, 0])
 
 
 def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> SubwordModel:
@@ -116,11 +112,14 @@ def score(docs: DataFrame, model: SubwordModel, least_score: float = LEAST_SCORE
     independent, so repeated rows, nulls in other columns and an empty table all pass through.
     """
     share_library(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(model.margins())
+    bits = len(model.vectors).bit_length() - 1
 
     @F.arrow_udf("double")
     def quality(texts: pa.Array) -> pa.Array:
-        return pa.array(shared.value.scores(text.as_py() or "" for text in texts), pa.float64())
+        each = (shared.value.take(features(text.as_py() or "", bits)) for text in texts)
+        odds = np.array([margins.mean(dtype=np.float64) for margins in each])
+        return pa.array((1 + np.tanh(odds / 2)) / 2)
 
     scored = docs.withColumn("score", quality("text"))
     return scored.withColumn("predicted", (F.col("score") >= least_score).cast("int"))
