@@ -72,7 +72,7 @@ def test_odd_and_long_rows_make_the_round_trip(spark, tokenizer, expected_ids):
     rows = [document(n or None, text, None, None) for n, text in enumerate(texts)] * 2
     docs = invented.with_clashing_columns(invented.frame(spark, rows))
     decoded = bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
-    found = rows_of(bpe.encode_with_checksums(decoded, tokenizer))
+    found = rows_of(bpe.encode_with_digests(decoded, tokenizer))
     assert len(found) == len(rows)
     for row in found:
         ids, text = expected_ids(row["text"]), row["text"] or ""
@@ -88,7 +88,7 @@ def test_unknown_ids_spell_nothing_and_broken_bytes_are_replaced(spark, tokenize
         small_table(spark, enumerate(lists), "n int, token_ids array<int>"), tokenizer
     )
     assert [text for _, text in tuples(decoded, "n", "decoded")] == ["", "", "ok", "�"]
-    assert tuples(bpe.encode_with_checksums(invented.frame(spark, []), tokenizer)) == []
+    assert tuples(bpe.encode_with_digests(invented.frame(spark, []), tokenizer)) == []
 
 
 def test_other_kinds_of_tokenizer_are_refused():

@@ -122,7 +122,7 @@ def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return rows.withColumn("decoded", text)
 
 
-def encode_with_checksums(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+def encode_with_digests(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Like `encode`, but also add `n_tokens` and two checksums with which to verify the result.
 
     `ids_sha256` covers the ids as little-endian 32-bit integers, and `decoded_sha256` the UTF-8

@@ -44,7 +44,7 @@ def source_mixture(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each document's number of BPE tokens, with checksums of its ids and of their decoding."""
-    encoded = bpe.encode_with_checksums(corpus.read_documents(spark, data_folder), bpe.Tokenizer())
+    encoded = bpe.encode_with_digests(corpus.read_documents(spark, data_folder), bpe.Tokenizer())
     return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
