@@ -53,7 +53,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode each row of the mix, with checksums of its ids and of the text they decode to."""
-    encoded = bpe.encode_with_checksums(docs, bpe.Tokenizer())
+    encoded = bpe.encode_with_digests(docs, bpe.Tokenizer())
     return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "token_ids")
 
 
