@@ -95,6 +95,9 @@ def take_census(
 
     def reply(packets: pa.Table) -> pa.Table:
         keys, doc_ids = report(Holdings(*_contents(packets, key_type, np.int64, np.int8)))
+        # In order, repeated ids and keys compress well.
+        order = np.lexsort((keys, doc_ids))
+        keys, doc_ids = keys[order], doc_ids[order]
         return pa.table(_packets(scramble(doc_ids), buckets, keys=keys, doc_ids=doc_ids))
 
     def gather(packets: pa.Table) -> pa.Table:
