@@ -12,7 +12,7 @@ To find groups, no link between sets that are already connected is needed. Tiles
 own sets; then each set visits the largest group within its reach; and only sets that are still
 apart visit every tile that could hold a match. A huge group of near copies thus costs linear work.
 
-Shingles are compared by 64-bit hashes and whole sets by 128-bit ones.
+Shingles are compared by hashes of 64 bits, the tokens of two sets by 55, and whole sets by 128.
 """
 
 from __future__ import annotations
