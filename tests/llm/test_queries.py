@@ -54,7 +54,7 @@ def test_sharding_and_rules_run_no_python_on_the_rows(
     assert not re.search("Python|Arrow|Pandas", plans) and plans.count("Exchange") <= 1
 
 
-def test_shards_are_even_and_carry_checksums(run, documents):
+def test_shards_are_even_and_carry_each_texts_crc(run, documents):
     rows = run(queries.balanced_shards)
     expected = [(n, zlib.crc32(row["text"].encode())) for n, row in sorted(documents.items())]
     assert tuples(rows, "doc_id", "text_crc32") == expected
