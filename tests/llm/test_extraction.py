@@ -34,6 +34,47 @@ LAYOUTS = {
     "form": "<form id=all><div>{menu}</div><div class=t>{title}{body}</div><p>{notice}</p></form>",
 }
 
+# Layouts whose tags or classes point away from the article, or that scatter its parts.
+MISLEADING = {
+    "own header": "<article><header>{h1}<p>{user}</header>{body}</article><footer>{teaser}",
+    "modifier class": "{h1}<div class='text with-sidebar'>{body}</div><aside><p>{teaser}</aside>",
+    "state class": "<article class='post comments-open tag-social'>{h2}{body}</article>",
+    "teaser article": "<div class=a>{h1}{body}</div><div class=b><article><p>{teaser}</div>",
+    "long comments": "<div class=a>{h1}<div class=b>{body}</div></div><div><ul>{comments}</div>",
+    "unnamed advert": "<div class=a>{h1}{opening}<div class=b>{teaser}</div>{closing}</div>",
+    "line breaks": "<div class=a>{menu}</div>{h2}<div class=b>{lines}</div><div class=c>{teaser}",
+    "table cell": "<table><tr><td>{menu}<td>{title}<br>{lines}<td>{teaser}</table>",
+    "lead": "<div class=a>{h1}{opening}<div class=b>{closing}</div></div><div class=c><p>{teaser}",
+    "two halves": "<div class=a>{h1}<div class=b>{opening}</div>{menu}<div class=c>{closing}</div>",
+    "no container": "{h1}{body}<div class=a><p>{teaser}</p>{menu}</div>",
+    "page in a form": "<form><div>{menu}</div><div class=a>{h2}{body}</div></form>",
+    "page in a widget": "<div class=widget>{h2}<div>{lines}</div></div><div class=widget>{menu}",
+    "unclosed link": "<ul><li><a href=/>one<li><a href=/>two</ul><div>{h1}{body}</div><p>{teaser}",
+    "site name": "<div class=a><h1>Site</h1></div><div class=b>{h2}<div class=c>{body}</div></div>",
+}
+
+
+def misleading_page(layout: str, number: int) -> tuple[str, str]:
+    """A page and the text of its article."""
+    chance, title = random.Random(number), f"Title {number}"
+    texts = [prose(chance.random(), 40) for _ in range(chance.randint(4, 7))]
+    paragraphs, half = [f"<p>{text}</p>" for text in texts], len(texts) // 2
+    comments = (f"<li><b>user{n}</b><p>{prose(chance.random(), 90)}" for n in range(2 + number % 9))
+    parts = {
+        "title": title,
+        "h1": f"<h1>{title}</h1>",
+        "h2": f"<h2>{title}</h2>",
+        "body": "".join(paragraphs),
+        "opening": "".join(paragraphs[:half]),
+        "closing": "".join(paragraphs[half:]),
+        "lines": "<br><br>".join(texts),
+        "menu": "<ul><li><a href=/>one</a><li><a href=/>two</a></ul>",
+        "user": f"user{number}",
+        "teaser": prose(chance.random(), 15),
+        "comments": "".join(comments),
+    }
+    return MISLEADING[layout].format(**parts), " ".join([title, *texts])
+
 
 def site_page(layout: str, number: int) -> tuple[str, str]:
     """A page and the text of its article."""
@@ -119,6 +160,26 @@ def test_articles_are_told_from_the_template(layout, count):
     assert articles_of(*pages) == list(expected)
 
 
+@pytest.mark.parametrize("count", [1, 3, 30])
+@pytest.mark.parametrize("layout", MISLEADING)
+def test_articles_are_found_whole_in_misleading_markup(layout, count):
+    pages, expected = zip(*(misleading_page(layout, number) for number in range(count)))
+    assert articles_of(*pages) == list(expected)
+
+
+def test_tables_lists_and_plain_blocks_within_an_article_stay():
+    blocks = [
+        "<p>{}</p>" * 2,
+        "<div>{}</div>",
+        "<div class=wide><table><tr><td>{}<td>{}</table></div>",
+        "<ol>" + "<li><b>Step</b><p>{}</p></li>" * 2 + "</ol>",
+        "<div class=listing><pre>{}</pre></div>",
+    ]
+    texts = [prose(number, 60 if number < 2 else 8) for number in range(8)]
+    page = "<div class=a><h1>Title</h1>" + "".join(blocks).format(*texts)
+    assert articles_of(page) == [" ".join(markup.texts(markup.parse(page)))]
+
+
 @pytest.mark.parametrize("layout", ["semantic", "classes"])
 @pytest.mark.parametrize("copies", [1, 50])
 def test_markup_alone_is_enough_where_all_pages_are_equal(layout, copies):

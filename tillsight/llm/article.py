@@ -8,6 +8,7 @@ or `class="sidebar"`, is believed; it is the only evidence on a host with a sing
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 from tillsight.llm.markup import HEADINGS, is_furniture
 from tillsight.llm.wrappers import GROUP, TEXT, Term, applied
@@ -15,12 +16,18 @@ from tillsight.llm.wrappers import GROUP, TEXT, Term, applied
 # Elements that structure a text rather than a page.
 PROSE_TAGS = HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
 TABLE_TAGS = frozenset("caption table tbody td tfoot th thead tr".split())
+HEADLINE_TAGS = frozenset({"h1", "h2"})
+# Kinds of furniture that some sites also wrap around a whole page.
+FRAME_WORDS = frozenset({"form", "widget"})
 
 MOST_LINKED = 0.6
+NEARLY_ALL = 0.9
 # A part is template if its texts are at most this novel, relative to those of the article.
 STALE = 0.5
 # A repeated part that opens with a line as short as this, such as a name, is a reader's comment.
 BYLINE_CHARACTERS = 40
+# What its text counts for, when containers compete for being the article.
+COMMENT_DISCOUNT = 0.1
 
 
 def article_places(wrapper: Term, layout: Term) -> list[int]:
@@ -30,77 +37,155 @@ def article_places(wrapper: Term, layout: Term) -> list[int]:
     containers = [term for term in body.walk() if not _is_prose(term) or term is body]
     typical = _novelty(_paragraphs(max(containers, key=lambda term: _weight(*_paragraphs(term)))))
 
-    present = [term for term in containers if term.places]
-    region = _region(body, present)
+    region = _region(body, [term for term in containers if term.places])
     if region.tag != "article" and _novelty(region.walk()) <= STALE**2 * typical:
         return []
     fresh = STALE * min(typical, _novelty(region.walk()))
+    parts = {id(term) for term in (region, *_companions(body, region, fresh))}
 
-    def places(term: Term, parent: Term, inside: bool) -> Iterator[int]:
-        # An article may continue in more elements of the same class, and its title may precede it.
-        opens = term is region or term.label == region.label != region.tag
-        inside |= opens or term.tag == "h1" and not _is_template(term, fresh)
-        if inside and not opens and _is_inset(term, parent, fresh):
-            return
+    def places(term: Term, inside: bool) -> Iterator[int]:
         if inside and term.label == TEXT:
             yield from term.places
-        for child in term.children:
-            yield from places(child, parent if term.label == GROUP else term, inside)
+        insets = {id(child) for child in _insets(term, fresh)} if inside else ()
+        for child in _members(term):
+            # An article may continue in more elements of the same class.
+            if id(child) in parts or child.label == region.label != region.tag:
+                yield from places(child, True)
+            elif id(child) not in insets:
+                yield from places(child, inside)
 
-    return sorted(places(body, body, False))
+    return sorted(places(body, region is body))
 
 
 def _without_furniture(term: Term, page_weight: float) -> Term:
-    """Drop the parts that markup names as furniture, unless the name is on a frame around all."""
+    """Drop the parts that markup names as furniture, unless the name is on a frame around all.
+
+    Of an article's own header, the headline stays.
+    """
+    kept = []
+    for child in term.children:
+        if not is_furniture(child.label) or _is_frame(child, page_weight):
+            kept.append(_without_furniture(child, page_weight))
+        elif term.tag == "article" and "header" in child.label.split():
+            kept += [inner for inner in child.walk() if inner.tag == "h1"][:1]
+    return term._replace(children=tuple(kept))
 
-    def is_frame(child: Term) -> bool:
-        tags = {inner.tag for inner in child.walk()}
-        holds_most = {"h1", "p"} <= tags and _own_weight(child) > page_weight / 2
-        return "main" in tags or {"article", "h1"} <= tags or holds_most
 
-    kept = [child for child in term.children if not is_furniture(child.label) or is_frame(child)]
-    return term._replace(children=tuple([_without_furniture(child, page_weight) for child in kept]))
+def _is_frame(term: Term, page_weight: float) -> bool:
+    tags = {inner.tag for inner in term.walk()}
+    if "main" in tags or {"article", "h1"} <= tags:
+        return True
+    if {"h1", "p"} <= tags:
+        return _own_weight(term) > page_weight / 2
+    may_wrap = tags & HEADLINE_TAGS and FRAME_WORDS.intersection(term.label.split())
+    return bool(may_wrap) and _own_weight(term) > NEARLY_ALL * page_weight
 
 
 def _region(body: Term, containers: list[Term]) -> Term:
     """The element that encloses the article."""
-    articles = [term for term in containers if term.tag == "article" and not term.repeated]
-    if articles:
-        return max(articles, key=lambda term: _weight(term) / max(term.tally.count, 1))
-
-    def score(term: Term) -> float:
-        titled = any(child.tag == "h1" for child in _members(term))
-        return _weight(*_paragraphs(term)) / max(term.tally.count, 1) * (1 + titled)
-
-    marked = {id(inner) for term in containers if term.tag == "main" for inner in term.walk()}
-    best = max(containers, key=lambda term: (id(term) in marked, score(term)))
+    titled = {id(term) for term in _titled(containers)}
+    marked = _within(term for term in containers if term.tag == "main")
+    commented = _within(comment for term in _elements(body) for comment in _comments(term))
+
+    def own_text(term: Term) -> float:
+        slots = _paragraphs(term)
+        total = sum(_weight(s) * (COMMENT_DISCOUNT if id(s) in commented else 1) for s in slots)
+        return total / max(term.tally.count, 1)
+
+    best = max(containers, key=lambda t: (id(t) in marked, own_text(t) * (1 + (id(t) in titled))))
+    if articles := [term for term in containers if term.tag == "article" and not term.repeated]:
+        article = max(articles, key=lambda term: (_has_headline(term), _mean_weight(term)))
+        # Teasers and comments are articles too, but the headline stands elsewhere.
+        outdone = id(best) in titled and own_text(best) > _mean_weight(article)
+        if _has_headline(article) or id(best) in _within([article]) or not outdone:
+            return article
     while best is not body and (best.repeated or best.tag == "section"):
-        best = next(term for term in body.walk() if any(child is best for child in _members(term)))
-    return best
-
-
-def _is_inset(term: Term, parent: Term, fresh: float) -> bool:
-    """Whether a part within the article's element does not belong to its text."""
-    if term.label in (TEXT, GROUP):
-        return False
-    if term.label in PROSE_TAGS or term.label in TABLE_TAGS:
-        return term.tag in ("ul", "ol", "td") and _linked(term) > MOST_LINKED
-    return _is_template(term, fresh) or _is_comment(term, parent)
+        best = _parent(body, best)
+    return _single_block(best) or best
+
+
+def _titled(containers: list[Term]) -> Iterator[Term]:
+    """The elements that hold a headline or directly follow one."""
+    for term in containers:
+        members = [child for child in _members(term) if child.places]
+        if any(child.tag == "h1" for child in members):
+            yield term
+            yield from (after for before, after in pairwise(members) if before.tag == "h1")
+
+
+def _single_block(container: Term) -> Term | None:
+    """The one element that holds a text without paragraph tags. Its neighbours are other parts."""
+    members = [child for child in _members(container) if child.places and _is_prose(child)]
+    if not members or any(child.tag == "p" for child in members):
+        return None
+    block = max(members, key=_weight)
+    alone = block.tag == "td" or block.tag == "div" and not _recurs(block, container)
+    return block if alone and _weight(block) > _weight(container) / 2 else None
+
+
+def _companions(body: Term, region: Term, fresh: float) -> Iterator[Term]:
+    """The parts of an article outside its region: the headline, a lead and further instalments."""
+    if region is body or _has_headline(region):
+        return
+    parent = _parent(body, region)
+    members = [child for child in _members(parent) if child.places]
+    at = [child is region for child in members].index(True)
+    before = [child for child in members[:at] if not _is_template(child, fresh)]
+    start = next((n for n, child in enumerate(before) if child.tag in HEADLINE_TAGS), None)
+    if start is None:
+        yield from (t for t in body.walk() if t.tag == "h1" and not _is_template(t, fresh))
+        return
+    yield from (t for t in before[start:] if t.tag in HEADLINE_TAGS or _is_running_text(t))
+    if parent is not body:
+        later = (t for t in members[at + 1 :] if t.tag == region.tag and _is_running_text(t))
+        yield from (term for term in later if _weight(term) > _weight(region) / 2)
+
+
+def _insets(parent: Term, fresh: float) -> Iterator[Term]:
+    """The members of an element within the article that do not belong to its text."""
+    comments = {id(term) for term in _comments(parent)}
+    paragraphs = _weight(*(term for term in _members(parent) if term.tag == "p"))
+
+    def is_box(term: Term) -> bool:
+        """A small part with a class of its own, which is not written like the text around it."""
+        if term.tag != "div" or term.label == "div" or _weight(term) >= paragraphs / 3:
+            return False
+        return _is_prose(term) or any(map(_is_link_list, term.walk()))
+
+    for term in _members(parent):
+        if term.label == TEXT or term.label in PROSE_TAGS or term.label in TABLE_TAGS:
+            if _is_link_list(term):
+                yield term
+        elif id(term) in comments or _is_template(term, fresh) or is_box(term):
+            yield term
+
+
+def _comments(parent: Term) -> Iterator[Term]:
+    for term in _members(parent):
+        if term.tag in ("article", "div", "li") and _recurs(term, parent):
+            slots = [inner.tally for inner in term.walk() if inner.label == TEXT]
+            signed = len(slots) > 1 and slots[0].characters <= BYLINE_CHARACTERS * slots[0].count
+            if signed and not any(inner.tag in ("h1", "h2", "h3") for inner in term.walk()):
+                yield term
+
+
+def _recurs(term: Term, parent: Term) -> bool:
+    twins = (other.kind == term.kind and other is not term for other in _members(parent))
+    return term.repeated or term.tally.count > parent.tally.count or any(twins)
 
 
 def _is_template(term: Term, fresh: float) -> bool:
     return _linked(term) > MOST_LINKED or _novelty(term.walk()) <= fresh
 
 
-def _is_comment(term: Term, parent: Term) -> bool:
-    slots = [inner.tally for inner in term.walk() if inner.label == TEXT]
-    return (
-        term.tag in ("article", "div", "li")
-        and (term.repeated or term.tally.count > parent.tally.count)
-        and len(slots) > 1
-        and slots[0].characters <= BYLINE_CHARACTERS * slots[0].count
-        and not any(inner.tag in ("h1", "h2", "h3") for inner in term.walk())
-    )
+def _is_link_list(term: Term) -> bool:
+    return term.tag in ("ul", "ol", "td") and _linked(term) > MOST_LINKED
+
+
+def _is_running_text(term: Term) -> bool:
+    """Whether a term always holds paragraphs and nothing else, and more text than a byline."""
+    plain = term.tag == "p" or all(t.tag == "p" and not t.optional for t in term.children)
+    return plain and _mean_weight(term) > 2 * BYLINE_CHARACTERS
 
 
 def _is_prose(term: Term) -> bool:
@@ -111,11 +196,28 @@ def _is_prose(term: Term) -> bool:
     return only_text or term.label == GROUP or term.tag in PROSE_TAGS
 
 
+def _has_headline(term: Term) -> bool:
+    return any(inner.tag == "h1" and inner.places for inner in term.walk())
+
+
 def _members(term: Term) -> Iterator[Term]:
     for child in term.children:
         yield from child.children if child.label == GROUP else [child]
 
 
+def _elements(body: Term) -> Iterator[Term]:
+    return (term for term in body.walk() if term.label not in (TEXT, GROUP))
+
+
+def _parent(body: Term, member: Term) -> Term:
+    return next(t for t in _elements(body) if any(child is member for child in _members(t)))
+
+
+def _within(terms: Iterable[Term]) -> set[int]:
+    """The identities of some terms and of all that they hold. Equal terms may lie elsewhere."""
+    return {id(inner) for term in terms for inner in term.walk()}
+
+
 def _paragraphs(term: Term) -> Iterator[Term]:
     """The slots that belong to a container itself, and not to one within it."""
     for child in filter(_is_prose, term.children):
@@ -128,6 +230,10 @@ def _weight(*terms: Term) -> float:
     return sum((tally.characters - tally.linked) * tally.novelty for tally in tallies)
 
 
+def _mean_weight(term: Term) -> float:
+    return _weight(term) / max(term.tally.count, 1)
+
+
 def _own_weight(term: Term) -> float:
     """The weight of just those slots that the page at hand fills."""
     return _weight(*(inner for inner in term.walk() if inner.label == TEXT and inner.places))

@@ -44,6 +44,10 @@ FURNITURE_WORDS = frozenset(
     "hidden masthead menu modal nav navbar navigation newsletter notice pagination popup promo "
     "related replies reply share sidebar signup social sponsor sponsored subscribe widget".split()
 )
+# Classes such as `has-sidebar`, `tag-social` or `comments-open` do not say what an element is.
+_MODIFIER = re.compile(
+    r"(has|with|without|no|tag|category)[-_].*|.*[-_](open|closed|enabled|disabled|free)"
+)
 
 _ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*"""
 _TOKEN = re.compile(
@@ -104,7 +108,7 @@ def texts(element: Element, with_furniture: bool = True) -> Iterator[str]:
 def _label(tag: str, attributes: str) -> str:
     """What stays the same between pages of one template: no numbers, anchors or further classes."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    classes = values.get("class", "").split()
+    classes = [name for name in values.get("class", "").split() if not _MODIFIER.fullmatch(name)]
     identity = "" if tag in HEADINGS else re.sub(r"\d\w*", "", values.get("id", ""))
 
     def words(*names: str) -> list[str]:
@@ -127,11 +131,12 @@ class _Tree:
         self._open = [("body", self.root.children)]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
-        self._in_link, self._linked = False, 0
+        # The depth at which the present link began, or 0 outside links.
+        self._link_depth, self._linked = 0, 0
 
     def add_text(self, text: str) -> None:
         self._pieces.append(html.unescape(text))
-        if self._in_link:
+        if self._link_depth:
             self._linked += len(self._pieces[-1])
 
     def end_block(self) -> None:
@@ -147,7 +152,8 @@ class _Tree:
             return
         label = _label(tag, attributes) if attributes else tag
         if tag in INLINE:
-            self._in_link |= tag == "a" and "href" in attributes.lower()
+            if tag == "a" and "href" in attributes.lower():
+                self._link_depth = len(self._open)
             if not (is_furniture(label) or self._open_tags[tag]):
                 return
         elif attributes.endswith("/") and (tag == "svg" or self._open_tags["svg"]):
@@ -166,12 +172,14 @@ class _Tree:
 
     def end(self, tag: str) -> None:
         if tag == "a":
-            self._in_link = False
+            self._link_depth = 0
         if self._open_tags[tag]:
             self.end_block()
             closed = None
             while closed != tag:
                 closed, _ = self._open.pop()
                 self._open_tags[closed] -= 1
+            if len(self._open) < self._link_depth:
+                self._link_depth = 0
         elif tag not in INLINE:
             self._pieces.append(" ")
