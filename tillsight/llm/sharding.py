@@ -2,7 +2,8 @@
 
 Rows are ordered by a key. Each pass counts the exact bytes between candidate boundaries and then
 probes more finely around every splitter that is still too far from its goal. The passes read only
-keys and sizes. The rows themselves are exchanged once, at the end.
+keys and sizes. The rows themselves are exchanged once, at the end. Keys are extended by a hash of
+the document, so that a splitter can also fall among the rows of one frequent key.
 
 A shard may be far larger than a task should be, so each is split into pieces in the same way. The
 histogram also knows how many rows precede a piece, which lets each number its rows on its own.
@@ -33,6 +34,10 @@ PROBES_PER_SPLITTER = 16
 MAX_PIECES = 2**16
 MAX_PROBES = 2**18
 
+TIE_BITS = 48
+# Wide enough for a key of 64 bits and its tie-breaker.
+KEY_TYPE = "decimal(38,0)"
+
 
 class Boundary(NamedTuple):
     """A gap in the sorted keys, from `previous` to `key`, with the bytes and rows before it."""
@@ -50,8 +55,7 @@ def shuffled_key(seed: int = 0) -> Column:
 
 def grouped_key(group: Column | str, seed: int = 0) -> Column:
     """A key that shuffles groups but keeps each together, unless a shard must end inside it."""
-    place = F.shiftleft(F.xxhash64(F.lit(seed), group), 24)
-    return place.bitwiseOR(F.shiftrightunsigned(shuffled_key(seed), 40))
+    return F.xxhash64(F.lit(seed), group)
 
 
 def assign_shards(
@@ -61,19 +65,20 @@ def assign_shards(
 
     The size is the text's UTF-8 bytes plus 1 for a separator; a null text has none. Shards are
     consecutive ranges of the integer `key`, by default `shuffled_key()`. Each ends within
-    `tolerance` of a shard's size from its ideal end, or else as near to it as any key allows.
+    `tolerance` of a shard's size from its ideal end, or else as near to it as any row allows.
 
-    Rows with equal keys, such as repeated rows, share a shard and get different slots. A null key
+    Rows with equal keys are ordered by a hash of id and text, and may span several shards. Only
+    repeated rows, equal in all three, always share a shard; they get different slots. A null key
     counts as 0. With few rows some shards stay empty, and an empty table gives an empty result.
-    The three columns replace any of the same names.
+    The three new columns replace any of the same names.
     """
     if shards < 1:
         raise ValueError("there is at least one shard")
-    key = shuffled_key() if key is None else key
+    key = shuffled_key() if key is None else F.coalesce(key.cast("long"), F.lit(0))
+    tie = F.shiftrightunsigned(shuffled_key(), 64 - TIE_BITS)
     rows = docs.select(
-        F.coalesce(key.cast("long"), F.lit(0)).alias("key"),
+        (key.cast(KEY_TYPE) * 2**TIE_BITS + tie).alias("key"),
         (F.octet_length(or_empty("text")).cast("long") + 1).alias("size"),
-        shuffled_key().alias("tie"),
         F.struct("*").alias("row"),
     )
     starts = find_splitters(checkpoint(rows.select("key", "size")), shards, tolerance)
@@ -82,8 +87,8 @@ def assign_shards(
     splitters = [start.key for start in starts[1:] if start.key is not None]
 
     placed = rows.withColumn("piece", _count_up_to(splitters, F.col("key")))
-    in_piece = F.row_number().over(Window.partitionBy("piece").orderBy("key", "tie")) - 1
-    placed = placed.withColumn("slot", _constants(first_slots)[F.col("piece")] + in_piece)
+    in_piece = F.row_number().over(Window.partitionBy("piece").orderBy("key")) - 1
+    placed = placed.withColumn("slot", _constants(first_slots, "long")[F.col("piece")] + in_piece)
     shard = F.floor(F.col("piece") / per_shard).cast("int")
     return unpacked(placed, {"size": F.col("size"), "shard": shard, "slot": F.col("slot")})
 
@@ -95,12 +100,11 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
 
 def find_splitters(sizes: DataFrame, shards: int, tolerance: float) -> list[Boundary]:
     """Where each piece starts, for a table of `key` and `size`. All shards have equally many."""
-    total, count, low, high = sizes.agg(
-        F.sum("size"), F.count("*"), F.min("key"), F.max("key")
-    ).first()
-    known = [Boundary(0, 0, None, low), Boundary(total or 0, count, high, None)]
-    if not count:
-        return known[:1] * shards
+    extent = sizes.agg(*_extent()).first()
+    if not extent.rows:
+        return [Boundary(0, 0, None, None)] * shards
+    total, count, low, high = map(int, extent)
+    known = [Boundary(0, 0, None, low), Boundary(total, count, high, None)]
     wanted = min(max(total / PIECE_BYTES, 4 * shuffle_partitions(sizes)), MAX_PIECES)
     per_shard = math.ceil(wanted / shards)
     piece_size = total / (shards * per_shard)
@@ -128,17 +132,18 @@ def _probe(sizes: DataFrame, spans: Sequence[tuple[Boundary, Boundary]]) -> list
         for before, after in spans
         for step in range(steps)
     ]
-    ends = _constants([after.previous for _, after in spans])
+    ends = _constants([after.previous for _, after in spans], KEY_TYPE)
     cell = _count_up_to(probes, F.col("key")) - 1
     inside = F.col("key") <= F.get(ends, F.floor(F.col("cell") / steps).cast("int"))
     cells = (
         sizes.withColumn("cell", cell)
         .groupBy(F.when(inside, F.col("cell")).alias("cell"))
-        .agg(F.sum("size"), F.count("*"), F.min("key"), F.max("key"))
+        .agg(*_extent())
         .collect()
     )
     found, reached = [], {}
-    for cell, size, count, low, high in sorted(row for row in cells if row.cell is not None):
+    for row in sorted(row for row in cells if row.cell is not None):
+        cell, size, count, low, high = map(int, row)
         span = cell // steps
         if span in reached:
             found.append(reached[span]._replace(key=low))
@@ -147,14 +152,18 @@ def _probe(sizes: DataFrame, spans: Sequence[tuple[Boundary, Boundary]]) -> list
     return found
 
 
-def _constants(values: Sequence[int]) -> Column:
+def _extent() -> list[Column]:
+    return [F.sum("size"), F.count("*").alias("rows"), F.min("key"), F.max("key")]
+
+
+def _constants(values: Sequence[int], kind: str) -> Column:
     """An array that is one constant of the plan, however long it is."""
-    return F.from_json(F.lit(json.dumps(values)), "array<long>")
+    return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")
 
 
 def _count_up_to(ascending: Sequence[int], key: Column) -> Column:
     """How many of the values are at most `key`, by binary search."""
-    values = _constants(ascending)
+    values = _constants(ascending, KEY_TYPE)
     strides = [2**power for power in range(len(ascending).bit_length(), -1, -1)]
 
     def advance(count: Column, stride: Column) -> Column:
