@@ -75,6 +75,21 @@ def test_compacting_appends_keeps_the_rows_and_the_bulk_load(spark, table, tmp_p
     assert len(store.paths("notes")) == 2 and store.paths("notes")[0] == bulk
 
 
+def test_appends_are_merged_in_tiers_that_leave_older_ones_alone(
+    spark, table, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(store_module, "COMMITS_PER_MERGE", 3)
+    store, paths = Store(spark, tmp_path), []
+    for step in range(10):
+        with store.commit() as commit:
+            commit.append("notes", table((step % 2, str(step))), ["key"])
+            commit.compact_when_due("notes")
+        paths.append(store.paths("notes"))
+    assert list(map(len, paths)) == [1, 2, 2, 3, 4, 3, 4, 5, 2, 3]
+    assert paths[5][:2] == paths[2]
+    assert tuples(store.read("notes")) == sorted((step % 2, str(step)) for step in range(10))
+
+
 def test_redoing_partitions_can_empty_one_and_leaves_others_alone(spark, tmp_path):
     days = [date(2011, month, 1) for month in (1, 2, 3)]
     rows = small_table(spark, [(day, "old") for day in days], "day date, note string")

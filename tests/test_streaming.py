@@ -59,6 +59,8 @@ class Inbox:
 def test_stops_before_and_after_a_commit_neither_lose_nor_double_lines(
     spark, result, shop_folder, tmp_path, monkeypatch, query, job, read
 ):
+    # The third commit then also merges the folders of the appended tables.
+    monkeypatch.setattr("tillsight.sources.store.COMMITS_PER_MERGE", 3)
     needs_ledger = job in (revenue.segment_revenue_job, next_purchase.outcomes_job)
     inbox = Inbox(spark, tmp_path, job, *[read_ledger(spark, shop_folder)] * needs_ledger)
     table = "invoice_files" if job is intake.csv_intake_job else "invoice_feed"

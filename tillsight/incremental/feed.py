@@ -42,3 +42,4 @@ def append_by_month(commit: Commit, name: str, rows: DataFrame) -> None:
 def remember(commit: Commit, lines: DataFrame) -> None:
     """Record lines as merged, in the same commit as the figures they changed."""
     append_by_month(commit, SEEN_IDS, lines.select("line_id", "year_month"))
+    commit.compact_when_due(SEEN_IDS)

@@ -32,6 +32,7 @@ from tillsight.session import concurrently
 from tillsight.sources import files
 
 MAX_UPSERT_FOLDERS = 16
+COMMITS_PER_MERGE = 16
 
 _WHOLE, _PART = "v", "commit="
 
@@ -168,16 +169,19 @@ class Commit:
             self.compact(name)
         return changed
 
-    def compact(self, name: str) -> None:
+    def compact(self, name: str, since: int = 0) -> None:
         """Merge the folders that many upserts or appends have left. The rows stay the same.
 
-        The first folder of an appended table, usually a bulk load, is not rewritten.
+        Of an appended table, neither the first folder, usually a bulk load, nor those before the
+        version `since` are rewritten.
         """
         table = self.tables[name]
         writes = list(dict.fromkeys(folder.split("/")[0] for folder in table.folders))
+        if not table.keys:
+            writes = [write for write in writes[1:] if write >= f"{_PART}{since:010d}"]
         if len(writes) < 2:
             return
-        bulk = [] if table.keys else [f for f in table.folders if f.startswith(writes[0])]
+        bulk = [folder for folder in table.folders if not folder.startswith(tuple(writes))]
         rows = self._read(name, replace(table, folders=table.folders[len(bulk) :]))
         rows = rows.hint("rebalance", *table.partition_by)
         merged = self._write(name, rows, _PART, table.partition_by)
@@ -185,6 +189,17 @@ class Commit:
         folders = self._partitions(name, merged) if lists_partitions else merged.folders
         self.tables[name] = replace(table, folders=[*bulk, *folders])
 
+    def compact_when_due(self, name: str) -> None:
+        """Merge what the last 16 commits appended at every 16th, the last 256 at every 256th, etc.
+
+        Both a table's folders and the rewrites of a row then grow with the logarithm of its age.
+        """
+        span = 1
+        while self.version % (span * COMMITS_PER_MERGE) == 0:
+            span *= COMMITS_PER_MERGE
+        if span > 1 and not self.tables[name].keys:
+            self.compact(name, since=self.version - span + 1)
+
     def remove(self, name: str, unwanted: DataFrame) -> None:
         """Take the rows that match one of `unwanted` in all its columns out of an appended table.
 

@@ -76,6 +76,8 @@ class StreamJob:
             if (has_rows or batch_id == 0) and batch_id > self.store.notes.get("batch_id", -1):
                 with self.store.commit(batch_id=batch_id) as commit:
                     self.apply(commit, batch)
+                    for name in commit.tables:
+                        commit.compact_when_due(name)
         finally:
             batch.unpersist()
 
