@@ -167,6 +167,26 @@ def test_articles_are_found_whole_in_misleading_markup(layout, count):
     assert articles_of(*pages) == list(expected)
 
 
+@pytest.mark.parametrize("count", [1, 3, 30])
+@pytest.mark.parametrize("opening", ["<div>", "<div class=k{}x>"])
+def test_paragraphs_that_are_wrapped_one_by_one_form_one_article(opening, count):
+    pages, expected = [], []
+    for number in range(count):
+        lengths = [30, 90, 5, 40, 12, 60][: 4 + number % 3]
+        texts = [prose(100 * number + at, words) for at, words in enumerate(lengths)]
+        body = "".join(f"{opening.format(at)}<p>{text}</div>" for at, text in enumerate(texts))
+        teaser = f"<div class=b><p>{prose(-1 - number, 15)}</div>"
+        pages.append(f"<div class=a><h1>Title {number}</h1>{body}</div>{teaser}")
+        expected.append(" ".join([f"Title {number}", *texts]))
+    assert articles_of(*pages) == expected
+
+
+def test_short_neighbours_do_not_join_an_article_of_one_paragraph():
+    byline, text, teaser = prose(1, 3), prose(2, 200), prose(3, 15)
+    parts = f"<div class=b><p>{byline}</div><div class=c><p>{text}</div><div class=d><p>{teaser}"
+    assert articles_of(f"<div class=a><h1>Title</h1>{parts}") == [f"Title {text}"]
+
+
 def test_tables_lists_and_plain_blocks_within_an_article_stay():
     blocks = [
         "<p>{}</p>" * 2,

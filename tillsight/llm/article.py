@@ -28,6 +28,8 @@ STALE = 0.5
 BYLINE_CHARACTERS = 40
 # What its text counts for, when containers compete for being the article.
 COMMENT_DISCOUNT = 0.1
+# A paragraph with more than this share of its neighbours' text and its own is the article alone.
+LARGEST_PIECE = 2 / 3
 
 
 def article_places(wrapper: Term, layout: Term) -> list[int]:
@@ -99,11 +101,26 @@ def _region(body: Term, containers: list[Term]) -> Term:
         outdone = id(best) in titled and own_text(best) > _mean_weight(article)
         if _has_headline(article) or id(best) in _within([article]) or not outdone:
             return article
-    while best is not body and (best.repeated or best.tag == "section"):
+    while best is not body and (best.repeated or best.tag == "section" or _is_piece(body, best)):
         best = _parent(body, best)
     return _single_block(best) or best
 
 
+def _is_piece(body: Term, term: Term) -> bool:
+    """Whether a term is one of several paragraphs under a headline, each in its own element."""
+    parent = _parent(body, term)
+    members = [child for child in _members(parent) if child.places]
+    if parent is body or not any(child.tag in HEADLINE_TAGS for child in members):
+        return False
+    pieces = [
+        child
+        for child in members
+        if [(inner.tag, inner.repeated) for inner in child.children] == [("p", False)]
+    ]
+    among = len(pieces) > 2 and any(piece is term for piece in pieces)
+    return among and _mean_weight(term) <= LARGEST_PIECE * sum(map(_mean_weight, pieces))
+
+
 def _titled(containers: list[Term]) -> Iterator[Term]:
     """The elements that hold a headline or directly follow one."""
     for term in containers:
