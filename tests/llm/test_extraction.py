@@ -222,6 +222,32 @@ def test_markup_that_differs_on_every_page_does_not_grow_the_wrapper(monkeypatch
     assert articles_of(*pages) == expected
 
 
+def test_paragraphs_with_a_class_per_page_still_outweigh_a_teaser(monkeypatch):
+    monkeypatch.setattr(wrappers, "MOST_OPTIONAL_TERMS", 20)
+    expected = [prose(number, 60) for number in range(200)]
+    template = "<div class=a><p class=css{}x>{}</div><div class=b><p>{}</div>"
+    pages = [template.format(n, text, prose(-1 - n, 15)) for n, text in enumerate(expected)]
+    assert articles_of(*pages) == expected
+
+
+@pytest.mark.parametrize("parts", [1, 6])
+def test_a_rare_template_loses_its_notice_on_a_host_with_too_many_options(spark, parts):
+    cases = []
+    for number in range(60):
+        text = prose(number, 40)
+        boxes = "".join(f"<div class=css{number}x{n}x></div>" for n in range(100))
+        cases += [(f"<div class=main{number}x><p>{text}</p></div><aside>{boxes}</aside>", text)] * 4
+    for number in range(3):
+        title, text = f"Title {number}", prose(1_000 + number, 60)
+        inner = f"<h1>{title}</h1><p>{text}<p class=k2>{prose(-1, 30)}<div class=v{number}x></div>"
+        cases.append((f"<div class=minor>{inner}</div>", f"{title} {text}"))
+    rows = [{"page_id": n, "url": "a.org", "html": html} for n, (html, _) in enumerate(cases)]
+    pages = invented.frame(spark, rows, PAGES, parts)
+    found = tuples(extract_main_text(pages), "page_id", "text")
+    assert found == [(n, text) for n, (_, text) in enumerate(cases)]
+    assert wrappers.is_pruned(wrappers.from_json(infer_wrappers(pages).first().wrapper))
+
+
 def test_labels_leave_out_what_varies_between_pages():
     root = markup.parse("<h2 id=a-b></h2><div id=c8f3></div><div class='post-7 tag-x adBox'></div>")
     assert [child.label for child in root.children] == ["h2", "div c", "div post ad"]

@@ -7,14 +7,12 @@ or `class="sidebar"`, is believed; it is the only evidence on a host with a sing
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 
-from tillsight.llm.markup import HEADINGS, is_furniture
-from tillsight.llm.wrappers import GROUP, TEXT, Term, applied
+from tillsight.llm.markup import is_furniture
+from tillsight.llm.wrappers import GROUP, PROSE_TAGS, TEXT, Tally, Term, applied, is_prose
 
-# Elements that structure a text rather than a page.
-PROSE_TAGS = HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
 TABLE_TAGS = frozenset("caption table tbody td tfoot th thead tr".split())
 HEADLINE_TAGS = frozenset({"h1", "h2"})
 # Kinds of furniture that some sites also wrap around a whole page.
@@ -32,11 +30,11 @@ COMMENT_DISCOUNT = 0.1
 LARGEST_PIECE = 2 / 3
 
 
-def article_places(wrapper: Term, layout: Term) -> list[int]:
-    """The terms of a layout that hold its article, given the wrapper of its host."""
-    page = applied(wrapper, layout)
+def article_places(wrapper: Term, layout: Term, totals: Sequence[Tally] = ()) -> list[int]:
+    """The terms of a layout that hold its article, given the wrapper and `totals` of its host."""
+    page = applied(wrapper, layout, totals)
     body = _without_furniture(page, _own_weight(page))
-    containers = [term for term in body.walk() if not _is_prose(term) or term is body]
+    containers = [term for term in body.walk() if not is_prose(term) or term is body]
     typical = _novelty(_paragraphs(max(containers, key=lambda term: _weight(*_paragraphs(term)))))
 
     region = _region(body, [term for term in containers if term.places])
@@ -132,7 +130,7 @@ def _titled(containers: list[Term]) -> Iterator[Term]:
 
 def _single_block(container: Term) -> Term | None:
     """The one element that holds a text without paragraph tags. Its neighbours are other parts."""
-    members = [child for child in _members(container) if child.places and _is_prose(child)]
+    members = [child for child in _members(container) if child.places and is_prose(child)]
     if not members or any(child.tag == "p" for child in members):
         return None
     block = max(members, key=_weight)
@@ -167,7 +165,7 @@ def _insets(parent: Term, fresh: float) -> Iterator[Term]:
         """A small part with a class of its own, which is not written like the text around it."""
         if term.tag != "div" or term.label == "div" or _weight(term) >= paragraphs / 3:
             return False
-        return _is_prose(term) or any(map(_is_link_list, term.walk()))
+        return is_prose(term) or any(map(_is_link_list, term.walk()))
 
     for term in _members(parent):
         if term.label == TEXT or term.label in PROSE_TAGS or term.label in TABLE_TAGS:
@@ -205,14 +203,6 @@ def _is_running_text(term: Term) -> bool:
     return plain and _mean_weight(term) > 2 * BYLINE_CHARACTERS
 
 
-def _is_prose(term: Term) -> bool:
-    """Whether a term is a piece of text, as opposed to a container of such pieces."""
-    if term.tag in ("article", "main"):
-        return False
-    only_text = all(child.label == TEXT for child in term.children)
-    return only_text or term.label == GROUP or term.tag in PROSE_TAGS
-
-
 def _has_headline(term: Term) -> bool:
     return any(inner.tag == "h1" and inner.places for inner in term.walk())
 
@@ -237,7 +227,7 @@ def _within(terms: Iterable[Term]) -> set[int]:
 
 def _paragraphs(term: Term) -> Iterator[Term]:
     """The slots that belong to a container itself, and not to one within it."""
-    for child in filter(_is_prose, term.children):
+    for child in filter(is_prose, term.children):
         yield from [child] if child.label == TEXT else _paragraphs(child)
 
 

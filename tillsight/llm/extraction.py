@@ -3,12 +3,15 @@
 1. Pages with the same tags share a layout, whose texts are tallied before any shuffle.
 2. A host's layouts are aligned into its wrapper, first in many parts and then the parts together.
    Every page contributes, yet the pages of a huge host never meet in one task.
-3. Each layout is aligned with its host's wrapper, which tells the slots that hold the article.
-4. Each page keeps the texts in those slots.
+3. Where a wrapper grew too large to keep its rare terms, all the host's tallies are also summed by
+   label path and joined to its layouts, so that these terms too are judged on every page.
+4. Each layout is aligned with its host's wrapper, which tells the slots that hold the article.
+5. Each page keeps the texts in those slots.
 """
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -16,7 +19,7 @@ from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.llm import markup, wrappers
@@ -43,12 +46,17 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     gives an empty result. The result does not depend on how the pages are partitioned.
     """
     layouts = _layouts(pages)
-    layouts = lookup_join(layouts.withColumnRenamed("wrapper", "own"), _hosts(layouts), ["host"])
+    hosts = checkpoint(_hosts(layouts))
+    layouts = lookup_join(layouts, _path_totals(layouts, hosts), ["host", "layout"], "left")
+    layouts = lookup_join(layouts.withColumnRenamed("wrapper", "own"), hosts, ["host"])
 
     @F.arrow_udf("array<int>")
-    def places(of_host: pa.Array, own: pa.Array) -> pa.Array:
+    def places(of_host: pa.Array, own: pa.Array, totals: pa.Array) -> pa.Array:
         read = lru_cache(64)(wrappers.from_json)
-        found = [article_places(read(a.as_py()), read(b.as_py())) for a, b in zip(of_host, own)]
+        found = [
+            article_places(read(a.as_py()), read(b.as_py()), _tallies(c.as_py() or []))
+            for a, b, c in zip(of_host, own, totals)
+        ]
         return pa.array(found, pa.list_(pa.int32()))
 
     @F.arrow_udf("shape string, blocks array<struct<place: int, text: string>>")
@@ -59,7 +67,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
                 fields = [pa.array(shapes), pa.array(blocks, _BLOCKS)]
                 yield pa.StructArray.from_arrays(fields, ["shape", "blocks"])
 
-    layouts = layouts.select("host", "layout", places("wrapper", "own").alias("places"))
+    layouts = layouts.select("host", "layout", places("wrapper", "own", "totals").alias("places"))
     rows = pages.select(
         host_of("url").alias("host"), parsed("html").alias("page"), F.struct("*").alias("row")
     )
@@ -89,6 +97,35 @@ def _hosts(layouts: DataFrame) -> DataFrame:
     return _aligned(parts, part=F.lit(0), order=F.col("part")).drop("part")
 
 
+def _path_totals(layouts: DataFrame, hosts: DataFrame) -> DataFrame:
+    """For each `layout` of a `host` with a pruned wrapper, the host's `totals` for its terms."""
+
+    @F.arrow_udf("boolean")
+    def is_pruned(texts: pa.Array) -> pa.Array:
+        found = [wrappers.is_pruned(wrappers.from_json(text.as_py())) for text in texts]
+        return pa.array(found, pa.bool_())
+
+    pruned = hosts.where(is_pruned("wrapper")).select("host")
+    terms = lookup_join(layouts, pruned, ["host"], "left_semi").mapInArrow(
+        _terms,
+        "host string, layout long, place long, path binary, "
+        "count long, characters long, linked long, sketch string",
+    )
+    terms, keys = checkpoint(terms), ["host", "path"]
+    sums = terms.groupBy(keys).agg(*(F.sum(name).alias(name) for name in Tally._fields[:3]))
+
+    # Spark applies a limit on the rank before it shuffles, so a common path fills no single task.
+    hashes = terms.select(*keys, F.explode(F.from_json("sketch", "array<long>")).alias("hash"))
+    rank = F.row_number().over(Window.partitionBy(keys).orderBy("hash"))
+    least = hashes.distinct().withColumn("rank", rank).where(F.col("rank") <= wrappers.SKETCH_SIZE)
+    sketches = least.groupBy(keys).agg(F.sort_array(F.collect_list("hash")).alias("sketch"))
+
+    totals = sums.join(sketches, keys, "left")
+    placed = lookup_join(terms.select(*keys, "layout", "place"), totals, keys)
+    in_order = F.sort_array(F.collect_list(F.struct("place", *Tally._fields)))
+    return placed.groupBy("host", "layout").agg(in_order.alias("totals"))
+
+
 def _aligned(rows: DataFrame, part: Column, order: Column) -> DataFrame:
     """One `wrapper` for each `host` and `part`, aligned from those of its rows in a fixed order."""
     keyed = rows.select("host", part.alias("part"), "wrapper", order.alias("order"))
@@ -127,6 +164,21 @@ def _align_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return _batches(parts, ["host", "part", "wrapper"])
 
 
+def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def terms(host: str, layout: int, wrapper: str) -> Iterator[tuple]:
+        own = wrappers.from_json(wrapper)
+        for place, (path, term) in enumerate(zip(wrappers.paths(own), own.walk())):
+            yield host, layout, place, path, *term.tally[:3], json.dumps(term.tally.sketch)
+
+    rows = (term for batch in batches for row in batch.to_pylist() for term in terms(**row))
+    return _batches(rows, ["host", "layout", "place", "path", *Tally._fields])
+
+
+def _tallies(totals: list[dict]) -> list[Tally]:
+    sums = itemgetter(*Tally._fields[:3])
+    return [Tally(*sums(total), tuple(total["sketch"] or ())) for total in totals]
+
+
 def _batches(rows: Iterator[tuple], names: list[str]) -> Iterator[pa.RecordBatch]:
     while some := list(islice(rows, ROWS_PER_BATCH)):
         yield pa.record_batch(list(zip(*some)), names)

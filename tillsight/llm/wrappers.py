@@ -18,14 +18,17 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from difflib import SequenceMatcher
 from functools import reduce
+from hashlib import blake2b
 from itertools import count, groupby
 from operator import attrgetter
 from typing import NamedTuple
 from zlib import crc32
 
-from tillsight.llm.markup import Element, Text
+from tillsight.llm.markup import HEADINGS, Element, Text, is_furniture
 
-TEXT, GROUP = "#text", "#group"
+TEXT, GROUP, RARE = "#text", "#group", "#rare"
+# Elements that structure a text rather than a page.
+PROSE_TAGS = HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
 # Neighbours with one of these tags are a repeat even within a single page.
 LIST_TAGS = frozenset({"p", "li", "option"})
 MOST_OPTIONAL_TERMS = 1_000
@@ -51,9 +54,15 @@ class Tally(NamedTuple):
 
     def plus(self, other: Tally) -> Tally:
         """Both tallies together."""
+        if not (self.count and other.count):
+            return self if self.count else other
         sketch = tuple(sorted({*self.sketch, *other.sketch})[:SKETCH_SIZE])
         return Tally(*(a + b for a, b in zip(self[:3], other[:3])), sketch)
 
+    def minus(self, other: Tally) -> Tally:
+        """This tally without a part of it. The sketch cannot be divided and stays."""
+        return Tally(*(max(a - b, 0) for a, b in zip(self[:3], other[:3])), self.sketch)
+
     @property
     def novelty(self) -> float:
         """The estimated share of the matched texts that had not been seen before."""
@@ -67,6 +76,7 @@ class Term(NamedTuple):
     """An element, a text or a group. `kind` adds how it opens, to tell like labels apart.
 
     `places` are the terms of one page that were aligned with this one, by their number in `walk`.
+    `rare` is empty, or the `_summary` of the children that `generalise` took out.
     """
 
     label: str
@@ -76,6 +86,7 @@ class Term(NamedTuple):
     repeated: bool = False
     tally: Tally = Tally()
     places: frozenset[int] = frozenset()
+    rare: tuple[Tally, ...] = ()
 
     @property
     def tag(self) -> str:
@@ -99,6 +110,14 @@ class Term(NamedTuple):
         return f"({inner}){count}" if count else inner
 
 
+def is_prose(term: Term) -> bool:
+    """Whether a term is a piece of text, as opposed to a container of such pieces."""
+    if term.tag in ("article", "main"):
+        return False
+    only_text = all(child.label == TEXT for child in term.children)
+    return only_text or term.label == GROUP or term.tag in PROSE_TAGS
+
+
 def outline(root: Element) -> tuple[str, list[list[Element | Text]]]:
     """A page's shape, which is its tags as JSON, and the blocks behind each term of that shape."""
     matched: list[list[Element | Text]] = []
@@ -144,9 +163,12 @@ def to_json(wrapper: Term) -> str:
 def from_json(text: str) -> Term:
     """The reverse of `to_json`."""
 
-    def term(label, kind, children, optional, repeated, tally, _) -> Term:
-        inner = tuple([term(*child) for child in children])
-        return Term(label, kind, inner, optional, repeated, Tally(*tally[:3], tuple(tally[3])))
+    def tally(fields: list) -> Tally:
+        return Tally(*fields[:3], tuple(fields[3]))
+
+    def term(label, kind, children, optional, repeated, own, _, rare) -> Term:
+        inner, rare = tuple([term(*child) for child in children]), tuple(map(tally, rare))
+        return Term(label, kind, inner, optional, repeated, tally(own), rare=rare)
 
     return term(*json.loads(text))
 
@@ -165,19 +187,24 @@ def align(known: Term, new: Term) -> Term:
         known.repeated or new.repeated,
         known.tally.plus(new.tally),
         known.places | new.places,
+        _added(known.rare, new.rare),
     )
 
 
 def generalise(wrappers: Iterable[Term]) -> Term:
     """Align any number of wrappers into one of bounded size.
 
-    Markup that differs on every page would add options without end, so the rarest are forgotten.
-    They say nothing about a template, and `applied` restores them for the pages that have them.
+    Markup that differs on every page would add options without end, so the rarest are taken out
+    and summed up in their parent. For a page that has them, `applied` puts them back with the
+    host's totals for their `paths`.
     """
 
     def without(term: Term, rare: int) -> Term:
-        kept = (child for child in term.children if not child.optional or child.tally.count > rare)
-        return term._replace(children=tuple([without(child, rare) for child in kept]))
+        kept, gone = [], []
+        for child in term.children:
+            (gone if child.optional and child.tally.count <= rare else kept).append(child)
+        summary = _added(term.rare, _summary(gone)) if gone else term.rare
+        return term._replace(children=tuple([without(child, rare) for child in kept]), rare=summary)
 
     def step(known: Term, new: Term) -> Term:
         merged = align(known, new)
@@ -188,22 +215,82 @@ def generalise(wrappers: Iterable[Term]) -> Term:
     return reduce(step, wrappers)
 
 
-def applied(wrapper: Term, layout: Term) -> Term:
-    """A host's wrapper, marked with the `places` that one of its layouts takes in it."""
-    tallies, numbers = [term.tally for term in layout.walk()], count()
+def is_pruned(wrapper: Term) -> bool:
+    """Whether `generalise` has taken terms out of a wrapper."""
+    return any(term.rare for term in wrapper.walk())
+
+
+def paths(layout: Term, path: bytes = b"") -> Iterator[bytes]:
+    """For each term in `walk`, a hash of the labels that lead to it, which other layouts share.
+
+    Siblings with one label are told apart by the tag they open with, and then by their order.
+    """
+    yield path
+    labels, seen = Counter(child.label for child in layout.children), Counter()
+    for child in layout.children:
+        opening = child.children[0].tag if labels[child.label] > 1 and child.children else ""
+        seen[child.label, opening] += 1
+        step = f"{child.label}>{opening}>{seen[child.label, opening]}"
+        yield from paths(child, blake2b(path + step.encode(), digest_size=12).digest())
+
+
+def applied(wrapper: Term, layout: Term, totals: Sequence[Tally] = ()) -> Term:
+    """A host's wrapper, marked with the `places` that one of its layouts takes in it.
+
+    A pruned wrapper needs the `totals` of all the host's pages for the layout's `paths`. They
+    complete the terms that were taken out, also those that came back and were counted anew.
+    """
+    tallies, numbers = totals or [term.tally for term in layout.walk()], count()
 
     def placed(term: Term) -> Term:
         term = term._replace(tally=Tally(), places=frozenset([next(numbers)]))
         return term._replace(children=tuple(map(placed, term.children)))
 
     def restored(term: Term) -> Term:
-        own = () if term.tally.count else (tallies[place] for place in term.places)
-        children = tuple(map(restored, term.children))
-        return term._replace(children=children, tally=reduce(Tally.plus, own, term.tally))
+        tally, children = term.tally, tuple(map(restored, term.children))
+        if totals or not tally.count:
+            total = reduce(Tally.plus, (tallies[place] for place in term.places), Tally())
+            tally = max(tally, total, key=attrgetter("count"))
+        if term.rare:
+            whole = _added(term.rare, _summary(term.children))
+            children += _stand_ins(*map(Tally.minus, whole, _summary(children)))
+        return term._replace(children=children, tally=tally, rare=())
 
     return restored(align(wrapper, placed(layout)))
 
 
+def _summary(children: Iterable[Term]) -> tuple[Tally, ...]:
+    """The text among some terms that is bare, in paragraphs, and in containers; not furniture."""
+    bare = prose = contained = Tally()
+    for child in children:
+        if child.label == TEXT:
+            bare = bare.plus(child.tally)
+        elif child.label == RARE:
+            contained = contained.plus(child.tally)
+        elif not is_furniture(child.label):
+            own, paragraphs, deeper = _added(child.rare, _summary(child.children))
+            if is_prose(child):
+                prose, contained = prose.plus(own).plus(paragraphs), contained.plus(deeper)
+            else:
+                contained = reduce(Tally.plus, (own, paragraphs, deeper), contained)
+    return bare, prose, contained
+
+
+def _added(known: tuple[Tally, ...], new: tuple[Tally, ...]) -> tuple[Tally, ...]:
+    return tuple(map(Tally.plus, known, new)) if known and new else known or new
+
+
+def _stand_ins(bare: Tally, prose: Tally, contained: Tally) -> tuple[Term, ...]:
+    """Optional terms that weigh as much in their parent as those behind a `_summary`."""
+    slot = Term(TEXT, TEXT, tally=prose)
+    terms = (
+        Term(TEXT, TEXT, optional=True, tally=bare),
+        Term("p", RARE, (slot,), optional=True, tally=Tally(prose.count)),
+        Term(RARE, RARE, optional=True, tally=contained),
+    )
+    return tuple([term for term in terms if term.tally.count])
+
+
 def _align_children(known: Sequence[Term], new: Sequence[Term]) -> list[Term]:
     if [term.kind for term in known] == [term.kind for term in new]:
         return list(map(align, known, new))
@@ -271,4 +358,5 @@ def _group(terms: list[Term]) -> Term:
             known = by_kind.get(member.kind)
             by_kind[member.kind] = align(known, member) if known else member._replace(optional=True)
     tally = Tally(max((member.tally.count for member in by_kind.values()), default=0))
-    return Term(GROUP, GROUP, tuple(by_kind.values()), repeated=True, tally=tally)
+    rare = reduce(_added, (term.rare for term in terms if term.label == GROUP), ())
+    return Term(GROUP, GROUP, tuple(by_kind.values()), repeated=True, tally=tally, rare=rare)
