@@ -153,6 +153,23 @@ def test_markup_is_read_forgivingly(html, text):
     assert articles_of(html) == [text]
 
 
+@pytest.mark.parametrize("depth", [47, 60, 5_000])
+@pytest.mark.parametrize("frame", ["", "<form>"])
+@pytest.mark.parametrize("layout", ["semantic", "classes"])
+def test_furniture_is_recognised_at_any_depth(layout, frame, depth):
+    pages, expected = zip(*(site_page(layout, number) for number in range(3)))
+    assert articles_of(*("<div>" * depth + frame + page for page in pages)) == list(expected)
+
+
+def test_deep_furniture_may_itself_be_deep():
+    menu = "<nav>" + "<div>menu" * 200 + "</nav>"
+    page = "<div>" * 200 + f"<p>one</p>{menu}<p>two</p>" + "<div class=comment>reply" * 2_000
+    root = markup.parse(page)
+    assert list(markup.texts(root)) == ["one", *["menu"] * 200, "two", *["reply"] * 2_000]
+    assert list(markup.texts(root, with_furniture=False)) == ["one", "two"]
+    assert articles_of(page) == ["one two"]
+
+
 @pytest.mark.parametrize("count", [8, 150])
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_articles_are_told_from_the_template(layout, count):

@@ -13,8 +13,9 @@ from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
-# Deeper elements hand their text to the one at this depth.
-MAX_DEPTH = 48
+# Trees are walked by recursion, so a very deep page keeps this many outer and inner levels. Between
+# them, elements that say nothing new about their content hand it to their parent.
+OUTER_LEVELS, INNER_LEVELS = 48, 16
 
 # HTML elements, by the way they are read.
 INVISIBLE = "script style title textarea noscript template iframe".split()
@@ -44,6 +45,7 @@ FURNITURE_WORDS = frozenset(
     "hidden masthead menu modal nav navbar navigation newsletter notice pagination popup promo "
     "related replies reply share sidebar signup social sponsor sponsored subscribe widget".split()
 )
+_TELLING_TAGS = FURNITURE_TAGS | {"article", "main"}
 # Classes such as `has-sidebar`, `tag-social` or `comments-open` do not say what an element is.
 _MODIFIER = re.compile(
     r"(has|with|without|no|tag|category)[-_].*|.*[-_](open|closed|enabled|disabled|free)"
@@ -86,6 +88,8 @@ def parse(page: str | None) -> Element:
         if text:
             tree.add_text(text)
     tree.end_block()
+    for element in tree.deep:
+        _shorten(element)
     return tree.root
 
 
@@ -123,11 +127,37 @@ def _label(tag: str, attributes: str) -> str:
     )
 
 
+def _shorten(root: Element) -> None:
+    """Dissolve the wrappers above the inner levels, but for the first to name each kind of part."""
+    elements, heights = [root], {}
+    for element in elements:
+        elements += [child for child in element.children if isinstance(child, Element)]
+    for element in reversed(elements):
+        below = (heights.get(id(child), 0) for child in element.children)
+        heights[id(element)] = 1 + max(below, default=0)
+
+    pending = [(child, root.children, frozenset()) for child in reversed(root.children)]
+    root.children.clear()
+    while pending:
+        block, siblings, named = pending.pop()
+        if heights.get(id(block), 0) <= INNER_LEVELS:
+            siblings.append(block)
+            continue
+        tag, *words = block.label.split(" ")
+        names = (_TELLING_TAGS & {tag}) | FURNITURE_WORDS.intersection(words)
+        if names - named:
+            siblings.append(Element(block.label, []))
+            siblings, named = siblings[-1].children, named | names
+        pending += [(child, siblings, named) for child in reversed(block.children)]
+
+
 class _Tree:
     """The elements that are open while a page is read, and the text since the last block ended."""
 
     def __init__(self) -> None:
         self.root = Element("body", [])
+        # The elements on the last of the outer levels.
+        self.deep: list[Element] = []
         self._open = [("body", self.root.children)]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
@@ -163,11 +193,11 @@ class _Tree:
                 if self._open[-1][0] == ended:
                     self.end(ended)
         self.end_block()
-        children = self._open[-1][1]
-        if len(self._open) <= MAX_DEPTH:
-            children.append(Element(label, []))
-            children = children[-1].children
-        self._open.append((tag, children))
+        element = Element(label, [])
+        if len(self._open) == OUTER_LEVELS:
+            self.deep.append(element)
+        self._open[-1][1].append(element)
+        self._open.append((tag, element.children))
         self._open_tags[tag] += 1
 
     def end(self, tag: str) -> None:
