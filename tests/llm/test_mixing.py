@@ -61,6 +61,22 @@ def test_odd_and_repeated_rows_are_all_taken_when_the_budget_exceeds_the_supply(
     assert tuples(mixture.shares(), "doc_id") == tuples(rows, "doc_id")
 
 
+def test_equal_rows_are_taken_one_by_one(spark, many_partitions):
+    rows = [document(None, "one two", "a", f"l{n}") for n in range(2_001)]
+    rows += [document(7, "one two", "b")] * 200
+    rows += [document(100 + n, "one two", "abc"[n % 3]) for n in range(300)]
+    weights = named_weights({}, others=1)
+    mixture = Mixture(invented.frame(spark, rows), weights, budget=600)
+    stream, shares = rows_of(mixture.documents()), rows_of(mixture.shares())
+    assert words_by_source(stream) == {"a": 200, "b": 200, "c": 200}
+    assert sorted(row["position"] for row in stream) == list(range(1, 301))
+    assert len({(row["doc_id"], row["lang"]) for row in stream if row["source"] == "a"}) == 100
+    assert len(shares) == len(rows) and sum(row["taken"] for row in shares) == 600
+    assert tuples([row for row in shares if row["copies"]], "doc_id") == tuples(stream, "doc_id")
+    again = Mixture(invented.frame(spark, rows[::-1], parts=5), weights, budget=600)
+    assert tuples(again.documents()) == tuples(stream)
+
+
 @pytest.mark.parametrize("texts", [[], [None, " "]])
 def test_tables_without_words(spark, texts):
     mixture = Mixture(invented.numbered(spark, texts), cycled_weights([1]))

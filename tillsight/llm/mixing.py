@@ -21,6 +21,7 @@ from tillsight.operators.ranking import with_position, with_running_total
 from tillsight.session import checkpoint
 
 MAX_EPOCHS = 3
+COPIES_PER_RUN = 1_000
 
 # Adds a `weight` to a table with one row per `source` and its `source_size`.
 Weighting = Callable[[DataFrame], DataFrame]
@@ -56,7 +57,7 @@ class Mixture:
 
     A null source is a source of its own, and one without a positive weight gets nothing. Null and
     wordless texts have size 0 and are never taken. Rows equal in id, source and text all count, and
-    are taken together. Ids may be null. An empty table gives empty results.
+    are queued one by one. Ids may be null. An empty table gives empty results.
     """
 
     def __init__(
@@ -72,8 +73,9 @@ class Mixture:
         self._docs = docs
         sized = docs.select(_identity(), F.size(words_of("text")).cast("long").alias("size"))
         items = checkpoint(sized.groupBy("item", "size").agg(F.count("*").alias("rows")))
-        items = items.withColumn("words", F.col("size") * F.col("rows"))
-        sizes = items.groupBy("item.source").agg(F.sum("words").alias("source_size"))
+        self._repeated = items.where(F.col("rows") > 1).select("item", "rows")
+        words = F.sum(F.col("size") * F.col("rows"))
+        sizes = items.groupBy("item.source").agg(words.alias("source_size"))
         sources = checkpoint(weighting(checkpoint(sizes)))
         if budget is None:
             budget = sources.agg(F.sum("source_size")).first()[0] or 0
@@ -85,7 +87,7 @@ class Mixture:
             "target",
             ((F.col("running_total") - F.col("source_size")) * max_epochs).alias("queued_before"),
         )
-        queued = items.withColumn("queue", F.struct("item.source"))
+        queued = _one_per_copy(items).withColumn("queue", F.struct("item.source"))
         self._items = lookup_join(queued, sources, ["queue"]).drop("queue")
         self._stream = _fair_stream(self._items, budget, max_epochs, seed)
 
@@ -95,14 +97,14 @@ class Mixture:
         These two replace columns of the same names.
         """
         rows = self._docs.select(_identity(), F.struct("*").alias("row"))
-        taken = rows.join(self._stream, "item")
+        taken = _with_copy(rows, self._repeated).join(self._stream, ["item", "copy"])
         return unpacked(taken, {name: F.col(name) for name in ("epoch", "position")})
 
     def shares(self) -> DataFrame:
         """For each input row, its `size`, `source_size`, `target`, words `taken` and `copies`."""
-        copies = self._stream.groupBy("item").agg(F.count("*").alias("copies"))
-        counted = self._items.join(copies, "item", "left").fillna(0, ["copies"])
-        return counted.withColumn("row", F.explode(F.sequence(F.lit(1), "rows"))).select(
+        copies = self._stream.groupBy("item", "copy").agg(F.count("*").alias("copies"))
+        counted = self._items.join(copies, ["item", "copy"], "left").fillna(0, ["copies"])
+        return counted.select(
             "item.doc_id",
             "size",
             "source_size",
@@ -118,6 +120,31 @@ def _identity() -> Column:
     return F.struct("source", "doc_id", F.xxhash64("text").alias("content")).alias("item")
 
 
+def _one_per_copy(items: DataFrame) -> DataFrame:
+    """Each item once for every `copy` from 1 to its `rows`. Many copies unfold in several tasks."""
+    single = items.where(F.col("rows") == 1).withColumnRenamed("rows", "copy")
+    starts = F.explode(F.sequence(F.lit(1), "rows", F.lit(COPIES_PER_RUN)))
+    runs = items.where(F.col("rows") > 1).withColumn("start", starts).repartition("item", "start")
+    copy = F.explode(F.sequence("start", F.least(F.col("start") + COPIES_PER_RUN - 1, "rows")))
+    return single.unionByName(runs.select("item", "size", copy.alias("copy")))
+
+
+def _with_copy(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Number the rows of each item from 1. Their other columns may differ, and fix the order."""
+    if repeated.isEmpty():
+        return rows.withColumn("copy", F.lit(1))
+    before = (F.col("running_total") - F.col("rows")).alias("before")
+    offsets = with_running_total(repeated, [F.asc("item")], "rows").select("item", before)
+    rows = lookup_join(rows, offsets, ["item"], "left")
+    single = rows.where(F.col("before").isNull()).select("item", "row", F.lit(1).alias("copy"))
+
+    copies = rows.where(F.col("before").isNotNull())
+    copies = copies.withColumn("values", F.xxhash64(F.col("row").cast("string")))
+    copies = with_position(copies, [F.asc("item"), F.asc("values")])
+    copy = (F.col("position") - F.col("before")).alias("copy")
+    return single.unionByName(copies.select("item", "row", copy))
+
+
 def _with_targets(sources: DataFrame, budget: int, max_epochs: int) -> DataFrame:
     """Raise the words per unit of weight until the sources with words left fill the budget."""
     weight = F.greatest(F.col("weight").cast("double"), F.lit(0.0))
@@ -134,21 +161,25 @@ def _with_targets(sources: DataFrame, budget: int, max_epochs: int) -> DataFrame
 
 
 def _fair_stream(items: DataFrame, budget: int, max_epochs: int, seed: int) -> DataFrame:
-    """The `item`, `epoch` and `position` of everything that the budget pays for."""
-    queued = items.where(F.col("words") > 0).select(
+    """The `item`, `copy`, `epoch` and `position` of everything that the budget pays for."""
+    queued = items.where(F.col("size") > 0).select(
         "item",
-        "words",
+        "copy",
+        "size",
         "target",
         "queued_before",
         F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))).alias("epoch"),
     )
-    queued = queued.withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "item"))
-    shuffled = [F.asc(name) for name in ("epoch", "draw", "item")]
-    queued = with_running_total(queued, [F.asc("item.source"), *shuffled], "words")
+    # The hash skips a null, so that a first copy is drawn by its item alone.
+    later_copy = F.nullif("copy", F.lit(1))
+    queued = queued.withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "item", later_copy))
+    shuffled = [F.asc(name) for name in ("epoch", "draw", "item", "copy")]
+    queued = with_running_total(queued, [F.asc("item.source"), *shuffled], "size")
 
     finish = (F.col("running_total") - F.col("queued_before")) / F.col("target")
     timed = queued.where(F.col("target") > 0).select(
-        "item", "words", "epoch", "draw", finish.alias("finish")
+        "item", "copy", "size", "epoch", "draw", finish.alias("finish")
     )
-    stream = with_running_total(timed, [F.asc("finish"), *shuffled], "words")
-    return stream.where(F.col("running_total") <= budget).select("item", "epoch", "position")
+    stream = with_running_total(timed, [F.asc("finish"), *shuffled], "size")
+    paid = stream.where(F.col("running_total") <= budget)
+    return paid.select("item", "copy", "epoch", "position")
