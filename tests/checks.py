@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections import Counter
 from pathlib import Path
 
@@ -81,3 +82,13 @@ def assert_useful_model(
 def data_files(folder) -> dict[Path, int]:
     """Every Parquet file below a folder, with the time it was written."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
+
+
+def count_jobs(spark, action) -> tuple[object, int]:
+    """The result of an action, and the number of Spark jobs that it started."""
+    context, group_id = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group_id)
+    try:
+        return action(), len(context.statusTracker().getJobIdsForGroup(group_id))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)

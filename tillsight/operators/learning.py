@@ -11,6 +11,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain, groupby
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.clustering import KMeans
@@ -20,14 +21,15 @@ from pyspark.sql import functions as F
 
 from tillsight.config import Boosting
 from tillsight.functions.money import mean_amount
+from tillsight.operators import boosting
+from tillsight.operators.boosting import MIN_LEAF_CUSTOMERS, SPLIT_CANDIDATES, Goal, Subset
+from tillsight.operators.ensembles import spark_model
 from tillsight.session import checkpoint, concurrently, setting, small_table
 from tillsight.sources import files
 
 log = logging.getLogger(__name__)
 
 SEED = 1
-SPLIT_CANDIDATES = 64
-MIN_LEAF_CUSTOMERS = 5
 TRAINING_ROWS_PER_TASK = 50_000
 KMEANS_MAX_ITERATIONS = 1_000
 KMEANS_TOLERANCE = 1e-9
@@ -49,28 +51,44 @@ class BoostedTrees:
         cls, customers: DataFrame, predictors: Sequence[str], label: str, settings: Boosting
     ) -> BoostedTrees:
         """Fit on all given rows, whose label is one of a few whole numbers."""
-        sizes = dict(customers.groupBy(label).count().collect())
-        if not sizes:
+        ((trees,),) = cls.fit_each(customers, predictors, label, [settings], [F.lit(True)])
+        return trees
+
+    @classmethod
+    def fit_each(
+        cls,
+        customers: DataFrame,
+        predictors: Sequence[str],
+        label: str,
+        candidates: Sequence[Boosting],
+        subsets: Sequence[Column],
+    ) -> list[list[BoostedTrees]]:
+        """For each of the candidate settings, one classifier per condition in `subsets`.
+
+        If every subset is small enough for one task, Spark ML fits the ensembles one by one.
+        Otherwise `boosting` grows them by the same method, in passes that they all share.
+        """
+        counts = customers.groupBy(label).agg(F.array(*map(F.count_if, subsets))).collect()
+        classes = [sorted(c for c, rows in counts if rows[s]) for s in range(len(subsets))]
+        sizes = [sum(rows[s] for _, rows in counts) for s in range(len(subsets))]
+        if not all(sizes):
             log.warning("no rows to learn %s from; the model will always predict 0", label)
-        examples = _fixed_layout(customers, sum(sizes.values()))
-        examples = checkpoint(examples.select(_vector(map(F.col, predictors)), label))
 
-        def fit_class(target: int) -> GBTClassificationModel:
-            learner = GBTClassifier(
-                labelCol="is_target",
-                maxDepth=settings.max_depth,
-                stepSize=settings.learning_rate,
-                maxIter=settings.trees,
-                maxBins=SPLIT_CANDIDATES,
-                minInstancesPerNode=MIN_LEAF_CUSTOMERS,
-                seed=SEED,
-            )
-            is_target = (F.col(label) == target).cast("double")
-            return learner.fit(examples.withColumn("is_target", is_target))
-
-        classes = sorted(sizes)
-        fitted = concurrently(customers.sparkSession, [partial(fit_class, c) for c in classes])
-        return cls(tuple(predictors), dict(zip(classes, fitted)))
+        goals = [
+            Goal(subset, target, settings)
+            for settings in candidates
+            for subset, targets in enumerate(classes)
+            for target in targets
+        ]
+        fit = _fit_apart if _tasks(customers, max(sizes)) == 1 else _fit_together
+        fitted = dict(zip(goals, fit(customers, predictors, label, subsets, sizes, goals)))
+        return [
+            [
+                cls(tuple(predictors), {c: fitted[Goal(subset, c, settings)] for c in targets})
+                for subset, targets in enumerate(classes)
+            ]
+            for settings in candidates
+        ]
 
     def predict(self, customers: DataFrame) -> DataFrame:
         """Add `predicted`: the class whose ensemble is most confident, the lowest on a tie."""
@@ -165,13 +183,80 @@ def fill_empty_clusters(clustered: DataFrame, dimensions: int, k: int) -> DataFr
     return clustered
 
 
-def _fixed_layout(customers: DataFrame, size: int) -> DataFrame:
-    """Partition and order rows by customer, whatever their source or the cluster's size.
+def _fit_apart(
+    customers: DataFrame,
+    predictors: Sequence[str],
+    label: str,
+    subsets: Sequence[Column],
+    sizes: Sequence[int],
+    goals: Sequence[Goal],
+) -> list[GBTClassificationModel]:
+    spark = customers.sparkSession
 
-    The setting `spark.tillsight.trainingRowsPerTask` trades work per task against their number.
-    """
+    def fit_class(examples: DataFrame, goal: Goal) -> GBTClassificationModel:
+        is_target = (F.col(label) == goal.target).cast("double")
+        learner = GBTClassifier(**_learner_params(goal.settings))
+        return learner.fit(examples.withColumn("is_target", is_target))
+
+    def fit_classes(subset: int, own: Sequence[Goal]) -> list[GBTClassificationModel]:
+        examples = _fixed_layout(customers.where(subsets[subset]), sizes[subset])
+        examples = checkpoint(examples.select(_vector(map(F.col, predictors)), label))
+        return concurrently(spark, [partial(fit_class, examples, goal) for goal in own])
+
+    classifiers = groupby(goals, lambda goal: (goal.subset, goal.settings))
+    fits = [partial(fit_classes, subset, list(own)) for (subset, _), own in classifiers]
+    return list(chain.from_iterable(concurrently(spark, fits)))
+
+
+def _fit_together(
+    customers: DataFrame,
+    predictors: Sequence[str],
+    label: str,
+    subsets: Sequence[Column],
+    sizes: Sequence[int],
+    goals: Sequence[Goal],
+) -> list[GBTClassificationModel]:
+    spark = customers.sparkSession
+    customers = customers.withColumn("features", vector_to_array(_vector(map(F.col, predictors))))
+
+    def with_edges(condition: Column, size: int) -> Subset:
+        axes = (F.col("features")[axis] for axis in range(len(predictors)))
+        rows = _fixed_layout(customers.where(condition), size).select(*axes)
+        return Subset(condition, boosting.bin_edges(rows, size) if size else [])
+
+    def model(goal: Goal, trees: Sequence[boosting.Tree]) -> GBTClassificationModel:
+        weights = [boosting.tree_weight(goal.settings, number) for number in range(len(trees))]
+        edges = binned[goal.subset].edges
+        return spark_model(spark, trees, weights, edges, _learner_params(goal.settings))
+
+    binned = concurrently(spark, [partial(with_edges, *each) for each in zip(subsets, sizes)])
+    # There are hundreds of short passes, so each should take just one wave of tasks.
+    tasks = min(_tasks(customers, sum(sizes)), spark.sparkContext.defaultParallelism)
+    grown = boosting.grow(customers.repartition(tasks, "customer_id"), label, binned, goals)
+    return concurrently(spark, [partial(model, *each) for each in zip(goals, grown)])
+
+
+def _learner_params(settings: Boosting) -> dict[str, object]:
+    return {
+        "labelCol": "is_target",
+        "maxDepth": settings.max_depth,
+        "stepSize": float(settings.learning_rate),
+        "maxIter": settings.trees,
+        "maxBins": SPLIT_CANDIDATES,
+        "minInstancesPerNode": MIN_LEAF_CUSTOMERS,
+        "seed": SEED,
+    }
+
+
+def _tasks(customers: DataFrame, size: int) -> int:
+    """`spark.tillsight.trainingRowsPerTask` trades work per task against their number."""
     per_task = int(setting(customers.sparkSession, "trainingRowsPerTask") or TRAINING_ROWS_PER_TASK)
-    partitions = math.ceil(size / per_task) or 1
+    return math.ceil(size / per_task) or 1
+
+
+def _fixed_layout(customers: DataFrame, size: int) -> DataFrame:
+    """Partition and order rows by customer, whatever their source or the cluster's size."""
+    partitions = _tasks(customers, size)
     return customers.repartition(partitions, "customer_id").sortWithinPartitions("customer_id")
 
 

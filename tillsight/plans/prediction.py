@@ -110,17 +110,16 @@ def cross_validate(
 ) -> DataFrame:
     """For each `candidate` (its index), predict every customer from the other folds' rows."""
     rows = with_folds(training.rows, folds, task.holdout.seed)
-
-    def held_out(candidate: int, fold: int) -> DataFrame:
-        in_fold = F.col("fold") == fold
-        settings = candidates[candidate]
-        trees = BoostedTrees.fit(rows.where(~in_fold), task.predictors, task.label, settings)
-        return trees.predict(rows.where(in_fold)).select(
+    others = [F.col("fold") != fold for fold in range(folds)]
+    fitted = BoostedTrees.fit_each(rows, task.predictors, task.label, candidates, others)
+    held_out = [
+        trees.predict(rows.where(F.col("fold") == fold)).select(
             F.lit(candidate).alias("candidate"), "fold", "customer_id", task.label, "predicted"
         )
-
-    fits = [partial(held_out, c, fold) for c in range(len(candidates)) for fold in range(folds)]
-    return reduce(DataFrame.unionByName, concurrently(rows.sparkSession, fits))
+        for candidate, by_fold in enumerate(fitted)
+        for fold, trees in enumerate(by_fold)
+    ]
+    return reduce(DataFrame.unionByName, held_out)
 
 
 def compare_candidates(
