@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Mapping
 
@@ -15,6 +16,11 @@ from tillsight.operators.filters import during
 from tillsight.operators.ranking import with_position
 from tillsight.sources.tables import LINE_COLUMNS
 
+LINE_BYTES_PER_TASK = 64 * 2**20
+FREQUENT_COPIES = 200_000
+LAYOUT_SAMPLE_SHARE = 1e-4
+
+_FIXED_LINE_BYTES = 100
 _NOT_A_LETTER = "[^A-Za-z]"
 
 
@@ -24,7 +30,6 @@ def quality_report(lines: DataFrame, country: str = HOME_MARKET) -> DataFrame:
     A line may count in several columns. A near miss is a country that has the same ASCII letters
     as `country` without being equal to it, and so falls out of every analysis of that market.
     """
-    distinct = lines.groupBy(*LINE_COLUMNS).agg(F.count("*").alias("copies"))
     letters = F.lower(F.regexp_replace("country", _NOT_A_LETTER, ""))
     same_letters = letters == re.sub(_NOT_A_LETTER, "", country).lower()
 
@@ -32,15 +37,48 @@ def quality_report(lines: DataFrame, country: str = HOME_MARKET) -> DataFrame:
         return F.sum(F.when(condition, F.col("copies")).otherwise(0))
 
     quantity, price = F.col("quantity"), F.col("unit_price")
-    return distinct.groupBy(filing_month()).agg(
+    # The parts of a frequent line meet in a group of their own, and are one distinct line.
+    distinct = F.when(F.count("part") > 0, 1).otherwise(F.count("*"))
+    frequent_line = F.when(F.col("part").isNotNull(), F.struct(*LINE_COLUMNS)).alias("frequent")
+    tallies = _counted_copies(lines).groupBy(filing_month(), frequent_line).agg(
         F.sum("copies").alias("lines"),
         lines_where(F.col("customer_id").isNull()).alias("anonymous_lines"),
         lines_where(quantity < 0).alias("return_lines"),
         lines_where(quantity.isNull() | price.isNull()).alias("unvalued_lines"),
         lines_where(price <= 0).alias("nonpositive_price_lines"),
-        F.sum(F.col("copies") - 1).alias("repeated_lines"),
+        (F.sum("copies") - distinct).alias("repeated_lines"),
         lines_where((F.col("country") != country) & same_letters).alias("near_miss_country_lines"),
     )
+    month, _, *counts = tallies.columns
+    return tallies.groupBy(month).agg(*(F.sum(name).alias(name) for name in counts))
+
+
+def _counted_copies(lines: DataFrame) -> DataFrame:
+    """Each distinct line with its `copies`; a very frequent one in several rows, one per `part`.
+
+    Nearly all lines are distinct, so merging copies before the shuffle would make a task hold all
+    that it reads. Lines are dealt to tasks of LINE_BYTES_PER_TASK first. A sample only decides
+    that layout: every line is compared in full, whatever it draws.
+    """
+    fingerprint = F.xxhash64(*LINE_COLUMNS)
+    texts = (F.zeroifnull(F.octet_length(c)) for c in ("stock_code", "description", "country"))
+    sampled = lines.sample(LAYOUT_SAMPLE_SHARE, seed=1).groupBy(fingerprint.alias("fingerprint"))
+    estimates = sampled.agg(
+        (F.count("*") / LAYOUT_SAMPLE_SHARE).alias("copies"),
+        (F.sum(sum(texts, F.lit(_FIXED_LINE_BYTES))) / LAYOUT_SAMPLE_SHARE).alias("size"),
+    )
+    size, frequent = estimates.agg(
+        F.zeroifnull(F.sum("size")),
+        F.collect_list(F.when(F.col("copies") >= FREQUENT_COPIES, F.col("fingerprint"))),
+    ).first()
+
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(size / LINE_BYTES_PER_TASK), cores)
+    part = F.when(fingerprint.isin(frequent), F.spark_partition_id()).alias("part")
+    # One key stands for all, as a constant among them would cause a second shuffle.
+    keyed = lines.select(*LINE_COLUMNS, part).withColumn("key", F.hash(*LINE_COLUMNS, "part"))
+    dealt = keyed.repartition(tasks, "key")
+    return dealt.groupBy(*dealt.columns).agg(F.count("*").alias("copies"))
 
 
 def study_slices(lines: DataFrame, studies: Mapping[str, Study]) -> DataFrame:
