@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 from statistics import fmean
 
 import pytest
@@ -147,3 +148,17 @@ def test_only_a_better_and_complete_candidate_is_promoted(spark, lines, tmp_path
     french = replace(first, country="France")
     with pytest.raises(ValueError, match="not 'France'"):
         retraining.retrain(lines, french, tmp_path, (lines, french))
+
+
+def test_retraining_on_many_customers_makes_one_pass_per_level(spark, lines, tmp_path, settings):
+    settings("spark.tillsight.trainingRowsPerTask", 100)
+    first = replace(next_purchase.TASK, boosting=STUMP)
+
+    def jobs(trees: int) -> int:
+        task = replace(first, boosting=SMALL_TREES.with_trees(trees))
+        retrain = partial(retraining.retrain, lines, task, tmp_path / str(trees), (lines, first))
+        rows, count = checks.count_jobs(spark, retrain)
+        assert rows.first().promoted
+        return count
+
+    assert jobs(6) - jobs(1) < 1.5 * 5 * SMALL_TREES.max_depth
