@@ -162,3 +162,16 @@ def test_retraining_on_many_customers_makes_one_pass_per_level(spark, lines, tmp
         return count
 
     assert jobs(6) - jobs(1) < 1.5 * 5 * SMALL_TREES.max_depth
+
+
+def test_a_backtest_on_many_customers_makes_one_pass_per_level(spark, lines, tmp_path, settings):
+    settings("spark.tillsight.trainingRowsPerTask", 100)
+    backtest = partial(forecasts.run_ltv_backtest, lines, *CALENDAR.ltv_backtest_studies, tmp_path)
+
+    def jobs(trees: int) -> int:
+        boosting = SMALL_TREES.with_trees(trees)
+        store, count = checks.count_jobs(spark, partial(backtest, boosting=boosting))
+        assert dict(tuples(store.read("accuracy"), "role", "accuracy"))["train"] >= 0.9
+        return count
+
+    assert jobs(6) - jobs(1) < 1.5 * 5 * SMALL_TREES.max_depth
