@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +14,13 @@ from tillsight.sources.store import Commit, Store
 SEEN_IDS = "line_ids"
 
 
-def distinct_lines(feed: DataFrame) -> DataFrame:
-    """One row per `line_id`. Redeliveries are exact copies, so any of them will do."""
-    return feed.dropDuplicates(["line_id"])
+def distinct_lines(feed: DataFrame, compared: Sequence[str] = ()) -> DataFrame:
+    """One row per `line_id`. Redeliveries are exact copies, so any of them will do.
+
+    Having the line's columns `compared` too thus changes no row. It lets later filters on them
+    reach the scan, and spares the sort by which Spark picks one of several texts.
+    """
+    return feed.dropDuplicates(["line_id", *compared])
 
 
 def new_lines(batch: DataFrame, store: Store, seen: str = SEEN_IDS) -> DataFrame:

@@ -11,6 +11,7 @@ A stopped or repeated run therefore finds it again and does not add it twice.
 from __future__ import annotations
 
 import hashlib
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from tillsight.jobs.models import load_model, load_or_train, write_trained_model
 from tillsight.operators.filters import customer_lines
 from tillsight.operators.splits import TEST
 from tillsight.plans.prediction import CustomerModel, Task
-from tillsight.session import small_table
+from tillsight.session import concurrently, small_table
 from tillsight.sources.store import Store
 
 ORIGINAL = "original"
@@ -47,11 +48,19 @@ def retrain(
     spark, (first_lines, first_task) = lines.sparkSession, original
     if first_task.country != task.country:
         raise ValueError(f"a model of {first_task.country!r} is no match for {task.country!r}")
-    incumbent = load_or_train(first_lines, first_task, model_folder)
-    if current != ORIGINAL:
-        incumbent = load_version(spark, model_folder, current)
 
-    version, candidate = _candidate(customer_lines(lines, task.country), task, model_folder)
+    def current_model() -> CustomerModel:
+        first = load_or_train(first_lines, first_task, model_folder)
+        return first if current == ORIGINAL else load_version(spark, model_folder, current)
+
+    newer = customer_lines(lines, task.country)
+    steps = [current_model, partial(_candidate, newer, task, model_folder)]
+    if current == ORIGINAL and "trees" not in Store(spark, model_folder):
+        incumbent, (version, candidate) = concurrently(spark, steps)
+    else:
+        # A saved model may be refused, and must not gain a candidate before that.
+        incumbent, (version, candidate) = (step() for step in steps)
+
     rows = candidate.read("predictions").withColumnRenamed("predicted", "candidate_predicted")
     rows = incumbent.score(rows).withColumnRenamed("predicted", "current_predicted")
     hits = (

@@ -5,6 +5,10 @@ split between the same bins. But where that scans the rows once per ensemble, tr
 one Spark job serves a level of every class, fold and setting. Tasks hold the rows as cached blocks
 of bin numbers and reduce them to histograms, whose size does not depend on the number of rows.
 
+Trees cannot tell rows with the same bins apart, so those of one label are held once, with their
+number. Predictors with few combinations of bins are bundled into one code and counted together.
+Neither changes a histogram.
+
 Residuals are summed as whole numbers, so the order in which tasks finish never changes a tree.
 Of equally good splits, that on the first predictor wins.
 """
@@ -36,6 +40,7 @@ EDGE_SAMPLE_ROWS = 10_000
 EDGE_SAMPLE_SEED = 512_468_703
 
 ROWS_PER_BLOCK = 50_000
+CODES_PER_BUNDLE = 128
 RESIDUAL_SCALE = 2**30
 TREES_PER_CHECKPOINT = 15
 HISTOGRAMS_PER_MERGE = 32
@@ -73,6 +78,10 @@ class Tree(NamedTuple):
     value: np.ndarray
 
 
+# Each row's code, and by predictor the bin that each code stands for.
+_Bundle = tuple[np.ndarray, dict[int, np.ndarray]]
+
+
 def bin_edges(predictors: DataFrame, size: int) -> list[np.ndarray]:
     """For each column of `size` rows, the values between which trees may split it."""
     spark, fraction = predictors.sparkSession, min(1.0, EDGE_SAMPLE_ROWS / size)
@@ -83,19 +92,36 @@ def bin_edges(predictors: DataFrame, size: int) -> list[np.ndarray]:
     return [_edges(column.to_numpy(), fraction * size, bins) for column in sample.toArrow().columns]
 
 
+def bin_patterns(examples: DataFrame, label: str, subsets: Sequence[Subset]) -> DataFrame:
+    """The number of `rows` with each `pattern` and `label`.
+
+    For each subset, a pattern has a byte that is 1 for its members, and then a byte per predictor
+    with their bin.
+    """
+    members = F.array(*(subset.condition for subset in subsets))
+    encode = partial(_patterns, [subset.edges for subset in subsets])
+    rows = examples.select("features", F.col(label).cast("bigint"), members)
+    patterns = rows.mapInArrow(encode, "pattern binary, label bigint")
+    return patterns.groupBy("pattern", "label").agg(F.count("*").alias("rows"))
+
+
 def tree_weight(settings: Boosting, number: int) -> float:
     """The first tree, which is fitted to the labels themselves, counts in full."""
     return float(settings.learning_rate) if number else 1.0
 
 
 def grow(
-    examples: DataFrame, label: str, subsets: Sequence[Subset], goals: Sequence[Goal]
+    examples: DataFrame, label: str, subsets: Sequence[Subset], goals: Sequence[Goal], tasks: int
 ) -> list[list[Tree]]:
-    """The trees of each goal, from rows with a `label` and an array of `features`."""
+    """The trees of each goal, from rows with a `label` and an array of `features`.
+
+    Each pass over the rows is divided among so many `tasks`.
+    """
     shared_folder(examples.sparkSession)
-    members = F.array(*(subset.condition for subset in subsets))
-    pack = partial(_packed_blocks, [subset.edges for subset in subsets], goals)
-    packed = examples.select("features", label, members).mapInArrow(pack, "block binary")
+    aims = [(goal.subset, goal.target) for goal in goals]
+    pack = partial(_packed_blocks, [len(subset.edges) for subset in subsets], aims)
+    distinct = bin_patterns(examples, label, subsets).repartition(tasks, "pattern")
+    packed = distinct.mapInArrow(pack, "block binary")
     blocks, previous = packed.rdd.map(lambda row: pickle.loads(row.block)), None
     width = 1 + max(len(edges) for subset in subsets for edges in subset.edges)
     merges = max(1, math.ceil(math.log(blocks.getNumPartitions(), HISTOGRAMS_PER_MERGE)))
@@ -114,7 +140,7 @@ def grow(
             trees, above = {index: _bare_tree(depth) for index, depth in depths.items()}, {}
             for level in range(max(1, *depths.values())):
                 growing = {i: tree for i, tree in trees.items() if level < max(1, depths[i])}
-                counted = blocks.map(partial(_histograms, goals, width, growing, number, level))
+                counted = blocks.map(partial(_histograms, aims, width, growing, number, level))
                 for index, histogram in counted.treeReduce(_added, merges).items():
                     above[index] = _with_siblings(histogram, above.get(index), trees[index], level)
                     _split(trees[index], above[index], level, depths[index])
@@ -122,7 +148,8 @@ def grow(
                 ensembles[index].append(tree)
             if previous:
                 previous.unpersist()
-            blocks, previous = blocks.map(partial(_advanced, goals, trees, number)), blocks
+            weights = [tree_weight(goal.settings, number) for goal in goals]
+            blocks, previous = blocks.map(partial(_advanced, aims, trees, weights)), blocks
     finally:
         for cached in filter(None, (blocks, previous)):
             cached.unpersist()
@@ -147,23 +174,64 @@ def _edges(sample: np.ndarray, expected: float, bins: int) -> np.ndarray:
     return np.array(edges)
 
 
-def _packed_blocks(
-    edges: Sequence[Sequence[np.ndarray]], goals: Sequence[Goal], batches: Iterable[pa.RecordBatch]
+def _patterns(
+    edges: Sequence[Sequence[np.ndarray]], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Blocks of each subset's bins (by predictor and row) and labels, and each goal's margins."""
-    for table in _gathered(batches):
-        features, labels, members = (column.combine_chunks() for column in table.columns)
-        features = features.flatten().to_numpy().reshape(len(table), -1).T
+    for batch in filter(len, batches):
+        features, labels, members = batch.columns
+        features = features.flatten().to_numpy().reshape(len(batch), -1).T
         if not np.isfinite(features).all():
             raise ValueError("predictors must be finite numbers")
-        members = members.flatten().to_numpy(zero_copy_only=False).reshape(len(table), -1).T
-        bins = [
-            np.array(list(map(np.searchsorted, own, features[:, member])), np.uint8)
-            for own, member in zip(edges, members)
-        ]
-        labels = [labels.to_numpy()[member] for member in members]
-        margins = [np.zeros(len(labels[goal.subset])) for goal in goals]
-        yield pa.record_batch({"block": [pickle.dumps((bins, labels, margins))]})
+        members = members.flatten().fill_null(False).to_numpy(zero_copy_only=False)
+        columns = []
+        for own, member in zip(edges, members.reshape(len(batch), -1).T):
+            columns += [member, *(bins * member for bins in map(np.searchsorted, own, features))]
+        data = pa.py_buffer(np.array(columns, np.uint8).T.tobytes())
+        patterns = pa.Array.from_buffers(pa.binary(len(columns)), len(batch), [None, data])
+        yield pa.record_batch({"pattern": patterns.cast(pa.binary()), "label": labels})
+
+
+def _packed_blocks(
+    predictors: Sequence[int], aims: Sequence[tuple[int, int]], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Blocks of each subset's bundles, labels and numbers of rows, and each goal's margins."""
+    for table in _gathered(batches):
+        patterns = np.frombuffer(b"".join(table["pattern"].to_numpy()), np.uint8)
+        columns = patterns.reshape(len(table), -1).T
+        labels, counts = (_narrowed(table[name].to_numpy()) for name in ("label", "rows"))
+        parts = []
+        for own in np.split(columns, np.cumsum(np.add(predictors, 1))[:-1]):
+            rows = np.flatnonzero(own[0])
+            parts.append((_bundled(own[1:].take(rows, axis=1)), labels[rows], counts[rows]))
+        margins = [np.zeros(len(parts[subset][1])) for subset, _ in aims]
+        yield pa.record_batch({"block": [pickle.dumps((parts, margins))]})
+
+
+def _narrowed(numbers: np.ndarray) -> np.ndarray:
+    """Whole numbers in the smallest signed type that holds them."""
+    return numbers.astype(np.min_scalar_type(min(numbers.min(), ~numbers.max())))
+
+
+def _bundled(bins: np.ndarray) -> list[_Bundle]:
+    """Join predictors, those with the fewest bins first, while their combinations stay few.
+
+    The codes of a predictor that stays alone are its bins.
+    """
+    widths = bins.max(axis=1, initial=0).astype(int) + 1
+    bundles: list[_Bundle] = []
+    for predictor in np.argsort(widths, kind="stable").tolist():
+        width = widths[predictor]
+        if bundles:
+            codes, members = bundles[-1]
+            pairs = codes.astype(np.intp) * width + bins[predictor]
+            found = np.flatnonzero(np.bincount(pairs))
+            if len(found) <= CODES_PER_BUNDLE:
+                members = {member: own[found // width] for member, own in members.items()}
+                members[predictor] = found % width
+                bundles[-1] = found.searchsorted(pairs).astype(np.uint8), members
+                continue
+        bundles.append((bins[predictor], {predictor: np.arange(width)}))
+    return bundles
 
 
 def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -182,15 +250,20 @@ def _bare_tree(depth: int) -> Tree:
     return Tree(*(np.zeros(2 << depth, kind) for kind in kinds))
 
 
-def _nodes(bins: np.ndarray, tree: Tree, level: int) -> np.ndarray:
+def _above(bundles: Sequence[_Bundle], predictor: int, cut: int) -> np.ndarray:
+    """Whether each row's bin of a predictor is above `cut`."""
+    codes, members = next(bundle for bundle in bundles if predictor in bundle[1])
+    return codes > cut if len(members) == 1 else (members[predictor] > cut).take(codes)
+
+
+def _nodes(bundles: Sequence[_Bundle], tree: Tree, level: int) -> np.ndarray:
     """The node that each row reaches on a level."""
-    size = bins.shape[1]
-    if not level:
-        return np.ones(size, np.intp)
-    nodes = (bins[tree.predictor[1]] > tree.cut[1]) + 2
-    starts, rows = tree.predictor * size, np.arange(size)
-    for _ in range(1, level):
-        right = bins.take(starts.take(nodes) + rows) > tree.cut.take(nodes)
+    nodes = np.ones(len(bundles[0][0]), np.min_scalar_type(1 << level))
+    for passed in range(level):
+        right = np.zeros(len(nodes), bool)
+        for node in range(1 << passed, 2 << passed):
+            if tree.gain[node]:
+                right |= (nodes == node) & _above(bundles, tree.predictor[node], tree.cut[node])
         nodes += nodes
         nodes += right
     return nodes
@@ -202,35 +275,45 @@ def _smaller_siblings(tree: Tree, level: int) -> np.ndarray:
 
 
 def _histograms(
-    goals: Sequence[Goal], width: int, trees: dict[int, Tree], number: int, level: int, block: tuple
+    aims: Sequence[tuple[int, int]],
+    width: int,
+    trees: dict[int, Tree],
+    number: int,
+    level: int,
+    block: tuple,
 ) -> dict[int, np.ndarray]:
     """Per goal, the rows and summed residuals by predictor, node and each of `width` bins.
 
     Of two siblings only the smaller is counted, as the other holds the rest of their parent.
     """
-    bins, labels, margins = block
+    parts, margins = block
     histograms = {}
     for index, tree in trees.items():
-        subset, target, _ = goals[index]
-        counted = _smaller_siblings(tree, level)
-        size = len(counted) * width
-        offsets = np.full(len(tree.rows), -1)
-        offsets[counted] = np.arange(0, size, width)
-        offsets = offsets.take(_nodes(bins[subset], tree, level))
-        rows = np.flatnonzero(offsets >= 0)
-        offsets = offsets.take(rows)
-
-        residuals = signs = 2.0 * (labels[subset].take(rows) == target) - 1
+        subset, target = aims[index]
+        bundles, labels, counts = parts[subset]
+        counted, rows, places = _smaller_siblings(tree, level).tolist(), slice(None), np.intp(0)
+        if level:
+            nodes = _nodes(bundles, tree, level)
+            by_node = [np.flatnonzero(nodes == node) for node in counted]
+            rows = np.concatenate(by_node)
+            places = np.repeat(np.arange(len(counted)), list(map(len, by_node)))
+
+        residuals = signs = 2.0 * (labels[rows] == target) - 1
         if number:
-            residuals = 4 * signs / (1 + np.exp(2 * signs * margins[index].take(rows)))
-        residuals = np.rint(residuals * RESIDUAL_SCALE)
-
-        sums = np.empty((2, len(bins[subset]), size), np.int64)
-        for predictor, column in enumerate(bins[subset]):
-            cells = offsets + (column.take(rows) if level else column)
-            sums[0, predictor] = np.bincount(cells, minlength=size)
-            sums[1, predictor] = np.bincount(cells, residuals, minlength=size)
-        histograms[index] = sums.reshape(2, -1, len(counted), width)
+            residuals = 4 * signs / (1 + np.exp(2 * signs * margins[index][rows]))
+        counts = counts[rows].astype(np.int64)
+        residuals = np.rint(residuals * RESIDUAL_SCALE).astype(np.int64) * counts
+
+        predictors = sum(len(members) for _, members in bundles)
+        histograms[index] = np.zeros((2, predictors, len(counted), width), np.int64)
+        offsets = places * CODES_PER_BUNDLE
+        for codes, members in bundles:
+            cells = offsets + (codes.take(rows) if level else codes)
+            sums = np.zeros((2, len(counted), CODES_PER_BUNDLE), np.int64)
+            np.add.at(sums[0].ravel(), cells, counts)
+            np.add.at(sums[1].ravel(), cells, residuals)
+            for predictor, bins in members.items():
+                np.add.at(histograms[index][:, predictor], (..., bins), sums[..., : len(bins)])
     return histograms
 
 
@@ -275,12 +358,14 @@ def _split(tree: Tree, histogram: np.ndarray, level: int, depth: int) -> None:
     record(2 * nodes + 1, right[:, places, best])
 
 
-def _advanced(goals: Sequence[Goal], trees: dict[int, Tree], number: int, block: tuple) -> tuple:
+def _advanced(
+    aims: Sequence[tuple[int, int]], trees: dict[int, Tree], weights: Sequence[float], block: tuple
+) -> tuple:
     """The block with the finished trees added to its margins."""
-    bins, labels, margins = block
+    parts, margins = block
     margins = list(margins)
     for index, tree in trees.items():
-        subset, _, settings = goals[index]
-        steps = tree.value * tree_weight(settings, number)
-        margins[index] = margins[index] + steps.take(_nodes(bins[subset], tree, settings.max_depth))
-    return bins, labels, margins
+        bundles, _, _ = parts[aims[index][0]]
+        leaves = _nodes(bundles, tree, len(tree.value).bit_length() - 2)
+        margins[index] = margins[index] + (tree.value * weights[index]).take(leaves)
+    return parts, margins

@@ -232,7 +232,7 @@ def _fit_together(
     binned = concurrently(spark, [partial(with_edges, *each) for each in zip(subsets, sizes)])
     # There are hundreds of short passes, so each should take just one wave of tasks.
     tasks = min(_tasks(customers, sum(sizes)), spark.sparkContext.defaultParallelism)
-    grown = boosting.grow(customers.repartition(tasks, "customer_id"), label, binned, goals)
+    grown = boosting.grow(customers, label, binned, goals, tasks)
     return concurrently(spark, [partial(model, *each) for each in zip(goals, grown)])
 
 

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.config import REPEAT_PURCHASE_DAYS
-from tillsight.functions.dates import calendar_days, invoice_day
+from tillsight.config import REPEAT_PURCHASE_DAYS, Period
+from tillsight.functions.dates import calendar_days, clock_time, invoice_day
 from tillsight.functions.money import ratio
 from tillsight.operators.filters import dated
 from tillsight.plans.customers import customer_totals, latest_purchase
@@ -20,6 +20,9 @@ from tillsight.session import checkpoint
 LAGS = (1, 2, 3)
 RHYTHM_COLUMNS = (*(f"day_diff_{lag}" for lag in LAGS), "day_diff_mean", "day_diff_std")
 
+DAYS_PER_MASK = 64
+MOST_MASKS = 16
+
 
 def purchase_days(lines: DataFrame) -> DataFrame:
     """One row per customer and `invoice_day`, with that day's earliest time as `first_ts`."""
@@ -35,9 +38,33 @@ def purchase_day_gaps(lines: DataFrame) -> DataFrame:
     return purchase_days(lines).withColumns(previous).withColumns(spans)
 
 
-def day_list(day: Column) -> Column:
-    """Aggregate: a customer's distinct purchase days in order, as `days`."""
-    return F.sort_array(F.collect_set(day)).alias("days")
+def day_list(day: Column, period: Period | None = None) -> Column:
+    """Aggregate: a customer's distinct purchase days in order, as `days`.
+
+    To gather a set for each of many customers, Spark sorts their lines. Naming the `period` in
+    which all days lie avoids that: if it fits into MOST_MASKS numbers, each day is one bit there.
+    """
+    masks = 0
+    if period and period.start:
+        masks = (period.end.date() - period.start.date()).days // DAYS_PER_MASK + 1
+    if not 0 < masks <= MOST_MASKS:
+        return F.sort_array(F.collect_set(day)).alias("days")
+
+    first = clock_time(period.start).cast("date")
+    number = F.datediff(day, first)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), number % DAYS_PER_MASK)
+    marks = [
+        F.bit_or(F.when(number.between(low, low + DAYS_PER_MASK - 1), bit).otherwise(0))
+        for low in range(0, masks * DAYS_PER_MASK, DAYS_PER_MASK)
+    ]
+
+    def marked_day(digits: Column, index: Column) -> Column:
+        before = F.call_function("substring_index", digits, F.lit("1"), index + 1)
+        return F.date_add(first, F.octet_length(before))
+
+    calendar = F.concat(*(F.rpad(F.reverse(F.bin(mask)), DAYS_PER_MASK, "0") for mask in marks))
+    once_per_day = F.array_repeat(calendar, sum(map(F.bit_count, marks)))
+    return F.transform(once_per_day, marked_day).alias("days")
 
 
 def purchase_histories(lines: DataFrame) -> DataFrame:

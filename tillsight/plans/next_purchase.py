@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight import config
-from tillsight.config import MEASURES, WAIT_CLASSES, Boosting, Study, WaitClasses
+from tillsight.config import MEASURES, WAIT_CLASSES, Boosting, Period, Study, WaitClasses
 from tillsight.functions.dates import clock_time, elapsed_days, invoice_day
 from tillsight.functions.scoring import wait_class
 from tillsight.operators.metrics import classification_report, confusion_counts
@@ -42,16 +42,20 @@ def with_wait(customers: DataFrame, classes: WaitClasses = WAIT_CLASSES) -> Data
 
 
 def rhythm_and_wait(
-    sales: DataFrame, by: Sequence[str] = (), classes: WaitClasses = WAIT_CLASSES
+    sales: DataFrame,
+    by: Sequence[str] = (),
+    classes: WaitClasses = WAIT_CLASSES,
+    period: Period | None = None,
 ) -> DataFrame:
     """Totals, buying rhythm and wait of every customer with an observed line, in one aggregation.
 
     Takes the rows of `in_study`, or the daily rows of `in_windows` with `by=["window_id"]`.
+    Naming the observed `period` gives the same rows faster (see `cadence.day_list`).
     """
     observed = F.col("observed")
     customers = sales.groupBy(*by, "customer_id").agg(
         *combined_totals(observed),
-        cadence.day_list(F.when(observed, invoice_day("last_ts"))),
+        cadence.day_list(F.when(observed, invoice_day("last_ts")), period),
         F.min(F.when(~observed, F.col("first_ts"))).alias("next_ts"),
     )
     return with_wait(cadence.with_rhythm(customers.where(F.col("frequency") > 0)), classes)
@@ -79,9 +83,8 @@ def training_set(
     lines: DataFrame, study: Study = config.NEXT_PURCHASE_STUDY, classes: WaitClasses = WAIT_CLASSES
 ) -> TrainingSet:
     """Scored behaviour and rhythm before the cutoff, labelled with the class of the wait."""
-    return _score_repeat_buyers(
-        with_recency(rhythm_and_wait(in_study(lines, study), classes=classes))
-    )
+    customers = rhythm_and_wait(in_study(lines, study), classes=classes, period=study.observed)
+    return _score_repeat_buyers(with_recency(customers))
 
 
 def wait_correlations(sales: DataFrame) -> DataFrame:

@@ -63,8 +63,9 @@ class Workspace:
 
     def all_lines(self) -> DataFrame:
         """The ledger's lines of all markets, and each line of the feed once."""
-        sent = distinct_lines(self.feed().select("line_id", *tables.SALE_COLUMNS))
-        return self.ledger().select(*tables.SALE_COLUMNS).unionByName(sent.drop("line_id"))
+        columns = tables.SALE_COLUMNS
+        sent = distinct_lines(self.feed().select("line_id", *columns), compared=columns)
+        return self.ledger().select(*columns).unionByName(sent.drop("line_id"))
 
     def exports(self) -> Exports:
         """The delivered CSV exports."""
