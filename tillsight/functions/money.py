@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY_SCALE = 4
 MONEY = f"decimal(38,{MONEY_SCALE})"
 
+# Amounts are cut at these values into groups of nine digits, of which a bigint sums nine billion.
+_DIGIT_GROUPS = tuple(Decimal(10 ** (digits - MONEY_SCALE)) for digits in (9, 18, 27))
+
 
 def line_revenue() -> Column:
     """Price times quantity: negative for a return, null if either is missing."""
@@ -24,6 +29,23 @@ def net_sum(amount: Column | str) -> Column:
     return or_zero(F.sum(amount))
 
 
+def bulk_net_sum(amount: Column) -> Column:
+    """Aggregate: exactly the `net_sum` of a MONEY column, but faster over very many rows.
+
+    Spark decodes and encodes a total of 38 digits for every row that it adds. Here each group of
+    digits has a bigint total of its own, and ordinary amounts have digits in the lowest only.
+    """
+    units, cuts = 10**MONEY_SCALE, [F.lit(cut) for cut in _DIGIT_GROUPS]
+    is_large = F.abs(amount.cast("double")) >= float(_DIGIT_GROUPS[0])
+    # A double holds nine digits closely enough for rounding to restore them.
+    lowest = F.when(is_large, amount % cuts[0]).otherwise(amount).cast("double")
+    total = or_zero(F.sum(F.rint(lowest * units).cast("bigint")) * F.lit(Decimal(1) / units))
+    for cut, rest in zip(cuts, [*(amount % above for above in cuts[1:]), amount]):
+        digits = F.when(is_large, F.call_function("div", rest, cut))
+        total += or_zero((F.sum(digits) * cut).cast(MONEY))
+    return or_zero(total)
+
+
 def ratio(part: Column, whole: Column) -> Column:
     """`part / whole` as a double; null where `whole` is 0 or missing."""
     return F.try_divide(part.cast("double"), whole.cast("double"))

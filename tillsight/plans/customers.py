@@ -13,7 +13,7 @@ no more than any other.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -70,8 +70,13 @@ def sale_terms(lines: DataFrame) -> tuple[Column, Column, Column]:
     return F.col("invoice_ts"), F.col("invoice_ts").isNotNull().cast("int"), line_revenue()
 
 
-def combined_totals(where: Column | None = None) -> list[Column]:
-    """Aggregates that merge rows of `TOTAL_COLUMNS`, optionally only those that meet `where`."""
+def combined_totals(
+    where: Column | None = None, money_sum: Callable[[Column], Column] = net_sum
+) -> list[Column]:
+    """Aggregates that merge rows of `TOTAL_COLUMNS`, optionally only those that meet `where`.
+
+    Where the rows are single lines, `bulk_net_sum` is the faster `money_sum`.
+    """
 
     def counted(column: str) -> Column:
         return F.col(column) if where is None else F.when(where, F.col(column))
@@ -79,7 +84,7 @@ def combined_totals(where: Column | None = None) -> list[Column]:
     return [
         F.max(counted("last_ts")).alias("last_ts"),
         F.coalesce(F.sum(counted("frequency")), F.lit(0)).alias("frequency"),
-        net_sum(counted("revenue")).alias("revenue"),
+        money_sum(counted("revenue")).alias("revenue"),
     ]
 
 

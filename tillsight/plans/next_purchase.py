@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillsight import config
 from tillsight.config import MEASURES, WAIT_CLASSES, Boosting, Period, Study, WaitClasses
 from tillsight.functions.dates import clock_time, elapsed_days, invoice_day
+from tillsight.functions.money import bulk_net_sum
 from tillsight.functions.scoring import wait_class
 from tillsight.operators.metrics import classification_report, confusion_counts
 from tillsight.operators.statistics import correlation_matrix
@@ -53,9 +54,11 @@ def rhythm_and_wait(
     Naming the observed `period` gives the same rows faster (see `cadence.day_list`).
     """
     observed = F.col("observed")
+    # Within the aggregates, Spark would derive a line's day anew for each use.
+    sales = sales.withColumn("observed_day", F.when(observed, invoice_day("last_ts")))
     customers = sales.groupBy(*by, "customer_id").agg(
-        *combined_totals(observed),
-        cadence.day_list(F.when(observed, invoice_day("last_ts")), period),
+        *combined_totals(observed, bulk_net_sum),
+        cadence.day_list(F.col("observed_day"), period),
         F.min(F.when(~observed, F.col("first_ts"))).alias("next_ts"),
     )
     return with_wait(cadence.with_rhythm(customers.where(F.col("frequency") > 0)), classes)
