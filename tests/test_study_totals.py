@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.checks import tuples
-from tillsight.config import NEXT_PURCHASE_STUDY, Period
+from tillsight.config import LTV_STUDY, NEXT_PURCHASE_STUDY, Period
 from tillsight.functions import money
 from tillsight.operators.filters import customer_lines
-from tillsight.plans import cadence, next_purchase
+from tillsight.plans import cadence, lifetime_value, next_purchase
 from tillsight.plans.studies import in_study
 from tillsight.queries.workspace import Workspace
 from tillsight.session import small_table
@@ -71,3 +71,15 @@ def test_the_feed_is_filtered_before_its_copies_are_dropped(spark, shop_folder):
     plan = plan_of(customer_lines(Workspace(spark, shop_folder).all_lines()))
     assert "SortAggregate" not in plan
     assert "United Kingdom" in plan.rpartition("HashAggregate")[2]
+
+
+def test_a_line_costs_the_value_study_no_decimal_total(spark, shop_folder, monkeypatch):
+    monkeypatch.setattr(lifetime_value, "with_recency", lambda totals, by: totals)
+    sales = in_study(Workspace(spark, shop_folder).customer_lines(), LTV_STUDY)
+    totals = lifetime_value.study_totals(sales)
+    assert running_types(totals) == {"bigint", "boolean", "timestamp_ntz"}
+
+    sides = F.col("observed"), ~F.col("observed")
+    sums = [money.net_sum(F.when(side, F.col("revenue"))) for side in sides]
+    expected = sales.groupBy("customer_id").agg(*sums)
+    assert tuples(totals, "customer_id", "revenue", "future_revenue") == tuples(expected)

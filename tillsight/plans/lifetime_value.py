@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillsight import config
 from tillsight.config import MEASURES, Bins, Boosting, Centres, Study
-from tillsight.functions.money import MONEY, net_sum
+from tillsight.functions.money import MONEY, bulk_net_sum, net_sum
 from tillsight.functions.scoring import nearest_centre
 from tillsight.operators.kmeans import fit_kmeans
 from tillsight.operators.metrics import classification_report, confusion_counts
@@ -44,8 +44,8 @@ def study_totals(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     observed = F.col("observed")
     totals = sales.groupBy(*by, "customer_id").agg(
-        *combined_totals(observed),
-        net_sum(F.when(~observed, F.col("revenue"))).alias("future_revenue"),
+        *combined_totals(observed, bulk_net_sum),
+        bulk_net_sum(F.when(~observed, F.col("revenue"))).alias("future_revenue"),
         F.bool_or(~observed).alias("bought_later"),
     )
     return with_recency(totals, by)
