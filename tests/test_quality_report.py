@@ -1,7 +1,11 @@
 """Repeated lines are counted exactly, by tasks that each hold a bounded share of the ledger."""
 
+from itertools import product
+
+import pytest
 from pyspark.sql import functions as F
 
+from tests import shop
 from tests.checks import tuples
 from tillsight.plans import ledger
 
@@ -38,3 +42,46 @@ def test_more_lines_get_more_tasks_and_a_frequent_line_is_spread(spark, monkeypa
     held, read = loads.agg(F.max("held"), F.max("read")).first()
     assert held <= 1_000 and read < 15_000
     assert tuples(ledger.quality_report(lines)) == [(0, 40_000, 40_000, 40_000, 0, 0, 20_000, 0)]
+
+
+def test_an_invoice_travels_together_and_without_the_texts_of_common_products(spark):
+    number = F.col("invoice_no")
+    lines = made_up_lines(spark, 5_000, 0).withColumns(
+        {"invoice_no": number % 100, "quantity": number, "description": F.lit("MUG")}
+    )
+    dealt = ledger._counted_copies(lines).withColumn("task", F.spark_partition_id())
+    places = set(tuples(dealt, "invoice_no", "task", "stock_code", "description"))
+    assert len(places) == 100
+    assert {place[2:] for place in places} == {(None, None)}
+
+
+@pytest.mark.parametrize("listed", [0, 1])
+def test_a_long_invoice_is_spread(spark, monkeypatch, listed):
+    monkeypatch.setattr(ledger, "LINE_BYTES_PER_TASK", 300_000)
+    monkeypatch.setattr(ledger, "MOST_LONG_INVOICES", listed)
+    lines = made_up_lines(spark, 20_000, 3).withColumns(
+        {"invoice_no": F.lit(None).cast("bigint"), "quantity": F.col("invoice_no")}
+    )
+    loads = ledger._counted_copies(lines).groupBy(F.spark_partition_id()).count()
+    assert max(held for _, held in tuples(loads)) < 2_000
+    assert tuples(ledger.quality_report(lines)) == [(0, 20_003, 20_003, 0, 0, 0, 3, 0)]
+
+
+@pytest.mark.parametrize("numbered", [0, 5, 100])
+def test_odd_lines_are_compared_exactly_whichever_products_have_a_number(
+    spark, monkeypatch, numbered
+):
+    monkeypatch.setattr(ledger, "NUMBERED_PRODUCTS", numbered)
+    monkeypatch.setattr(ledger, "LAYOUT_SAMPLE_SHARE", 1.0)
+    monkeypatch.setattr(ledger, "FREQUENT_COPIES", 3)
+    # Made-up texts that are missing, empty, very long, or alike once trimmed or joined.
+    texts = [None, "", "A", "a", "A ", "AA", "x" * 300]
+    sale = shop.line(1, "2011-03-01")
+    distinct = [sale | {"stock_code": a, "description": b} for a, b in product(texts, repeat=2)]
+    distinct += [sale | {column: None} for column in sale if column != "invoice_ts"]
+    march = distinct + distinct[::2] + distinct[::3]
+    lines = shop.frame(spark, march + [dict.fromkeys(sale)] * 2)
+
+    report = tuples(ledger.quality_report(lines), "year_month", "lines", "repeated_lines")
+    assert report == [(0, 2, 1), (201103, len(march), len(march) - len(distinct))]
+    assert tuples(ledger.quality_report(lines.limit(0))) == []

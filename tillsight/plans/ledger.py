invoice_quality_report: shuffle lines in a compact layout

Symptom: The report shuffled six times as many bytes as it read.
Evidence: On 8 million lines (69 MB), one exchange wrote and read 419 MB. Each line carried its product texts and a hash of its own, and that hash scattered the lines of an invoice, so little compressed.
Fix: Deal lines by invoice, spreading long invoices line by line, and send a number in place of the texts of common products. The product list is broadcast and has at most 20,000 short entries; other products keep their texts, so repeats are still compared exactly. The layout sample grows from 0.01% to 1% to find them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 364 -> 345 s, shuffle 4.30 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.38 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 269 -> 202 MB; at 6 GB of input CPU 1623 -> 1484 s, shuffle 26.13 -> 11.03 GB, spill 0.00 -> 0.00 GB, read 8.31 -> 8.31 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 872 -> 772 MB; with hot keys, at 1 GB of input CPU 360 -> 366 s, shuffle 4.26 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 1.44 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 269 -> 202 MB.

@@ -6,7 +6,7 @@ import math
 import re
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.config import HOME_MARKET, Period, Study
@@ -14,13 +14,26 @@ from tillsight.functions.dates import filing_month, invoice_day, within, year_mo
 from tillsight.functions.money import line_revenue
 from tillsight.operators.filters import during
 from tillsight.operators.ranking import with_position
+from tillsight.session import checkpoint
 from tillsight.sources.tables import LINE_COLUMNS
 
 LINE_BYTES_PER_TASK = 64 * 2**20
 FREQUENT_COPIES = 200_000
-LAYOUT_SAMPLE_SHARE = 1e-4
+LAYOUT_SAMPLE_SHARE = 0.01
 
-_FIXED_LINE_BYTES = 100
+LONG_INVOICE_LINES = 2_000
+MOST_LONG_INVOICES = 1_000
+
+# Together these keep the broadcast list of products to a few MB, however large the ledger is.
+NUMBERED_PRODUCTS = 20_000
+NUMBERED_PRODUCT_BYTES = 200
+
+_INVOICE = ("invoice_no", "invoice_ts", "customer_id", "country")
+_PRODUCT = ("stock_code", "description")
+# What the lines of an invoice share comes first, and so compresses as one run.
+_COMPARED = (*_INVOICE, *_PRODUCT, "product_no", "unit_price", "quantity")
+
+_FIXED_LINE_BYTES = 108
 _NOT_A_LETTER = "[^A-Za-z]"
 
 
@@ -39,7 +52,7 @@ def quality_report(lines: DataFrame, country: str = HOME_MARKET) -> DataFrame:
     quantity, price = F.col("quantity"), F.col("unit_price")
     # The parts of a frequent line meet in a group of their own, and are one distinct line.
     distinct = F.when(F.count("part") > 0, 1).otherwise(F.count("*"))
-    frequent_line = F.when(F.col("part").isNotNull(), F.struct(*LINE_COLUMNS)).alias("frequent")
+    frequent_line = F.when(F.col("part").isNotNull(), F.struct(*_COMPARED)).alias("frequent")
     tallies = _counted_copies(lines).groupBy(filing_month(), frequent_line).agg(
         F.sum("copies").alias("lines"),
         lines_where(F.col("customer_id").isNull()).alias("anonymous_lines"),
@@ -57,13 +70,14 @@ def _counted_copies(lines: DataFrame) -> DataFrame:
     """Each distinct line with its `copies`; a very frequent one in several rows, one per `part`.
 
     Nearly all lines are distinct, so merging copies before the shuffle would make a task hold all
-    that it reads. Lines are dealt to tasks of LINE_BYTES_PER_TASK first. A sample only decides
+    that it reads. Lines are dealt to tasks of LINE_BYTES_PER_TASK first. They travel invoice by
+    invoice and with numbered products, which keeps that shuffle small. A sample only decides
     that layout: every line is compared in full, whatever it draws.
     """
+    sample = checkpoint(lines.select(*LINE_COLUMNS).sample(LAYOUT_SAMPLE_SHARE, seed=1))
     fingerprint = F.xxhash64(*LINE_COLUMNS)
     texts = (F.zeroifnull(F.octet_length(c)) for c in ("stock_code", "description", "country"))
-    sampled = lines.sample(LAYOUT_SAMPLE_SHARE, seed=1).groupBy(fingerprint.alias("fingerprint"))
-    estimates = sampled.agg(
+    estimates = sample.groupBy(fingerprint.alias("fingerprint")).agg(
         (F.count("*") / LAYOUT_SAMPLE_SHARE).alias("copies"),
         (F.sum(sum(texts, F.lit(_FIXED_LINE_BYTES))) / LAYOUT_SAMPLE_SHARE).alias("size"),
     )
@@ -76,11 +90,36 @@ def _counted_copies(lines: DataFrame) -> DataFrame:
     tasks = max(math.ceil(size / LINE_BYTES_PER_TASK), cores)
     part = F.when(fingerprint.isin(frequent), F.spark_partition_id()).alias("part")
     # One key stands for all, as a constant among them would cause a second shuffle.
-    keyed = lines.select(*LINE_COLUMNS, part).withColumn("key", F.hash(*LINE_COLUMNS, "part"))
-    dealt = keyed.repartition(tasks, "key")
+    key = F.when(_dealt_alone(sample), F.hash(*LINE_COLUMNS, "part")).otherwise(F.hash(*_INVOICE))
+    keyed = lines.select(*LINE_COLUMNS, part).withColumn("key", key)
+    numbered = _with_numbered_products(keyed, sample)
+    dealt = numbered.select("part", "key", *_COMPARED).repartition(tasks, "key")
     return dealt.groupBy(*dealt.columns).agg(F.count("*").alias("copies"))
 
 
+def _dealt_alone(sample: DataFrame) -> Column:
+    """Whether a line's invoice is too long to keep together; always, if too many are to list."""
+    invoice = F.xxhash64(*_INVOICE)
+    sizes = sample.groupBy(invoice.alias("invoice")).count()
+    long = sizes.where(F.col("count") / LAYOUT_SAMPLE_SHARE >= LONG_INVOICE_LINES)
+    listed = [row.invoice for row in long.take(MOST_LONG_INVOICES + 1)]
+    return invoice.isin(listed) if len(listed) <= MOST_LONG_INVOICES else F.lit(True)
+
+
+def _with_numbered_products(lines: DataFrame, sample: DataFrame) -> DataFrame:
+    """Put a `product_no` in place of the code and description of the sample's commonest products.
+
+    Other lines keep their texts, so two lines are equal afterwards exactly if they were before.
+    """
+    short = sample.where(F.octet_length(F.concat(*_PRODUCT)) <= NUMBERED_PRODUCT_BYTES)
+    common = short.groupBy(*_PRODUCT).count().orderBy(F.desc("count")).limit(NUMBERED_PRODUCTS)
+    products = common.select(*_PRODUCT, F.monotonically_increasing_id().alias("product_no"))
+    # The checkpoint gives every task, also one that is run again, the same numbers.
+    numbered = lines.join(F.broadcast(checkpoint(products)), list(_PRODUCT), "left")
+    unlisted = F.col("product_no").isNull()
+    return numbered.withColumns({name: F.when(unlisted, F.col(name)) for name in _PRODUCT})
+
+
 def study_slices(lines: DataFrame, studies: Mapping[str, Study]) -> DataFrame:
     """Lines with a column per study that says whether they are `observed` or `target` in it."""
     span = Period(min(s.start for s in studies.values()), max(s.end for s in studies.values()))
