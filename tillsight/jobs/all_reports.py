@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.config import CALENDAR, HOME_MARKET, LTV_BOOSTING, NEXT_PURCHASE_BOOSTING, Calendar
+from tillsight.functions.dates import UNDATED_MONTH
 from tillsight.functions.money import line_revenue, net_sum
 from tillsight.jobs import reports
 from tillsight.jobs.load import accepted_lines, write_records
@@ -40,6 +41,7 @@ def run_all_reports(
     trees: int | None = None,
 ) -> DataFrame:
     """Run the stages that are not finished yet, and return the `stage_summary`."""
+    results = {}
 
     def run_stage(name: str, inputs: str, write: Callable[..., object], *arguments) -> Store:
         store = Store(spark, f"{output_folder}/{name}")
@@ -48,7 +50,7 @@ def run_all_reports(
             return store
         log.info("running stage %s", name)
         with store.commit(finished_for=inputs) as commit:
-            write(commit, *arguments)
+            results[name] = write(commit, *arguments)
         return store
 
     exports = open_exports(spark, source)
@@ -64,17 +66,23 @@ def run_all_reports(
     }
     for name, (write, *settings) in analyses.items():
         run_stage(name, f"{delivered} {country!r} {settings}", write, lines, country, *settings)
-    return stage_summary(spark, output_folder)
+    return stage_summary(spark, output_folder, results.get(KPIS))
 
 
-def stage_summary(spark: SparkSession, output_folder: str) -> DataFrame:
-    """Control totals of each `stage`'s main table: its `row_count` and `revenue_total`."""
+def stage_summary(
+    spark: SparkSession, output_folder: str, months: DataFrame | None = None
+) -> DataFrame:
+    """Control totals of each `stage`'s main table: its `row_count` and `revenue_total`.
+
+    If `write_monthly_kpis` has just totalled the `months` of the stored load, only the undated
+    lines are read again.
+    """
 
     def table(stage: str, name: str) -> DataFrame:
         return Store(spark, f"{output_folder}/{stage}").read(name)
 
+    load = _load_totals(accepted_lines(table(LOAD, "records")), months)
     tables = {
-        LOAD: accepted_lines(table(LOAD, "records")).withColumn("revenue", line_revenue()),
         KPIS: table(KPIS, "monthly_kpis"),
         SEGMENTATION: table(SEGMENTATION, "customers"),
         LTV: table(LTV, "predictions"),
@@ -82,4 +90,17 @@ def stage_summary(spark: SparkSession, output_folder: str) -> DataFrame:
     }
     totals = F.count("*").alias("row_count"), net_sum("revenue").alias("revenue_total")
     rows = (rows.agg(F.lit(stage).alias("stage"), *totals) for stage, rows in tables.items())
-    return reduce(DataFrame.unionByName, rows)
+    return reduce(DataFrame.unionByName, rows, load)
+
+
+def _load_totals(lines: DataFrame, months: DataFrame | None) -> DataFrame:
+    terms = F.lit(1).alias("lines"), line_revenue().alias("revenue")
+    if months is None:
+        parts = lines.select(*terms)
+    else:
+        parts = months.unionByName(lines.where(F.col("year_month") == UNDATED_MONTH).select(*terms))
+    return parts.agg(
+        F.lit(LOAD).alias("stage"),
+        F.zeroifnull(F.sum("lines")).alias("row_count"),
+        net_sum("revenue").alias("revenue_total"),
+    )

@@ -21,7 +21,7 @@ from tillsight.operators.statistics import histograms, label_correlations
 from tillsight.plans import kpis, lifetime_value, next_purchase, segments
 from tillsight.plans.customers import rfm_values
 from tillsight.plans.studies import in_study
-from tillsight.session import concurrently
+from tillsight.session import checkpoint, concurrently
 from tillsight.sources.exports import Exports, open_exports
 from tillsight.sources.store import Commit, Store
 
@@ -71,10 +71,15 @@ def run_next_purchase_prediction(
 
 def write_monthly_kpis(
     commit: Commit, lines: DataFrame, country: str, unfinished_month: int = config.UNFINISHED_MONTH
-) -> None:
-    """Write `monthly_kpis`, and `growth` for the months before the unfinished one."""
-    monthly = commit.replace("monthly_kpis", kpis.monthly_kpis(lines, country))
+) -> DataFrame:
+    """Write `monthly_kpis`, and `growth` for the months before the unfinished one.
+
+    Returns each month's number of `lines` and their `revenue`, over all markets.
+    """
+    monthly = checkpoint(kpis.monthly_kpis(lines, country, keep=["lines"]))
+    commit.replace("monthly_kpis", monthly.drop("lines"))
     commit.replace("growth", kpis.growth_series(monthly, unfinished_month))
+    return monthly.select("lines", "revenue")
 
 
 def write_segmentation(commit: Commit, lines: DataFrame, country: str) -> None:
@@ -151,7 +156,7 @@ def _run(
     spark: SparkSession,
     source: str | Exports,
     output_folder: str,
-    analysis: Callable[..., None],
+    analysis: Callable[..., object],
     *settings,
 ) -> Store:
     store = Store(spark, output_folder)

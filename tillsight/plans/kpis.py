@@ -44,9 +44,17 @@ def monthly_activity(lines: DataFrame) -> DataFrame:
     return dated(lines).groupBy(year_month()).agg(*_activity())
 
 
-def monthly_kpis(lines: DataFrame, country: str = HOME_MARKET) -> DataFrame:
-    """Revenue and growth of all markets, beside the activity of one."""
-    return kpis_from_totals(monthly_totals(line_contributions(lines, country)))
+def monthly_kpis(
+    lines: DataFrame, country: str = HOME_MARKET, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Revenue and growth of all markets, beside the activity of one, and any totals to `keep`."""
+    # With the market in groups of its own, a buyer's lines and revenue are added up only once.
+    at_home = (F.col("market_lines") > 0).alias("at_home")
+    sides = monthly_totals(line_contributions(lines, country), [at_home]).withColumns(
+        {f"market_{name}": F.when(F.col("at_home"), F.col(name)) for name in ("lines", "revenue")}
+    )
+    totals = sides.groupBy("year_month").agg(*summed([*ADDITIVE_TOTALS, "active_customers"]))
+    return kpis_from_totals(totals, keep)
 
 
 def kpis_by_country(lines: DataFrame) -> DataFrame:
@@ -106,10 +114,10 @@ def summed(columns: Sequence[str]) -> list[Column]:
     return [F.sum(column).alias(column) for column in columns]
 
 
-def monthly_totals(contributions: DataFrame) -> DataFrame:
-    """`ADDITIVE_TOTALS` and exact `active_customers` per month."""
+def monthly_totals(contributions: DataFrame, by: Sequence[Column] = ()) -> DataFrame:
+    """`ADDITIVE_TOTALS` and exact `active_customers` per month and group of `by`."""
     active = F.count_distinct("customer_id").alias("active_customers")
-    return contributions.groupBy("year_month").agg(*summed(ADDITIVE_TOTALS), active)
+    return contributions.groupBy("year_month", *by).agg(*summed(ADDITIVE_TOTALS), active)
 
 
 def kpis_from_totals(totals: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
