@@ -72,7 +72,7 @@ def wait_labels(sales: DataFrame, classes: WaitClasses = WAIT_CLASSES) -> DataFr
 
 def features_by_window(lines: DataFrame, windows: DataFrame) -> DataFrame:
     """Rhythm and wait of the repeat buyers in each study window."""
-    customers = cadence.repeat_buyers(_by_window(lines, windows))
+    customers = cadence.repeat_buyers(_by_window(lines, windows, count_lines=False))
     return customers.select("window_id", "customer_id", *cadence.RHYTHM_COLUMNS, *OUTCOME_COLUMNS)
 
 
@@ -132,8 +132,12 @@ def backtest(
     )
 
 
-def _by_window(lines: DataFrame, windows: DataFrame) -> DataFrame:
-    return rhythm_and_wait(in_windows(lines, windows, daily=True), ["window_id"])
+def _by_window(lines: DataFrame, windows: DataFrame, count_lines: bool = True) -> DataFrame:
+    sales = in_windows(lines, windows, daily=True)
+    if not count_lines:
+        # A constant still shows who has an observed line, and keeps the counts out of the shuffles.
+        sales = sales.withColumn("frequency", F.lit(1))
+    return rhythm_and_wait(sales, ["window_id"])
 
 
 def _score_repeat_buyers(customers: DataFrame) -> TrainingSet:

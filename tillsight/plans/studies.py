@@ -16,6 +16,7 @@ from tillsight.operators.filters import during
 from tillsight.operators.joins import lookup_join
 from tillsight.operators.ranking import with_position
 from tillsight.plans.customers import customer_totals, sale_terms
+from tillsight.session import checkpoint, shuffle_partitions
 
 
 def in_study(lines: DataFrame, study: Study) -> DataFrame:
@@ -38,28 +39,60 @@ def in_windows(lines: DataFrame, windows: DataFrame, daily: bool = False) -> Dat
     cutoff leaves that part empty. Together their bounds cut time into slices. Lines are totalled
     per slice, and with `daily` also per day, before they are joined to the windows that contain
     them. More windows thus add little work per line, and nothing to the plan.
+
+    With `daily`, rely on `last_ts` only in observed rows, and on `first_ts` only in the others.
     """
     start, end = F.least("start_ts", "cutoff_ts"), F.greatest("cutoff_ts", "end_ts")
     own = windows.select("window_id", F.explode(F.array(start, "cutoff_ts", end)).alias("bound"))
     bounds = with_position(own.select("bound").distinct(), [F.asc("bound")], "slice")
     places = own.join(bounds, "bound").groupBy("window_id")
-    places = places.agg(F.sort_array(F.collect_list("slice")).alias("places"))
+    places = checkpoint(places.agg(F.sort_array(F.collect_list("slice")).alias("places")))
     first, cutoff, last = (F.col("places")[index] for index in range(3))
     contents = (
         places.withColumn("slice", F.explode(F.sequence(first, last)))
         .where(F.col("slice") < last)
         .select("slice", "window_id", (F.col("slice") < cutoff).alias("observed"))
     )
+    uses = contents.groupBy("slice").agg(
+        F.bool_or("observed").alias("ever_observed"),
+        F.bool_or(~F.col("observed")).alias("ever_target"),
+    )
+    days = checkpoint(_slice_days(bounds).join(uses, "slice"))
 
     earliest, latest = windows.agg(F.min(start), F.max(end)).first()
     covered = during(lines, Period(earliest, latest)) if earliest else lines.where(F.lit(False))
     ts = F.col("invoice_ts")
-    sliced = lookup_join(covered.select("*", invoice_day()), _slice_days(bounds), ["invoice_day"])
+    sliced = lookup_join(covered.select("*", invoice_day()), days, ["invoice_day"])
     sliced = sliced.where((ts >= F.col("bound")) & (ts < F.col("next_bound")))
-    totals = customer_totals(sliced, ["slice", "invoice_day"] if daily else ["slice"])
+    if daily:
+        return _daily_sales(sliced, days, contents)
+    totals = customer_totals(sliced, ["slice"])
     return lookup_join(totals.repartition("customer_id"), contents, ["slice"])
 
 
+def _daily_sales(sliced: DataFrame, days: DataFrame, contents: DataFrame) -> DataFrame:
+    """Each window's totals per `piece`: a day of a slice that any window observes, else the slice.
+
+    Times make up much of the shuffles, so those that no window needs are left null.
+    """
+    observed, target = F.col("ever_observed"), F.col("ever_target")
+    midnight = F.when(observed, F.col("invoice_day").cast("timestamp_ntz"))
+    piece = F.greatest("bound", midnight).alias("piece")
+    first_ts, _, _ = sale_terms(sliced)
+    times = [
+        F.min(F.when(target, first_ts)).alias("target_ts"),
+        F.max(F.when(observed, F.col("invoice_ts"))).alias("observed_ts"),
+    ]
+    totals = customer_totals(sliced, [piece], times).drop("first_ts", "last_ts")
+    totals = totals.withColumnsRenamed({"target_ts": "first_ts", "observed_ts": "last_ts"})
+
+    # These rows compress well, so merging partitions by their size would crowd the tasks.
+    dealt = totals.repartition(shuffle_partitions(totals.sparkSession), "customer_id")
+    # A slice that ends at midnight touches the next day, but has no piece of it.
+    pieces = days.where(piece < F.col("next_bound")).select("slice", piece).distinct()
+    return lookup_join(dealt, contents.join(pieces, "slice"), ["piece"])
+
+
 def _slice_days(bounds: DataFrame) -> DataFrame:
     """Each slice once for every day that it touches, so that lines find it by an equi-join."""
     ends = bounds.select((F.col("slice") - 1).alias("slice"), F.col("bound").alias("next_bound"))

@@ -62,6 +62,12 @@ def configured_trees(spark: SparkSession) -> int | None:
     return int(trees) if trees else None
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The partitions that a shuffle has before Spark merges small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
